@@ -4,5 +4,52 @@ import sys
 
 from pyspark import cloudpickle
 
+from obscube.config import load_config, parse_config
+from obscube.operators.channels import prepare_product
+from obscube.operators.cutting import match_observations
+from obscube.operators.grids import Grid, normalize_product
+from obscube.operators.observations import prepare_observations
+from obscube.operators.regrid import resample
+from obscube.operators.tensors import pack_cube, training_rows
+from obscube.plans.run_folder import RunFolder
+from obscube.plans.stages import build_cubes, build_dataset, load_target, match_products, stage_products
+from obscube.specs import (
+    ChannelSpec,
+    DatasetSpec,
+    MetadataSpec,
+    ProductSpec,
+    RegridSpec,
+    SheetSpec,
+    TargetTransform,
+    WindowSpec,
+)
+
+__all__ = [
+    "ChannelSpec",
+    "DatasetSpec",
+    "Grid",
+    "MetadataSpec",
+    "ProductSpec",
+    "RegridSpec",
+    "RunFolder",
+    "SheetSpec",
+    "TargetTransform",
+    "WindowSpec",
+    "build_cubes",
+    "build_dataset",
+    "load_config",
+    "load_target",
+    "match_observations",
+    "match_products",
+    "normalize_product",
+    "pack_cube",
+    "parse_config",
+    "prepare_observations",
+    "prepare_product",
+    "resample",
+    "stage_products",
+    "training_rows",
+]
+
 # The few functions that run inside tasks travel with the job, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,6 +15,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +45,18 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def materialized(table: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, for large tables: Parquet is far smaller, and readers can skip columns."""
+    folder = scratch_folder(table.sparkSession, "table")
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a stored or checkpointed table of keys for broadcast if a count shows that it is small."""
+    return keys.hint("broadcast") if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[Result]:

@@ -121,17 +121,16 @@ def parse_config(config: Section) -> DatasetSpec:
     if "path" not in target or "target_column" not in target:
         raise ValueError("the configuration needs a target section with a path and a target_column")
     _warn_of_unknown(target, "target", _SHEET_FIELDS, _METADATA_FIELDS, ["processed_path"])
-    window = _window(WindowSpec(), sections.get("matchup") or {})
     return DatasetSpec(
         sheet=SheetSpec(**_fields(target, _SHEET_FIELDS)),
-        products=[_product(entry, window, sections.get("preprocess") or {}) for entry in sections.get("products") or ()],
+        products=[_product(entry, sections) for entry in sections.get("products") or ()],
         metadata=MetadataSpec(**_fields(target, _METADATA_FIELDS)),
         regrid=_regrid(sections.get("regrid") or {}),
         shared_observations=target.get("processed_path"),
     )
 
 
-def _product(entry: Section, default_window: WindowSpec, default_channels: Section) -> ProductSpec:
+def _product(entry: Section, defaults: Section) -> ProductSpec:
     if "name" not in entry:
         raise ValueError("every product needs a name")
     indirect = ["source", "source_path", "dataset_id", "dataset_ids", "open_dataset_kwargs", "feature_group"]
@@ -146,16 +145,21 @@ def _product(entry: Section, default_window: WindowSpec, default_channels: Secti
         stage=local,
         bounds={dimension: ends for dimension, ends in bounds.items() if ends != (None, None)},
         group=entry.get("feature_group") or own_channels.get("feature_group"),
-        window=_window(default_window, entry.get("matchup") or {}),
-        channels=_channels({**default_channels, **own_channels}),
+        window=_window(defaults.get("matchup") or {}, entry.get("matchup") or {}),
+        channels=_channels({**(defaults.get("preprocess") or {}), **own_channels}),
     )
 
 
-def _window(inherited: WindowSpec, section: Section) -> WindowSpec:
-    """A half-width in days resets both sides; sides named in the same section then override it."""
-    _warn_of_unknown(section, "matchup", _WINDOW_FIELDS, ["time_window_days"])
-    given = {name: value for name, value in _fields(section, _WINDOW_FIELDS).items() if value is not None}
-    return replace(inherited.resized(days=section.get("time_window_days")), **given)
+def _window(*layers: Section) -> WindowSpec:
+    """Later layers win. A half-width in days discards inherited sides, and an unset side follows it."""
+    half_width, fields = None, {}
+    for section in layers:
+        _warn_of_unknown(section, "matchup", _WINDOW_FIELDS, ["time_window_days"])
+        if "time_window_days" in section:
+            half_width, fields = section["time_window_days"], fields | {"days_before": None, "days_after": None}
+        fields |= _fields(section, _WINDOW_FIELDS)
+    given = {name: value for name, value in fields.items() if value is not None}
+    return replace(WindowSpec().resized(days=half_width), **given)
 
 
 def _channels(section: Section) -> ChannelSpec:

@@ -15,8 +15,12 @@ DEFAULT_EPSILON = 1e-12
 
 
 def finite(value: Column) -> Column:
-    """The value, or null for NaN and the infinities. Spark sorts NaN above infinity."""
-    return F.when(F.abs(value) < math.inf, value)
+    """The value, or null for NaN and the infinities.
+
+    The remainder by infinity keeps finite numbers and turns the others into NaN. Unlike a condition,
+    it evaluates the value only once.
+    """
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def at_least(value: Column, floor: Column | float) -> Column:

@@ -27,15 +27,9 @@ def time_literal(value: datetime | date | str) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def epoch_micros(time: Column) -> Column:
-    """Microseconds since 1970 as a double, which is exact from the year 1685 to 2254."""
-    seconds = (time - time_literal("1970-01-01")).cast("decimal(18, 6)")
-    return (seconds * 1_000_000).cast("double")
-
-
-def epoch_day(time: Column) -> Column:
-    """Whole days since 1970."""
-    return F.unix_date(time.cast("date"))
+def epoch_micros(time: str) -> str:
+    """SQL for the microseconds since 1970 as a double, which is exact from the year 1685 to 2254."""
+    return f"double(cast({time} - timestamp_ntz '1970-01-01' as decimal(18, 6)) * 1000000)"
 
 
 def season_angle(day_of_year: Column) -> Column:

@@ -17,7 +17,10 @@ PHOTOPERIOD = "photoperiod"
 STEP_DATE = "step_date"
 DELIVERY_ID = "delivery_id"
 
-_NOT_CHANNELS = frozenset({"id", "depth", STEP_DATE, DELIVERY_ID, *AXES, *POSITIONS})
+# Flags the window rows that will stay, while the others are still needed.
+KEPT = "_kept"
+
+_NOT_CHANNELS = frozenset({"id", "depth", STEP_DATE, DELIVERY_ID, KEPT, *AXES, *POSITIONS})
 
 
 def quoted(name: str) -> str:
@@ -25,6 +28,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_double(value: float) -> str:
+    """A finite number as SQL text that reads back as exactly that double, and not as a decimal."""
+    return f"{float(value)!r}d"
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, whatever characters it holds."""
     return F.col(quoted(name))

@@ -7,7 +7,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from obscube.functions.calendar import epoch_day
 from obscube.functions.columns import channels_of, quoted
 
 # The parts of a window by days from its middle, where the sample was taken.
@@ -21,7 +20,7 @@ def phase_means(windows: DataFrame) -> DataFrame:
     """
     channels = channels_of(windows)
     days = windows.groupBy("id", "time").agg(*(F.expr(f"avg({name}) as {name}") for name in map(quoted, channels)))
-    day, window = epoch_day(F.col("time")), Window.partitionBy("id")
+    day, window = F.expr("unix_date(date(time))"), Window.partitionBy("id")
     days = days.withColumn("lag", day - (F.min(day).over(window) + F.max(day).over(window)) / 2)
     means = [
         F.expr(f"coalesce(avg(if({within}, {quoted(name)}, null)), avg({quoted(name)}))").alias(f"{name}_{phase}")

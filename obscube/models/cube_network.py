@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obscube.cluster import checkpointed, map_concurrently
-from obscube.functions.columns import POSITIONS, quoted
+from obscube.functions.columns import POSITIONS, quoted, sql_double
 from obscube.operators.tensors import training_rows
 from obscube.sources.tables import Table
 
@@ -176,7 +176,7 @@ def _scales(table: DataFrame) -> Scales:
 def _scaled(table: DataFrame, scales: Scales) -> DataFrame:
     """The table's keys, then the scaled columns in the order in which they were trained."""
     values = (
-        f"coalesce(({quoted(name)} - double('{mean!r}')) / double('{deviation!r}'), 0) as {quoted(name)}"
+        f"coalesce(({quoted(name)} - {sql_double(mean)}) / {sql_double(deviation)}, 0) as {quoted(name)}"
         for name, (mean, deviation) in scales.items()
     )
     return table.selectExpr(*(key for key in ("id", *POSITIONS) if key in table.columns), *values)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obscube.cluster import checkpointed
-from obscube.functions.columns import quoted
+from obscube.functions.columns import quoted, sql_double
 
 
 def water_types(
@@ -55,7 +55,7 @@ def water_types(
 
 
 def _distance(centre: Sequence[float]) -> Column:
-    gaps = (f"(point[{band}] - double('{value!r}'))" for band, value in enumerate(centre))
+    gaps = (f"(point[{band}] - {sql_double(value)})" for band, value in enumerate(centre))
     return F.expr(f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)}) as distance")
 
 

@@ -4,7 +4,7 @@ The tables they exchange, in which null means missing:
 
     observations   id, lat, lon, time, <outputs>, <extras>
     product        time, [depth], lat, lon, <variables>
-    anchors        id, status, cell_<axis>, window_<axis>, n_<axis>
+    anchors        id, status, cell_<axis>, n_<axis>, first_<axis>, window_<axis>
     windows        id, [lat_i, lon_i, time_i], lat, lon, time, <channels>
     cube           id, lat_i, lon_i, time_i, <channels>
 

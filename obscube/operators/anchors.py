@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from obscube.cluster import checkpointed
 from obscube.functions.calendar import MICROS_PER_DAY
-from obscube.functions.columns import AXES
+from obscube.functions.columns import AXES, sql_double
 from obscube.operators.axes import Axis
 from obscube.specs import WindowSpec
 
@@ -22,6 +22,7 @@ logger = logging.getLogger(__name__)
 
 MATCHED, TOO_FAR, INCOMPLETE_TIME, CLIPPED = "matched", "too_far", "incomplete_time", "clipped"
 CELL = tuple(f"cell_{axis}" for axis in AXES)
+ORIGIN = tuple(f"first_{axis}" for axis in AXES)
 FOOTPRINT = tuple(f"window_{axis}" for axis in AXES)
 
 
@@ -29,22 +30,21 @@ def locate(points: DataFrame, axes: Mapping[str, Axis], spec: WindowSpec) -> Dat
     """Anchors judged one by one: ``too_far``, ``incomplete_time``, ``clipped`` or else ``matched``.
 
     Each axis is snapped on its own, by plain difference. A window is ``clipped`` only if the spec
-    fixes a shape. No row depends on another, so this also works on a stream.
+    fixes a shape, and everything is too far from an empty grid. No row depends on another, so this also works on a stream.
     """
     anchors = points.select("id", *AXES)
     anchors = axes["lat"].snap(anchors, spec.lat_reach, spec.lat_reach)
     anchors = axes["lon"].snap(anchors, spec.lon_reach, spec.lon_reach)
     anchors = axes["time"].snap(anchors, spec.days_before * MICROS_PER_DAY, spec.days_after * MICROS_PER_DAY)
-    too_far = F.expr(
-        f"abs(cell_lat - lat) >= double('{spec.lat_tolerance}') "
-        f"or abs(cell_lon - lon) >= double('{spec.lon_tolerance}') "
-        f"or abs(cell_time - time) >= interval 1 day * double('{spec.day_tolerance}')"
+    too_far = (
+        f"abs(cell_lat - lat) >= {sql_double(spec.lat_tolerance)} "
+        f"or abs(cell_lon - lon) >= {sql_double(spec.lon_tolerance)} "
+        f"or abs(cell_time - time) >= interval 1 day * {sql_double(spec.day_tolerance)}"
     )
-    status = F.when(too_far, TOO_FAR)
-    if spec.require_full:
-        status = status.when(F.size("window_time") != spec.days_before + spec.days_after + 1, INCOMPLETE_TIME)
-    sizes = (F.size(f"window_{axis}").alias(f"n_{axis}") for axis in AXES)
-    anchors = anchors.select("id", status.otherwise(MATCHED).alias("status"), *CELL, *sizes, *FOOTPRINT)
+    incomplete = f"size(window_time) != {spec.days_before + spec.days_after + 1}" if spec.require_full else "false"
+    status = f"case when ({too_far}) is not false then '{TOO_FAR}' when {incomplete} then '{INCOMPLETE_TIME}' else '{MATCHED}' end"
+    sizes = (f"size(window_{axis}) as n_{axis}" for axis in AXES)
+    anchors = anchors.selectExpr("id", f"{status} as status", *CELL, *sizes, *ORIGIN, *FOOTPRINT)
     return anchors if spec.shape is None else _keep_shape(anchors, spec.shape)
 
 
@@ -73,6 +73,13 @@ def unmatched_observations(observations: DataFrame, anchors: DataFrame) -> DataF
     return unmatched(anchors).select("id", F.col("status").alias("reason")).join(observations, "id")
 
 
+def window_cells(anchors: DataFrame) -> DataFrame:
+    """One row for each cell of each anchor's window, with the cell's positions and coordinates."""
+    for axis in AXES:
+        anchors = anchors.selectExpr("*", f"posexplode(window_{axis}) as ({axis}_i, {axis})")
+    return anchors
+
+
 def shape_votes(anchors: DataFrame) -> DataFrame:
     """How many matched ``windows`` have each shape ``n_lat, n_lon``."""
     return matched(anchors).groupBy("n_lat", "n_lon").agg(F.count("*").alias("windows"))
@@ -104,6 +111,5 @@ def winning_shape(votes: DataFrame) -> tuple[int, int] | None:
 
 
 def _keep_shape(anchors: DataFrame, shape: tuple[int, int]) -> DataFrame:
-    other_shape = (F.col("n_lat") != shape[0]) | (F.col("n_lon") != shape[1])
-    status = F.col("status")
-    return anchors.withColumn("status", F.when((status == MATCHED) & other_shape, CLIPPED).otherwise(status))
+    loses = f"status = '{MATCHED}' and (n_lat != {shape[0]} or n_lon != {shape[1]})"
+    return anchors.withColumn("status", F.expr(f"if({loses}, '{CLIPPED}', status)"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from obscube.cluster import checkpointed
 from obscube.functions.calendar import epoch_micros
-from obscube.functions.columns import AXES
+from obscube.functions.columns import AXES, sql_double
 from obscube.operators.numbering import number_rows
 
 MAX_LOCAL_VALUES = 1_000_000
@@ -26,7 +26,7 @@ MAX_BROADCAST_BYTES = 256 << 20
 
 _BLOCK_VALUES = 50_000
 _LOOKUP_ROW_BYTES = 100
-_SHORTEST_BIN = 2.0**-24
+_LARGEST_BIN_NUMBER = 2.0**40
 _LOOKUP_COPIES = 16
 
 
@@ -37,9 +37,9 @@ def axis_table(product: DataFrame) -> DataFrame:
     return values.select(*dimensions)
 
 
-def as_number(axis: str, value: Column) -> Column:
-    """A coordinate on the scale on which distances are measured: degrees, or microseconds for time."""
-    return epoch_micros(value) if axis == "time" else value
+def as_number(axis: str) -> str:
+    """SQL for a coordinate on the scale on which distances are measured: degrees, or microseconds for time."""
+    return epoch_micros(axis) if axis == "time" else axis
 
 
 @dataclass(frozen=True)
@@ -74,25 +74,30 @@ class Axis:
         """Add ``cell_<axis>``, the value nearest to each point, and ``window_<axis>``, those around it.
 
         Ties go to the larger value, and a point beyond the axis snaps to its end. The window holds
-        the values from ``before`` below to ``after`` above the snapped one, in ascending order.
+        the values from ``before`` below to ``after`` above the snapped one, in ascending order, and
+        ``first_<axis>`` is the position of the first of them.
 
         A range join would run as a nested loop. Instead, the stretch between a value's neighbours is
         filed under the one or two bins it overlaps, at a bin width just above its own length, and a
         point probes one bin of each width in use. However uneven the axis is, a bin holds under
         twenty values, so this is an equi-join with constant work per point.
         """
+        if self.size == 0:
+            name, kind = self.name, self._kind
+            nothing = (f"cast(null as {kind}) as cell_{name}", f"0L as first_{name}")
+            return points.selectExpr("*", *nothing, f"cast(array() as array<{kind}>) as window_{name}")
         lookup, widths, copies = self._lookup(before, after)
-        place = F.least(F.greatest(as_number(self.name, F.col(self.name)), F.lit(self.low)), F.lit(self.high))
-        probes = points.select("*", place.alias("_place"))
-        probes = probes.select("*", F.explode(F.lit(widths).cast("array<double>")).alias("_width"))
-        keys = {"_bin": F.expr("floor(_place / _width)")}
+        place = f"least(greatest({as_number(self.name)}, {sql_double(self.low)}), {sql_double(self.high)})"
+        bins = (f"struct({width} as _width, floor(_place / {width}) as _bin)" for width in map(sql_double, widths))
+        probes = points.selectExpr("*", f"{place} as _place").selectExpr("*", f"inline_outer(array({', '.join(bins)}))")
+        keys = ["_width", "_bin"]
         if copies > 1:
             # In a shuffled join, all the points of a busy station would meet in one task.
-            lookup = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-            keys["_copy"] = F.pmod(F.hash("id"), F.lit(copies))
-        candidates = probes.withColumns(keys).join(lookup, ["_width", *keys])
-        nearest = candidates.where("_place - _previous >= _at - _place and _place - _at < _next - _place")
-        return nearest.drop("_place", "_width", "_previous", "_at", "_next", *keys)
+            lookup = lookup.selectExpr("*", f"explode(sequence(0, {copies - 1})) as _copy")
+            probes = probes.selectExpr("*", f"pmod(hash(id), {copies}) as _copy")
+            keys.append("_copy")
+        nearest = probes.join(lookup, keys).where("_place - _previous >= _at - _place and _place - _at < _next - _place")
+        return nearest.drop("_place", "_previous", "_at", "_next", *keys)
 
     @property
     def _kind(self) -> str:
@@ -102,7 +107,7 @@ class Axis:
         """The binned table to join, the bin widths it uses, and how many copies of it the join needs."""
         schema = (
             "_width double, _bin long, _previous double, _at double, _next double, "
-            f"cell_{self.name} {self._kind}, window_{self.name} array<{self._kind}>"
+            f"cell_{self.name} {self._kind}, first_{self.name} long, window_{self.name} array<{self._kind}>"
         )
         if self.local is not None and _lookup_bytes(self.local, before, after) <= MAX_BROADCAST_BYTES:
             table = _binned_values(self.name, self.local, before, after)
@@ -114,7 +119,7 @@ class Axis:
     def _lookup_in_blocks(self, before: float, after: float, schema: str) -> DataFrame:
         """Bin runs of ``block_size`` values in separate tasks, each seeing the values within its reach."""
         name, size = self.name, self.block_size
-        position, at = F.col(f"{name}_i"), as_number(name, F.col(name))
+        position, at = F.col(f"{name}_i"), F.expr(as_number(name))
         blocks = self.positions.groupBy(F.floor(position / size).alias("number")).agg(
             F.min(at).alias("low"), F.max(at).alias("high")
         )
@@ -125,10 +130,11 @@ class Axis:
             return adjacent | at.between(block.low - before, block.high + after)
 
         def bin_block(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-            table = _binned_values(name, rows[name].combine_chunks().sort(), before, after)
+            table = _binned_values(name, rows[name].combine_chunks().sort(), before, after, pc.min(rows[1]).as_py())
             return table.filter((pc.field("_at") >= key[0]) & (pc.field("_at") <= key[1]))
 
-        shared = self.positions.withColumn("blocks", all_blocks).select(name, F.inline(F.filter("blocks", needs_value)))
+        shared = self.positions.withColumn("blocks", all_blocks)
+        shared = shared.select(name, position, F.inline(F.filter("blocks", needs_value)))
         return shared.groupBy("low", "high").applyInArrow(bin_block, schema)
 
 
@@ -146,7 +152,7 @@ def load_axes(table: DataFrame, local_limit: int = MAX_LOCAL_VALUES) -> dict[str
             size = len(local)
             low, high = _numbers(local)[[0, -1]].tolist() if size else (None, None)
         else:
-            local, at = None, as_number(name, F.col(name))
+            local, at = None, F.expr(as_number(name))
             size, low, high = values.agg(F.count("*"), F.min(at), F.max(at)).first()
         axes[name] = Axis(name, values, size, low or 0.0, high or 0.0, local, min(local_limit, _BLOCK_VALUES))
     return axes
@@ -168,14 +174,15 @@ def _lookup_bytes(values: pa.Array, before: float, after: float) -> int:
     return 2 * (len(values) * _LOOKUP_ROW_BYTES + 8 * int(lengths.sum()))
 
 
-def _binned_values(name: str, values: pa.Array, before: float, after: float) -> pa.Table:
-    """Sorted axis values with their neighbours and windows, once for each bin they are filed under."""
+def _binned_values(name: str, values: pa.Array, before: float, after: float, position: int = 0) -> pa.Table:
+    """Sorted axis values from ``position`` on, with their neighbours and windows, once for each bin they are filed under."""
     at = _numbers(values)
     padded = np.r_[-np.inf, at, np.inf]
     previous, following = padded[:-2], padded[2:]
     start, end = np.where(np.isinf(previous), at, previous), np.where(np.isinf(following), at, following)
     # Powers of eight, so that dividing by a width is exact and an axis needs only a few of them.
-    width = np.exp2(3 * np.ceil(np.log2(np.maximum(end - start, _SHORTEST_BIN)) / 3))
+    shortest = np.abs(at).max(initial=1) / _LARGEST_BIN_NUMBER
+    width = np.exp2(3 * np.ceil(np.log2(np.maximum(end - start, shortest)) / 3))
     first_bin, last_bin = np.floor(start / width), np.floor(end / width)
 
     first, lengths = _window_ranges(at, before, after)
@@ -193,6 +200,7 @@ def _binned_values(name: str, values: pa.Array, before: float, after: float) ->
             "_at": at[rows],
             "_next": following[rows],
             f"cell_{name}": values.take(rows),
+            f"first_{name}": position + first[rows],
             f"window_{name}": windows.take(rows),
         }
     )

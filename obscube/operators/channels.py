@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from obscube.functions.arithmetic import DEFAULT_EPSILON, finite, formula
 from obscube.functions.calendar import daylight_hours
-from obscube.functions.columns import AXES, PHOTOPERIOD, POSITIONS, channels_of, column, quoted, require_names
+from obscube.functions.columns import AXES, KEPT, LAND_MASK, PHOTOPERIOD, POSITIONS, channels_of, column, quoted, require_names
 from obscube.operators.floors import apply_floors, fit_floors, floor_within
-from obscube.operators.gaps import interpolate_along
-from obscube.operators.masks import add_masks, keep_covered
-from obscube.operators.steps import select_steps
+from obscube.operators.gaps import interpolate_gaps
+from obscube.operators.masks import add_masks, mark_covered
+from obscube.operators.steps import mark_steps
 from obscube.operators.windows import with_positions
 from obscube.specs import ChannelSpec
 
@@ -50,38 +50,48 @@ def prepare_product(
     per-window steps share one shuffle on ``id``.
     """
     measured = channels_of(windows)
+    require_names(spec.anomalies, [*measured, *(derived for derived, _ in spec.derived)], f"product {name!r}")
     floors = {}
-    if spec.floor_quantile is not None and not spec.floor_by:
+    if spec.floor_quantile is not None and spec.floor_by:
+        # A floor leaves gaps as they are, so it cannot change the masks.
+        floored = floor_within(windows, measured, spec.floor_quantile, spec.floor_by)
+        windows = floored.selectExpr(*map(quoted, windows.columns))
+    elif spec.floor_quantile is not None:
         floors = fitted.floors or fit_floors(windows, measured, spec.floor_quantile)
+    means = {}
+    if spec.anomalies:
+        means = fitted.monthly_means or monthly_means(_cleaned(windows, measured, spec, floors), spec.anomalies)
 
-    cube = add_masks(windows.repartition("id"), measured, spec.masks)
+    cube = add_anomalies(_cleaned(_masked_and_marked(windows, measured, spec), measured, spec, floors), means)
+    data = [channel for channel in channels_of(cube) if channel not in spec.masks]
+    cube = take_logarithms(cube.where(KEPT), data, spec)
+    if spec.fill_value is not None:
+        cube = fill_missing(cube, data, spec.fill_value)
+    cube = cube.selectExpr("id", *POSITIONS, *AXES, *map(quoted, data), *sorted(set(spec.masks)))
     if spec.photoperiod:
         cube = add_photoperiod(cube)
-    auxiliary = channels_of(cube)[len(measured) :]
+    return PreparedProduct(prefix_channels(cube, data, name) if spec.prefix else cube, ChannelStatistics(floors, means))
 
-    cube = apply_floors(cube, floors)
-    if spec.floor_quantile is not None and spec.floor_by:
-        cube = floor_within(cube, measured, spec.floor_quantile, spec.floor_by)
-    for axis in spec.fill_along:
-        cube = interpolate_along(cube, measured, axis)
-    cube = add_derived(cube, measured, spec.derived, spec.epsilon)
-    require_names(spec.anomalies, [*measured, *(derived for derived, _ in spec.derived)], f"product {name!r}")
-    means = fitted.monthly_means or monthly_means(cube, spec.anomalies)
-    cube = add_anomalies(cube, means)
-
-    data = [channel for channel in channels_of(cube) if channel not in auxiliary]
-    cube = take_logarithms(cube, data, spec)
-    if spec.step_limit is not None:
-        cube = select_steps(cube, spec.step_limit, spec.step_selection)
-        # Positions ranked on the way may count a row or column of cells that had only dropped steps.
-        cube = cube.drop(*(position for position in ("lat_i", "lon_i") if position not in windows.columns))
-    if spec.min_coverage is not None:
-        cube = keep_covered(cube, spec.min_coverage)
-    if spec.fill_value is not None:
-        cube = fill_missing(cube, data, spec.fill_value)
 
-    cube = with_positions(cube).select("id", *POSITIONS, *AXES, *map(quoted, data), *auxiliary)
-    return PreparedProduct(prefix_channels(cube, data, name) if spec.prefix else cube, ChannelStatistics(floors, means))
+def _masked_and_marked(windows: DataFrame, channels: Sequence[str], spec: ChannelSpec) -> DataFrame:
+    """Add the masks, flag the rows that will stay, and give those their final positions.
+
+    None of this depends on later values, so it is done while the windows are together anyway.
+    """
+    if LAND_MASK in spec.masks:
+        windows = windows.repartition("id")
+    windows = add_masks(windows, channels, spec.masks)
+    if spec.step_limit is None:
+        windows = with_positions(windows).withColumn(KEPT, F.lit(True))
+    else:
+        windows = with_positions(mark_steps(windows, spec.step_limit, spec.step_selection), within=("id", KEPT))
+    return windows if spec.min_coverage is None else mark_covered(windows, spec.min_coverage)
+
+
+def _cleaned(windows: DataFrame, channels: Sequence[str], spec: ChannelSpec, floors: Mapping[str, float]) -> DataFrame:
+    """Floor the channels, fill their gaps and derive the further ones."""
+    filled = interpolate_gaps(apply_floors(windows, floors), channels, spec.fill_along)
+    return add_derived(filled, channels, spec.derived, spec.epsilon)
 
 
 def add_photoperiod(windows: DataFrame) -> DataFrame:

@@ -84,3 +84,9 @@ class Grid:
         loaded = load_axes(axis_table(product) if axes is None else axes, local_limit)
         depths = loaded.pop("depth", None)
         return cls(surface_level(product, depths and depths.low), loaded)
+
+    def with_positions(self, cells: DataFrame) -> DataFrame:
+        """Add to some of this grid's cells their positions ``lat_i``, ``lon_i`` and ``time_i`` on its axes."""
+        for axis in AXES:
+            cells = cells.join(self.axes[axis].positions, axis)
+        return cells

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obscube.functions.columns import CLOUD_MASK, LAND_MASK, all_missing
+from obscube.functions.columns import CLOUD_MASK, KEPT, LAND_MASK, all_missing, sql_double
 
 # A cell of a cloudy product is land if it is empty in more than this percentage of a window's steps.
 LAND_PERCENT = 95
@@ -70,12 +70,16 @@ def keep_covered(windows: DataFrame, min_ratio: float) -> DataFrame:
     Without a land mask every cell is water, and without a cloud mask nothing is dropped. An all-land
     window never stays.
     """
+    return mark_covered(windows.withColumn(KEPT, F.lit(True)), min_ratio).where(KEPT).drop(KEPT)
+
+
+def mark_covered(windows: DataFrame, min_ratio: float) -> DataFrame:
+    """Like ``keep_covered``, but judging only the rows flagged as kept, and clearing their flag."""
     if CLOUD_MASK not in windows.columns:
         return windows
-    water = F.col(LAND_MASK) == 0 if LAND_MASK in windows.columns else F.lit(True)
-    clear, window = water & (F.col(CLOUD_MASK) == 0), Window.partitionBy("id")
-    ratio = F.try_divide(F.count_if(clear).over(window), F.count_if(water).over(window))
-    return windows.withColumn("_ratio", ratio).where(F.col("_ratio") >= min_ratio).drop("_ratio")
+    water = f"{KEPT} and {LAND_MASK} = 0" if LAND_MASK in windows.columns else KEPT
+    clear_cells, water_cells = (f"count_if({rows}) over (partition by id)" for rows in (f"{water} and {CLOUD_MASK} = 0", water))
+    return windows.withColumn(KEPT, F.expr(f"{KEPT} and (try_divide({clear_cells}, {water_cells}) >= {sql_double(min_ratio)}) is true"))
 
 
 def _is_land(empty: Column, steps: Column, percent: float) -> Column:

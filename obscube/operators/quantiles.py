@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obscube.functions.columns import quoted
+from obscube.functions.columns import quoted, sql_double
 from obscube.operators.numbering import number_rows
 
 # Both histograms are bounded: all positive doubles lie within 1,455 powers of e.
@@ -70,7 +70,7 @@ class _Bin:
     rank: float
 
     def zoomed(self, value: str) -> str:
-        low, high = f"double('{self.low!r}')", f"double('{self.high!r}')"
+        low, high = sql_double(self.low), sql_double(self.high)
         place = f"({value} - {low}) / ({high} - {low})"
         return f"if({value} between {low} and {high}, floor({place} * {BINS_PER_ZOOM}), null)"
 

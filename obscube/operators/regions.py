@@ -67,9 +67,7 @@ def gap_regions(grid: Grid, tile_side: int = TILE_SIDE) -> DataFrame:
 
 def _tiles(grid: Grid, tiling: _Tiling) -> DataFrame:
     """Every tile of every step, with a sparse bitmap of its cells that have a value."""
-    clear = grid.cells.where(~all_missing(channels_of(grid.cells)))
-    for axis in AXES:
-        clear = clear.join(grid.axes[axis].positions, axis)
+    clear = grid.with_positions(grid.cells.where(~all_missing(channels_of(grid.cells))))
     side = tiling.side
     placed = clear.selectExpr(
         f"(time_i * {tiling.down} + lat_i div {side}) * {tiling.across} + lon_i div {side} as tile",

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obscube.functions.columns import KEPT
 from obscube.operators.windows import with_positions
 from obscube.specs import step_selection
 
-# The first position kept and the one after the last, in a window of `_steps` steps.
-_KEPT_RANGE = {
-    "first": ("0", "{limit}"),
-    "last": ("_steps - {limit}", "_steps"),
-    "past_to_center": ("_steps div 2 + 1 - {limit}", "_steps div 2 + 1"),
-    "centered": ("_steps div 2 - {limit} div 2", "_steps div 2 - least({limit}, _steps) div 2 + {limit}"),
+# Where the kept steps start in a window of `_steps` steps. A start below 0 keeps fewer than the limit.
+_START = {
+    "first": "0",
+    "last": "_steps - {limit}",
+    "past_to_center": "_steps div 2 + 1 - {limit}",
+    "centered": "_steps div 2 - least({limit}, _steps) div 2",
 }
 
 
@@ -23,7 +26,28 @@ def select_steps(windows: DataFrame, limit: int, selection: str = "first") -> Da
     ``first`` and ``last`` take them from an end. ``past_to_center`` ends at the middle step, and so may
     find fewer. ``centered`` lies around the middle and leans to the past when ``limit`` is even.
     """
-    start, stop = (bound.format(limit=int(limit)) for bound in _KEPT_RANGE[step_selection(selection)])
-    sized = with_positions(windows, ["time"]).selectExpr("*", "max(time_i) over (partition by id) + 1 as _steps")
-    kept = sized.where(f"time_i >= {start} and time_i < {stop}")
-    return kept.withColumn("time_i", F.expr(f"int(time_i - greatest({start}, 0))")).drop("_steps")
+    return mark_steps(windows, limit, selection).where(KEPT).drop(KEPT)
+
+
+def mark_steps(windows: DataFrame, limit: int, selection: str) -> DataFrame:
+    """Like ``select_steps``, but only flagging the rows, for steps that still need the whole window."""
+    return _marked(_sized(windows).selectExpr("*", _start(limit, selection)), limit)
+
+
+def compare_selections(windows: DataFrame, limit: int, selections: Sequence[str]) -> DataFrame:
+    """The rows that each ``selection`` keeps, from one pass over the windows."""
+    starts = ", ".join(f"struct('{step_selection(name)}' as selection, {_start(limit, name)})" for name in selections)
+    return _marked(_sized(windows).selectExpr("*", f"inline(array({starts}))"), limit).where(KEPT).drop(KEPT)
+
+
+def _start(limit: int, selection: str) -> str:
+    return f"int({_START[step_selection(selection)].format(limit=int(limit))}) as _start"
+
+
+def _sized(windows: DataFrame) -> DataFrame:
+    return with_positions(windows, ["time"]).selectExpr("*", "max(time_i) over (partition by id) + 1 as _steps")
+
+
+def _marked(windows: DataFrame, limit: int) -> DataFrame:
+    kept, position = f"time_i >= _start and time_i - _start < {int(limit)}", "time_i - greatest(_start, 0)"
+    return windows.withColumns({KEPT: F.expr(kept), "time_i": F.expr(position)}).drop("_steps", "_start")

@@ -1,69 +1,14 @@
-"""Cutting space-time windows out of a grid: a three-dimensional range join, run as an equi-join."""
+"""The window table: its columns, and positions in place of coordinates."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from obscube.functions.calendar import epoch_day
-from obscube.functions.columns import AXES, POSITIONS, STEP_DATE, channels_of, quoted
-from obscube.operators.anchors import FOOTPRINT, anchor, matched
-from obscube.operators.grids import Grid, normalize_product, within_bounds
-from obscube.specs import ProductSpec, WindowSpec
-
-TILES_PER_AXIS = 128
-CELLS_PER_TASK = 2_000_000
-MIN_WINDOWS_PER_SALT = 20_000
-
-
-def match_observations(observations: DataFrame, grid: Grid, spec: WindowSpec = WindowSpec()) -> DataFrame:
-    """The window of every observation that matches the grid."""
-    return cut_windows(anchor(observations, grid.axes, spec), grid.cells)
-
-
-def nearest_values(observations: DataFrame, grid: Grid, spec: WindowSpec = WindowSpec()) -> DataFrame:
-    """``id`` and the grid's variables at the nearest cell and step, for observations within the tolerances."""
-    one_cell = replace(spec.resized(degrees=0, days=0), shape=(1, 1))
-    return match_observations(observations, grid, one_cell).drop(*POSITIONS, *AXES)
-
-
-def window_cells(anchors: DataFrame) -> DataFrame:
-    """One row for each cell of each anchor's window, with the cell's positions and coordinates."""
-    for axis in AXES:
-        anchors = anchors.selectExpr("*", f"posexplode(window_{axis}) as ({axis}_i, {axis})")
-    return anchors
-
-
-def cut_windows(anchors: DataFrame, cells: DataFrame, windows_per_salt: int = MIN_WINDOWS_PER_SALT) -> DataFrame:
-    """The windows of the matched anchors, which should be stored or checkpointed.
-
-    Windows are dense: a cell for which the grid has no row is a row of nulls.
-
-    The box around all windows is pushed into the grid's scan and cut into tiles. A count of the
-    windows touching each tile then serves twice. Grid rows in untouched tiles are dropped before the
-    shuffle. And the rows of a busy tile, such as that of a station with a third of all samples, are
-    copied under several salts, so that its windows are joined by many tasks.
-    """
-    anchors = matched(anchors).select("id", *FOOTPRINT)
-    extent = _Extent.of(anchors)
-    tasks = max(anchors.sparkSession.sparkContext.defaultParallelism, math.ceil(extent.cells / CELLS_PER_TASK))
-    wanted = window_cells(anchors.repartition(tasks, "id")).drop(*FOOTPRINT)
-
-    # At most (TILES_PER_AXIS + 1) ** 3 rows of two integers, however many windows there are.
-    demand = F.broadcast(extent.demand(anchors, max(windows_per_salt, extent.windows // tasks)))
-    offered = extent.clip(cells).withColumn("_tile", extent.tile()).join(demand, "_tile")
-    keys = list(AXES)
-    if extent.windows > windows_per_salt:
-        offered = offered.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
-        wanted = wanted.withColumn("_tile", extent.tile()).join(demand, "_tile")
-        wanted = wanted.withColumn("_salt", F.expr("int(pmod(xxhash64(id), _salts))"))
-        keys.append("_salt")
-    return wanted.join(offered, keys, "left").select("id", *POSITIONS, *AXES, *map(quoted, channels_of(cells)))
+from obscube.functions.columns import AXES, POSITIONS, channels_of, quoted
+from obscube.operators.grids import normalize_product
+from obscube.specs import ProductSpec
 
 
 def normalize_windows(windows: DataFrame, spec: ProductSpec) -> DataFrame:
@@ -71,84 +16,16 @@ def normalize_windows(windows: DataFrame, spec: ProductSpec) -> DataFrame:
     return normalize_product(windows, spec, ["id", *(name for name in POSITIONS if name in windows.columns)])
 
 
-def with_positions(windows: DataFrame, axes: Sequence[str] = AXES) -> DataFrame:
+def with_positions(windows: DataFrame, axes: Sequence[str] = AXES, within: Sequence[str] = ("id",)) -> DataFrame:
     """Add ``<axis>_i``, the rank from 0 of each row's coordinate in its window, where it is not there yet."""
-    for axis in axes:
-        if f"{axis}_i" not in windows.columns:
-            windows = windows.withColumn(f"{axis}_i", F.dense_rank().over(Window.partitionBy("id").orderBy(axis)) - 1)
-    return windows
+    ranks = [
+        f"dense_rank() over (partition by {', '.join(within)} order by {axis}) - 1 as {axis}_i"
+        for axis in axes
+        if f"{axis}_i" not in windows.columns
+    ]
+    return windows.selectExpr("*", *ranks) if ranks else windows
 
 
 def relative_cube(windows: DataFrame) -> DataFrame:
     """Windows with positions in place of their real coordinates."""
-    return with_positions(windows).select("id", *POSITIONS, *map(quoted, channels_of(windows)))
-
-
-def _on_tile_scale(axis: str, coordinate: Column) -> Column:
-    return epoch_day(coordinate) if axis == "time" else coordinate
-
-
-@dataclass(frozen=True)
-class _Span:
-    """What a set of windows covers on one axis, and how that stretch is cut into tiles."""
-
-    axis: str
-    low: Any
-    high: Any
-    origin: float
-    tile_width: float
-
-    def tile(self, coordinate: Column) -> Column:
-        return F.floor((_on_tile_scale(self.axis, coordinate) - self.origin) / self.tile_width)
-
-
-@dataclass(frozen=True)
-class _Extent:
-    """The size of a set of windows and the box around them."""
-
-    windows: int
-    cells: int
-    spans: Sequence[_Span]
-
-    @classmethod
-    def of(cls, anchors: DataFrame) -> _Extent:
-        measures = [F.count("*"), F.expr("sum(bigint(size(window_lat)) * size(window_lon) * size(window_time))")]
-        for axis in AXES:
-            first, last = F.array_min(f"window_{axis}"), F.array_max(f"window_{axis}")
-            start, end = _on_tile_scale(axis, first), _on_tile_scale(axis, last)
-            measures.append(F.struct(F.min(first), F.max(last), F.min(start), F.max(end), F.max(end - start)))
-        windows, cells, *per_axis = anchors.agg(*measures).first()
-        if windows == 0:
-            return cls(0, 0, [_Span(axis, None, None, 0, 1) for axis in AXES])
-        # Tiles are at least as wide as a window, so that a window touches only two on each axis.
-        spans = [
-            _Span(axis, low, high, start, max((end - start) / TILES_PER_AXIS, widest) or 1)
-            for axis, (low, high, start, end, widest) in zip(AXES, per_axis)
-        ]
-        return cls(windows, cells, spans)
-
-    def clip(self, cells: DataFrame) -> DataFrame:
-        """The grid rows inside the box. The day partitions of a staged product are pruned too."""
-        if self.windows == 0:
-            return cells.limit(0)
-        bounds = {span.axis: (span.low, span.high) for span in self.spans}
-        if STEP_DATE in cells.columns:
-            cells = cells.where(F.col(STEP_DATE).between(*(str(end.date()) for end in bounds["time"])))
-        return within_bounds(cells, bounds)
-
-    def tile(self) -> Column:
-        """The number of the tile in which a row's coordinates lie."""
-        return _tile_number(*(span.tile(F.col(span.axis)) for span in self.spans))
-
-    def demand(self, anchors: DataFrame, windows_per_salt: int) -> DataFrame:
-        """Each ``_tile`` that windows touch, with the number of ``_salts`` to spread them over."""
-        for span in self.spans:
-            window = f"window_{span.axis}"
-            touched = F.sequence(span.tile(F.array_min(window)), span.tile(F.array_max(window)))
-            anchors = anchors.withColumn(span.axis, F.explode(touched))
-        tiles = anchors.groupBy(_tile_number(*map(F.col, AXES)).alias("_tile"))
-        return tiles.agg(F.ceil(F.count("*") / windows_per_salt).cast("int").alias("_salts"))
-
-
-def _tile_number(lat: Column, lon: Column, time: Column) -> Column:
-    return (lat * (TILES_PER_AXIS + 1) + lon) * (TILES_PER_AXIS + 1) + time
+    return with_positions(windows).selectExpr("id", *POSITIONS, *map(quoted, channels_of(windows)))

@@ -7,11 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obscube.cluster import checkpointed, concurrently
+from obscube.cluster import checkpointed, concurrently, materialized
 from obscube.functions.columns import AXES, STEP_DATE
-from obscube.operators.anchors import FOOTPRINT, anchor, matched, unmatched
+from obscube.operators.anchors import FOOTPRINT, anchor, matched, unmatched, window_cells
+from obscube.operators.cutting import cut_windows
 from obscube.operators.grids import Grid
-from obscube.operators.windows import cut_windows, window_cells
 from obscube.sources.tables import Partitioning, Table
 from obscube.specs import WindowSpec
 
@@ -47,7 +47,7 @@ class MatchStore:
         anchors, revision = anchor(observations, grid.axes, spec), uuid.uuid4().hex
         concurrently(
             self.spark,
-            lambda: self.windows.write(cut_windows(anchors, grid.cells), revision=revision),
+            lambda: self.windows.write(cut_windows(anchors, grid), revision=revision),
             lambda: self._write_lists(anchors, revision),
         )
 
@@ -70,8 +70,8 @@ class MatchStore:
         stale = checkpointed(stale)
 
         def replace_windows() -> None:
-            fresh = cut_windows(checkpointed(anchors.join(stale, "id", "left_semi")), grid.cells)
-            self.windows.replace_rows(stale, checkpointed(fresh), revision=revision)
+            fresh = cut_windows(checkpointed(anchors.join(stale, "id", "left_semi")), grid)
+            self.windows.replace_rows(stale, materialized(fresh), revision=revision)
 
         concurrently(self.spark, replace_windows, lambda: self._write_lists(anchors, revision))
         return stale

@@ -17,7 +17,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from obscube.cluster import MAX_CONCURRENT_JOBS, concurrently, map_concurrently
+from obscube.cluster import MAX_CONCURRENT_JOBS, concurrently, map_concurrently, materialized
 from obscube.operators.channels import ChannelStatistics, PreparedProduct, prepare_product
 from obscube.operators.groups import merge_group
 from obscube.operators.observations import review_lines
@@ -105,7 +105,10 @@ def build_cubes(
     labels = run_target_tables(observations, spec) | {META: metadata_table(observations, spec.metadata)}
 
     def prepare(product: ProductSpec) -> PreparedProduct | None:
-        return _prepare(run, product, (windows or {}).get(product.name), fitted_on)
+        prepared = _prepare(run, product, (windows or {}).get(product.name), fitted_on)
+        aligned = spec.regrid or sum(other.feature_group == product.feature_group for other in spec.products) > 1
+        # Aligning reads a product's ids and axes before its values, which should not be computed each time.
+        return replace(prepared, windows=materialized(prepared.windows)) if prepared and aligned else prepared
 
     members: dict[str, dict[str, DataFrame]] = defaultdict(dict)
     statistics = {}

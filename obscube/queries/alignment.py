@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from obscube.cluster import checkpointed, map_concurrently
 from obscube.functions.columns import POSITIONS, channels_of
 from obscube.operators import groups, regrid
+from obscube.operators.cutting import match_observations
 from obscube.operators.masks import add_land_mask
 from obscube.operators.tensors import labelled_union
-from obscube.operators.windows import match_observations, relative_cube
+from obscube.operators.windows import relative_cube
 from obscube.queries.catalog import (
     COARSE_WINDOW,
     COLOUR,

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obscube.functions.columns import AXES, CLOUD_MASK, LAND_MASK, PHOTOPERIOD, POSITIONS
+from obscube.functions.columns import AXES, CLOUD_MASK, LAND_MASK, PHOTOPERIOD
 from obscube.operators import channels, floors, gaps, masks, tensors
-from obscube.operators.steps import select_steps
+from obscube.operators.steps import compare_selections, select_steps
 from obscube.operators.windows import relative_cube
 from obscube.queries.catalog import COLOUR, MODEL, Catalog
 from obscube.specs import ChannelSpec
@@ -113,7 +113,7 @@ def approx_channel_floors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The colour windows with interior gaps filled along latitude, then longitude, then time."""
-    return gaps.interpolate_gaps(_colour(spark, data_dir), COLOUR.variables).drop(*POSITIONS)
+    return gaps.interpolate_gaps(_colour(spark, data_dir), COLOUR.variables)
 
 
 def fill_gaps_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,5 +163,4 @@ def _colour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _selections(windows: DataFrame, limit: int, *names: str) -> DataFrame:
-    selected = tensors.labelled_union({name: select_steps(windows, limit, name) for name in names}, "selection")
-    return selected.select("selection", *KEYS, "time_i", *COLOUR.variables)
+    return compare_selections(windows, limit, names).select("selection", *KEYS, "time_i", *COLOUR.variables)

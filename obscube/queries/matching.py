@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obscube.cluster import checkpointed, map_concurrently
-from obscube.operators import anchors, windows
+from obscube.operators import anchors, cutting
 from obscube.operators.tensors import labelled_union
 from obscube.plans import stages
 from obscube.plans.match_store import MatchStore
@@ -83,7 +83,7 @@ def nearest_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each observation gets a full reflectance window of two weeks either side, and if not, why."""
     samples, grid = Catalog(spark, data_dir).samples_and_grids(REFLECTANCE)
-    return anchors.anchor(samples, grid.axes, FORTNIGHT_WINDOW).drop(*anchors.FOOTPRINT)
+    return anchors.anchor(samples, grid.axes, FORTNIGHT_WINDOW).drop(*anchors.ORIGIN, *anchors.FOOTPRINT)
 
 
 def window_shape_vote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +104,4 @@ def unmatched_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookback_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surface nutrient windows over each observation's step and the 30 days before it."""
-    return windows.match_observations(*Catalog(spark, data_dir).samples_and_grids(NUTRIENTS), LOOKBACK_WINDOW)
+    return cutting.match_observations(*Catalog(spark, data_dir).samples_and_grids(NUTRIENTS), LOOKBACK_WINDOW)

@@ -13,8 +13,8 @@ from obscube.functions.columns import CLOUD_MASK, LAND_MASK, POSITIONS
 from obscube.models import blooms, cube_network, ridge
 from obscube.models.water_types import water_types
 from obscube.operators.channels import take_logarithms
+from obscube.operators.cutting import match_observations
 from obscube.operators.grids import Grid
-from obscube.operators.windows import match_observations
 from obscube.plans import stages
 from obscube.plans.run_folder import RunFolder
 from obscube.queries.catalog import (

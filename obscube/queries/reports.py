@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from obscube.cluster import checkpointed, concurrently
 from obscube.functions.columns import AXES
 from obscube.operators.anchors import anchor
+from obscube.operators.cutting import cut_windows, match_observations
 from obscube.operators.floors import fit_floors
 from obscube.operators.masks import water_coverage
 from obscube.operators.observations import LINE_ID, standard_table
 from obscube.operators.tensors import labelled_union
-from obscube.operators.windows import cut_windows, match_observations
 from obscube.queries.catalog import (
     COLOUR,
     FINE_WINDOW,
@@ -86,7 +86,7 @@ def sample_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: catalog.grid(REFLECTANCE),
     )
     anchors = anchor(standard_table(lines), grid.axes, FORTNIGHT_WINDOW)
-    return matching.attrition(lines, anchors, cut_windows(anchors, grid.cells), "station_id", min_present=0.5)
+    return matching.attrition(lines, anchors, cut_windows(anchors, grid), "station_id", min_present=0.5)
 
 
 def value_origin_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +104,13 @@ def lagged_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.lagged_correlation(lookback, target, last_step=LOOKBACK_WINDOW.days_before)
 
 
+def approx_window_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per remote product and month, the rows fetched against estimates of the distinct cells and windows."""
+    catalog = Catalog(spark, data_dir)
+    overlaps = {spec.name: windows.estimate_overlap(catalog.windows(spec)) for spec in (COLOUR, MODEL)}
+    return labelled_union(overlaps, "product")
+
+
 def window_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days and one-degree tiles of the reflectance that the default windows need."""
     samples, grid = Catalog(spark, data_dir).samples_and_grids(REFLECTANCE)

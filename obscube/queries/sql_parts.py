@@ -22,8 +22,8 @@ def each(template: str, names: Sequence[str], separator: str = ", ") -> str:
 
 
 def cleaned(*names: str) -> str:
-    """Measurements as doubles, with null for NaN."""
-    return each("CASE WHEN NOT isnan(@) THEN @::DOUBLE END AS @", names)
+    """Measurements as doubles, with null for NaN. DuckDB folds ``isnan`` away on Parquet statistics."""
+    return each("CASE WHEN isfinite(@) THEN @::DOUBLE END AS @", names)
 
 
 def is_empty(names: Sequence[str]) -> str:

@@ -8,11 +8,10 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obscube.functions.columns import AXES, all_missing, channels_of, column
-from obscube.operators.anchors import CELL, CLIPPED, FOOTPRINT, MATCHED, TOO_FAR, locate, matched, vote_rank
+from obscube.functions.columns import AXES, all_missing, channels_of, column, sql_double
+from obscube.operators.anchors import CELL, CLIPPED, FOOTPRINT, MATCHED, TOO_FAR, locate, matched, vote_rank, window_cells
 from obscube.operators.grids import Grid
 from obscube.operators.observations import latest_lines
-from obscube.operators.windows import window_cells
 from obscube.specs import WindowSpec
 
 
@@ -56,7 +55,7 @@ def sweep_window_sizes(
         rows = rows.select("*", F.posexplode(F.lit([float(width) for width in half_widths])).alias("w", "half_width"))
         return rows.select("*", F.posexplode(F.lit(list(half_days))).alias("d", "half_days"))
 
-    degrees, days = [f"double('{width}')" for width in half_widths], [f"interval {n} days" for n in half_days]
+    degrees, days = list(map(sql_double, half_widths)), [f"interval {n} days" for n in half_days]
     placed = locate(observations, grid.axes, widest).select(
         (F.col("status") == TOO_FAR).alias("far"), sizes("lat", degrees), sizes("lon", degrees), sizes("time", days)
     )
@@ -120,7 +119,7 @@ def footprint(anchors: DataFrame, tile_degrees: float = 1.0) -> DataFrame:
     )
 
     def tile(coordinate: str) -> str:
-        return f"int(floor({coordinate} / double('{tile_degrees}')))"
+        return f"int(floor({coordinate} / {sql_double(tile_degrees)}))"
 
     enters = [f"not ({tile(f'get(window_{axis}, {axis}_i - 1)')} <=> {tile(axis)})" for axis in ("lat", "lon")]
     cells = window_cells(distinct_windows).groupBy(*AXES).agg(

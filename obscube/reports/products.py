@@ -67,7 +67,7 @@ def step_quality(grid: Grid) -> DataFrame:
     )
     steps = grid.axes["time"].positions
     paired = counts.join(steps, "time").join(steps.selectExpr("time_i + 1 as time_i", "time as previous"), "time_i", "left")
-    elapsed = (epoch_micros(F.col("time")) - epoch_micros(F.col("previous"))) / _MICROS_PER_HOUR
+    elapsed = F.expr(f"({epoch_micros('time')} - {epoch_micros('previous')}) / {_MICROS_PER_HOUR}")
     return paired.select(*counts.columns, elapsed.alias("hours_since_previous"))
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from obscube.cluster import checkpointed, map_concurrently
 from obscube.functions.columns import channels_of, column
+from obscube.operators.cutting import nearest_values
 from obscube.operators.grids import Grid
 from obscube.operators.quantiles import grouped_quantile
 from obscube.operators.tensors import stack_channels
-from obscube.operators.windows import nearest_values
 from obscube.specs import WindowSpec
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obscube.functions.columns import AXES, all_missing, channels_of, column
-from obscube.operators.gaps import interpolate_along
+from obscube.operators.gaps import trace_filling
 
 # A HyperLogLog sketch of 2 ** 14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -27,31 +27,19 @@ def window_features(windows: DataFrame, spread_of: Sequence[str] = ()) -> DataFr
 
 def value_origins(windows: DataFrame, floors: Mapping[str, float], axes: Sequence[str] = AXES) -> DataFrame:
     """Per window and ``variable``, the values that are observed, floored, filled along each axis, or unfilled."""
-    channels = list(floors)
-    origin_of = {name: f"_origin_{index}" for index, name in enumerate(channels)}
-    traced = windows.repartition("id").withColumns(
-        {
-            origin_of[name]: F.when(column(name) < floor, "floored").when(column(name).isNotNull(), "observed")
-            for name, floor in floors.items()
+    tallies = []
+    for name, floor in floors.items():
+        filled_by = column(f"{name}_pass")
+        origins = {
+            "observed": (filled_by == 0) & (column(name) >= floor),
+            "floored": (filled_by == 0) & (column(name) < floor),
+            **{f"from_{axis}": filled_by == number for number, axis in enumerate(axes, 1)},
+            "unfilled": filled_by.isNull(),
         }
-    )
-    for axis in axes:
-        traced = interpolate_along(traced, channels, axis).withColumns(
-            {
-                origin: F.coalesce(origin, F.when(column(name).isNotNull(), f"from_{axis}"))
-                for name, origin in origin_of.items()
-            }
-        )
-    kinds = ["observed", "floored", *(f"from_{axis}" for axis in axes)]
-    tallies = [
-        F.struct(
-            F.lit(name).alias("variable"),
-            *(F.expr(f"count_if({origin} = '{kind}') as {kind}") for kind in kinds),
-            F.expr(f"count_if({origin} is null) as unfilled"),
-        )
-        for name, origin in origin_of.items()
-    ]
-    return traced.groupBy("id").agg(F.array(*tallies).alias("tallies")).select("id", F.inline("tallies"))
+        counts = (F.count_if(condition).alias(origin) for origin, condition in origins.items())
+        tallies.append(F.struct(F.lit(name).alias("variable"), *counts))
+    per_window = trace_filling(windows, list(floors), axes).groupBy("id").agg(F.array(*tallies).alias("tallies"))
+    return per_window.select("id", F.inline("tallies"))
 
 
 def estimate_overlap(windows: DataFrame) -> DataFrame:

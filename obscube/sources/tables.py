@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from obscube.cluster import broadcast_if_few
 from obscube.functions.columns import STEP_DATE
 from obscube.sources import files
 
@@ -123,7 +124,7 @@ class Table:
         """
         if not self.exists():
             return self.write(rows, **notes)
-        record = self._record()
+        record, keys = self._record(), broadcast_if_few(keys)
         touched = self._touched(record, keys, rows)
         staying = self._scan(record, touched).join(keys, keys.columns, "left_anti")
         merged = rows.unionByName(staying, allowMissingColumns=True)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from obscube.cluster import checkpointed, concurrently
 from obscube.functions.columns import AXES, all_missing, channels_of
 from obscube.operators.anchors import CELL, FOOTPRINT, anchor, matched, unmatched
+from obscube.operators.cutting import cut_windows
 from obscube.operators.grids import Grid
-from obscube.operators.windows import cut_windows
 from obscube.plans.match_store import MatchStore
 from obscube.sources.tables import Table
 from obscube.specs import WindowSpec
@@ -34,7 +34,7 @@ def match_arrivals(points: DataFrame, grid: Grid, spec: WindowSpec, store: Match
         anchors, part = anchor(fresh, grid.axes, spec), f"batch-{batch_id}"
         concurrently(
             store.spark,
-            lambda: store.windows.append(cut_windows(anchors, grid.cells), part, batch_id=batch_id),
+            lambda: store.windows.append(cut_windows(anchors, grid), part, batch_id=batch_id),
             lambda: store.unmatched.append(unmatched(anchors).select("id"), part, batch_id=batch_id),
         )
         # Written last: its rows are what marks these points, and this batch, as done.
