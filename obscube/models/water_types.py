@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obscube.cluster import checkpointed
 from obscube.functions.columns import quoted, sql_double
 
+# Points by cluster number. Their coordinates are the columns x0, x1 and so on.
+Centres = dict[int, list[float]]
+
 
 def water_types(
     spectra: DataFrame,
@@ -23,68 +26,63 @@ def water_types(
     """For each id that has all bands, its ``water_type`` and its ``distance`` to the mean of that type.
 
     Types are numbered by their mean of the band ``order_by``. Lloyd's iterations start from the groups
-    cut at that band's quantiles, so the result is repeatable and never worse than that cut; Spark ML's
+    cut at that band's quantiles, so the result needs no seed and is never worse than that cut; Spark ML's
     k-means cannot be given a start. Each iteration is one aggregate, and they end once at most
     ``unsettled_share`` of the points would still move. There are fewer types than asked only if there
     are fewer distinct points.
     """
-    names = [quoted(band) for band in bands]
-    points = checkpointed(spectra.dropna(subset=names).selectExpr("id", f"array({', '.join(names)}) as point"))
-    band = list(bands).index(order_by)
+    coordinates, band = [f"x{index}" for index in range(len(bands))], list(bands).index(order_by)
+    points = checkpointed(spectra.select("id", *map(quoted, bands)).toDF("id", *coordinates).dropna())
     shares = [cut / clusters for cut in range(1, clusters + 1)]
-    size, cuts = points.agg(F.count("*"), F.percentile_approx(F.col("point")[band], shares)).first()
+    size, cuts = points.agg(F.count("*"), F.percentile_approx(coordinates[band], shares)).first()
     if size == 0:
         return points.selectExpr("id", "0 as water_type", "0d as distance")
 
-    assignment = F.size(F.filter(F.lit(cuts[:-1]).cast("array<double>"), lambda cut: cut < F.col("point")[band]))
+    assignment = " + ".join(f"int({coordinates[band]} > {sql_double(cut)})" for cut in cuts)
     means, _ = _cluster_means(points, assignment, assignment)
     for _ in range(max_iterations):
-        centres = _complete(points, means, clusters)
-        nearest = _nearest(centres).cluster
+        centres = _completed(points, means, clusters)
+        nearest = f"{_nearest(centres)}.cluster"
         new_means, moved = _cluster_means(points, nearest, assignment)
         if len(centres) == len(means) and moved <= unsettled_share * size:
             break
         assignment, means = nearest, new_means
 
     ranked = sorted(means, key=lambda cluster: (means[cluster][band], means[cluster]))
-    outcomes = F.array(
-        *(F.struct(F.lit(rank).alias("water_type"), _distance(means[cluster])) for rank, cluster in enumerate(ranked))
+    numbers = " ".join(f"when {cluster} then {rank}" for rank, cluster in enumerate(ranked))
+    distances = " ".join(f"when {cluster} then {_distance(mean)}" for cluster, mean in means.items())
+    assigned = points.selectExpr("*", f"{assignment} as cluster")
+    return assigned.selectExpr(
+        "id", f"case cluster {numbers} end as water_type", f"case cluster {distances} end as distance"
     )
-    outcome = F.map_from_arrays(F.lit(ranked), outcomes)[assignment]
-    return points.select("id", outcome.alias("outcome")).select("id", "outcome.*")
 
 
-def _distance(centre: Sequence[float]) -> Column:
-    gaps = (f"(point[{band}] - {sql_double(value)})" for band, value in enumerate(centre))
-    return F.expr(f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)}) as distance")
+def _distance(centre: Sequence[float]) -> str:
+    return f"sqrt({' + '.join(f'pow(x{index} - {sql_double(value)}, 2)' for index, value in enumerate(centre))})"
 
 
-def _nearest(centres: dict[int, list[float]]) -> Column:
-    """The ``distance`` to the closest centre and that centre's ``cluster``."""
-    options = (F.struct(_distance(centre), F.lit(cluster).alias("cluster")) for cluster, centre in centres.items())
-    return F.array_min(F.array(*options))
+def _nearest(centres: Centres) -> str:
+    """SQL for the ``distance`` to the closest centre and that centre's ``cluster``."""
+    options = (f"struct({_distance(centre)} as distance, {cluster} as cluster)" for cluster, centre in centres.items())
+    return f"array_min(array({', '.join(options)}))"
 
 
-def _cluster_means(points: DataFrame, assignment: Column, previous: Column) -> tuple[dict[int, list[float]], int]:
+def _cluster_means(points: DataFrame, assignment: str, previous: str) -> tuple[Centres, int]:
     """The mean of each non-empty cluster, and how many points were in another cluster before."""
-    assigned = points.select(assignment.alias("cluster"), previous.alias("previous"), "point")
-    values = assigned.selectExpr("cluster", "cluster != previous as moved", "posexplode(point) as (band, value)")
-    rows = values.groupBy("cluster", "band").agg(F.avg("value").alias("mean"), F.count_if("moved").alias("moved"))
-    means: dict[int, list[float]] = {}
-    moved = 0
-    for row in sorted(rows.collect()):
-        means.setdefault(row.cluster, []).append(row.mean)
-        moved += row.moved if row.band == 0 else 0
-    return means, moved
-
-
-def _complete(points: DataFrame, means: dict[int, list[float]], clusters: int) -> dict[int, list[float]]:
+    assigned = points.selectExpr("*", f"{assignment} as cluster", f"{previous} as previous")
+    mean = F.expr(f"array({', '.join(f'avg({name})' for name in points.columns[1:])}) as mean")
+    rows = assigned.groupBy("cluster").agg(mean, F.expr("count_if(cluster != previous) as moved")).collect()
+    return {row.cluster: row.mean for row in rows}, sum(row.moved for row in rows)
+
+
+def _completed(points: DataFrame, means: Centres, clusters: int) -> Centres:
     """Give each empty cluster the point farthest from all centres, as long as any point is off-centre."""
     centres = dict(means)
     for cluster in sorted(set(range(clusters)) - set(means)):
-        distance, point = points.agg(F.max(F.struct(_nearest(centres).distance, "point"))).first()[0]
+        farthest = f"max(struct({_nearest(centres)}.distance, {', '.join(points.columns[1:])}))"
+        distance, *point = points.selectExpr(farthest).first()[0]
         # The mean of equal points can differ from them by rounding.
-        if distance <= 1e-12 * np.linalg.norm(point):
+        if distance <= 1e-12 * math.hypot(*point):
             break
         centres[cluster] = point
     return centres

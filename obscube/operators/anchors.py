@@ -73,6 +73,11 @@ def unmatched_observations(observations: DataFrame, anchors: DataFrame) -> DataF
     return unmatched(anchors).select("id", F.col("status").alias("reason")).join(observations, "id")
 
 
+def distinct_windows(anchors: DataFrame) -> DataFrame:
+    """Each matched window once, with the number of ``ids`` that share it because they lie on one cell."""
+    return matched(anchors).groupBy(*CELL, *FOOTPRINT).agg(F.count("*").alias("ids"))
+
+
 def window_cells(anchors: DataFrame) -> DataFrame:
     """One row for each cell of each anchor's window, with the cell's positions and coordinates."""
     for axis in AXES:

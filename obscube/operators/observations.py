@@ -11,7 +11,6 @@ from obscube.operators.numbering import number_rows
 from obscube.specs import SheetSpec
 
 LINE_ID = "line_id"
-UNREADABLE = ("unreadable_position", "unreadable_time")
 RAW_TEXT = ("lat_text", "lon_text", "time_text")
 
 

@@ -7,12 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obscube.cluster import checkpointed, concurrently, materialized
-from obscube.functions.columns import AXES, STEP_DATE
-from obscube.operators.anchors import FOOTPRINT, anchor, matched, unmatched, window_cells
+from obscube.cluster import checkpointed, concurrently
+from obscube.functions.columns import AXES
+from obscube.operators.anchors import CELL, FOOTPRINT, anchor, distinct_windows, matched, unmatched, window_cells
 from obscube.operators.cutting import cut_windows
 from obscube.operators.grids import Grid
-from obscube.sources.tables import Partitioning, Table
+from obscube.sources.tables import BY_WEEK, Partitioning, Table
 from obscube.specs import WindowSpec
 
 
@@ -35,7 +35,7 @@ class MatchStore:
 
     def read(self) -> DataFrame:
         """The windows."""
-        return self.windows.read().drop(STEP_DATE)
+        return self.windows.read().drop(BY_WEEK.name)
 
     def shape(self) -> tuple[int, int] | None:
         """The latitude and longitude counts that all stored windows have; None if there are no windows."""
@@ -64,36 +64,30 @@ class MatchStore:
             self.match(observations, grid, spec)
             return observations.select("id")
         anchors, revision = anchor(observations, grid.axes, spec), uuid.uuid4().hex
-        stale = _moved(self.anchors.read(), anchors)
-        if revised_cells is not None:
-            stale = stale.union(_holding(anchors, revised_cells)).distinct()
-        stale = checkpointed(stale)
-
-        def replace_windows() -> None:
-            fresh = cut_windows(checkpointed(anchors.join(stale, "id", "left_semi")), grid)
-            self.windows.replace_rows(stale, materialized(fresh), revision=revision)
-
-        concurrently(self.spark, replace_windows, lambda: self._write_lists(anchors, revision))
-        return stale
+        versions = _old_and_new(self.anchors.read(), anchors, revised_cells)
+        stale = checkpointed(versions.where("revised or not (old <=> new)"))
+        # Naming the steps of both versions tells the table which of its partitions to rewrite.
+        steps = stale.selectExpr("id", "explode(array_distinct(flatten(array_compact(array(old, new).window_time)))) as time")
+        concurrently(
+            self.spark,
+            lambda: self.windows.replace_rows(steps, cut_windows(stale, grid), revision=revision),
+            lambda: self._write_lists(anchors, revision),
+        )
+        return stale.select("id")
 
     def _write_lists(self, anchors: DataFrame, revision: str) -> None:
         self.anchors.write(anchors, revision=revision)
         self.unmatched.write(unmatched(anchors).select("id"), revision=revision)
 
 
-def _moved(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The ids whose window appeared, vanished or covers other cells."""
+def _old_and_new(before: DataFrame, after: DataFrame, revised_cells: DataFrame | None) -> DataFrame:
+    """For each id that had or gets a window: its new anchor, both footprints, and whether a cell was ``revised``."""
+    after = matched(after)
+    if revised_cells is None:
+        after = after.withColumn("revised", F.lit(False))
+    else:
+        # Observations on one cell share a window, which is tested once, so a busy station adds no work.
+        cells = window_cells(distinct_windows(after)).join(revised_cells, list(AXES), "left_semi")
+        after = after.join(cells.select(*CELL, F.lit(True).alias("revised")).distinct(), list(CELL), "left")
     old = matched(before).select("id", F.struct(*FOOTPRINT).alias("old"))
-    new = matched(after).select("id", F.struct(*FOOTPRINT).alias("new"))
-    return old.join(new, "id", "full").where("not (old <=> new)").select("id")
-
-
-def _holding(anchors: DataFrame, cells: DataFrame) -> DataFrame:
-    """The ids whose window holds any of the cells.
-
-    Observations on one cell share a window, which is tested once, so a busy station adds no work.
-    """
-    centre = [f"cell_{axis}" for axis in AXES]
-    distinct_windows = matched(anchors).select(*centre, *FOOTPRINT).dropDuplicates(centre)
-    hit = window_cells(distinct_windows).join(cells, list(AXES), "left_semi").select(*centre).distinct()
-    return matched(anchors).join(hit, centre, "left_semi").select("id")
+    return old.join(after.withColumn("new", F.struct(*FOOTPRINT)), "id", "full")

@@ -56,6 +56,6 @@ class ObservationStore:
         concurrently(
             self.spark,
             lambda: self.standard.replace_rows(deciding.select("id"), usable),
-            lambda: self.quarantine.replace_rows(defective.select(LINE_ID), defective),
+            lambda: self.quarantine.replace_rows(defective.select("id", LINE_ID), defective),
         )
         return self.read()

@@ -12,7 +12,7 @@ from obscube.plans.match_store import MatchStore
 from obscube.plans.observation_store import ObservationStore
 from obscube.plans.staged_product import StagedProduct
 from obscube.sources.products import open_source
-from obscube.sources.tables import BY_DAY, Table, by_id_bucket
+from obscube.sources.tables import BY_WEEK, Table, by_id_bucket
 from obscube.specs import ProductSpec
 
 
@@ -21,7 +21,7 @@ class RunFolder:
     """Where the stages leave their results: ``raw/``, ``processed/`` and ``datasets/``.
 
     Attributes:
-        incremental: Store windows by day and observations in ``id_buckets`` buckets, so that later
+        incremental: Store windows by week and observations in ``id_buckets`` buckets, so that later
             merges rewrite only what they touch. A run that is built once saves a shuffle without it.
     """
 
@@ -41,7 +41,8 @@ class RunFolder:
 
     def matches(self, product: str) -> MatchStore:
         """A product's windows and unmatched ids."""
-        return MatchStore(self.spark, f"{self.root}/processed/matches/{product}", BY_DAY if self.incremental else None)
+        path = f"{self.root}/processed/matches/{product}"
+        return MatchStore(self.spark, path, BY_WEEK if self.incremental else None)
 
     def dataset(self, name: str) -> Table:
         """A feature group's cube, the target or the metadata."""

@@ -31,12 +31,7 @@ SAMPLE_SHEET = SheetSpec(
     time_column="sampled_at",
     line_column="line_id",
 )
-REQUEST_SHEET = SheetSpec(
-    target="cell_count",
-    schema="request_file string, line_no bigint, lat double, lon double, time timestamp_ntz, cell_count double",
-    order_by=("request_file", "line_no"),
-    keep_missing_targets=True,
-)
+REQUEST_SHEET = SheetSpec(target="cell_count", order_by=("request_file", "line_no"), keep_missing_targets=True)
 SAMPLE_DETAILS = ("station_id", "size_fraction", "rel_abundance", "tem", "sal", "remarks")
 
 # The filter classes that the forecasting dataset is built for. The µ is the micro sign, U+00B5.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,22 +11,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from obscube.functions.columns import AXES, DELIVERY_ID, all_missing
 from obscube.operators.anchors import anchor
-from obscube.operators.grids import normalize_product
 from obscube.operators.observations import LINE_ID, review_lines
 from obscube.queries.catalog import COLOUR, FINE_WINDOW, REFLECTANCE, SAMPLE_SHEET, Catalog, new_run
 from obscube.queries.updates import FULL_REFLECTANCE, staged_reflectance
 from obscube.reports.products import step_coverage
 from obscube.specs import WindowSpec
 from obscube.streaming.matching import CoverageTracker, match_arrivals
-from obscube.streaming.replay import replay
+from obscube.streaming.replay import replay, state_partitions
 from obscube.streaming.stores import maintain_climatology, maintain_observations, maintain_product
 
+REFLECTANCE_SCHEMA = (
+    "time timestamp_ntz, latitude double, longitude double, rrs412 float, rrs443 float, rrs490 float, rrs555 float"
+)
+DELIVERY_SCHEMA = f"delivery_id bigint, {REFLECTANCE_SCHEMA}"
+COLOUR_SCHEMA = "id bigint, time timestamp_ntz, lat double, lon double, chl float, kd490 float, bbp float"
+
 
 def stream_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard table after all lines, repeats and corrections have arrived in no particular order."""
     store = new_run(spark, incremental=True).observations()
-    sheet = Catalog(spark, data_dir).raw("observations")
-    replay(sheet, lambda stream: maintain_observations(stream, SAMPLE_SHEET, store), together=[LINE_ID])
+    job = partial(maintain_observations, spec=SAMPLE_SHEET, store=store)
+    replay(Catalog(spark, data_dir).raw("observations"), SAMPLE_SHEET.schema, job, together=[LINE_ID])
     return store.read().select("id", LINE_ID, *AXES, "target")
 
 
@@ -38,7 +44,7 @@ def stream_match_observations(spark: SparkSession, data_dir: str) -> DataFrame:
         points = review_lines(stream, SAMPLE_SHEET).select(F.col(LINE_ID).alias("id"), *AXES)
         return match_arrivals(points, grid, window, store)
 
-    replay(catalog.raw("observations"), match_lines, together=[LINE_ID])
+    replay(catalog.raw("observations"), SAMPLE_SHEET.schema, match_lines, together=[LINE_ID])
     contents = store.read().groupBy("id").agg(
         F.count_if(~all_missing(REFLECTANCE.variables)).alias("clear_cells"), F.avg("rrs443").alias("mean_rrs443")
     )
@@ -49,8 +55,8 @@ def stream_reflectance_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily coverage of the staged reflectance after its deliveries have arrived out of order."""
     catalog = Catalog(spark, data_dir)
     staged = staged_reflectance(catalog, new_run(spark))
-    deliveries = catalog.raw("reflectance_updates")
-    replay(deliveries, lambda stream: maintain_product(stream, FULL_REFLECTANCE, staged), together=[DELIVERY_ID])
+    job = partial(maintain_product, spec=FULL_REFLECTANCE, staged=staged)
+    replay(catalog.raw("reflectance_updates"), DELIVERY_SCHEMA, job, together=[DELIVERY_ID])
     return step_coverage(staged.cells.read(), "rrs443")
 
 
@@ -59,13 +65,14 @@ def stream_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     samples, grid = catalog.samples_and_grids(REFLECTANCE)
     tracker = CoverageTracker(anchor(samples, grid.axes, WindowSpec()), new_run(spark).dataset("window_coverage"))
-    replay(catalog.raw("reflectance"), lambda stream: tracker.track(normalize_product(stream, REFLECTANCE)), ["time"])
+    replay(catalog.raw("reflectance"), REFLECTANCE_SCHEMA, partial(tracker.track, spec=REFLECTANCE), together=["time"])
     return tracker.read()
 
 
 def stream_monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly means of the colour channels after all windows have arrived, split across deliveries."""
     table = new_run(spark).dataset("climatology")
-    windows = Catalog(spark, data_dir).raw("colour_windows")
-    replay(windows, lambda stream: maintain_climatology(stream, COLOUR, table), together=["id", "time"])
+    job = partial(maintain_climatology, spec=COLOUR, table=table)
+    with state_partitions(spark, 2):
+        replay(Catalog(spark, data_dir).raw("colour_windows"), COLOUR_SCHEMA, job, together=["id", "time"])
     return table.read()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obscube.functions.columns import AXES, all_missing, channels_of, column, sql_double
-from obscube.operators.anchors import CELL, CLIPPED, FOOTPRINT, MATCHED, TOO_FAR, locate, matched, vote_rank, window_cells
+from obscube.operators.anchors import CLIPPED, MATCHED, TOO_FAR, distinct_windows, locate, vote_rank, window_cells
 from obscube.operators.grids import Grid
 from obscube.operators.observations import latest_lines
 from obscube.specs import WindowSpec
@@ -114,15 +114,12 @@ def footprint(anchors: DataFrame, tile_degrees: float = 1.0) -> DataFrame:
     Observations on one cell share a window, which is listed once with their number. A window is counted
     in a tile at its first cell there, so distinct windows are a plain sum.
     """
-    distinct_windows = matched(anchors).groupBy(*CELL).agg(
-        F.count("*").alias("ids"), *(F.first(name).alias(name) for name in FOOTPRINT)
-    )
 
     def tile(coordinate: str) -> str:
         return f"int(floor({coordinate} / {sql_double(tile_degrees)}))"
 
     enters = [f"not ({tile(f'get(window_{axis}, {axis}_i - 1)')} <=> {tile(axis)})" for axis in ("lat", "lon")]
-    cells = window_cells(distinct_windows).groupBy(*AXES).agg(
+    cells = window_cells(distinct_windows(anchors)).groupBy(*AXES).agg(
         F.sum("ids").alias("window_rows"), F.expr(f"sum(if({' and '.join(enters)}, ids, 0)) as windows")
     )
     return cells.groupBy("time", F.expr(f"{tile('lat')} as tile_lat"), F.expr(f"{tile('lon')} as tile_lon")).agg(

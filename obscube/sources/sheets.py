@@ -21,7 +21,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_SELF_DESCRIBING_FORMATS = ("parquet", "orc", "json")
+_OTHER_FORMATS = ("parquet", "orc", "json")
 _WORKBOOK_FORMATS = ("xls", "xlsx")
 
 
@@ -62,12 +62,13 @@ def read_sheet(spark: SparkSession, spec: SheetSpec) -> DataFrame:
     suffix = spec.path.rstrip("/").rpartition(".")[2].lower()
     if suffix in _WORKBOOK_FORMATS:
         raise ValueError(f"Spark cannot read the workbook {spec.path}; export the sheet as CSV")
-    file_format = spec.format or (suffix if suffix in _SELF_DESCRIBING_FORMATS else "csv")
+    file_format = spec.format or (suffix if suffix in _OTHER_FORMATS else "csv")
     if file_format == "csv":
         sheet = read_sheet_csv(spark, spec.path, spec.schema or _inferred_csv_schema(spark, spec))
     else:
         _require_path(spark, spec.path)
-        sheet = spark.read.load(spec.path, format=file_format, schema=spec.schema)
+        # A schema imposed on Parquet or ORC would turn an absent column into nulls instead of an error.
+        sheet = spark.read.load(spec.path, format=file_format, schema=spec.schema if file_format == "json" else None)
     if has_column(sheet, spec.id_column) or spec.order_by:
         return sheet
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())

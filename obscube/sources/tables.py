@@ -13,13 +13,14 @@ import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from obscube.cluster import broadcast_if_few
+from obscube.cluster import broadcast_if_few, concurrently
 from obscube.functions.columns import STEP_DATE
 from obscube.sources import files
 
@@ -42,6 +43,7 @@ class Partitioning:
 
 
 BY_DAY = Partitioning(STEP_DATE, "time", "date(time)")
+BY_WEEK = Partitioning("step_week", "time", "trunc(date(time), 'week')")
 
 
 def by_id_bucket(buckets: int) -> Partitioning:
@@ -105,7 +107,7 @@ class Table:
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Like ``read``, but skipping the partitions into which none of the given rows falls."""
         record = self._record()
-        return self._scan(record, self.partitioning.values_in(rows) if self._prunable(record) else record.folders)
+        return self._scan(record, self._touched(record, rows))
 
     def write(self, rows: DataFrame, **notes: Any) -> Table:
         """Replace the whole table."""
@@ -119,14 +121,16 @@ class Table:
     def replace_rows(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> Table:
         """Delete the stored rows that match ``keys`` on all its columns, and insert ``rows`` for them.
 
-        Every inserted row must match a key. The inputs are read more than once, so they should be
-        stored or checkpointed.
+        Every inserted row must match a key, and null matches null. If the keys have the column that the
+        table is partitioned on, other partitions are neither read nor written. The keys are read more
+        than once, so they should be stored or checkpointed.
         """
         if not self.exists():
             return self.write(rows, **notes)
-        record, keys = self._record(), broadcast_if_few(keys)
-        touched = self._touched(record, keys, rows)
-        staying = self._scan(record, touched).join(keys, keys.columns, "left_anti")
+        record = self._record()
+        touched, keys = concurrently(self.spark, partial(self._touched, record, keys), partial(broadcast_if_few, keys))
+        same_key = F.expr(" and ".join(f"stored.{name} <=> replaced.{name}" for name in keys.columns))
+        staying = self._scan(record, touched).alias("stored").join(keys.alias("replaced"), same_key, "left_anti")
         merged = rows.unionByName(staying, allowMissingColumns=True)
         untouched = {key: folder for key, folder in record.folders.items() if key not in touched}
         return self._publish(merged, untouched | self.write_files(merged), notes)
@@ -148,17 +152,11 @@ class Table:
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partitioning.name, F.expr(self.partitioning.sql)) if self.partitioning else rows
 
-    def _prunable(self, record: _Record) -> bool:
-        return self.partitioning is not None and self.partitioning.sql == record.partition_sql
-
-    def _touched(self, record: _Record, keys: DataFrame, rows: DataFrame) -> Collection[str]:
-        if not self._prunable(record):
-            return record.folders
-        source = self.partitioning.source
-        if source in keys.columns:
-            return self.partitioning.values_in(keys)
-        outgoing = self._scan(record, record.folders).join(keys, keys.columns, "left_semi")
-        return self.partitioning.values_in(outgoing.select(source).union(rows.select(source)))
+    def _touched(self, record: _Record, rows: DataFrame) -> Collection[str]:
+        """The partitions that concern the rows: all, unless the rows and the stored layout can tell."""
+        layout = self.partitioning
+        prunable = layout is not None and layout.sql == record.partition_sql and layout.source in rows.columns
+        return layout.values_in(rows) if prunable else record.folders
 
     def _scan(self, record: _Record, keys: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(record.schema)

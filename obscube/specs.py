@@ -70,7 +70,7 @@ class SheetSpec:
     Attributes:
         target: One column, which is renamed ``target``, or a list of columns that keep their names.
         path: A file, folder or glob. ``format`` defaults to its suffix, and else to CSV.
-        schema: Column types as DDL text. Without it the types of text formats are inferred.
+        schema: The column types of a CSV or JSON sheet as DDL text. Without it they are inferred.
         id_column: If the sheet lacks it, rows are numbered by ``order_by``, or else in file order.
         time_format: A Spark datetime pattern for times that are not ISO text.
         line_column: Numbers the delivered lines. A sample's greatest line replaces its earlier ones.

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from obscube.cluster import checkpointed, concurrently
 from obscube.functions.columns import AXES, all_missing, channels_of
-from obscube.operators.anchors import CELL, FOOTPRINT, anchor, matched, unmatched
+from obscube.operators.anchors import CELL, anchor, distinct_windows, matched, unmatched
 from obscube.operators.cutting import cut_windows
-from obscube.operators.grids import Grid
+from obscube.operators.grids import Grid, normalize_product
 from obscube.plans.match_store import MatchStore
 from obscube.sources.tables import Table
-from obscube.specs import WindowSpec
+from obscube.specs import ProductSpec, WindowSpec
 
 
 def match_arrivals(points: DataFrame, grid: Grid, spec: WindowSpec, store: MatchStore) -> DataStreamWriter:
@@ -53,11 +53,11 @@ class CoverageTracker:
     def __init__(self, anchors: DataFrame, counts: Table) -> None:
         self._anchors = matched(anchors)
         self._counts = counts
-        windows = self._anchors.select(*CELL, *FOOTPRINT).dropDuplicates(list(CELL))
-        self._window_steps = checkpointed(windows).selectExpr("*", "explode(window_time) as time")
+        self._window_steps = checkpointed(distinct_windows(anchors)).selectExpr("*", "explode(window_time) as time")
 
-    def track(self, product: DataFrame) -> DataStreamWriter:
-        """Add each batch of a normalised product stream, in which no cell comes twice, to the counts."""
+    def track(self, cells: DataFrame, spec: ProductSpec) -> DataStreamWriter:
+        """Add each batch of a product's rows, among which no cell comes twice, to the counts."""
+        product = normalize_product(cells, spec)
         rows = product.select(*AXES, (~all_missing(channels_of(product))).alias("clear"))
         return rows.writeStream.foreachBatch(self._add)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,22 +11,41 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from obscube.cluster import scratch_folder
+from obscube.functions.columns import require_names
 from obscube.sources import files
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams that first start inside the block this many state partitions.
+
+    Spark takes that number from the session's shuffle setting and commits every partition in every
+    batch, which is slow for a state of a few rows.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)
+
+
 def drain_inbox(spark: SparkSession, inbox: str, schema: StructType | str, job: StreamJob, checkpoint: str) -> None:
     """Start a job, let it process the Parquet files that reached the inbox since its last run, and stop it."""
     stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
     job(stream).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(table: DataFrame, job: StreamJob, together: Sequence[str], deliveries: int = 3) -> None:
+def replay(table: DataFrame, schema: str, job: StreamJob, together: Sequence[str], deliveries: int = 3) -> None:
     """Feed all rows of a table to a job in several deliveries, stopping and resuming the job for each.
 
-    Rows that agree on the columns ``together`` arrive in one delivery. Otherwise the order is arbitrary.
+    The job reads the columns that ``schema`` declares. Rows that agree on the columns ``together``
+    arrive in one delivery. Otherwise the order is arbitrary.
     """
+    require_names(StructType.fromDDL(schema).names, table.columns, "the table to replay")
     spark = table.sparkSession
     folder = scratch_folder(spark, "replay")
     dealt = table.withColumn("delivery", F.pmod(F.xxhash64(*together), F.lit(deliveries)))
@@ -37,4 +57,4 @@ def replay(table: DataFrame, job: StreamJob, together: Sequence[str], deliveries
         table.write.parquet(f"{folder}/waiting/empty")
     for number, name in enumerate(names):
         files.move(spark, f"{folder}/waiting/{name}", f"{folder}/inbox/{number}")
-        drain_inbox(spark, f"{folder}/inbox", table.schema, job, f"{folder}/checkpoint")
+        drain_inbox(spark, f"{folder}/inbox", schema, job, f"{folder}/checkpoint")

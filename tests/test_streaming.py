@@ -1,6 +1,7 @@
 """Streams neither lose nor double rows when Spark delivers a batch again."""
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -59,7 +60,7 @@ def test_coverage_is_current_after_each_day(spark, run, tmp_path):
     cells = product(spark, range(3), range(3), range(4), lambda lat, lon, number: lat or None)
     points = frame(spark, POINT, [(1, 1, 1, day(0)), (2, 1, 1, day(0)), (3, 1, 1, day(3))])
     tracker = CoverageTracker(anchor(points, Grid.of(cells).axes, WINDOW), run.dataset("coverage"))
-    inbox = Inbox(tmp_path, tracker.track)
+    inbox = Inbox(tmp_path, lambda stream: tracker.track(stream, ProductSpec("p")))
     assert listed(tracker.read(), "arrived_cells") == [0, 0, 0]
     inbox.deliver(cells.where("day(time) = 2"))
     inbox.repeat_last_batch()
@@ -81,5 +82,6 @@ def test_the_climatology_survives_a_stop(spark, run, tmp_path):
 
 def test_replaying_an_empty_table_still_creates_the_store(spark, run):
     table = run.dataset("means")
-    replay(series(spark, v=[]), lambda stream: maintain_climatology(stream, ProductSpec("p"), table), together=["id"])
+    job = partial(maintain_climatology, spec=ProductSpec("p"), table=table)
+    replay(series(spark, v=[]), f"{POINT}, v double", job, together=["id"])
     assert table.read().count() == 0

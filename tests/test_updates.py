@@ -72,15 +72,15 @@ def test_a_refresh_cuts_only_what_changed_and_equals_a_fresh_match(spark, run):
         return frame(spark, POINT, [(sample, lat, lon, day(number)) for sample, lat, lon, number in places])
 
     store, fresh = run.matches("p"), run.matches("fresh")
-    unmoved = [(1, 2, 2, 1), (2, 6, 6, 5), (3, 2, 6, 7)]
-    store.match(points(*unmoved, (4, 4, 4, 5), (5, 6, 2, 5)), Grid.of(product(spark, range(9), range(9), range(8))), WINDOW)
-    first_day = store.windows.folders()[0]
+    unmoved, first_grid = [(1, 2, 2, 1), (2, 6, 6, 12), (3, 2, 6, 14)], product(spark, range(9), range(9), range(15))
+    store.match(points(*unmoved, (4, 4, 4, 12), (5, 6, 2, 12)), Grid.of(first_grid), WINDOW)
+    first_week = store.windows.folders()[0]
 
-    revised = product(spark, range(9), range(9), range(9), lambda *cell: 2 if cell == (7, 7, 4) else 1)
-    observations, grid = points(*unmoved, (4, 0, 4, 5), (6, 4, 4, 5)), Grid.of(revised)
-    recut = store.refresh(observations, grid, WINDOW, revised.where("v = 2 or day(time) = 9"))
+    revised = product(spark, range(9), range(9), range(16), lambda *cell: 2 if cell == (7, 7, 11) else 1)
+    observations, grid = points(*unmoved, (4, 0, 4, 12), (6, 4, 4, 12)), Grid.of(revised)
+    recut = store.refresh(observations, grid, WINDOW, revised.where("v = 2 or day(time) = 16"))
     fresh.match(observations, grid, WINDOW)
     assert listed(recut, "id") == [2, 3, 4, 5, 6]
     assert_same_rows(store.read(), fresh.read())
     assert listed(store.unmatched.read(), "id") == [4]
-    assert store.finished() and first_day in store.windows.folders()
+    assert store.finished() and first_week in store.windows.folders()
