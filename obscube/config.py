@@ -95,11 +95,11 @@ _BOUND_KEYS = {
 }
 # Fields that hold a list, for which a file may also give one value or null.
 _LIST_FIELDS = frozenset(
-    ("order_by", "filter_values", "extras", "variables", "masks", "fill_along", "anomalies", "log_except", "log1p_except")
+    "order_by filter_values extras variables masks fill_along anomalies log_except log1p_except".split()
 )
 # Fields that hold a real number. YAML reads one such as 1e-12 as text.
 _NUMBER_FIELDS = frozenset(
-    ("lat_reach", "lon_reach", "lat_tolerance", "lon_tolerance", "floor_quantile", "epsilon", "min_coverage", "fill_value")
+    "lat_reach lon_reach lat_tolerance lon_tolerance floor_quantile epsilon min_coverage fill_value".split()
 )
 
 

@@ -54,7 +54,8 @@ class Architecture:
     def initial_weights(self, seed: int) -> np.ndarray:
         """Random weights for all layers, as one vector."""
         random = np.random.default_rng(seed)
-        return np.concatenate([random.normal(0, inputs**-0.5, inputs * outputs) for inputs, outputs in self.layer_shapes])
+        layers = [random.normal(0, inputs**-0.5, inputs * outputs) for inputs, outputs in self.layer_shapes]
+        return np.concatenate(layers)
 
     def evaluate(self, weights: np.ndarray, rows: pa.RecordBatch, learn: bool = False) -> np.ndarray:
         """The outputs for some samples or, to ``learn``, the gradient of half their mean squared error."""
@@ -109,6 +110,16 @@ class CubeNetwork:
         fitting = samples.where(F.col("shape") == F.lit(list(architecture.cube_shape)))
         return fitting.mapInArrow(score, f"id {dict(cube.dtypes)['id']}, prediction double")
 
+    def skill(self, cube: DataFrame, metadata: DataFrame, target: DataFrame) -> DataFrame:
+        """One row: the ``rmse`` on some ``samples``, and the ``baseline_rmse`` of always guessing the training mean."""
+        mean, _ = self.target_scales["target"]
+        scored = self.predict(cube.join(target, "id", "left_semi"), metadata).join(target, "id")
+        return scored.selectExpr(
+            "count(target) as samples",
+            "sqrt(avg(pow(prediction - target, 2))) as rmse",
+            f"sqrt(avg(pow({sql_double(mean)} - target, 2))) as baseline_rmse",
+        )
+
     def save(self, table: Table) -> None:
         """Store the weights as rows, with everything else in the table's notes."""
         rows = pa.table({"position": np.arange(len(self.weights)), "weight": self.weights})

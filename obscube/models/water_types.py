@@ -40,11 +40,11 @@ def water_types(
 
     assignment = " + ".join(f"int({coordinates[band]} > {sql_double(cut)})" for cut in cuts)
     means, _ = _cluster_means(points, assignment, assignment)
-    for _ in range(max_iterations):
+    for iteration in range(max_iterations):
         centres = _completed(points, means, clusters)
         nearest = f"{_nearest(centres)}.cluster"
         new_means, moved = _cluster_means(points, nearest, assignment)
-        if len(centres) == len(means) and moved <= unsettled_share * size:
+        if iteration > 0 and len(centres) == len(means) and moved <= unsettled_share * size:
             break
         assignment, means = nearest, new_means
 

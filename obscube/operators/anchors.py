@@ -30,7 +30,7 @@ def locate(points: DataFrame, axes: Mapping[str, Axis], spec: WindowSpec) -> Dat
     """Anchors judged one by one: ``too_far``, ``incomplete_time``, ``clipped`` or else ``matched``.
 
     Each axis is snapped on its own, by plain difference. A window is ``clipped`` only if the spec
-    fixes a shape, and everything is too far from an empty grid. No row depends on another, so this also works on a stream.
+    fixes a shape, and everything is too far from an empty grid. No row depends on another.
     """
     anchors = points.select("id", *AXES)
     anchors = axes["lat"].snap(anchors, spec.lat_reach, spec.lat_reach)
@@ -42,7 +42,10 @@ def locate(points: DataFrame, axes: Mapping[str, Axis], spec: WindowSpec) -> Dat
         f"or abs(cell_time - time) >= interval 1 day * {sql_double(spec.day_tolerance)}"
     )
     incomplete = f"size(window_time) != {spec.days_before + spec.days_after + 1}" if spec.require_full else "false"
-    status = f"case when ({too_far}) is not false then '{TOO_FAR}' when {incomplete} then '{INCOMPLETE_TIME}' else '{MATCHED}' end"
+    status = (
+        f"case when ({too_far}) is not false then '{TOO_FAR}' "
+        f"when {incomplete} then '{INCOMPLETE_TIME}' else '{MATCHED}' end"
+    )
     sizes = (f"size(window_{axis}) as n_{axis}" for axis in AXES)
     anchors = anchors.selectExpr("id", f"{status} as status", *CELL, *sizes, *ORIGIN, *FOOTPRINT)
     return anchors if spec.shape is None else _keep_shape(anchors, spec.shape)

@@ -96,7 +96,8 @@ class Axis:
             lookup = lookup.selectExpr("*", f"explode(sequence(0, {copies - 1})) as _copy")
             probes = probes.selectExpr("*", f"pmod(hash(id), {copies}) as _copy")
             keys.append("_copy")
-        nearest = probes.join(lookup, keys).where("_place - _previous >= _at - _place and _place - _at < _next - _place")
+        beats_neighbours = "_at - _place <= _place - _previous and _place - _at < _next - _place"
+        nearest = probes.join(lookup, keys).where(beats_neighbours)
         return nearest.drop("_place", "_previous", "_at", "_next", *keys)
 
     @property
@@ -139,22 +140,22 @@ class Axis:
 
 
 def load_axes(table: DataFrame, local_limit: int = MAX_LOCAL_VALUES) -> dict[str, Axis]:
-    """The axes in an ``axis_table``, collected if they have at most ``local_limit`` values in all."""
+    """The axes in an ``axis_table``. Each is collected if it has at most ``local_limit`` values."""
     head = table.limit(local_limit + 1).toArrow()
-    collected = head.num_rows <= local_limit
-    if not collected:
+    complete = head.num_rows <= local_limit
+    if not complete:
         table = checkpointed(table)
     axes = {}
     for name in table.columns:
-        values = table.select(name).where(f"{name} is not null")
-        if collected:
-            local = head[name].drop_null().combine_chunks().sort()
-            size = len(local)
-            low, high = _numbers(local)[[0, -1]].tolist() if size else (None, None)
+        values = table.selectExpr(name).dropna()
+        found = (head if complete else values.limit(local_limit + 1).toArrow())[name].drop_null()
+        if len(found) <= local_limit:
+            local, size = found.combine_chunks().sort(), len(found)
+            low, high = _numbers(local)[[0, -1]].tolist() if size else (0.0, 0.0)
         else:
-            local, at = None, F.expr(as_number(name))
-            size, low, high = values.agg(F.count("*"), F.min(at), F.max(at)).first()
-        axes[name] = Axis(name, values, size, low or 0.0, high or 0.0, local, min(local_limit, _BLOCK_VALUES))
+            local, at = None, as_number(name)
+            size, low, high = values.selectExpr("count(*)", f"min({at})", f"max({at})").first()
+        axes[name] = Axis(name, values, size, low, high, local, min(local_limit, _BLOCK_VALUES))
     return axes
 
 
@@ -175,7 +176,7 @@ def _lookup_bytes(values: pa.Array, before: float, after: float) -> int:
 
 
 def _binned_values(name: str, values: pa.Array, before: float, after: float, position: int = 0) -> pa.Table:
-    """Sorted axis values from ``position`` on, with their neighbours and windows, once for each bin they are filed under."""
+    """Sorted axis values from ``position`` on, with their neighbours and windows, once for each of their bins."""
     at = _numbers(values)
     padded = np.r_[-np.inf, at, np.inf]
     previous, following = padded[:-2], padded[2:]

@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 
 from obscube.functions.arithmetic import DEFAULT_EPSILON, finite, formula
 from obscube.functions.calendar import daylight_hours
-from obscube.functions.columns import AXES, KEPT, LAND_MASK, PHOTOPERIOD, POSITIONS, channels_of, column, quoted, require_names
+from obscube.functions.columns import (
+    AXES,
+    KEPT,
+    LAND_MASK,
+    PHOTOPERIOD,
+    POSITIONS,
+    channels_of,
+    column,
+    quoted,
+    require_names,
+)
 from obscube.operators.floors import apply_floors, fit_floors, floor_within
 from obscube.operators.gaps import interpolate_gaps
 from obscube.operators.masks import add_masks, mark_covered
@@ -38,7 +48,10 @@ class PreparedProduct:
 
 
 def prepare_product(
-    windows: DataFrame, spec: ChannelSpec = ChannelSpec(), name: str = "", fitted: ChannelStatistics = ChannelStatistics()
+    windows: DataFrame,
+    spec: ChannelSpec = ChannelSpec(),
+    name: str = "product",
+    fitted: ChannelStatistics = ChannelStatistics(),
 ) -> PreparedProduct:
     """Apply the steps of a spec. They do not commute, so their order is fixed.
 
@@ -115,7 +128,10 @@ def add_derived(
             raise ValueError(f"a derived channel needs a name and an expression, not {name!r} = {expression!r}")
         if name.lower() in map(str.lower, [*windows.columns, *POSITIONS]):
             raise ValueError(f"the derived channel {name!r} would replace a column of that name")
-        value = formula(expression, known, epsilon) if isinstance(expression, str) else finite(expression.cast("double"))
+        if isinstance(expression, str):
+            value = formula(expression, known, epsilon)
+        else:
+            value = finite(expression.cast("double"))
         windows = windows.withColumn(name, value)
         known.append(name)
     return windows

@@ -113,8 +113,9 @@ def _requests(anchors: DataFrame) -> DataFrame:
         parts.append(f"greatest({patch_start}, 0) as {skip}")
         parts.append(f"slice({window}, {skip} + 1, {patch_start} + {PATCH_SIDE} - {skip}) as _{axis}s")
     corner = f"int((first_lat + _lat_skip) % {PATCH_SIDE} * {PATCH_SIDE} + (first_lon + _lon_skip) % {PATCH_SIDE})"
+    parts.append(f"{corner} as _corner")
     return (
-        anchors.selectExpr("id", "_patch_lat", "_patch_lon", *parts, f"{corner} as _corner", "first_time", "window_time")
+        anchors.selectExpr("id", "_patch_lat", "_patch_lon", "first_time", "window_time", *parts)
         .selectExpr("*", "posexplode_outer(window_time) as (time_i, time)")
         .selectExpr("*", "first_time + time_i as _step")
     )

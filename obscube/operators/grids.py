@@ -36,7 +36,7 @@ def normalize_product(raw: DataFrame, spec: ProductSpec, keep: Sequence[str] = (
         already_renamed = has_column(product, new_name) and not has_column(product, name)
         variables[new_name] = new_name if already_renamed else name
     require_names([*keep, *AXES, *variables.values()], product.columns, f"product {spec.name!r}")
-    keys = [F.expr(f"cast({name} as {kind}) as {name}") for name, kind in _KEY_TYPES.items() if has_column(product, name)]
+    keys = [F.expr(f"cast({key} as {kind}) as {key}") for key, kind in _KEY_TYPES.items() if has_column(product, key)]
     return product.select(*keep, *keys, *(measurement(old).alias(new) for new, old in variables.items()))
 
 

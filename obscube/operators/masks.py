@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obscube.functions.columns import CLOUD_MASK, KEPT, LAND_MASK, all_missing, sql_double
+from obscube.functions.columns import CLOUD_MASK, KEPT, LAND_MASK, all_missing
 
 # A cell of a cloudy product is land if it is empty in more than this percentage of a window's steps.
 LAND_PERCENT = 95
@@ -78,8 +78,9 @@ def mark_covered(windows: DataFrame, min_ratio: float) -> DataFrame:
     if CLOUD_MASK not in windows.columns:
         return windows
     water = f"{KEPT} and {LAND_MASK} = 0" if LAND_MASK in windows.columns else KEPT
-    clear_cells, water_cells = (f"count_if({rows}) over (partition by id)" for rows in (f"{water} and {CLOUD_MASK} = 0", water))
-    return windows.withColumn(KEPT, F.expr(f"{KEPT} and (try_divide({clear_cells}, {water_cells}) >= {sql_double(min_ratio)}) is true"))
+    window, clear = Window.partitionBy("id"), F.expr(f"{water} and {CLOUD_MASK} = 0")
+    ratio = F.try_divide(F.count_if(clear).over(window), F.count_if(F.expr(water)).over(window))
+    return windows.withColumn(KEPT, F.when(ratio >= min_ratio, F.col(KEPT)).otherwise(False))
 
 
 def _is_land(empty: Column, steps: Column, percent: float) -> Column:

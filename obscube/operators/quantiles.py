@@ -43,7 +43,9 @@ def positive_quantiles(table: DataFrame, columns: Sequence[str], q: float) -> di
     return quantiles
 
 
-def grouped_quantile(table: DataFrame, keys: Sequence[str], value: str, q: float, unique_by: Sequence[str]) -> DataFrame:
+def grouped_quantile(
+    table: DataFrame, keys: Sequence[str], value: str, q: float, unique_by: Sequence[str]
+) -> DataFrame:
     """The ``quantile`` of the present values of each group, for groups of any number and size.
 
     All rows are numbered in one distributed sort, and each group looks up the two rows around its

@@ -67,7 +67,8 @@ class MatchStore:
         versions = _old_and_new(self.anchors.read(), anchors, revised_cells)
         stale = checkpointed(versions.where("revised or not (old <=> new)"))
         # Naming the steps of both versions tells the table which of its partitions to rewrite.
-        steps = stale.selectExpr("id", "explode(array_distinct(flatten(array_compact(array(old, new).window_time)))) as time")
+        times = "array_union(coalesce(old.window_time, array()), coalesce(new.window_time, array()))"
+        steps = stale.selectExpr("id", f"explode({times}) as time")
         concurrently(
             self.spark,
             lambda: self.windows.replace_rows(steps, cut_windows(stale, grid), revision=revision),

@@ -51,7 +51,7 @@ class StagedProduct:
         stopped can simply be run again. Only the days that change are rewritten.
         """
         cell = [name for name in (*AXES, "depth") if name in deliveries.columns]
-        newest_values = (F.expr(f"max_by({name}, {DELIVERY_ID}) as {name}") for name in map(quoted, channels_of(deliveries)))
+        newest_values = (F.max_by(quoted(name), DELIVERY_ID).alias(name) for name in channels_of(deliveries))
         newest = checkpointed(deliveries.groupBy(*cell).agg(*newest_values, F.max(DELIVERY_ID).alias(DELIVERY_ID)))
 
         stored = self.cells.read_around(newest)

@@ -39,10 +39,24 @@ def _lookback() -> str:
     JOIN (SELECT id, target AS cell_count, rel_abundance {samples}) USING (id)"""
 
 
-CUBES_FROM_FETCHED_WINDOWS = _aligned(sql.COLOUR, COLOUR_NAMES, sql.with_land(sql.MODEL, MODEL_NAMES), MODEL_NAMES, ("si",))
+def _scoring() -> str:
+    shape = "(SELECT any_value([n_lat, n_lon]) FROM trained WHERE status = 'matched')"
+    windows = sql.cut(sql.placed(NUMBERED_POINTS, REFLECTANCE, full=True, shape=shape), REFLECTANCE, BANDS)
+    fitted = sql.with_floors(sql.cut("FROM trained", REFLECTANCE, BANDS), BANDS, 0.01)
+    transformed = "if(@ IS NULL, 0, ln(greatest(@, (SELECT @_floor FROM floors))))"
+    cells = sql.changed(sql.with_both_masks(windows, BANDS), transformed, BANDS)
+    return f"""
+    WITH trained AS MATERIALIZED ({sql.placed(SAMPLES, REFLECTANCE, full=True)}),
+    floors AS MATERIALIZED (SELECT DISTINCT {sql.each("@_floor", BANDS)} FROM ({fitted}))
+    {sql.cube(cells, (*BANDS, "cloud_mask", "land_mask"))}"""
+
+
+_MASKED_MODEL = sql.with_land(sql.MODEL, MODEL_NAMES)
+CUBES_FROM_FETCHED_WINDOWS = _aligned(sql.COLOUR, COLOUR_NAMES, _MASKED_MODEL, MODEL_NAMES, ("si",))
 
 _SHALLOW = f"SELECT * FROM ({NUTRIENTS}) WHERE depth BETWEEN 0 AND 2"
-_SHALLOW_WINDOWS = sql.cut(sql.placed(SAMPLES, _SHALLOW, 0.12, 14, 14, full=True), sql.surface(_SHALLOW), NUTRIENT_NAMES)
+_SHALLOW_ANCHORS = sql.placed(SAMPLES, _SHALLOW, 0.12, 14, 14, full=True)
+_SHALLOW_WINDOWS = sql.cut(_SHALLOW_ANCHORS, sql.surface(_SHALLOW), NUTRIENT_NAMES)
 CUBES_FROM_PRODUCTS = _aligned(
     sql.cut(FORTNIGHT_ANCHORS, REFLECTANCE, BANDS),
     BANDS,
@@ -53,6 +67,8 @@ CUBES_FROM_PRODUCTS = _aligned(
 
 PREDICTION_CUBE = default_cube(sql.cut(sql.placed(NUMBERED_POINTS, REFLECTANCE, full=True), REFLECTANCE, BANDS), BANDS)
 
+SCORING_CUBE = _scoring()
+
 LOOKBACK_CUBE = _lookback()
 
 TARGET_BY_LAYOUT = sql.labelled("layout", per_run=LOG_TARGET, shared=LOG_TARGET)

@@ -20,7 +20,8 @@ def packed(cube: str, names: Sequence[str]) -> str:
     """Each id's shape and flat tensor."""
     return f"""
     WITH cell AS MATERIALIZED ({cube}),
-    extent AS (SELECT id, [max(lat_i) + 1, max(lon_i) + 1, max(time_i) + 1, {len(names)}] AS shape FROM cell GROUP BY id),
+    extent AS (
+        SELECT id, [max(lat_i) + 1, max(lon_i) + 1, max(time_i) + 1, {len(names)}] AS shape FROM cell GROUP BY id),
     slot AS (
         SELECT *, unnest(range(shape[3])) AS time_i FROM (
             SELECT *, unnest(range(shape[2])) AS lon_i FROM (SELECT *, unnest(range(shape[1])) AS lat_i FROM extent)))

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obscube.cluster import checkpointed, map_concurrently
+from obscube.cluster import checkpointed
 from obscube.operators import anchors, cutting
 from obscube.operators.tensors import labelled_union
 from obscube.plans import stages
@@ -55,9 +55,10 @@ def match_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the matching stage on all four products, and report each observation's status and window size."""
     run = new_run(spark)
-    stores = {name: run.matches(name) for name in stages.match_products(run, all_products_spec(Catalog(spark, data_dir)))}
-    outcomes = map_concurrently(spark, lambda store: match_outcomes(store.anchors.read(), store.read()), stores.values())
-    return labelled_union(dict(zip(stores, outcomes)), "product")
+    products = stages.match_products(run, all_products_spec(Catalog(spark, data_dir)))
+    stores = {name: run.matches(name) for name in products}
+    outcomes = {name: match_outcomes(store.anchors.read(), store.read()) for name, store in stores.items()}
+    return labelled_union(outcomes, "product")
 
 
 def overwrite_existing_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,8 @@ def overwrite_existing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     narrow = WindowSpec().resized(degrees=0.03, days=0)
     totals = {}
     for number, (window, overwrite) in enumerate([(WindowSpec(), False), (narrow, False), (narrow, True)], 1):
-        stages.match_products(run, DatasetSpec(catalog.sheet(), [catalog.located(REFLECTANCE, window=window)]), overwrite)
+        spec = DatasetSpec(catalog.sheet(), [catalog.located(REFLECTANCE, window=window)])
+        stages.match_products(run, spec, overwrite)
         totals[number] = stored_totals(run.matches(REFLECTANCE.name))
     return labelled_union(totals, "run_no")
 

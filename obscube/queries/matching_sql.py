@@ -50,7 +50,8 @@ PRODUCT_OUTCOMES = labelled(
 )
 
 TOTALS_BY_RUN = f"""
-SELECT unnest([1, 2]) AS run_no, * FROM (SELECT {OUTCOME_TOTALS} FROM ({_outcomes(DEFAULT_ANCHORS, REFLECTANCE, BANDS)}))
+SELECT unnest([1, 2]) AS run_no, *
+FROM (SELECT {OUTCOME_TOTALS} FROM ({_outcomes(DEFAULT_ANCHORS, REFLECTANCE, BANDS)}))
 UNION ALL
 SELECT 3, {OUTCOME_TOTALS} FROM ({_outcomes(placed(SAMPLES, REFLECTANCE, 0.03, 0, 0), REFLECTANCE, BANDS)})"""
 
@@ -64,4 +65,5 @@ SELECT n_lat, n_lon, count(*) AS windows,
 FROM ({placed(SAMPLES, PHYSICS, 0.12, full=True)}) WHERE status IN ('matched', 'clipped') GROUP BY n_lat, n_lon"""
 
 UNMATCHED_OBSERVATIONS = f"""
-SELECT * FROM (SELECT id, status AS reason FROM ({DEFAULT_ANCHORS}) WHERE status != 'matched') JOIN ({SAMPLES}) USING (id)"""
+SELECT * FROM (SELECT id, status AS reason FROM ({DEFAULT_ANCHORS}) WHERE status != 'matched')
+JOIN ({SAMPLES}) USING (id)"""

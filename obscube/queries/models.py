@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from obscube.cluster import checkpointed, concurrently
@@ -37,6 +37,7 @@ from obscube.specs import META, TARGET, ChannelSpec, DatasetSpec, RegridSpec
 BAND_MEANS = [f"mean_{band}" for band in REFLECTANCE.variables]
 REGRESSION_FEATURES = [*BAND_MEANS, "no3", "sst"]
 RIDGE_PENALTY = 0.01
+HELD_OUT_SHARE = 0.2
 
 # A sample is a bloom from this many cells per litre. Those taken before the date are known to the classifier.
 BLOOM_COUNT = 10_000
@@ -68,7 +69,9 @@ def classify_blooms(spark: SparkSession, data_dir: str) -> DataFrame:
     log_colour = take_logarithms(catalog.windows(COLOUR), COLOUR.variables, ChannelSpec(log=True))
     features = blooms.phase_means(log_colour).join(blooms.phase_means(catalog.windows(MODEL)), "id", "left")
     labels = catalog.observations().select(
-        "id", (F.col(TARGET) >= BLOOM_COUNT).alias("is_bloom"), (F.col("time") < time_literal(KNOWN_UNTIL)).alias("known")
+        "id",
+        (F.col(TARGET) >= BLOOM_COUNT).alias("is_bloom"),
+        (F.col("time") < time_literal(KNOWN_UNTIL)).alias("known"),
     )
     samples = checkpointed(labels.join(features, "id"))
     scored = blooms.score_blooms(samples.where("known"), samples.where("not known"), features.columns[1:])
@@ -85,26 +88,36 @@ def train_cube_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a convolutional network on aligned reflectance and nutrient cubes, and score the requested points.
 
     Their cubes take the training run's window shapes and floors, so that the network sees like inputs.
-    Every numbered point has a row, with a null prediction if it has no cube.
+    Every numbered point has a row, with a null prediction if it has no cube. ``held_out_rmse`` is the
+    error to expect on the log scale, and ``baseline_rmse`` that of always guessing the mean.
     """
     catalog, training, scoring = Catalog(spark, data_dir), new_run(spark), new_run(spark)
-    optics, nutrients = ChannelSpec(masks=[CLOUD_MASK], fill_value=None), ChannelSpec(masks=[LAND_MASK], fill_value=None)
+    optics_steps = ChannelSpec(masks=[CLOUD_MASK], fill_value=None)
+    nutrient_steps = ChannelSpec(masks=[LAND_MASK], log=False, log1p=True, fill_value=None)
     products = [
-        catalog.located(REFLECTANCE, stage=False, window=FINE_WINDOW, channels=optics),
-        catalog.located(NUTRIENTS, stage=False, window=COARSE_WINDOW, channels=replace(nutrients, log=False, log1p=True)),
+        catalog.located(REFLECTANCE, stage=False, window=FINE_WINDOW, channels=optics_steps),
+        catalog.located(NUTRIENTS, stage=False, window=COARSE_WINDOW, channels=nutrient_steps),
     ]
-    spec = DatasetSpec(catalog.sheet(), products, transform=LOG_TARGET, regrid=RegridSpec(REFLECTANCE.name, "nearest"))
-    stages.build_dataset(training, spec)
+    requests = DatasetSpec(catalog.request_sheet(), products, regrid=RegridSpec(REFLECTANCE.name, "nearest"))
+    stages.build_dataset(training, replace(requests, sheet=catalog.sheet(), transform=LOG_TARGET))
+    skill, _ = concurrently(
+        spark, lambda: _train_network(training), lambda: stages.build_dataset(scoring, requests, fitted_on=training)
+    )
+
+    cube, metadata = _network_inputs(scoring)
+    scores = cube_network.CubeNetwork.load(training.dataset("network")).predict(cube, metadata)
+    points = metadata.select("id").join(scores.toDF("id", "log_prediction"), "id", "left")
+    errors = {"held_out_rmse": skill.rmse, "baseline_rmse": skill.baseline_rmse}
+    return _stored_predictions(scoring, points).withColumns({k: F.lit(v).cast("double") for k, v in errors.items()})
 
-    def train() -> None:
-        network = cube_network.train_cube_network(*_network_inputs(training), training.dataset(TARGET).read())
-        network.save(training.dataset("network"))
 
-    requests = DatasetSpec(catalog.request_sheet(), products, regrid=spec.regrid)
-    concurrently(spark, train, lambda: stages.build_dataset(scoring, requests, fitted_on=training))
-    scores = cube_network.CubeNetwork.load(training.dataset("network")).predict(*_network_inputs(scoring))
-    points = scoring.dataset(META).read().select("id")
-    return _stored_predictions(scoring, points.join(scores.toDF("id", "log_prediction"), "id", "left"))
+def _train_network(run: RunFolder) -> Row:
+    """Store a network trained on a run's datasets, and return its skill on the samples held out."""
+    inputs, target = _network_inputs(run), run.dataset(TARGET).read()
+    held_out = F.xxhash64("id") / 2.0**64 + 0.5 < HELD_OUT_SHARE
+    network = cube_network.train_cube_network(*inputs, target.where(~held_out))
+    network.save(run.dataset("network"))
+    return network.skill(*inputs, target.where(held_out)).first()
 
 
 def _regression_features(points: DataFrame, grids: list[Grid]) -> DataFrame:
@@ -118,7 +131,9 @@ def _regression_features(points: DataFrame, grids: list[Grid]) -> DataFrame:
 
 
 def _stored_regression(run: RunFolder, samples: DataFrame, grids: list[Grid]) -> DataFrame:
-    features, target = concurrently(run.spark, lambda: _regression_features(samples, grids), lambda: log_target_of(samples))
+    features, target = concurrently(
+        run.spark, lambda: _regression_features(samples, grids), lambda: log_target_of(samples)
+    )
     model = ridge.fit_ridge(features.join(target, "id"), REGRESSION_FEATURES, TARGET, RIDGE_PENALTY)
     return run.dataset("regression").write(model).read()
 

@@ -8,7 +8,8 @@ _NUMBER = r"([0-9]+(?:\.[0-9]+)?)"
 _SEXAGESIMAL = f"""^{_NUMBER}°{_SPACE}*{_NUMBER}''?{_SPACE}*{_NUMBER}?"?{_SPACE}*([NSEW])?"""
 
 _TRIMMED = f"nullif(regexp_replace(@, '^{_SPACE}+|{_SPACE}+$', '', 'g'), '')"
-_NORMALISED = f"""replace(translate(regexp_replace({_TRIMMED}, 'Â?[º°]', '°', 'g'), '’‘′″“”', '{"'" * 6}\"\"\"'), '{"'" * 4}', '"')"""
+_PLAIN_MARKS = f"regexp_replace(regexp_replace({_TRIMMED}, 'Â?[º°]', '°', 'g'), '[’‘′]', chr(39), 'g')"
+_NORMALISED = f"regexp_replace({_PLAIN_MARKS}, '[″“”]|' || chr(39) || chr(39), chr(34), 'g')"
 _DEGREES = rf"""
     CASE WHEN regexp_matches(@_text, '{_SEXAGESIMAL}')
          THEN if(@_part.side IN ('S', 'W'), -1, 1)
@@ -67,7 +68,8 @@ FROM ({PARSED_LINES}) WHERE reason IS NOT NULL"""
 
 NUMBERED_POINTS = f"""
 SELECT id, request_file, line_no, lat, lon, time, cell_count AS target
-FROM (SELECT * REPLACE ({cleaned("lat", "lon", "cell_count")}), row_number() OVER (ORDER BY request_file, line_no) - 1 AS id
+FROM (SELECT * REPLACE ({cleaned("lat", "lon", "cell_count")}),
+             row_number() OVER (ORDER BY request_file, line_no) - 1 AS id
       FROM prediction_points)
 WHERE lat IS NOT NULL AND lon IS NOT NULL AND time IS NOT NULL"""
 

@@ -9,7 +9,17 @@ from obscube.queries.matching_sql import DEFAULT_WINDOWS, FORTNIGHT_ANCHORS, LOO
 from obscube.queries.observations_sql import PARSED_LINES
 from obscube.queries.observations_sql import STANDARD_OBSERVATIONS as SAMPLES
 from obscube.queries.products_sql import SURFACE_NUTRIENTS
-from obscube.queries.sql_parts import BANDS, COLOUR, COLOUR_NAMES, NUTRIENTS, PHYSICS, REFLECTANCE, WINDS, each, is_empty
+from obscube.queries.sql_parts import (
+    BANDS,
+    COLOUR,
+    COLOUR_NAMES,
+    NUTRIENTS,
+    PHYSICS,
+    REFLECTANCE,
+    WINDS,
+    each,
+    is_empty,
+)
 from obscube.queries.targets_sql import LOG_TARGET
 
 
@@ -41,7 +51,8 @@ def _setting(degrees: float, days: int) -> str:
 
 def _origins(name: str) -> str:
     def present_after(*axes: str) -> str:
-        return f"(SELECT id, count({name}) AS after_{axes[-1]} FROM ({sql.interpolated(COLOUR, [name], axes)}) GROUP BY id)"
+        filled = sql.interpolated(COLOUR, [name], axes)
+        return f"(SELECT id, count({name}) AS after_{axes[-1]} FROM ({filled}) GROUP BY id)"
 
     return f"""
     SELECT id, '{name}' AS variable, observed, floored, after_lat - observed - floored AS from_lat,
@@ -73,7 +84,9 @@ SELECT station_id, count(*) AS pairs, avg(sst - tem) AS bias, sqrt(avg((sst - te
 FROM ({SAMPLES}) JOIN ({_TEMPERATURE}) USING (id) WHERE sst - tem IS NOT NULL GROUP BY station_id"""
 
 LAND_PATTERNS = sql.labelled(
-    "product", colour=_land_patterns("colour_windows", COLOUR_NAMES), model=_land_patterns("model_windows", sql.MODEL_NAMES)
+    "product",
+    colour=_land_patterns("colour_windows", COLOUR_NAMES),
+    model=_land_patterns("model_windows", sql.MODEL_NAMES),
 )
 
 COVERAGE_WITH_MODEL_LAND = f"""
@@ -91,7 +104,8 @@ FROM (
     SELECT *, water_cells > 0 AND 100 * clear_cells >= threshold_pct * water_cells AS stays
     FROM range(0, 101, 10) thresholds(threshold_pct)
     LEFT JOIN (
-        FROM ({WATER_COVERAGE}) JOIN ({LOG_TARGET}) USING (id) JOIN (SELECT id, target AS raw FROM ({SAMPLES})) USING (id)
+        FROM ({WATER_COVERAGE}) JOIN ({LOG_TARGET}) USING (id)
+        JOIN (SELECT id, target AS raw FROM ({SAMPLES})) USING (id)
     ) ON true)
 GROUP BY threshold_pct"""
 

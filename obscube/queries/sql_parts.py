@@ -242,12 +242,14 @@ def resampled(source: str, onto: str, names: Sequence[str], method: str = "linea
                   FROM @_pair GROUP BY id, x)""",
     }[method]
     per_axis = f"""
-        @_pair AS (FROM (SELECT DISTINCT id, @ AS x FROM fine) JOIN (SELECT DISTINCT id, @ AS v FROM coarse) USING (id)),
+        @_pair AS (
+            FROM (SELECT DISTINCT id, @ AS x FROM fine) JOIN (SELECT DISTINCT id, @ AS v FROM coarse) USING (id)),
         @_weight AS ({weights})"""
     blend = "if(count(c.@ * y.weight * x.weight) = count(*), sum(c.@ * y.weight * x.weight), NULL) AS @"
     return f"""
     WITH coarse AS MATERIALIZED ({source}), fine AS MATERIALIZED ({onto}), {each(per_axis, ("lat", "lon"))}
     SELECT y.id, y.x AS lat, x.x AS lon, step.time, {each(blend, names)}
-    FROM lat_weight y JOIN lon_weight x ON x.id = y.id JOIN (SELECT DISTINCT id, time FROM coarse) step ON step.id = y.id
+    FROM lat_weight y JOIN lon_weight x ON x.id = y.id
+    JOIN (SELECT DISTINCT id, time FROM coarse) step ON step.id = y.id
     LEFT JOIN coarse c ON c.id = y.id AND c.lat = y.v AND c.lon = x.v AND c.time = step.time
     GROUP BY y.id, y.x, x.x, step.time"""

@@ -8,7 +8,8 @@ from obscube.queries.updates_sql import MERGED_REFLECTANCE
 CURRENT_SAMPLES = f"SELECT id, line_id, lat, lon, time, target FROM ({standard_rows(PARSED_LINES)})"
 
 _POINTS = f"""
-SELECT line_id AS id, lat, lon, time FROM ({PARSED_LINES}) WHERE lat IS NOT NULL AND lon IS NOT NULL AND time IS NOT NULL"""
+SELECT line_id AS id, lat, lon, time FROM ({PARSED_LINES})
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND time IS NOT NULL"""
 LINE_MATCHES = f"""
 WITH anchor AS MATERIALIZED ({placed(_POINTS, REFLECTANCE, full=True, shape="[5, 5]")})
 SELECT id AS line_id, status, clear_cells, mean_rrs443

@@ -62,7 +62,9 @@ def merge_late_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     observations, matches = run.observations(), run.matches(REFLECTANCE.name)
     lines, on_time = catalog.lines(), F.col("received_at") < time_literal(FIRST_BUILD)
 
-    before, grid = concurrently(spark, lambda: observations.write(lines.where(on_time)), lambda: catalog.grid(REFLECTANCE))
+    before, grid = concurrently(
+        spark, lambda: observations.write(lines.where(on_time)), lambda: catalog.grid(REFLECTANCE)
+    )
     matches.match(before, grid, WindowSpec())
     cells_before = matches.read().groupBy("id").agg(F.count("*").alias("cells_before"))
 
@@ -71,7 +73,8 @@ def merge_late_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     cells_after = matches.read().groupBy("id").agg(F.count("*").alias("cells_after"))
 
     changes = observation_changes(before, after).select("id", "change", "target")
-    return changes.join(cells_before, "id", "left").join(cells_after, "id", "left").fillna(0, ["cells_before", "cells_after"])
+    counted = changes.join(cells_before, "id", "left").join(cells_after, "id", "left")
+    return counted.fillna(0, ["cells_before", "cells_after"])
 
 
 def _deliveries(catalog: Catalog) -> DataFrame:

@@ -48,7 +48,8 @@ def sweep_window_sizes(
     widest = replace(spec.resized(max(half_widths), max(half_days)), require_full=False, shape=None)
 
     def sizes(axis: str, reaches: Sequence[str]) -> Column:
-        counts = (f"size(filter(window_{axis}, v -> v between cell_{axis} - {r} and cell_{axis} + {r}))" for r in reaches)
+        tests = (f"value between cell_{axis} - {reach} and cell_{axis} + {reach}" for reach in reaches)
+        counts = (f"size(filter(window_{axis}, value -> {test}))" for test in tests)
         return F.expr(f"array({', '.join(counts)}) as {axis}_sizes")
 
     def with_settings(rows: DataFrame) -> DataFrame:

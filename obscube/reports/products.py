@@ -66,7 +66,8 @@ def step_quality(grid: Grid) -> DataFrame:
         (expected - F.count("*")).alias("absent_cells"),
     )
     steps = grid.axes["time"].positions
-    paired = counts.join(steps, "time").join(steps.selectExpr("time_i + 1 as time_i", "time as previous"), "time_i", "left")
+    previous_steps = steps.selectExpr("time_i + 1 as time_i", "time as previous")
+    paired = counts.join(steps, "time").join(previous_steps, "time_i", "left")
     elapsed = F.expr(f"({epoch_micros('time')} - {epoch_micros('previous')}) / {_MICROS_PER_HOUR}")
     return paired.select(*counts.columns, elapsed.alias("hours_since_previous"))
 

@@ -35,7 +35,8 @@ def error_statistics(pairs: DataFrame, modelled: str, measured: str, by: str) ->
         F.count("*").alias("pairs"), F.avg("error").alias("bias"), F.expr("sqrt(avg(error * error)) as rmse")
     )
     medians = grouped_quantile(errors, ["group"], "size", 0.5, unique_by=["id"])
-    return moments.join(medians, "group").select("group.*", "pairs", "bias", "rmse", F.expr("quantile as median_abs_error"))
+    statistics = moments.join(medians, "group")
+    return statistics.selectExpr("group.*", "pairs", "bias", "rmse", "quantile as median_abs_error")
 
 
 def lagged_correlation(windows: DataFrame, target: DataFrame, last_step: int) -> DataFrame:

@@ -45,7 +45,8 @@ def value_origins(windows: DataFrame, floors: Mapping[str, float], axes: Sequenc
 def estimate_overlap(windows: DataFrame) -> DataFrame:
     """Per month, the exact ``window_rows`` and estimates of the distinct cells and windows among them."""
     distinct = {"distinct_cells": F.xxhash64(*AXES), "distinct_windows": F.xxhash64("id")}
-    estimates = (F.hll_sketch_estimate(F.hll_sketch_agg(key, SKETCH_BITS)).alias(name) for name, key in distinct.items())
+    sketches = {name: F.hll_sketch_agg(key, SKETCH_BITS) for name, key in distinct.items()}
+    estimates = (F.hll_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items())
     months = windows.groupBy(F.expr("trunc(date(time), 'month') as month_start"))
     return months.agg(F.count("*").alias("window_rows"), *estimates)
 

@@ -26,19 +26,20 @@ def match_arrivals(points: DataFrame, grid: Grid, spec: WindowSpec, store: Match
         raise ValueError("matching a stream needs a fixed window shape")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if _has_applied(store.anchors, batch_id):
+        part = _batch_name(batch, batch_id)
+        if store.anchors.notes().get("batch") == part:
             return
         fresh = batch.dropDuplicates(["id"])
         if store.anchors.exists():
             fresh = fresh.join(store.anchors.read(), "id", "left_anti")
-        anchors, part = anchor(fresh, grid.axes, spec), f"batch-{batch_id}"
+        anchors = anchor(fresh, grid.axes, spec)
         concurrently(
             store.spark,
-            lambda: store.windows.append(cut_windows(anchors, grid), part, batch_id=batch_id),
-            lambda: store.unmatched.append(unmatched(anchors).select("id"), part, batch_id=batch_id),
+            lambda: store.windows.append(cut_windows(anchors, grid), part, batch=part),
+            lambda: store.unmatched.append(unmatched(anchors).select("id"), part, batch=part),
         )
         # Written last: its rows are what marks these points, and this batch, as done.
-        store.anchors.append(anchors, part, batch_id=batch_id)
+        store.anchors.append(anchors, part, batch=part)
 
     return points.select("id", *AXES).dropna().writeStream.foreachBatch(append)
 
@@ -56,7 +57,7 @@ class CoverageTracker:
         self._window_steps = checkpointed(distinct_windows(anchors)).selectExpr("*", "explode(window_time) as time")
 
     def track(self, cells: DataFrame, spec: ProductSpec) -> DataStreamWriter:
-        """Add each batch of a product's rows, among which no cell comes twice, to the counts."""
+        """Add each batch of a product's rows to the counts. No cell may come twice, nor at two depths."""
         product = normalize_product(cells, spec)
         rows = product.select(*AXES, (~all_missing(channels_of(product))).alias("clear"))
         return rows.writeStream.foreachBatch(self._add)
@@ -71,7 +72,8 @@ class CoverageTracker:
         return counted.drop(*CELL).withColumn("complete", F.expr("arrived_cells = expected_cells"))
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
-        if _has_applied(self._counts, batch_id):
+        name = _batch_name(batch, batch_id)
+        if self._counts.notes().get("batch") == name:
             return
         wanted = (
             self._window_steps.join(batch.select("time").distinct(), "time", "left_semi")
@@ -82,9 +84,9 @@ class CoverageTracker:
         if self._counts.exists():
             counts = counts.unionByName(self._counts.read())
         totals = counts.groupBy(*CELL).agg(*(F.sum(name).alias(name) for name in ("arrived_cells", "clear_cells")))
-        self._counts.write(totals, batch_id=batch_id)
+        self._counts.write(totals, batch=name)
 
 
-def _has_applied(table: Table, batch_id: int) -> bool:
-    """Whether a batch that Spark delivers again after a restart is in the table already."""
-    return table.notes().get("batch_id") == batch_id
+def _batch_name(batch: DataFrame, batch_id: int) -> str:
+    """The same for a batch that is delivered again after a restart, and different under a new checkpoint."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"

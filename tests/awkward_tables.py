@@ -25,15 +25,16 @@ COARSE_LATS = [37.625 + step * 3 / 32 for step in range(9)]
 COARSE_LONS = [-0.375 + step * 3 / 32 for step in range(9)]
 
 ODD_POSITIONS = [
-    *(None, "", "  ", "999", "1e999", "NaN", "Infinity", "38,1", "38°N", "-38°01'", "38d", "0x26", "٣٨"),
-    *(" 38.0\t", "+3.8e1", "38.", ".125", "38°1", "38º01′30″N", "38Â°01’30’’S", "0°5''W", "0° 5' 3.5\" w", "38°0'\nnote"),
+    *(None, "", "\u2003 ", "999", "1e999", "NaN", "Infinity", "38,1", "38°N", "-38°01'", "38d", "0x26", "٣٨"),
+    *("\u00a038.0\t", "+3.8e1", "38.", ".125", "38°1", "38º01′30″N", "38Â°01’30’’S"),
+    *("0°5''W", "0° 5' 3.5\" w", "38°0'\nnote"),
 ]
 ODD_TIMES = [
     *(None, " ", "2025-02-30", "14/01/2025", "2025-01-05T24:00", "2025-01-05t10:00", "2025-01-05 10:00Z", "2025-1-5"),
     *("2025-01-05 10", "2025-01-05 10:00:60", "2025-01-05 11:59:59.999999", "2025-01-05 10:00:00.1234567"),
-    *(" 2025-01-05 ", "2024-03-10 02:30", "2024-02-29", "1500-01-01", "9999-12-31 23:59"),
+    *("\u00a02025-01-05 ", "2024-03-10 02:30", "2024-02-29", "1500-01-01", "9999-12-31 23:59"),
 ]
-ODD_REMARKS = [None, "", " padded ", 'a "quote", a comma', "back\\slash\\", "two\nlines", "cr\r\nlf", "﻿µ✓", "x" * 50_000]
+ODD_REMARKS = [None, "", " padded ", '"quote", comma', "back\\slash\\", "a\nb", "a\r\nb", "\ufeffµ✓", "x" * 50_000]
 # The ways in which a requested latitude, longitude and time can be missing.
 MISSING_COORDINATES = ([None, math.nan], [math.nan], [None])
 
@@ -69,7 +70,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         for delivery in (-1, 0, 3, 4, 8, 9)
         for row in grid(4, dice.sample(DAYS[10:13] + new_days, 2), [*FINE_LATS[4:10], 37.5], FINE_LONS[5:14])
     ]
-    write("reflectance_updates", {"delivery_id": integer, "published_at": moment} | cell, deliveries + deliveries[:40], BANDS)
+    delivered_cell = {"delivery_id": integer, "published_at": moment} | cell
+    write("reflectance_updates", delivered_cell, deliveries + deliveries[:40], BANDS)
 
     window = {"id": integer, "station_id": integer, "time": moment, "lat": degrees, "lon": degrees}
     write("colour_windows", window, _windows(dice, range(36), 3, 1 / 64, 5), ("chl", "kd490", "bbp"))
@@ -81,7 +83,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     write("observations", sheet | {"remarks": text, "received_at": moment}, _sheet_lines(dice))
 
     requests = [
-        (file, line, *(dice.choice([value] * 12 + gaps) for value, gaps in zip(_place(dice), MISSING_COORDINATES)), None)
+        (file, line, *_place_with_gaps(dice), None)
         for file, lines in (("r_800.csv", 40), ("r_1000.csv", 9), ("R.csv", 3), ("～.csv", 2), ("\U0001f30a.csv", 2))
         for line in range(lines)
     ]
@@ -92,7 +94,12 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
 def _values(dice: random.Random, count: int, empty_share: float = 0.3) -> list[float | None]:
     if dice.random() < empty_share:
         return [dice.choice([None, math.nan]) for _ in range(count)]
-    return [dice.choice([None, math.nan, 0.0, -0.0, -1.0, -2.5, 0.25] + [dice.uniform(0, 4)] * 20) for _ in range(count)]
+    special = [None, math.nan, 0.0, -0.0, -1.0, -2.5, 0.25]
+    return [dice.choice(special + [dice.uniform(0, 4)] * 20) for _ in range(count)]
+
+
+def _place_with_gaps(dice: random.Random) -> list:
+    return [dice.choice([value] * 12 + gaps) for value, gaps in zip(_place(dice), MISSING_COORDINATES)]
 
 
 def _place(dice: random.Random) -> tuple[float, float, datetime]:
@@ -130,7 +137,8 @@ def _windows(dice: random.Random, ids: range, channels: int, spacing: float, sid
     rows = []
     for sample in ids:
         south, start = (38.0, 80.0, -75.0)[sample % 3], datetime(2023, 12, 20) + timedelta(days=17 * sample)
-        lats, lons = ([origin + spacing * i for i in range(dice.choice([1, side - 1, side, side]))] for origin in (south, 0))
+        sides = [1, side - 1, side, side]
+        lats, lons = ([origin + spacing * i for i in range(dice.choice(sides))] for origin in (south, 0))
         times = [start + timedelta(days=day) for day in dice.sample(range(24), dice.choice([1, 4, 9, 20, 21, 21]))]
         kept_share, cloud = dice.choice([1.0, 1.0, 0.8, 0.1]), dice.choice([0.1, 0.1, 0.3, 0.6, 1.0])
         for lat, lon in itertools.product(lats, lons):

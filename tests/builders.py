@@ -41,7 +41,8 @@ def product(
     value: Callable[[float, float, float], float | None] = lambda lat, lon, number: 1.0,
 ) -> DataFrame:
     """A full grid with the one variable ``v``."""
-    cells = ((day(number), lat, lon, value(lat, lon, number)) for lat, lon, number in itertools.product(lats, lons, days))
+    places = itertools.product(lats, lons, days)
+    cells = ((day(number), lat, lon, value(lat, lon, number)) for lat, lon, number in places)
     return frame(spark, "time timestamp_ntz, lat double, lon double, v double", cells)
 
 
@@ -53,7 +54,8 @@ def window(spark: SparkSession, sample: int, *axes_and_value: Any) -> DataFrame:
 def series(spark: SparkSession, **channels: Sequence[float | None]) -> DataFrame:
     """A window of one place, with a step for each value."""
     schema = ", ".join([POINT, *(f"`{name}` double" for name in channels)])
-    return frame(spark, schema, ((1, 0.0, 0.0, day(step), *values) for step, values in enumerate(zip(*channels.values()))))
+    steps = enumerate(zip(*channels.values()))
+    return frame(spark, schema, ((1, 0.0, 0.0, day(step), *values) for step, values in steps))
 
 
 @contextmanager
@@ -66,7 +68,7 @@ def stop_before_publishing(table: str) -> Iterator[None]:
             raise RuntimeError("stopped on purpose")
         create_text(spark, file, text)
 
-    with patch.object(files, "create_text", create_unless_stopped), pytest.raises(Exception, match="stopped on purpose"):
+    with patch.object(files, "create_text", create_unless_stopped), pytest.raises(Exception, match="on purpose"):
         yield
 
 

@@ -34,7 +34,14 @@ def test_a_single_mask_follows_its_own_definition(spark):
 
 @pytest.mark.parametrize(
     ("kinds", "min_ratio", "kept"),
-    [(BOTH, 0.5, [1]), (BOTH, 0.51, []), (BOTH, 0, [1]), (["cloud_mask"], 0.25, [1]), (["cloud_mask"], 0.3, []), ([], 1, [1, 2])],
+    [
+        (BOTH, 0.5, [1]),
+        (BOTH, 0.51, []),
+        (BOTH, 0, [1]),
+        (["cloud_mask"], 0.25, [1]),
+        (["cloud_mask"], 0.3, []),
+        ([], 1, [1, 2]),
+    ],
 )
 def test_coverage_counts_water_as_far_as_the_masks_tell(spark, kinds, min_ratio, kept):
     coast = window(spark, 1, [0, 1], [0], [0, 1], lambda lat, lon, number: 1 if lat == number == 0 else None)
@@ -71,7 +78,8 @@ def test_unknown_or_misleading_selections_are_rejected():
 
 
 def test_monthly_means_pool_the_years(spark):
-    values = {datetime(2020, 1, 31, 23): 1, datetime(2021, 1, 1): 3, datetime(2021, 2, 1): 10, datetime(2021, 3, 1): None}
+    times = [datetime(2020, 1, 31, 23), datetime(2021, 1, 1), datetime(2021, 2, 1), datetime(2021, 3, 1)]
+    values = dict(zip(times, [1, 3, 10, None]))
     windows = frame(spark, f"{POINT}, v double", [(1, 0, 0, time, value) for time, value in values.items()])
     assert listed(add_anomalies(windows, monthly_means(windows, ["v"])), "v_anom", "time") == [-1, 1, 0, None]
 
@@ -98,7 +106,12 @@ def test_both_logarithms_apply_in_turn(spark):
 
 def test_channels_end_in_a_fixed_order_and_may_have_any_name(spark):
     spec = ChannelSpec(
-        masks=BOTH[::-1], photoperiod=True, fill_along=["time"], derived=[("twice", "2 * v")], anomalies=["twice"], prefix=True
+        masks=BOTH[::-1],
+        photoperiod=True,
+        fill_along=["time"],
+        derived=[("twice", "2 * v")],
+        anomalies=["twice"],
+        prefix=True,
     )
     cube = prepare_product(series(spark, **{"412.5": [1, 2], "v": [3, 4]}), spec, "p").windows
     assert channels_of(cube) == ["p:412.5", "p:v", "p:twice", "p:twice_anom", *BOTH, "photoperiod"]

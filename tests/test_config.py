@@ -52,7 +52,12 @@ def test_a_products_key_wins_even_when_it_is_null():
     (product,) = parse_config(config({"preprocess": own}, preprocess=shared)).products
     assert product.feature_group == "g"
     assert product.channels == ChannelSpec(
-        masks=("land_mask",), floor_quantile=None, floor_by=("time",), derived=(("one", "1"),), step_limit=3, fill_value=None
+        masks=("land_mask",),
+        floor_quantile=None,
+        floor_by=("time",),
+        derived=(("one", "1"),),
+        step_limit=3,
+        fill_value=None,
     )
 
 
@@ -98,7 +103,10 @@ def test_yaml_under_a_data_key_equals_flat_json(spark, tmp_path):
         (config(regrid={"order": 3}), "unknown regrid key"),
         (config(regrid={"method": "cubic"}), "unknown regrid method"),
         (config(matchup={"time_window_days_before": -1}), "must not be negative"),
-        (config(matchup={"time_window_days_after": 0}, preprocess={"time_limit": 1, "time_selection": "center"}), "uneven"),
+        (
+            config(matchup={"time_window_days_after": 0}, preprocess={"time_limit": 1, "time_selection": "center"}),
+            "uneven window",
+        ),
     ],
 )
 def test_faulty_configurations_are_rejected(faulty, message):

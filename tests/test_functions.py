@@ -53,12 +53,13 @@ def test_times_are_read_or_null(either_mode):
 
 
 def test_times_follow_a_given_pattern(spark):
-    parsed = evaluate(spark, "text string", zip(["10/03/2024 02:30", "soon"]), moment(F.col("text"), "dd/MM/yyyy HH:mm"))
+    day_first = moment(F.col("text"), "dd/MM/yyyy HH:mm")
+    parsed = evaluate(spark, "text string", zip(["10/03/2024 02:30", "soon"]), day_first)
     assert parsed == [datetime(2024, 3, 10, 2, 30), None]
 
 
 def test_blank_means_null_or_only_white_space(spark):
-    assert evaluate(spark, "text string", zip([None, "", "　\n", " x"]), is_blank(F.col("text"))) == [1, 1, 1, 0]
+    assert evaluate(spark, "text string", zip([None, "", "\u3000\n", " x"]), is_blank(F.col("text"))) == [1, 1, 1, 0]
 
 
 def test_finite_keeps_numbers_exactly(spark):

@@ -13,7 +13,7 @@ from tests.builders import listed, series, window
 
 def fill_cell_by_cell(values):
     """Fill one window, given as values by (lat, lon, time), and return the repetition that set each cell."""
-    positions = [{value: rank for rank, value in enumerate(sorted({cell[axis] for cell in values}))} for axis in range(3)]
+    positions = [{value: rank for rank, value in enumerate(sorted(set(axis)))} for axis in zip(*values)]
     set_in, repetition = {cell: 0 for cell, value in values.items() if value is not None}, 0
     while repetition in set_in.values():
         repetition += 1

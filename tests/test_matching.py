@@ -17,7 +17,7 @@ from tests.builders import POINT, day, frame, listed, product, tuples
 from tests.comparison import assert_same_rows
 
 UNIT_WINDOW = WindowSpec(lat_reach=1, lon_reach=1, lat_tolerance=1, lon_tolerance=1)
-COORDINATES = st.one_of(st.integers(-40, 40).map(lambda n: n / 8), st.integers(-(10**9), 10**9).map(lambda n: n / 10**6))
+COORDINATES = st.integers(-40, 40).map(lambda n: n / 8) | st.integers(-(10**9), 10**9).map(lambda n: n / 10**6)
 
 
 def snapped(spark, values, points, reach, local_limit=1000):
@@ -50,7 +50,8 @@ def test_an_axis_too_large_to_collect_or_broadcast_snaps_alike(spark, monkeypatc
 def test_ties_go_up_and_the_tolerance_itself_is_too_far(spark):
     grid = Grid.of(product(spark, [4, 1, 0], [0, 1], [68, 69, 70]))
     points = [(1, 0.5, 0.5, day(69.5)), (2, 2.0, 0.0, day(69)), (3, 0.0, 0.0, day(71)), (4, 0.0, -0.99, day(67.01))]
-    assert tuples(locate(frame(spark, POINT, points), grid.axes, UNIT_WINDOW), "id", "status", "cell_lat", "cell_time") == [
+    anchors = locate(frame(spark, POINT, points), grid.axes, UNIT_WINDOW)
+    assert tuples(anchors, "id", "status", "cell_lat", "cell_time") == [
         (1, "matched", 1.0, day(70)),
         (2, "too_far", 1.0, day(69)),
         (3, "too_far", 0.0, day(70)),
@@ -98,11 +99,20 @@ def test_windows_wider_than_a_patch_are_dense_on_a_sparse_grid(spark):
     assert tuples(windows, "id", "lat_i", "lon_i", "v") == expected
 
 
+def test_a_grid_whose_axes_are_too_large_to_collect_gives_the_same_windows(spark):
+    cells = product(spark, range(12), range(3), range(9), lambda lat, lon, number: 100 * lat + 10 * lon + number)
+    points = frame(spark, POINT, [(n, n / 2, 1.0, day(n / 3)) for n in range(24)])
+    spread = Grid.of(cells, local_limit=4)
+    assert [spread.axes[axis].local is None for axis in ("lat", "lon", "time")] == [True, False, True]
+    assert_same_rows(*(match_observations(points, grid, UNIT_WINDOW) for grid in (spread, Grid.of(cells))))
+
+
 def test_a_busy_station_is_spread_over_tasks_and_loses_nothing(spark):
     dice = random.Random(1)
     grid = Grid.of(product(spark, range(20), range(20), [0], lambda *cell: dice.random()))
     places = [(3, 3)] * 900 + [(dice.randrange(1, 19), dice.randrange(1, 19)) for _ in range(300)]
-    anchors = anchor(frame(spark, POINT, [(n, *place, day(0)) for n, place in enumerate(places)]), grid.axes, UNIT_WINDOW)
+    points = frame(spark, POINT, [(n, *place, day(0)) for n, place in enumerate(places)])
+    anchors = anchor(points, grid.axes, UNIT_WINDOW)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

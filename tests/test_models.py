@@ -23,14 +23,16 @@ def least_squares_ridge(data_dir):
     features = by_id(run_sql(models_sql.SAMPLE_FEATURES, data_dir)).dropna()
     label = by_id(run_sql(targets_sql.LOG_TARGET, data_dir)).target[features.index]
     means, deviations, rows = features.mean(), features.std(ddof=0), len(features)
-    design = np.block([[np.ones((rows, 1)), (features - means) / deviations], [np.zeros((5, 1)), np.sqrt(0.01 * rows) * np.eye(5)]])
+    penalties = [np.zeros((5, 1)), np.sqrt(0.01 * rows) * np.eye(5)]
+    design = np.block([[np.ones((rows, 1)), (features - means) / deviations], penalties])
     intercept, *weights = np.linalg.lstsq(design, np.r_[label, np.zeros(5)])[0]
     return intercept, weights, means, deviations, rows
 
 
 def test_the_regression_and_its_predictions_equal_a_direct_solution(spark, awkward_dir):
     intercept, weights, means, deviations, rows = least_squares_ridge(awkward_dir)
-    model = models.fit_target_regression(spark, awkward_dir).toPandas().set_index("term").loc[[*means.index, "intercept"]]
+    model = models.fit_target_regression(spark, awkward_dir).toPandas().set_index("term")
+    model = model.loc[[*means.index, "intercept"]]
     np.testing.assert_allclose(model, np.c_[[*weights, intercept], [*means, np.nan], [*deviations, np.nan], [rows] * 6])
 
     points = by_id(run_sql(models_sql.POINT_FEATURES, awkward_dir))
@@ -44,7 +46,8 @@ def test_a_constant_feature_has_no_weight_and_no_rows_give_no_model(spark):
     rows = frame(spark, "x double, c double, y double", [(x, 0.1, 2 * x + 1) for x in range(7)] + [(None, 0.1, 99)])
     model = fit_ridge(rows, ["x", "c"], "y", penalty=0)
     assert listed(model, "weight", "term") == pytest.approx([0, 7, 4])
-    assert listed(rows.withColumn("p", ridge_prediction(model)), "p", "y") == pytest.approx([1, 3, 5, 7, 9, 11, 13, None])
+    predicted = rows.withColumn("p", ridge_prediction(model))
+    assert listed(predicted, "p", "y") == pytest.approx([1, 3, 5, 7, 9, 11, 13, None])
     assert rows.select(ridge_prediction(fit_ridge(rows.limit(0), ["x"], "y", 0.01))).first()[0] is None
 
 
@@ -126,7 +129,13 @@ def test_a_network_trained_in_shards_learns_a_spatial_pattern_that_means_cannot_
     assert ((held_out.prediction - held_out.target) ** 2).mean() < 0.05 * held_out.target.var()
 
 
-def test_the_network_scores_the_requested_points_that_have_cubes(spark, awkward_dir):
+def test_the_network_beats_the_mean_and_scores_the_requested_points_that_have_cubes(spark, data_root):
+    scores = by_id(models.train_cube_network(spark, f"{data_root}/sf0.01"))
+    assert list(scores.index) == list(by_id(run_sql(observations_sql.NUMBERED_POINTS, f"{data_root}/sf0.01")).index)
+    assert 0 < scores.log_prediction.count() < len(scores) and np.isfinite(scores.dropna()).all(axis=None)
+    assert (scores.held_out_rmse < 0.8 * scores.baseline_rmse).all()
+
+
+def test_the_network_copes_with_awkward_tables(spark, awkward_dir):
     scores = by_id(models.train_cube_network(spark, awkward_dir))
-    assert list(scores.index) == list(by_id(run_sql(observations_sql.NUMBERED_POINTS, awkward_dir)).index)
     assert 0 < scores.log_prediction.count() < len(scores) and np.isfinite(scores.dropna()).all(axis=None)

@@ -18,7 +18,6 @@ def plan_of(spark, data_root):
 @pytest.mark.parametrize(
     "job",
     [matching.nearest_cell, matching.lookback_windows, alignment.regrid_linear, reports.validate_model_temperature],
-    ids=lambda job: job.__name__,
 )
 def test_joins_are_equi_joins_in_the_jvm(plan_of, job):
     plan = plan_of(job)
@@ -27,14 +26,18 @@ def test_joins_are_equi_joins_in_the_jvm(plan_of, job):
 
 @pytest.mark.parametrize(
     "job",
-    [channels.prepare_product, channels.prepare_product_all_options, channels.coverage_filter, channels.select_time_ends],
-    ids=lambda job: job.__name__,
+    [
+        channels.prepare_product,
+        channels.prepare_product_all_options,
+        channels.coverage_filter,
+        channels.select_time_ends,
+    ],
 )
 def test_channel_steps_share_one_shuffle(plan_of, job):
     assert plan_of(job).count("Exchange") == 1
 
 
-@pytest.mark.parametrize("job", [channels.positive_quantile_floor, channels.monthly_anomaly], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [channels.positive_quantile_floor, channels.monthly_anomaly])
 def test_fitted_statistics_are_applied_without_a_shuffle(plan_of, job):
     assert "Exchange" not in plan_of(job)
 
@@ -42,7 +45,10 @@ def test_fitted_statistics_are_applied_without_a_shuffle(plan_of, job):
 @pytest.mark.parametrize(
     ("job", "filters"),
     [
-        (products.subset_grid, ["GreaterThanOrEqual(latitude,37.1)", "LessThanOrEqual(time,", "LessThanOrEqual(depth,2.0)"]),
+        (
+            products.subset_grid,
+            ["GreaterThanOrEqual(latitude,37.1)", "LessThanOrEqual(time,", "LessThanOrEqual(depth,2.0)"],
+        ),
         (matching.lookback_windows, ["EqualTo(depth,0.5)", "GreaterThanOrEqual(longitude,", "LessThanOrEqual(time,"]),
     ],
     ids=["user bounds", "box around the windows"],

@@ -15,7 +15,8 @@ SPEC = ProductSpec("model", variables=["b", "a"], variable_names={"a": "alpha"})
 @pytest.fixture(scope="module")
 def raw(spark):
     cells = [(day(0), 0.5, 1.0, 2.0, float("nan"), 0.5, 0.0), (day(0), 5.0, 1.0, 2.0, 3.0, 4.0, 0.0)]
-    return frame(spark, "time timestamp_ntz, depth float, latitude float, longitude float, a float, b float, c float", cells)
+    schema = "time timestamp_ntz, depth float, latitude float, longitude float, a float, b float, c float"
+    return frame(spark, schema, cells)
 
 
 def test_variables_are_ordered_renamed_and_cleaned_once_and_for_all(raw):

@@ -42,7 +42,9 @@ def test_floors_raise_present_values_only(spark):
         assert listed(floored, "b", "time") == [1e-12, 1e-12, None, None, 1e-12]
 
 
-@pytest.mark.parametrize(("by", "expected"), [(["lat"], [1, 1, 5, 5, 1, 3, 5, 7]), (["id", "lat"], [1, 1, 5, 5, 3, 3, 7, 7])])
+@pytest.mark.parametrize(
+    ("by", "expected"), [(["lat"], [1, 1, 5, 5, 1, 3, 5, 7]), (["id", "lat"], [1, 1, 5, 5, 3, 3, 7, 7])]
+)
 def test_floors_by_position_pool_over_the_other_dimensions(spark, by, expected):
     first = window(spark, 1, [1, 5], [0], [0, 1], lambda lat, lon, number: lat * number)
     second = window(spark, 2, [3, 7], [0], [0, 1], lambda lat, lon, number: lat * number)

@@ -1,10 +1,10 @@
 """Whole builds in a run folder, from Python and from the command line."""
 
 import json
-import math
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from obscube import cli
@@ -24,13 +24,15 @@ def spec(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("inputs")
     (folder / "sheet.csv").write_text(SHEET)
     product(spark, range(7), range(7), range(5), lambda lat, lon, number: 1 + lat).write.parquet(str(folder / "fine"))
-    product(spark, range(0, 7, 2), range(0, 7, 2), range(5), lambda lat, lon, n: lon).write.parquet(str(folder / "coarse"))
+    coarse = product(spark, range(0, 7, 2), range(0, 7, 2), range(5), lambda lat, lon, number: lon)
+    coarse.write.parquet(str(folder / "coarse"))
+    wide = WINDOW.resized(degrees=2)
     plain = ChannelSpec(masks=[], floor_quantile=None, log=False)
     return DatasetSpec(
         SheetSpec("y", path=str(folder / "sheet.csv")),
         [
             ProductSpec("fine", [str(folder / "fine")], group="optics", window=WINDOW),
-            ProductSpec("coarse", [str(folder / "coarse")], stage=False, window=WINDOW.resized(degrees=2), channels=plain),
+            ProductSpec("coarse", [str(folder / "coarse")], stage=False, window=wide, channels=plain),
         ],
         transform=TargetTransform("log", floor_quantile=0),
         regrid=RegridSpec("optics"),
@@ -51,7 +53,7 @@ def test_a_build_writes_aligned_cubes_and_keeps_finished_work(run, spec):
     assert list(datasets) == ["optics", "coarse", "target", "target_floor", "meta"]
     assert datasets["optics"].read().columns == ["id", "lat_i", "lon_i", "time_i", "v", "cloud_mask", "land_mask"]
     assert listed(datasets["coarse"].read().where("id = 'a' and lat_i = 0 and time_i = 0"), "v", "lon_i") == [1, 2, 3]
-    assert listed(stages.load_target(run, spec), "target", "id") == pytest.approx(list(map(math.log, [10, 10, 100, 1000])))
+    assert listed(stages.load_target(run, spec), "target", "id") == pytest.approx(np.log([10, 10, 100, 1000]))
     assert listed(run.matches("fine").unmatched.read(), "id") == ["far"]
     assert [run.staged(name).exists() for name in ("fine", "coarse")] == [True, False]
 
@@ -83,7 +85,8 @@ def test_an_overwrite_that_stopped_between_two_tables_is_not_finished(run, fine_
 
 @pytest.mark.parametrize("shared", [False, True])
 def test_an_impossible_target_fails_before_any_dataset_is_written(run, fine_only, tmp_path, shared):
-    spec = replace(fine_only, transform=TargetTransform("log"), shared_observations=str(tmp_path / "o") if shared else None)
+    shared_path = str(tmp_path / "observations") if shared else None
+    spec = replace(fine_only, transform=TargetTransform("log"), shared_observations=shared_path)
     with pytest.raises(ValueError, match="target has 1"):
         stages.build_cubes(run, spec)
     assert not Path(run.root, "datasets").exists()
@@ -94,17 +97,18 @@ def test_a_run_on_shared_observations_holds_no_observation_or_target(run, fine_o
     assert list(stages.build_dataset(run, spec)) == ["optics", "meta"]
     assert [path.name for path in Path(run.root, "processed").iterdir()] == ["matches"]
     without_sheet = replace(spec, sheet=replace(spec.sheet, path="absent.csv"))
-    assert listed(stages.load_target(run, without_sheet), "target")[-1] == pytest.approx(math.log(1000))
+    assert listed(stages.load_target(run, without_sheet), "target")[-1] == pytest.approx(np.log(1000))
 
 
 def test_prediction_cubes_take_shape_and_floors_from_the_training_run(spark, run, fine_only, tmp_path):
     stages.build_dataset(run, fine_only)
     (tmp_path / "points.csv").write_text("lat,lon,time,y\n0,3,2024-01-03,\n0,4,2024-01-03,\n1,1,2024-01-03,\n")
     points = SheetSpec("y", path=str(tmp_path / "points.csv"), keep_missing_targets=True)
-    datasets = stages.build_dataset(RunFolder(spark, str(tmp_path / "p")), DatasetSpec(points, fine_only.products), fitted_on=run)
+    scoring = RunFolder(spark, str(tmp_path / "scoring"))
+    datasets = stages.build_dataset(scoring, DatasetSpec(points, fine_only.products), fitted_on=run)
     cube = datasets["optics"].read().where("lon_i = 0 and time_i = 0")
     assert tuples(cube, "id", "lat_i") == [(2, 0), (2, 1), (2, 2)]
-    assert listed(cube, "v", "lat_i") == pytest.approx(list(map(math.log, [2, 2, 3])))
+    assert listed(cube, "v", "lat_i") == pytest.approx(np.log([2, 2, 3]))
     assert listed(datasets["target"].read(), "target") == [None] * 3
 
 

@@ -46,12 +46,16 @@ def test_each_arriving_point_is_stored_once(spark, run, tmp_path):
     inbox = Inbox(tmp_path, lambda stream: match_arrivals(stream, grid, WINDOW, store))
     inbox.deliver(frame(spark, POINT, [(1, 2, 2, day(1)), (1, 2, 2, day(1)), (2, 0, 2, day(1))]))
     with stop_before_publishing("anchors"):
-        inbox.deliver(frame(spark, POINT, [(1, 2, 2, day(1)), (3, 1, 1, day(1)), (4, 9, 9, day(1)), (5, None, 1, day(1))]))
+        points = [(1, 2, 2), (3, 1, 1), (4, 9, 9), (5, None, 1)]
+        inbox.deliver(frame(spark, POINT, [(*point, day(1)) for point in points]))
     inbox.restart()
     inbox.repeat_last_batch()
     assert tuples(store.read().groupBy("id").count()) == [(1, 27), (3, 27)]
     assert listed(store.unmatched.read(), "id") == [2, 4]
     assert store.finished()
+
+    Inbox(tmp_path / "new_checkpoint", inbox.job).deliver(frame(spark, POINT, [(3, 1, 1, day(1)), (6, 1, 1, day(1))]))
+    assert tuples(store.read().groupBy("id").count()) == [(1, 27), (3, 27), (6, 27)]
     with pytest.raises(ValueError, match="fixed window shape"):
         match_arrivals(inbox.rows, grid, replace(WINDOW, shape=None), store)
 
