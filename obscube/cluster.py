@@ -52,6 +52,11 @@ def materialized(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a shuffled stage is spread over, or the cluster can run at once if that is more."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Mark a stored or checkpointed table of keys for broadcast if a count shows that it is small."""
     return keys.hint("broadcast") if keys.count() <= MAX_BROADCAST_KEYS else keys

@@ -57,7 +57,8 @@ def prepare_product(
 
     Masks see the untouched values, and floors only measured ones. Floors and monthly means include the
     steps and windows that are dropped afterwards. Statistics given as ``fitted`` are used instead of
-    being fitted again, which puts cubes for prediction on the same scale as those used in training.
+    being fitted again, which puts cubes for prediction on the same scale as those used in training;
+    only floors by id or position are always fitted anew.
 
     Channels end in the order data, derived, anomalies, cloud mask, land mask, photoperiod. All the
     per-window steps share one shuffle on ``id``.

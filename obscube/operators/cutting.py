@@ -3,6 +3,9 @@
 Joining cell by cell would shuffle and sort every row of the result, which can be many times the size of
 the grid. Instead each step of the grid is packed into *patches* of 8 by 8 cells, every window asks for
 the few patches it overlaps, and its cells are generated after the join by indexing into them.
+
+Arrays are exploded with the ``_outer`` functions although they are never empty. That keeps the optimizer
+from adding emptiness filters, which would compute each array twice.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obscube.cluster import parallelism
 from obscube.functions.columns import AXES, POSITIONS, STEP_DATE, all_missing, channels_of, quoted
 from obscube.operators.anchors import FOOTPRINT, anchor, matched
 from obscube.operators.grids import Grid, within_bounds
@@ -21,6 +25,9 @@ from obscube.specs import WindowSpec
 # The cells of a patch that have a value fit one 64-bit mask.
 PATCH_SIDE = 8
 TILES_PER_AXIS = 128
+
+# A salt stands for a fraction of one task's fair share of the requests, but never for very few.
+SALTS_PER_TASK = 4
 MIN_REQUESTS_PER_SALT = 50_000
 
 _PATCH = ("_patch_lat", "_patch_lon", "_step")
@@ -51,7 +58,7 @@ def cut_windows(anchors: DataFrame, grid: Grid, requests_per_salt: int = MIN_REQ
     ends = (f"array(min(array_min({window})), max(array_max({window})))" for window in FOOTPRINT)
     steps, *box = anchors.selectExpr("coalesce(sum(n_time), 0)", *ends).first()
     cells = _clipped(grid.cells, dict(zip(AXES, box))) if steps else grid.cells.limit(0)
-    fair_share = steps // anchors.sparkSession.sparkContext.defaultParallelism // 4
+    fair_share = steps // (SALTS_PER_TASK * parallelism(anchors.sparkSession))
 
     tile = f"{_tile(grid)} as _tile"
     requests = _requests(anchors).selectExpr("*", tile)

@@ -33,8 +33,7 @@ def pack_with_axes(windows: DataFrame, coordinates: Sequence[str] = AXES) -> Dat
     channels = channels_of(windows)
     place = ", ".join(f"{source} as {axis}" for source, axis in zip(coordinates, AXES))
     cell = f"struct({place}, array({', '.join(map(quoted, channels))}) as values)"
-    # Collecting before the shuffle would move the same bytes at a higher cost, so rows are shuffled first.
-    cells = windows.repartition("id").groupBy("id").agg(F.expr(f"sort_array(collect_list({cell})) as _cells"))
+    cells = windows.groupBy("id").agg(F.expr(f"sort_array(collect_list({cell})) as _cells"))
     return (
         cells.selectExpr("*", *(f"sort_array(array_distinct(_cells.{axis})) as {axis}s" for axis in AXES))
         .selectExpr("*", "bigint(size(lats)) * size(lons) * size(times) as _volume")

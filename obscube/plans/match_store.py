@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obscube.cluster import checkpointed, concurrently
-from obscube.functions.columns import AXES
+from obscube.functions.columns import AXES, channels_of
 from obscube.operators.anchors import CELL, FOOTPRINT, anchor, distinct_windows, matched, unmatched, window_cells
 from obscube.operators.cutting import cut_windows
 from obscube.operators.grids import Grid
@@ -58,9 +58,10 @@ class MatchStore:
 
         All observations are placed again, because a new step or another winning shape can move any of
         them, and placing reads no grid values. Only windows that moved, or that hold one of the
-        ``revised_cells``, are cut again. Returns the ids of those windows.
+        ``revised_cells``, are cut again. Returns the ids of those windows. A store that is unfinished, or
+        that holds other variables, is matched afresh.
         """
-        if not self.finished():
+        if not self.finished() or channels_of(self.read()) != channels_of(grid.cells):
             self.match(observations, grid, spec)
             return observations.select("id")
         anchors, revision = anchor(observations, grid.axes, spec), uuid.uuid4().hex

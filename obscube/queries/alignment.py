@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obscube.cluster import checkpointed, map_concurrently
+from obscube.cluster import map_concurrently, materialized
 from obscube.functions.columns import POSITIONS, channels_of
 from obscube.operators import groups, regrid
 from obscube.operators.cutting import match_observations
@@ -70,7 +70,7 @@ def regrid_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     aligned = regrid.regrid_groups(_match_each(Catalog(spark, data_dir), products), RegridSpec("optics"))
     single_channel = [relative_cube(windows).toDF("id", *POSITIONS, "value") for windows in aligned.values()]
-    cubes = dict(zip(aligned, map_concurrently(spark, checkpointed, single_channel)))
+    cubes = dict(zip(aligned, map_concurrently(spark, materialized, single_channel)))
     regrid.require_common_grid(cubes, "optics")
     return labelled_union(cubes, "feature_group")
 

@@ -21,8 +21,7 @@ def window_features(windows: DataFrame, spread_of: Sequence[str] = ()) -> DataFr
     features += [F.avg(column(name)).alias(f"mean_{name}") for name in channels]
     for name in spread_of:
         features += [F.median(column(name)).alias(f"median_{name}"), F.stddev_pop(column(name)).alias(f"sd_{name}")]
-    # A median keeps all of a window's values, so aggregating it before the shuffle would save nothing.
-    return (windows.repartition("id") if spread_of else windows).groupBy("id").agg(*features)
+    return windows.groupBy("id").agg(*features)
 
 
 def value_origins(windows: DataFrame, floors: Mapping[str, float], axes: Sequence[str] = AXES) -> DataFrame:

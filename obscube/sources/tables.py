@@ -30,11 +30,15 @@ _RECORDS = "_records"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A date or integer column ``name``, computed by ``sql`` from the column ``source``."""
+    """A date or integer column ``name``, computed by ``sql`` from the column ``source``.
+
+    Rows are shuffled by that column before they are written, or by ``finer_sql`` if partitions are few.
+    """
 
     name: str
     source: str
     sql: str
+    finer_sql: str | None = None
 
     def values_in(self, rows: DataFrame) -> set[str]:
         """The partitions into which the rows fall."""
@@ -43,7 +47,7 @@ class Partitioning:
 
 
 BY_DAY = Partitioning(STEP_DATE, "time", "date(time)")
-BY_WEEK = Partitioning("step_week", "time", "trunc(date(time), 'week')")
+BY_WEEK = Partitioning("step_week", "time", "trunc(date(time), 'week')", finer_sql=BY_DAY.sql)
 
 
 def by_id_bucket(buckets: int) -> Partitioning:
@@ -143,8 +147,9 @@ class Table:
             rows.write.save(target, format=self.format, header=True)
             return {"": version}
         # Rebalancing gathers small partitions into few files and splits a large one over many tasks.
-        name = self.partitioning.name
-        laid_out = self._as_stored(rows).hint("rebalance", name).sortWithinPartitions(name, *self.sort_by)
+        name, key = self.partitioning.name, self.partitioning.finer_sql or self.partitioning.sql
+        balanced = rows.withColumn("_key", F.expr(key)).hint("rebalance", "_key").drop("_key")
+        laid_out = self._as_stored(balanced).sortWithinPartitions(name, *self.sort_by)
         laid_out.write.save(target, format=self.format, partitionBy=name, header=True)
         folders = (folder for folder in files.list_names(self.spark, target) if folder.startswith(name))
         return {folder.partition("=")[2]: f"{version}/{folder}" for folder in folders}

@@ -84,3 +84,6 @@ def test_a_refresh_cuts_only_what_changed_and_equals_a_fresh_match(spark, run):
     assert_same_rows(store.read(), fresh.read())
     assert listed(store.unmatched.read(), "id") == [4]
     assert store.finished() and first_week in store.windows.folders()
+
+    store.refresh(observations, Grid.of(revised.selectExpr("*", "2 * v as w")), WINDOW)
+    assert store.read().where("w is null").count() == 0
