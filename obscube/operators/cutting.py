@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 from obscube.cluster import parallelism
 from obscube.functions.columns import AXES, POSITIONS, STEP_DATE, all_missing, channels_of, quoted
-from obscube.operators.anchors import FOOTPRINT, anchor, matched
+from obscube.operators.anchors import FOOTPRINT, anchor, matched, window_cells
 from obscube.operators.grids import Grid, within_bounds
 from obscube.specs import WindowSpec
 
+# Up to this many grid cells and window rows together are joined cell by cell.
+MAX_CELL_JOIN_ROWS = 4_000_000
+
 # The cells of a patch that have a value fit one 64-bit mask.
 PATCH_SIDE = 8
 TILES_PER_AXIS = 128
@@ -44,31 +47,46 @@ def nearest_values(observations: DataFrame, grid: Grid, spec: WindowSpec = Windo
     return match_observations(observations, grid, one_cell).drop(*POSITIONS, *AXES)
 
 
-def cut_windows(anchors: DataFrame, grid: Grid, requests_per_salt: int = MIN_REQUESTS_PER_SALT) -> DataFrame:
+def cut_windows(anchors: DataFrame, grid: Grid) -> DataFrame:
     """The windows of the matched anchors, which must lie on this grid and should be checkpointed.
 
-    Windows are dense: a cell for which the grid has no row is a row of nulls.
-
-    The box around all windows is pushed into the grid's scan. The requests are also counted by coarse
-    tile, and that count serves twice. Grid rows in tiles without requests are dropped before the
-    shuffle. And the patches of a busy tile, such as that of a station with a third of all samples, are
-    copied under several salts, so that its windows are cut by many tasks.
+    Windows are dense: a cell for which the grid has no row is a row of nulls. The box around all windows
+    is pushed into the grid's scan.
     """
     anchors = matched(anchors)
     ends = (f"array(min(array_min({window})), max(array_max({window})))" for window in FOOTPRINT)
-    steps, *box = anchors.selectExpr("coalesce(sum(n_time), 0)", *ends).first()
-    cells = _clipped(grid.cells, dict(zip(AXES, box))) if steps else grid.cells.limit(0)
-    fair_share = steps // (SALTS_PER_TASK * parallelism(anchors.sparkSession))
+    steps, window_rows, *box = anchors.selectExpr("sum(n_time)", "sum(bigint(n_lat) * n_lon * n_time)", *ends).first()
+    if steps is None:
+        return _join_cells(anchors, grid.cells.limit(0))
+    grid = replace(grid, cells=_clipped(grid.cells, dict(zip(AXES, box))))
+    if window_rows + math.prod(axis.size for axis in grid.axes.values()) <= MAX_CELL_JOIN_ROWS:
+        return _join_cells(anchors, grid.cells)
+    return _join_patches(anchors, grid, steps)
+
+
+def _join_cells(anchors: DataFrame, cells: DataFrame) -> DataFrame:
+    """For small inputs, the plain join is over before the extra stages of the patch join would be."""
+    spread = anchors.repartition(anchors.sparkSession.sparkContext.defaultParallelism, "id")
+    joined = window_cells(spread).join(cells.hint("shuffle_hash"), list(AXES), "left")
+    return joined.selectExpr("id", *POSITIONS, *AXES, *map(quoted, channels_of(cells)))
 
+
+def _join_patches(anchors: DataFrame, grid: Grid, window_steps: int) -> DataFrame:
+    """The join for inputs of any size.
+
+    The requests are first counted by coarse tile, and that count serves twice. Grid rows in tiles without
+    requests are dropped before the shuffle. And the patches of a busy tile, such as that of a station with
+    a third of all samples, are copied under several salts, so that its windows are cut by many tasks.
+    """
     tile = f"{_tile(grid)} as _tile"
     requests = _requests(anchors).selectExpr("*", tile)
-    salts = F.expr(f"int(ceil(count(*) / {max(requests_per_salt, fair_share)})) as _salts")
+    per_salt = max(MIN_REQUESTS_PER_SALT, window_steps // (SALTS_PER_TASK * parallelism(anchors.sparkSession)))
     # At most TILES_PER_AXIS ** 3 rows of two integers, however large the grid and however many the windows.
-    demand = F.broadcast(requests.groupBy("_tile").agg(salts))
+    demand = F.broadcast(requests.groupBy("_tile").agg(F.expr(f"int(ceil(count(*) / {per_salt})) as _salts")))
 
     keys = [*_PATCH, "_salt"]
     patches = (
-        _placed_cells(grid, cells)
+        _placed_cells(grid)
         .selectExpr("*", tile)
         .join(demand, "_tile")
         .selectExpr("*", "explode_outer(sequence(0, _salts - 1)) as _salt")
@@ -93,11 +111,11 @@ def _tile(grid: Grid) -> str:
     return f"({lat} * {TILES_PER_AXIS} + {lon}) * {TILES_PER_AXIS} + {time}"
 
 
-def _placed_cells(grid: Grid, cells: DataFrame) -> DataFrame:
+def _placed_cells(grid: Grid) -> DataFrame:
     """The grid rows that have any value: their patch, and their slot in it together with the values."""
-    channels = channels_of(cells)
+    channels = channels_of(grid.cells)
     slot = f"int(lat_i % {PATCH_SIDE} * {PATCH_SIDE} + lon_i % {PATCH_SIDE})"
-    return grid.with_positions(cells.where(~all_missing(channels))).selectExpr(
+    return grid.with_positions(grid.cells.where(~all_missing(channels))).selectExpr(
         f"lat_i div {PATCH_SIDE} as _patch_lat",
         f"lon_i div {PATCH_SIDE} as _patch_lon",
         "time_i as _step",

@@ -79,10 +79,11 @@ def placed(
     return f"""
     WITH point AS MATERIALIZED ({points}), {per_axis},
     tested AS MATERIALIZED (
-        SELECT id, cell_lat, cell_lon, cell_time, n_lat, n_lon, n_time, lats, lons, times,
-               CASE WHEN lat_distance >= 0.1 OR lon_distance >= 0.1 OR time_distance >= 86400000000 THEN 'too_far'
+        SELECT id, cell_lat, cell_lon, cell_time, {each("coalesce(n_@, 0) AS n_@", _AXES)}, lats, lons, times,
+               CASE WHEN cell_time IS NULL THEN 'too_far'
+                    WHEN lat_distance >= 0.1 OR lon_distance >= 0.1 OR time_distance >= 86400000000 THEN 'too_far'
                     WHEN {full} AND n_time != {before + after + 1} THEN 'incomplete_time' END AS fault
-        FROM point JOIN lat_window USING (lat) JOIN lon_window USING (lon) JOIN time_window USING (time))
+        FROM point {each("LEFT JOIN @_window USING (@)", _AXES, " ")})
     SELECT * EXCLUDE (fault), coalesce(fault, if([n_lat, n_lon] = {shape or elected}, 'matched', 'clipped')) AS status
     FROM tested"""
 

@@ -58,6 +58,18 @@ def series(spark: SparkSession, **channels: Sequence[float | None]) -> DataFrame
     return frame(spark, schema, ((1, 0.0, 0.0, day(step), *values) for step, values in steps))
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
+    """Change settings that the test session leaves at their defaults, for the length of a block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def stop_before_publishing(table: str) -> Iterator[None]:
     """Make the block fail when it has written the files of the named table, but not yet its record."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from obscube.functions.arithmetic import at_least, finite, formula
 from obscube.functions.calendar import daylight_hours
 from obscube.functions.text import decimal_degrees, is_blank, moment
-from tests.builders import day, frame, listed
+from tests.builders import configured, day, frame, listed
 
 POSITIONS = {
     "41.5": 41.5,
@@ -38,9 +38,8 @@ def evaluate(spark, schema, inputs, expression):
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def either_mode(request, spark):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield spark
-    spark.conf.unset("spark.sql.ansi.enabled")
+    with configured(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield spark
 
 
 def test_positions_are_read_or_null(either_mode):

@@ -8,7 +8,7 @@ import pytest
 from obscube.operators.gaps import fill_until_stable, interpolate_gaps
 from obscube.queries.catalog import COLOUR, Catalog
 from obscube.queries.channels import fill_gaps_until_stable
-from tests.builders import listed, series, window
+from tests.builders import configured, listed, series, window
 
 
 def fill_cell_by_cell(values):
@@ -64,11 +64,8 @@ def assert_fixed_point(before, after):
 
 @pytest.mark.parametrize("rows_per_batch", [21, 10_000])
 def test_repeated_filling_does_not_depend_on_where_batches_end(spark, awkward_dir, rows_per_batch):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
-    try:
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch}):
         assert_fixed_point(Catalog(spark, awkward_dir).windows(COLOUR), fill_gaps_until_stable(spark, awkward_dir))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_filling_is_repeated_as_often_as_it_takes(spark):

@@ -8,18 +8,23 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from obscube.operators import axes
+from obscube.operators import axes, cutting
 from obscube.operators.anchors import anchor, locate
 from obscube.operators.cutting import cut_windows, match_observations, nearest_values
 from obscube.operators.grids import Grid
 from obscube.specs import WindowSpec
-from tests.builders import POINT, day, frame, listed, product, tuples
+from tests.builders import POINT, configured, day, frame, listed, product, tuples
 from tests.comparison import assert_same_rows
 
 UNIT_WINDOW = WindowSpec(lat_reach=1, lon_reach=1, lat_tolerance=1, lon_tolerance=1)
 COORDINATES = st.integers(-40, 40).map(lambda n: n / 8) | st.integers(-(10**9), 10**9).map(lambda n: n / 10**6)
 
 
+@pytest.fixture(params=[10**9, 0], ids=["by cells", "by patches"])
+def either_join(request, monkeypatch):
+    monkeypatch.setattr(cutting, "MAX_CELL_JOIN_ROWS", request.param)
+
+
 def snapped(spark, values, points, reach, local_limit=1000):
     axis = axes.load_axes(frame(spark, "lat double", zip(values)), local_limit)["lat"]
     result = axis.snap(frame(spark, "id long, lat double", enumerate(points)), reach, reach)
@@ -76,7 +81,7 @@ def test_the_shape_vote(spark, caplog, places, statuses):
     assert ("1 windows are unmatched" in caplog.text) == ("clipped" in statuses)
 
 
-def test_a_past_only_window_needs_all_its_days(spark):
+def test_a_past_only_window_needs_all_its_days(spark, either_join):
     grid = Grid.of(product(spark, [40], [10], range(60), lambda lat, lon, number: number))
     points = frame(spark, POINT, [(n, 40.0, 10.0, day(number)) for n, number in enumerate([40, 59, 10])])
     windows = match_observations(points, grid, WindowSpec(days_before=30, days_after=0, require_full=True))
@@ -85,7 +90,7 @@ def test_a_past_only_window_needs_all_its_days(spark):
         WindowSpec(days_after=-1)
 
 
-def test_windows_wider_than_a_patch_are_dense_on_a_sparse_grid(spark):
+def test_windows_wider_than_a_patch_are_dense_on_a_sparse_grid(spark, either_join):
     cells = product(spark, range(30), range(30), [0], lambda lat, lon, number: 100 * lat + lon)
     grid = Grid.of(cells.where("v % 7 != 0"))
     points = frame(spark, POINT, [(n, n, 29 - n, day(0)) for n in range(9, 21)])
@@ -99,7 +104,7 @@ def test_windows_wider_than_a_patch_are_dense_on_a_sparse_grid(spark):
     assert tuples(windows, "id", "lat_i", "lon_i", "v") == expected
 
 
-def test_a_grid_whose_axes_are_too_large_to_collect_gives_the_same_windows(spark):
+def test_a_grid_whose_axes_are_too_large_to_collect_gives_the_same_windows(spark, either_join):
     cells = product(spark, range(12), range(3), range(9), lambda lat, lon, number: 100 * lat + 10 * lon + number)
     points = frame(spark, POINT, [(n, n / 2, 1.0, day(n / 3)) for n in range(24)])
     spread = Grid.of(cells, local_limit=4)
@@ -107,26 +112,25 @@ def test_a_grid_whose_axes_are_too_large_to_collect_gives_the_same_windows(spark
     assert_same_rows(*(match_observations(points, grid, UNIT_WINDOW) for grid in (spread, Grid.of(cells))))
 
 
-def test_a_busy_station_is_spread_over_tasks_and_loses_nothing(spark):
+def test_a_busy_station_is_spread_over_tasks_and_loses_nothing(spark, monkeypatch):
     dice = random.Random(1)
     grid = Grid.of(product(spark, range(20), range(20), [0], lambda *cell: dice.random()))
     places = [(3, 3)] * 900 + [(dice.randrange(1, 19), dice.randrange(1, 19)) for _ in range(300)]
     points = frame(spark, POINT, [(n, *place, day(0)) for n, place in enumerate(places)])
     anchors = anchor(points, grid.axes, UNIT_WINDOW)
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        salted = cut_windows(anchors, grid, requests_per_salt=10)
+    by_cells = cut_windows(anchors, grid)
+
+    monkeypatch.setattr(cutting, "MAX_CELL_JOIN_ROWS", 0)
+    monkeypatch.setattr(cutting, "MIN_REQUESTS_PER_SALT", 10)
+    with configured(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        salted = cut_windows(anchors, grid)
         rows_per_task = listed(salted.withColumn("task", F.spark_partition_id()).groupBy("task").count(), "count")
         assert sum(rows_per_task) == 9 * len(places)
         assert max(rows_per_task) < 0.4 * sum(rows_per_task)
-        assert_same_rows(salted, cut_windows(anchors, grid))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        assert_same_rows(salted, by_cells)
 
 
-def test_no_observations_no_match_and_no_grid_give_no_windows(spark):
+def test_no_observations_no_match_and_no_grid_give_no_windows(spark, either_join):
     cells, points = product(spark, [0], [0], [0]), frame(spark, POINT, [(1, 0.0, 0.0, day(0))])
     assert match_observations(points.limit(0), Grid.of(cells)).count() == 0
     assert match_observations(points, Grid.of(cells), replace(UNIT_WINDOW, shape=(3, 3))).count() == 0

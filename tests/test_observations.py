@@ -10,7 +10,7 @@ from obscube.operators.numbering import number_rows
 from obscube.operators.observations import prepare_observations, rejected_lines, review_lines
 from obscube.sources.sheets import read_sheet, read_sheet_csv
 from obscube.specs import SheetSpec
-from tests.builders import frame, listed, tuples
+from tests.builders import configured, frame, listed, tuples
 
 SHEET = "line long, ID string, lat string, lon double, time string, y double, depth int"
 SPEC = SheetSpec("y", id_column="Id", line_column="line")
@@ -87,15 +87,12 @@ def test_mistakes_are_named(sheet, changes, message):
 
 
 def test_rows_are_numbered_without_gaps_across_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         lines = spark.range(0, 3000, numPartitions=5).selectExpr("if(id < 100, 'b', 'a') as file", "-id as line")
         numbered = number_rows(lines, ["file", "line"], "n")
         assert numbered.where("file = 'a'").select(F.spark_partition_id()).distinct().count() > 4
         assert listed(numbered, "n", "file", "line") == list(range(3000))
         assert number_rows(lines.limit(0), ["line"], "n").count() == 0
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_a_csv_sheet_without_ids_is_numbered_in_file_order_before_filtering(spark, tmp_path):

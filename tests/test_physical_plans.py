@@ -1,8 +1,12 @@
 """The plans have the shape that large inputs need."""
 
+from unittest.mock import patch
+
 import pytest
 
+from obscube.operators import cutting
 from obscube.queries import alignment, channels, matching, products, reports
+from tests.builders import configured
 
 
 @pytest.fixture(scope="module")
@@ -10,9 +14,8 @@ def plan_of(spark, data_root):
     def plan(job):
         return job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
 
-    spark.conf.set("spark.sql.maxMetadataStringLength", 5000)
-    yield plan
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 5000}), patch.object(cutting, "MAX_CELL_JOIN_ROWS", 0):
+        yield plan
 
 
 @pytest.mark.parametrize(
