@@ -13,6 +13,7 @@ from obscube.operators.regrid import resample
 from obscube.operators.tensors import pack_cube, training_rows
 from obscube.plans.run_folder import RunFolder
 from obscube.plans.stages import build_cubes, build_dataset, load_target, match_products, stage_products
+from obscube.plans.updates import merge_deliveries, merge_late_lines
 from obscube.specs import (
     ChannelSpec,
     DatasetSpec,
@@ -41,6 +42,8 @@ __all__ = [
     "load_target",
     "match_observations",
     "match_products",
+    "merge_deliveries",
+    "merge_late_lines",
     "normalize_product",
     "pack_cube",
     "parse_config",

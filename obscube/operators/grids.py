@@ -27,7 +27,8 @@ _KEY_TYPES = {
 def normalize_product(raw: DataFrame, spec: ProductSpec, keep: Sequence[str] = ()) -> DataFrame:
     """The columns to ``keep``, standard dimensions, then the declared variables, renamed and as doubles.
 
-    A variable is found under its old or its new name, so normalising twice changes nothing.
+    Only rows within the spec's bounds stay. A variable is found under its old or its new name, so
+    normalising twice changes nothing.
     """
     product = raw.withColumnsRenamed(dict(spec.dimension_names))
     variables = {}
@@ -37,7 +38,8 @@ def normalize_product(raw: DataFrame, spec: ProductSpec, keep: Sequence[str] = (
         variables[new_name] = new_name if already_renamed else name
     require_names([*keep, *AXES, *variables.values()], product.columns, f"product {spec.name!r}")
     keys = [F.expr(f"cast({key} as {kind}) as {key}") for key, kind in _KEY_TYPES.items() if has_column(product, key)]
-    return product.select(*keep, *keys, *(measurement(old).alias(new) for new, old in variables.items()))
+    values = [measurement(old).alias(new) for new, old in variables.items()]
+    return within_bounds(product.select(*keep, *keys, *values), spec.bounds)
 
 
 def within_bounds(product: DataFrame, bounds: Mapping[str, tuple[Any, Any]]) -> DataFrame:

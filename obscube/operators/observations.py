@@ -54,7 +54,8 @@ def standard_table(lines: DataFrame) -> DataFrame:
 
 def unusable_lines(lines: DataFrame) -> DataFrame:
     """Every line that has a defect of its own, once."""
-    unusable = lines.where(F.col("reason").isNotNull())
+    # A filter would be pushed below the parsing and repeat it for every test; exploding drops rows in place.
+    unusable = lines.withColumn("reason", F.expr("explode(if(reason is null, null, array(reason)))"))
     return unusable.dropDuplicates([LINE_ID]) if LINE_ID in lines.columns else unusable
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,8 @@ from obscube.specs import ProductSpec
 
 def normalize_windows(windows: DataFrame, spec: ProductSpec) -> DataFrame:
     """Windows that were stored or fetched elsewhere, reduced to their keys and the declared variables."""
-    return normalize_product(windows, spec, ["id", *(name for name in POSITIONS if name in windows.columns)])
+    positions = [name for name in POSITIONS if name in windows.columns]
+    return normalize_product(windows, replace(spec, bounds={}), keep=["id", *positions])
 
 
 def with_positions(windows: DataFrame, axes: Sequence[str] = AXES, within: Sequence[str] = ("id",)) -> DataFrame:

@@ -6,8 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obscube.operators.axes import axis_table
-from obscube.operators.grids import Grid, normalize_product, within_bounds
+from obscube.operators.grids import Grid, normalize_product
 from obscube.plans.match_store import MatchStore
 from obscube.plans.observation_store import ObservationStore
 from obscube.plans.staged_product import StagedProduct
@@ -51,11 +50,10 @@ class RunFolder:
     def open_product(self, spec: ProductSpec) -> DataFrame:
         """A product from its staged copy if there is one, and else from its sources."""
         staged = self.staged(spec.name)
-        if not staged.exists():
-            return open_source(self.spark, spec)
-        return within_bounds(normalize_product(staged.cells.read(), spec), spec.bounds)
+        return normalize_product(staged.cells.read(), spec) if staged.exists() else open_source(self.spark, spec)
 
     def open_grid(self, spec: ProductSpec) -> Grid:
-        """A product ready for matching. The axes stored with a staged copy save a scan of it."""
-        product, staged = self.open_product(spec), self.staged(spec.name)
-        return Grid.of(product, staged.axes() if staged.exists() and not spec.bounds else axis_table(product))
+        """A product ready for matching. Unless bounds narrow it, a staged copy's stored axes save a scan."""
+        staged = self.staged(spec.name)
+        axes = staged.axes() if staged.exists() and not spec.bounds else None
+        return Grid.of(self.open_product(spec), axes)

@@ -7,15 +7,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obscube.cluster import concurrently
+from obscube.cluster import broadcast_if_few, concurrently
 from obscube.functions.calendar import time_literal
 from obscube.functions.columns import DELIVERY_ID
 from obscube.operators.grids import normalize_product
+from obscube.operators.observations import review_lines
 from obscube.plans.run_folder import RunFolder
 from obscube.plans.staged_product import StagedProduct
+from obscube.plans.stages import match_products, stage_products
+from obscube.plans.updates import merge_deliveries, merge_late_lines
 from obscube.queries.catalog import ALL_BANDS, REFLECTANCE, Catalog, new_run
 from obscube.reports.matching import observation_changes, window_changes
-from obscube.specs import WindowSpec
+from obscube.specs import DatasetSpec
 
 FULL_REFLECTANCE = replace(REFLECTANCE, variables=ALL_BANDS)
 
@@ -34,48 +37,35 @@ def upsert_reflectance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged reflectance after all later deliveries were merged into it."""
     catalog = Catalog(spark, data_dir)
     staged = staged_reflectance(catalog, new_run(spark))
-    staged.upsert(_deliveries(catalog))
+    staged.upsert(normalize_product(catalog.raw("reflectance_updates"), FULL_REFLECTANCE))
     return staged.cells.read().select("time", "lat", "lon", *ALL_BANDS, DELIVERY_ID)
 
 
 def refresh_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored reflectance windows up to date with the deliveries, and list the ids whose window changed."""
     catalog, run = Catalog(spark, data_dir), new_run(spark, incremental=True)
-    store = run.matches(REFLECTANCE.name)
-
-    def first_match() -> tuple[DataFrame, DataFrame]:
-        samples, grid = catalog.samples_and_grids(REFLECTANCE)
-        store.match(samples, grid, WindowSpec())
-        return samples, store.read()
-
-    def reprocess() -> DataFrame:
-        return staged_reflectance(catalog, run).upsert(_deliveries(catalog))
-
-    (samples, before), revised_cells = concurrently(spark, first_match, reprocess)
-    recut = store.refresh(samples, run.open_grid(REFLECTANCE), WindowSpec(), revised_cells)
+    spec, store = DatasetSpec(catalog.sheet(), [catalog.located(REFLECTANCE)]), run.matches(REFLECTANCE.name)
+    # Matching reads the source as long as there is no staged copy, so it need not wait for one.
+    concurrently(spark, lambda: stage_products(run, spec.products), lambda: match_products(run, spec))
+    before = store.read()
+    recut = broadcast_if_few(merge_deliveries(run, spec, REFLECTANCE.name, catalog.raw("reflectance_updates")))
     return window_changes(before.join(recut, "id", "left_semi"), store.read().join(recut, "id", "left_semi"))
 
 
 def merge_late_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the lines received after the first build into its stores, and tell what became of each sample."""
     catalog, run = Catalog(spark, data_dir), new_run(spark, incremental=True)
-    observations, matches = run.observations(), run.matches(REFLECTANCE.name)
-    lines, on_time = catalog.lines(), F.col("received_at") < time_literal(FIRST_BUILD)
+    spec, store = DatasetSpec(catalog.sheet(), [catalog.located(REFLECTANCE)]), run.matches(REFLECTANCE.name)
+    sheet, on_time = catalog.raw("observations"), F.col("received_at") < time_literal(FIRST_BUILD)
 
-    before, grid = concurrently(
-        spark, lambda: observations.write(lines.where(on_time)), lambda: catalog.grid(REFLECTANCE)
-    )
-    matches.match(before, grid, WindowSpec())
-    cells_before = matches.read().groupBy("id").agg(F.count("*").alias("cells_before"))
+    first_lines = review_lines(sheet.where(on_time), spec.sheet)
+    before, grid = concurrently(spark, lambda: run.observations().write(first_lines), lambda: catalog.grid(REFLECTANCE))
+    store.match(before, grid, REFLECTANCE.window)
+    cells_before = store.read().groupBy("id").agg(F.count("*").alias("cells_before"))
 
-    after = observations.merge(lines.where(~on_time))
-    matches.refresh(after, grid, WindowSpec())
-    cells_after = matches.read().groupBy("id").agg(F.count("*").alias("cells_after"))
+    after = merge_late_lines(run, spec, sheet.where(~on_time))
+    cells_after = store.read().groupBy("id").agg(F.count("*").alias("cells_after"))
 
     changes = observation_changes(before, after).select("id", "change", "target")
     counted = changes.join(cells_before, "id", "left").join(cells_after, "id", "left")
     return counted.fillna(0, ["cells_before", "cells_after"])
-
-
-def _deliveries(catalog: Catalog) -> DataFrame:
-    return normalize_product(catalog.raw("reflectance_updates"), FULL_REFLECTANCE)

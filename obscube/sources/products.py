@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from obscube.operators.grids import normalize_product, within_bounds
+from obscube.operators.grids import normalize_product
 from obscube.sources import files
 from obscube.specs import ProductSpec
 
@@ -25,7 +25,7 @@ def open_source(spark: SparkSession, spec: ProductSpec) -> DataFrame:
             failures.append(f"{source}: {str(error).splitlines()[0]}")
             logger.info("product %s did not open from %s", spec.name, failures[-1])
         else:
-            return within_bounds(normalize_product(raw, spec), spec.bounds)
+            return normalize_product(raw, spec)
     raise FileNotFoundError(f"no source of product {spec.name!r} opens; tried {failures}")
 
 

@@ -19,8 +19,8 @@ from obscube.specs import ProductSpec, WindowSpec
 def match_arrivals(points: DataFrame, grid: Grid, spec: WindowSpec, store: MatchStore) -> DataStreamWriter:
     """Append the window of each arriving point to a store, or else its id to the unmatched ones.
 
-    A point whose ``id`` has come before is skipped. The spec must fix the window's shape, because an
-    election would make one point's fate depend on the others in its batch.
+    A point without a place or time, or whose ``id`` has come before, is skipped. The spec must fix the
+    window's shape, because an election would make one point's fate depend on the others in its batch.
     """
     if spec.shape is None:
         raise ValueError("matching a stream needs a fixed window shape")
@@ -29,7 +29,7 @@ def match_arrivals(points: DataFrame, grid: Grid, spec: WindowSpec, store: Match
         part = _batch_name(batch, batch_id)
         if store.anchors.notes().get("batch") == part:
             return
-        fresh = batch.dropDuplicates(["id"])
+        fresh = batch.dropDuplicates(["id"]).dropna()
         if store.anchors.exists():
             fresh = fresh.join(store.anchors.read(), "id", "left_anti")
         anchors = anchor(fresh, grid.axes, spec)
@@ -41,7 +41,7 @@ def match_arrivals(points: DataFrame, grid: Grid, spec: WindowSpec, store: Match
         # Written last: its rows are what marks these points, and this batch, as done.
         store.anchors.append(anchors, part, batch=part)
 
-    return points.select("id", *AXES).dropna().writeStream.foreachBatch(append)
+    return points.select("id", *AXES).writeStream.foreachBatch(append)
 
 
 class CoverageTracker:
