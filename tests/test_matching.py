@@ -38,7 +38,7 @@ def snapped_by_search(values, points, reach):
     return [(cell, values.index(window[0]), window) for cell, window in zip(cells, windows)]
 
 
-@settings(max_examples=20, deadline=None, database=None)
+@settings(max_examples=20, deadline=None, database=None, derandomize=True)
 @given(st.sets(COORDINATES, min_size=1), st.lists(COORDINATES, min_size=1), st.sampled_from([0, 0.25, 3.3]))
 def test_snapping_equals_a_search_on_any_axis(spark, values, points, reach):
     assert snapped(spark, values, points, reach) == snapped_by_search(values, points, reach)

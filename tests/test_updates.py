@@ -1,14 +1,22 @@
 """Merging later data gives the same stores as starting afresh, even after a stop."""
 
+from dataclasses import replace
+
 import pytest
 
 from obscube.operators.axes import axis_table
 from obscube.operators.grids import Grid
 from obscube.operators.observations import review_lines
 from obscube.plans.run_folder import RunFolder
-from obscube.specs import SheetSpec, WindowSpec
+from obscube.plans.stages import match_products, stage_products
+from obscube.plans.updates import merge_deliveries, merge_late_lines
+from obscube.queries.catalog import REFLECTANCE, Catalog
+from obscube.queries.observations_sql import STANDARD_OBSERVATIONS
+from obscube.queries.sql_parts import BANDS, cut, placed
+from obscube.queries.updates_sql import MERGED_REFLECTANCE
+from obscube.specs import DatasetSpec, SheetSpec, WindowSpec
 from tests.builders import POINT, day, frame, listed, product, stop_before_publishing, tuples
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 
 DELIVERY = "delivery_id long, time timestamp_ntz, lat double, lon double, v double"
 WINDOW = WindowSpec(lat_reach=1, lon_reach=1)
@@ -67,6 +75,22 @@ def test_an_older_line_never_revives_a_spoiled_sample(spark, run):
     assert listed(store.merge(lines(spark, (11, 3, 11.0))), "id") == [2, 3, 4, 5]
 
 
+def test_a_run_that_took_late_lines_and_deliveries_equals_a_fresh_one(spark, run, awkward_dir, tmp_path):
+    catalog = Catalog(spark, awkward_dir)
+    sheet = catalog.raw("observations")
+    sheet.where("year(received_at) = 2024").write.parquet(str(tmp_path / "first.parquet"))
+    spec = DatasetSpec(replace(catalog.sheet(), path=str(tmp_path / "first.parquet")), [catalog.located(REFLECTANCE)])
+    stage_products(run, spec.products)
+    match_products(replace(run, incremental=False), spec)
+
+    merge_late_lines(run, spec, sheet.where("year(received_at) = 2025"))
+    merge_deliveries(run, spec, REFLECTANCE.name, catalog.raw("reflectance_updates"))
+    anchors, store = placed(STANDARD_OBSERVATIONS, MERGED_REFLECTANCE), run.matches(REFLECTANCE.name)
+    assert_same_rows(store.read(), run_sql(cut(anchors, MERGED_REFLECTANCE, BANDS), awkward_dir))
+    unmatched_ids = run_sql(f"SELECT id FROM ({anchors}) WHERE status != 'matched'", awkward_dir)
+    assert_same_rows(store.unmatched.read(), unmatched_ids)
+
+
 def test_a_refresh_cuts_only_what_changed_and_equals_a_fresh_match(spark, run):
     def points(*places):
         return frame(spark, POINT, [(sample, lat, lon, day(number)) for sample, lat, lon, number in places])
