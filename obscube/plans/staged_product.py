@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obscube.cluster import checkpointed, concurrently
-from obscube.functions.columns import AXES, DELIVERY_ID, channels_of, quoted, require_names
+from obscube.functions.columns import AXES, DELIVERY_ID, STEP_DATE, channels_of, quoted, require_names
 from obscube.operators.axes import axis_table
 from obscube.sources.tables import BY_DAY, Table
 
@@ -50,12 +50,13 @@ class StagedProduct:
         remembers that delivery, so order, repetition and batching do not matter, and a merge that was
         stopped can simply be run again. Only the days that change are rewritten.
         """
+        require_names([DELIVERY_ID], deliveries.columns, "the delivery")
         cell = [name for name in (*AXES, "depth") if name in deliveries.columns]
         newest_values = (F.max_by(quoted(name), DELIVERY_ID).alias(name) for name in channels_of(deliveries))
         newest = checkpointed(deliveries.groupBy(*cell).agg(*newest_values, F.max(DELIVERY_ID).alias(DELIVERY_ID)))
 
         stored = self.cells.read_around(newest)
-        require_names(channels_of(stored), newest.columns, "the delivery")
+        require_names(stored.drop(STEP_DATE).columns, newest.columns, "the delivery")
         changes = newest.select(*cell, *map(quoted, channels_of(stored)), DELIVERY_ID)
         if DELIVERY_ID in stored.columns:
             applied = stored.where(F.col(DELIVERY_ID).isNotNull()).select(*cell, F.col(DELIVERY_ID).alias("applied"))

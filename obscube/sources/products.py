@@ -32,5 +32,5 @@ def open_source(spark: SparkSession, spec: ProductSpec) -> DataFrame:
 def _load(spark: SparkSession, source: str, file_format: str) -> DataFrame:
     if not files.exists(spark, source):
         raise FileNotFoundError("no such path")
-    options = {"header": True, "inferSchema": True} if file_format == "csv" else {}
-    return spark.read.load(source, format=file_format, **options)
+    # CSV columns are read as text and cast later, which saves a scan and keeps times out of the session's zone.
+    return spark.read.load(source, format=file_format, header=True)

@@ -98,10 +98,13 @@ class Table:
         return [f"{self.path}/{folder}" for folder in self._record().folders.values()]
 
     def unused_folders(self) -> list[str]:
-        """Versions that were abandoned or wholly replaced. Ask only while no job uses the table."""
-        used = {folder.partition("/")[0] for folder in self._record(required=False).folders.values()}
-        names = files.list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith(_VERSION) and name not in used]
+        """Versions and partitions that were abandoned or replaced. Ask only while no job uses the table."""
+        used = set(self._record(required=False).folders.values())
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        found = set(files.list_names(self.spark, self.path)) - partly_used
+        for version in partly_used:
+            found.update(f"{version}/{name}" for name in files.list_names(self.spark, f"{self.path}/{version}"))
+        return sorted(f"{self.path}/{folder}" for folder in found - used if "=" in folder.rpartition("/")[2])
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not affect the result."""

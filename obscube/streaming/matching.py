@@ -31,7 +31,9 @@ def match_arrivals(points: DataFrame, grid: Grid, spec: WindowSpec, store: Match
             return
         fresh = batch.dropDuplicates(["id"]).dropna()
         if store.anchors.exists():
-            fresh = fresh.join(store.anchors.read(), "id", "left_anti")
+            # In this direction Spark can broadcast a small batch, and need not shuffle the whole history.
+            seen = store.anchors.read().join(batch.select("id"), "id", "left_semi")
+            fresh = fresh.join(seen, "id", "left_anti")
         anchors = anchor(fresh, grid.axes, spec)
         concurrently(
             store.spark,

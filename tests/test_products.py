@@ -1,6 +1,7 @@
 """Opening gridded products."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 
@@ -35,6 +36,12 @@ def test_a_deeper_value_never_fills_the_surface(raw):
     assert tuples(surface_level(normalize_product(raw, SPEC)), "b", "alpha") == [(0.5, None)]
 
 
+def test_a_product_can_be_csv(spark, tmp_path):
+    (tmp_path / "cells.csv").write_text("time,latitude,longitude,a,b\n2024-03-10 02:30:00,1,2,NaN,\n")
+    product = open_source(spark, replace(SPEC, sources=[str(tmp_path / "*.csv")], format="csv"))
+    assert tuples(product) == [(datetime(2024, 3, 10, 2, 30), 1.0, 2.0, None, None)]
+
+
 def test_sources_are_tried_in_order_after_the_staged_copy(spark, raw, run, tmp_path):
     # A file that is deliberately not Parquet.
     (tmp_path / "broken").write_text("made up for the test")

@@ -35,11 +35,11 @@ def test_a_table_can_be_replaced_from_itself_while_earlier_reads_stay_valid(tabl
 
 
 def test_replacing_rows_deletes_moves_and_inserts(spark, table):
-    first_day = table.folders()[0]
+    before = table.folders()
     rows = frame(spark, ROWS, [(2, day(5), 7.0), (4, day(2), 8.0)])
     table.replace_rows(table.read().where("id > 1").select("id", "time").union(rows.drop("v")), rows)
     assert tuples(table.read(), "id", "time", "v") == [(1, day(0), 1.0), (2, day(5), 7.0), (4, day(2), 8.0)]
-    assert (first_day in table.folders()) == (table.partitioning is not None)
+    assert table.unused_folders() == (before[1:] if table.partitioning else before)
 
 
 def test_a_table_can_change_its_layout(spark, table):

@@ -51,6 +51,13 @@ def test_the_newest_delivery_wins_in_any_order_and_other_days_stay_untouched(spa
     assert_same_rows(staged.axes(), axis_table(staged.cells.read()))
 
 
+def test_a_delivery_must_name_every_dimension_and_variable(spark, run):
+    staged = run.staged("p")
+    staged.write(product(spark, [0], [0], [0]).selectExpr("*", "5d as depth", "v as w"))
+    with pytest.raises(ValueError, match=r"lacks \['depth', 'w'\]"):
+        staged.upsert(frame(spark, DELIVERY, [(1, day(0), 0, 0, 9.0)]))
+
+
 @pytest.mark.parametrize("table", ["cells", "axes"])
 def test_a_stopped_upsert_leaves_a_consistent_product_and_can_be_repeated(spark, run, table):
     staged, delivery = run.staged("p"), frame(spark, DELIVERY, [(1, day(3), 2, 0, 9.0)])
