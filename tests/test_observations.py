@@ -95,6 +95,13 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
         assert number_rows(lines.limit(0), ["line"], "n").count() == 0
 
 
+def test_numbers_survive_the_loss_of_all_shuffle_output(spark):
+    numbered = number_rows(spark.range(0, 500, numPartitions=4).selectExpr("-id as line"), ["line"], "n")
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert listed(numbered, "n", "line") == list(range(500))
+
+
 def test_a_csv_sheet_without_ids_is_numbered_in_file_order_before_filtering(spark, tmp_path):
     header = "lat,lon,time,y\n"
     (tmp_path / "1.csv").write_text(header + "9,2,2024-03-10 02:30:00,1\n,2,2024-01-01,2\n7,2,2024-01-01,3\n")
