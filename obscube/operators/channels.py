@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,18 +65,17 @@ def prepare_product(
     """
     measured = channels_of(windows)
     require_names(spec.anomalies, [*measured, *(derived for derived, _ in spec.derived)], f"product {name!r}")
+    # A floor leaves gaps as they are, so applying it first does not change the masks.
     floors = {}
     if spec.floor_quantile is not None and spec.floor_by:
-        # A floor leaves gaps as they are, so it cannot change the masks.
         floored = floor_within(windows, measured, spec.floor_quantile, spec.floor_by)
         windows = floored.selectExpr(*map(quoted, windows.columns))
     elif spec.floor_quantile is not None:
         floors = fitted.floors or fit_floors(windows, measured, spec.floor_quantile)
-    means = {}
-    if spec.anomalies:
-        means = fitted.monthly_means or monthly_means(_cleaned(windows, measured, spec, floors), spec.anomalies)
+        windows = apply_floors(windows, floors)
+    means = (fitted.monthly_means or _fit_means(windows, spec)) if spec.anomalies else {}
 
-    cube = add_anomalies(_cleaned(_masked_and_marked(windows, measured, spec), measured, spec, floors), means)
+    cube = add_anomalies(_filled_and_derived(_masked_and_marked(windows, measured, spec), measured, spec), means)
     data = [channel for channel in channels_of(cube) if channel not in spec.masks]
     cube = take_logarithms(cube.where(KEPT), data, spec)
     if spec.fill_value is not None:
@@ -102,10 +101,17 @@ def _masked_and_marked(windows: DataFrame, channels: Sequence[str], spec: Channe
     return windows if spec.min_coverage is None else mark_covered(windows, spec.min_coverage)
 
 
-def _cleaned(windows: DataFrame, channels: Sequence[str], spec: ChannelSpec, floors: Mapping[str, float]) -> DataFrame:
-    """Floor the channels, fill their gaps and derive the further ones."""
-    filled = interpolate_gaps(apply_floors(windows, floors), channels, spec.fill_along)
-    return add_derived(filled, channels, spec.derived, spec.epsilon)
+def _filled_and_derived(windows: DataFrame, channels: Sequence[str], spec: ChannelSpec) -> DataFrame:
+    return add_derived(interpolate_gaps(windows, channels, spec.fill_along), channels, spec.derived, spec.epsilon)
+
+
+def _fit_means(windows: DataFrame, spec: ChannelSpec) -> MonthlyMeans:
+    """The monthly means after gap filling. Other channels are filled only if a derived one may need them."""
+    needed = channels_of(windows)
+    if set(spec.anomalies) <= set(needed):
+        needed, spec = list(spec.anomalies), replace(spec, derived=())
+    inputs = windows.selectExpr("id", *AXES, *map(quoted, needed))
+    return monthly_means(_filled_and_derived(inputs, needed, spec), spec.anomalies)
 
 
 def add_photoperiod(windows: DataFrame) -> DataFrame:

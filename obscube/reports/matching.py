@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obscube.functions.columns import AXES, all_missing, channels_of, column, sql_double
@@ -46,39 +46,25 @@ def sweep_window_sizes(
     Only those counts are multiplied by the settings, and no grid value is read.
     """
     widest = replace(spec.resized(max(half_widths), max(half_days)), require_full=False, shape=None)
-
-    def sizes(axis: str, reaches: Sequence[str]) -> Column:
-        tests = (f"value between cell_{axis} - {reach} and cell_{axis} + {reach}" for reach in reaches)
-        counts = (f"size(filter(window_{axis}, value -> {test}))" for test in tests)
-        return F.expr(f"array({', '.join(counts)}) as {axis}_sizes")
-
-    def with_settings(rows: DataFrame) -> DataFrame:
-        rows = rows.select("*", F.posexplode(F.lit([float(width) for width in half_widths])).alias("w", "half_width"))
-        return rows.select("*", F.posexplode(F.lit(list(half_days))).alias("d", "half_days"))
-
-    degrees, days = list(map(sql_double, half_widths)), [f"interval {n} days" for n in half_days]
-    placed = locate(observations, grid.axes, widest).select(
-        (F.col("status") == TOO_FAR).alias("far"), sizes("lat", degrees), sizes("lon", degrees), sizes("time", days)
+    sized = _sizes_under_each_setting(locate(observations, grid.axes, widest), half_widths, half_days)
+    kinds = _with_settings(sized.groupBy(sized.columns).count(), half_widths, half_days).selectExpr(
+        "*",
+        "lat_sizes[w] as n_lat",
+        "lon_sizes[w] as n_lon",
+        f"{spec.require_full} and time_sizes[d] != 2 * half_days + 1 as short",
     )
-    kinds = with_settings(placed.groupBy(*placed.columns).count())
-    short = F.lit(spec.require_full) & F.expr("time_sizes[d] != 2 * half_days + 1")
-    voting = ~F.col("far") & ~short
-
-    def count_where(condition: Column, weight: str = "1") -> Column:
-        return F.sum(F.when(condition, F.expr(f"count * {weight}")).otherwise(0))
-
     setting = ["half_width", "half_days"]
-    shapes = kinds.groupBy(*setting, F.expr("lat_sizes[w] as n_lat"), F.expr("lon_sizes[w] as n_lon")).agg(
-        count_where(F.col("far")).alias("too_far"),
-        count_where(~F.col("far") & short).alias("incomplete_time"),
-        count_where(voting).alias("windows"),
-        count_where(voting, "time_sizes[d]").alias("steps"),
+    shapes = kinds.groupBy(*setting, "n_lat", "n_lon").agg(
+        F.expr("sum(if(far, count, 0)) as too_far"),
+        F.expr("sum(if(short and not far, count, 0)) as incomplete_time"),
+        F.expr("sum(if(far or short, 0, count)) as windows"),
+        F.expr("sum(if(far or short, 0, count * time_sizes[d])) as steps"),
     )
-    elected = shapes.groupBy(*setting).agg(
+    elected = shapes.groupBy(setting).agg(
         *(F.sum(name).alias(name) for name in ("too_far", "incomplete_time", "windows")),
         F.max_by(F.expr("if(windows > 0, struct(windows, steps, n_lat, n_lon), null)"), vote_rank()).alias("winner"),
     )
-    every_setting = with_settings(observations.sparkSession.range(1)).select(*setting)
+    every_setting = _with_settings(observations.sparkSession.range(1), half_widths, half_days)
     report = every_setting.join(elected, setting, "left").selectExpr(
         *setting,
         "winner.windows as matched",
@@ -92,6 +78,31 @@ def sweep_window_sizes(
     return report.fillna(0, ["matched", "too_far", "incomplete_time", "clipped", "window_cells"])
 
 
+def _sizes_under_each_setting(anchors: DataFrame, half_widths: Sequence[float], half_days: Sequence[int]) -> DataFrame:
+    """Whether each anchor is too ``far``, and per axis how many values each narrower window would hold."""
+
+    def sizes(values: str, tests: Iterable[str]) -> str:
+        return f"array({', '.join(f'size(filter({values}, value -> {test}))' for test in tests)})"
+
+    def spatial_sizes(axis: str) -> str:
+        reaches = map(sql_double, half_widths)
+        return sizes(f"window_{axis}", (f"value between cell_{axis} - {r} and cell_{axis} + {r}" for r in reaches))
+
+    time_sizes = sizes("lags", (f"value <= interval {days} days" for days in half_days))
+    return anchors.selectExpr("*", "transform(window_time, step -> abs(step - cell_time)) as lags").selectExpr(
+        f"status = '{TOO_FAR}' as far",
+        f"{spatial_sizes('lat')} as lat_sizes",
+        f"{spatial_sizes('lon')} as lon_sizes",
+        f"{time_sizes} as time_sizes",
+    )
+
+
+def _with_settings(rows: DataFrame, half_widths: Sequence[float], half_days: Sequence[int]) -> DataFrame:
+    """Each row once per setting. ``w`` and ``d`` are the setting's places in the two lists."""
+    rows = rows.select("*", F.posexplode(F.lit([float(width) for width in half_widths])).alias("w", "half_width"))
+    return rows.select("*", F.posexplode(F.lit(list(half_days))).alias("d", "half_days"))
+
+
 def attrition(lines: DataFrame, anchors: DataFrame, windows: DataFrame, by: str, min_present: float) -> DataFrame:
     """Per value of a sheet column, how many samples remain after each step from the sheet to a usable window.
 
