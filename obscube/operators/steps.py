@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from obscube.functions.columns import KEPT
 from obscube.operators.windows import with_positions
-from obscube.specs import step_selection
+from obscube.specs import WindowSpec, step_selection
 
 # Where the kept steps start in a window of `_steps` steps. A start below 0 keeps fewer than the limit.
 _START = {
@@ -20,13 +20,16 @@ _START = {
 }
 
 
-def select_steps(windows: DataFrame, limit: int, selection: str = "first") -> DataFrame:
+def select_steps(
+    windows: DataFrame, limit: int, selection: str = "first", cut_as: WindowSpec | None = None
+) -> DataFrame:
     """Keep at most ``limit`` steps of every window and count ``time_i`` from 0 again.
 
     ``first`` and ``last`` take them from an end. ``past_to_center`` ends at the middle step, and so may
     find fewer. ``centered`` lies around the middle and leans to the past when ``limit`` is even.
+    These two are rejected if the windows are known to be ``cut_as`` an uneven spec.
     """
-    return mark_steps(windows, limit, selection).where(KEPT).drop(KEPT)
+    return mark_steps(windows, limit, step_selection(selection, cut_as)).where(KEPT).drop(KEPT)
 
 
 def mark_steps(windows: DataFrame, limit: int, selection: str) -> DataFrame:
@@ -34,9 +37,12 @@ def mark_steps(windows: DataFrame, limit: int, selection: str) -> DataFrame:
     return _marked(_sized(windows).selectExpr("*", _start(limit, selection)), limit)
 
 
-def compare_selections(windows: DataFrame, limit: int, selections: Sequence[str]) -> DataFrame:
+def compare_selections(
+    windows: DataFrame, limit: int, selections: Sequence[str], cut_as: WindowSpec | None = None
+) -> DataFrame:
     """The rows that each ``selection`` keeps, from one pass over the windows."""
-    starts = ", ".join(f"struct('{step_selection(name)}' as selection, {_start(limit, name)})" for name in selections)
+    names = [step_selection(name, cut_as) for name in selections]
+    starts = ", ".join(f"struct('{name}' as selection, {_start(limit, name)})" for name in names)
     return _marked(_sized(windows).selectExpr("*", f"inline(array({starts}))"), limit).where(KEPT).drop(KEPT)
 
 

@@ -51,9 +51,10 @@ PHYSICS = ProductSpec(
 WINDS = ProductSpec("winds", variables=("u10", "v10"))
 GRIDDED_PRODUCTS = (REFLECTANCE, NUTRIENTS, PHYSICS, WINDS)
 
-# Remote products, of which only the windows around samples were fetched.
-COLOUR = ProductSpec("colour", variables=("chl", "kd490", "bbp"), stage=False)
-MODEL = ProductSpec("model", variables=("si", "co2_flux"), stage=False)
+# Remote products, of which only the three weeks around samples were fetched.
+FETCHED_WINDOW = WindowSpec().resized(days=10)
+COLOUR = ProductSpec("colour", variables=("chl", "kd490", "bbp"), stage=False, window=FETCHED_WINDOW)
+MODEL = ProductSpec("model", variables=("si", "co2_flux"), stage=False, window=FETCHED_WINDOW)
 
 # The models' cells are three times as wide as the satellite's, so their windows reach farther.
 FINE_WINDOW = WindowSpec(require_full=True)

@@ -163,4 +163,5 @@ def _colour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _selections(windows: DataFrame, limit: int, *names: str) -> DataFrame:
-    return compare_selections(windows, limit, names).select("selection", *KEYS, "time_i", *COLOUR.variables)
+    selected = compare_selections(windows, limit, names, cut_as=COLOUR.window)
+    return selected.select("selection", *KEYS, "time_i", *COLOUR.variables)

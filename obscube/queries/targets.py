@@ -49,7 +49,10 @@ def target_floor_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_domain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each output could take ``log`` and ``log1p`` as it is, and how many values could not."""
+    """Whether each output could take ``log`` and ``log1p`` as it is, and how many values could not.
+
+    A build runs the same audit, and fails with these counts before it writes a target that does not pass.
+    """
     return targets.audit_domain(Catalog(spark, data_dir).observations(target=OUTPUTS), OUTPUTS)
 
 

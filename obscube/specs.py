@@ -27,13 +27,22 @@ STEP_SELECTIONS = {
 }
 
 
-def step_selection(name: str) -> str:
-    """The main name of a step selection. Case is ignored and hyphens count as underscores."""
+def step_selection(name: str, window: WindowSpec | None = None) -> str:
+    """The main name of a step selection. Case is ignored and hyphens count as underscores.
+
+    Given the ``window`` it will apply to, a selection that counts from the middle is rejected unless the
+    observation lies there.
+    """
     spelled = name.lower().replace("-", "_")
-    for selection, aliases in STEP_SELECTIONS.items():
-        if spelled == selection or spelled in aliases:
-            return selection
-    raise ValueError(f"unknown time selection {name!r}; choose from {list(STEP_SELECTIONS)}")
+    selection = next((main for main, aliases in STEP_SELECTIONS.items() if spelled in (main, *aliases)), None)
+    if selection is None:
+        raise ValueError(f"unknown time selection {name!r}; choose from {list(STEP_SELECTIONS)}")
+    if window and window.days_before != window.days_after and selection not in ("first", "last"):
+        raise ValueError(
+            f"time selection {name!r} would miss the observation in an uneven window of {window.days_before} days "
+            f"before and {window.days_after} after; select 'first' or 'last' steps, or drop the limit"
+        )
+    return selection
 
 
 def require_choices(values: Iterable[str], choices: Iterable[str], what: str) -> None:
@@ -249,13 +258,8 @@ class ProductSpec:
         require_choices(self.bounds, (*AXES, "depth"), "bounded dimension")
         if self.feature_group.lower() in (TARGET, TARGET_FLOOR, META):
             raise ValueError(f"feature group {self.feature_group!r} would replace the dataset of that name")
-        from_middle = step_selection(self.channels.step_selection) in ("past_to_center", "centered")
-        uneven = self.window.days_before != self.window.days_after
-        if from_middle and uneven and self.channels.step_limit is not None:
-            raise ValueError(
-                f"product {self.name!r} selects steps around the middle of an uneven window, where the "
-                "observation does not lie; select 'first' or 'last' steps, or drop the limit"
-            )
+        if self.channels.step_limit is not None:
+            step_selection(self.channels.step_selection, self.window)
 
     @property
     def feature_group(self) -> str:

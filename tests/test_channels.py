@@ -68,12 +68,14 @@ def test_step_selections(spark, steps, selection, limit, kept):
     assert tuples(selected, "time_i", "v") == list(enumerate(kept))
 
 
-def test_unknown_or_misleading_selections_are_rejected():
+def test_unknown_or_misleading_selections_are_rejected(spark):
     past_only = WindowSpec(days_before=30, days_after=0)
     with pytest.raises(ValueError, match="unknown time selection"):
         ChannelSpec(step_selection="middle")
     with pytest.raises(ValueError, match="uneven window"):
         ProductSpec("p", window=past_only, channels=ChannelSpec(step_limit=3, step_selection="Past-To-Center"))
+    with pytest.raises(ValueError, match="uneven window"):
+        select_steps(series(spark, v=[1]), 3, "centered", cut_as=past_only)
     ProductSpec("p", window=past_only, channels=ChannelSpec(step_selection="centered"))
 
 
