@@ -93,10 +93,8 @@ _BOUND_KEYS = {
     "time": ("start_datetime", "end_datetime"),
     "depth": ("minimum_depth", "maximum_depth"),
 }
-# Fields that hold a list, for which a file may also give one value or null.
-_LIST_FIELDS = frozenset(
-    "order_by filter_values extras variables masks fill_along anomalies log_except log1p_except".split()
-)
+# Fields that hold a list of names. A file may also give one name or null, and a band may be a bare number.
+_NAME_FIELDS = frozenset("order_by extras variables masks fill_along anomalies log_except log1p_except".split())
 # Fields that hold a real number. YAML reads one such as 1e-12 as text.
 _NUMBER_FIELDS = frozenset(
     "lat_reach lon_reach lat_tolerance lon_tolerance floor_quantile epsilon min_coverage fill_value".split()
@@ -173,8 +171,15 @@ def _channels(section: Section) -> ChannelSpec:
         pooled = [name.lower() for name in _listed(section["positive_quantile_dims"])]
         require_choices(pooled, ("id", *AXES), "floor dimension")
         fields["floor_by"] = tuple(name for name in ("id", *AXES) if name not in pooled)
-    derived = _listed(section.get("derived_variables"))
-    return ChannelSpec(**fields, derived=tuple((str(d.get("name", "")), str(d.get("expression", ""))) for d in derived))
+    return ChannelSpec(**fields, derived=tuple(map(_derived_channel, _listed(section.get("derived_variables")))))
+
+
+def _derived_channel(entry: Any) -> tuple[str, str]:
+    parts = [entry.get("name"), entry.get("expression", entry.get("expr"))] if isinstance(entry, Mapping) else [None]
+    if any(part is None or not str(part).strip() for part in parts):
+        raise ValueError(f"a derived variable needs a name and an expression, unlike {entry!r}")
+    name, expression = (str(part).strip() for part in parts)
+    return name, expression
 
 
 def _regrid(section: Section) -> RegridSpec | None:
@@ -186,8 +191,12 @@ def _regrid(section: Section) -> RegridSpec | None:
 def _fields(section: Section, names: Mapping[str, str]) -> dict[str, Any]:
     fields = {name: section[key] for key, name in names.items() if key in section}
     for name, value in fields.items():
-        if name in _LIST_FIELDS:
+        if name in _NAME_FIELDS:
+            fields[name] = tuple(map(str, _listed(value)))
+        elif name == "filter_values":
             fields[name] = _listed(value)
+        elif name in ("dimension_names", "variable_names"):
+            fields[name] = {str(old): str(new) for old, new in (value or {}).items()}
         elif name in _NUMBER_FIELDS and value is not None:
             fields[name] = float(value)
     return fields

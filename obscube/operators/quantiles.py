@@ -72,6 +72,7 @@ class _Bin:
     rank: float
 
     def zoomed(self, value: str) -> str:
+        """SQL for a value's bin when this range is cut evenly; null outside the range."""
         low, high = sql_double(self.low), sql_double(self.high)
         place = f"({value} - {low}) / ({high} - {low})"
         return f"if({value} between {low} and {high}, floor({place} * {BINS_PER_ZOOM}), null)"

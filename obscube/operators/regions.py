@@ -10,7 +10,7 @@ the grid. A task sees one tile's cells or one block's seams, and never the area
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,10 +94,12 @@ class _Tiling:
 
     @property
     def down(self) -> int:
+        """The number of squares from south to north."""
         return math.ceil(self.rows / self.side)
 
     @property
     def across(self) -> int:
+        """The number of squares from west to east."""
         return math.ceil(self.columns / self.side)
 
     def is_border(self, seams: np.ndarray) -> np.ndarray:
@@ -150,7 +152,9 @@ class _Tiling:
         return _combine(step, runs, piece, seams, owners)
 
 
-def _block_merger(blocks: _Tiling):
+def _block_merger(blocks: _Tiling) -> Callable[[pa.Table], pa.Table]:
+    """The function that joins the pieces of one block, and keeps only the seams on that block's border."""
+
     def merge(pieces: pa.Table) -> pa.Table:
         lists = pieces["seams"].combine_chunks()
         seams, owners = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()

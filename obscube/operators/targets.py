@@ -29,7 +29,10 @@ class Target:
 
 
 def metadata_table(observations: DataFrame, spec: MetadataSpec = MetadataSpec()) -> DataFrame:
-    """``id``, then ``lat, lon``, ``x_day, y_day``, ``day`` and the extra columns, as far as the spec asks."""
+    """``id``, then ``lat, lon``, ``x_day, y_day``, ``day`` and the extra columns, as far as the spec asks.
+
+    The time itself is never copied; the day and the season stand for it.
+    """
     require_names(spec.extras, observations.columns, "the observation table")
     day = F.dayofyear("time")
     features: dict[str, Column] = {}
@@ -39,7 +42,7 @@ def metadata_table(observations: DataFrame, spec: MetadataSpec = MetadataSpec())
         features |= {"x_day": F.cos(season_angle(day)), "y_day": F.sin(season_angle(day))}
     if spec.day:
         features["day"] = day
-    features |= {name: column(name) for name in spec.extras}
+    features |= {name: column(name) for name in spec.extras if name != "time"}
     return observations.select("id", *(value.alias(name) for name, value in features.items()))
 
 

@@ -258,6 +258,9 @@ class ProductSpec:
         require_choices(self.bounds, (*AXES, "depth"), "bounded dimension")
         if self.feature_group.lower() in (TARGET, TARGET_FLOOR, META):
             raise ValueError(f"feature group {self.feature_group!r} would replace the dataset of that name")
+        renames = {old: new for old, new in self.variable_names.items() if old != new}
+        if renames.keys() & renames.values():
+            raise ValueError(f"product {self.name!r} reuses an old name, so a stored copy would be renamed again")
         if self.channels.step_limit is not None:
             step_selection(self.channels.step_selection, self.window)
 

@@ -61,6 +61,13 @@ def test_a_products_key_wins_even_when_it_is_null():
     )
 
 
+def test_bands_may_be_named_by_numbers():
+    own = {"exclude_from_log": 412, "derived_variables": {"name": "half", "expr": "a / 2"}}
+    (product,) = parse_config(config({"rename_variables": {"RRS412": 412}, "preprocess": own})).products
+    assert product.variable_names == {"RRS412": "412"}
+    assert (product.channels.log_except, product.channels.derived) == (("412",), (("half", "a / 2"),))
+
+
 def test_yaml_under_a_data_key_equals_flat_json(spark, tmp_path):
     (tmp_path / "a.yaml").write_text(
         """
@@ -100,6 +107,9 @@ def test_yaml_under_a_data_key_equals_flat_json(spark, tmp_path):
         (config({"name": "../p"}), "folder name"),
         (config({"feature_group": "meta"}), "would replace"),
         (config({"name": "target"}), "would replace"),
+        (config({"rename_variables": {"a": "b", "b": "a"}}), "reuses an old name"),
+        (config(preprocess={"derived_variables": ["a / b"]}), "a name and an expression"),
+        (config(preprocess={"derived_variables": [{"name": "c", "expression": " "}]}), "a name and an expression"),
         (config(regrid={"order": 3}), "unknown regrid key"),
         (config(regrid={"method": "cubic"}), "unknown regrid method"),
         (config(matchup={"time_window_days_before": -1}), "must not be negative"),

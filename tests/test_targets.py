@@ -58,7 +58,7 @@ def test_the_audit_has_its_rows_even_without_observations(spark):
 
 def test_metadata_blocks_can_each_be_switched_off(spark):
     observations = frame(spark, f"{POINT}, tem double", [(1, 41.0, 2.0, day(365), None)])
-    row = metadata_table(observations, MetadataSpec(extras=["tem"])).first().asDict()
+    row = metadata_table(observations, MetadataSpec(extras=["time", "tem"])).first().asDict()
     angle = 2 * math.pi * 366 / 365
     expected = dict(id=1, lat=41, lon=2, x_day=math.cos(angle), y_day=math.sin(angle), day=366, tem=None)
     assert list(row) == list(expected) and row == pytest.approx(expected)
