@@ -18,12 +18,11 @@ _SECOND_MARK = f'(?:["″“”]|{_MINUTE_MARK}{{2}})'
 
 # (?U) makes \s match all Unicode white space; digits are spelled out so that they stay ASCII.
 _UNSIGNED = r"([0-9]+(?:\.[0-9]+)?)"
-_SEXAGESIMAL = (
-    rf"(?U)\A\s*{_UNSIGNED}{_DEGREE_MARK}"
-    rf"\s*{_UNSIGNED}(?:{_MINUTE_MARK}(?!{_MINUTE_MARK}))?"
-    rf"\s*{_UNSIGNED}?{_SECOND_MARK}?"
-    r"\s*([NSEW])?"
-)
+# Each pattern extends the one before it, so that reading a part stops right after it.
+_TO_DEGREES = rf"(?U)\A\s*{_UNSIGNED}"
+_TO_MINUTES = rf"{_TO_DEGREES}{_DEGREE_MARK}\s*{_UNSIGNED}"
+_TO_SECONDS = rf"{_TO_MINUTES}(?:{_MINUTE_MARK}(?!{_MINUTE_MARK}))?\s*{_UNSIGNED}?"
+_TO_SIDE = rf"{_TO_SECONDS}{_SECOND_MARK}?\s*([NSEW])?"
 _DECIMAL = r"(?U)\A\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
 _ISO_MOMENT = (
     r"(?U)\A\s*([0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -41,12 +40,13 @@ def decimal_degrees(text: Column) -> Column:
 
     Degree-minute-second text needs degrees and minutes, and may be followed by any note.
     """
-    degrees, minutes, seconds, side = (F.regexp_extract(text, _SEXAGESIMAL, part) for part in (1, 2, 3, 4))
+    patterns = enumerate((_TO_DEGREES, _TO_MINUTES, _TO_SECONDS, _TO_SIDE), 1)
+    degrees, minutes, seconds, side = (F.regexp_extract(text, pattern, group) for group, pattern in patterns)
     seconds_or_zero = F.concat(F.lit("0"), seconds)
     size = degrees.cast("double") + minutes.cast("double") / 60 + seconds_or_zero.cast("double") / 3600
     sign = F.when(side.isin("S", "W"), -1.0).otherwise(1.0)
     plain = F.regexp_extract(text, _DECIMAL, 1).cast("double")
-    return finite(F.when(text.rlike(_DECIMAL), plain).when(text.rlike(_SEXAGESIMAL), sign * size))
+    return finite(F.when(text.rlike(_DECIMAL), plain).when(text.rlike(_TO_MINUTES), sign * size))
 
 
 def moment(text: Column, pattern: str | None = None) -> Column:

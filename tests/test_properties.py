@@ -1,10 +1,13 @@
 """Properties that hold for any input."""
 
 import itertools
+import random
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from obscube.operators import cutting
 from obscube.operators.anchors import anchor, unmatched
@@ -12,9 +15,11 @@ from obscube.operators.channels import prepare_product
 from obscube.operators.gaps import interpolate_gaps
 from obscube.operators.grids import Grid
 from obscube.queries.catalog import COLOUR, Catalog
+from obscube.queries.observations import parse_coordinates
+from obscube.queries.observations_sql import LINE_POSITIONS
 from obscube.specs import ChannelSpec, WindowSpec
 from tests.builders import POINT, configured, day, frame, listed, tuples
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 
 CELL = st.tuples(st.integers(0, 19), st.integers(0, 19), st.integers(0, 4))
 SMALL_CELL = st.tuples(st.integers(0, 3), st.integers(0, 2), st.integers(0, 2))
@@ -52,6 +57,30 @@ def test_filling_keeps_measured_values_and_stays_within_their_range(spark, value
         assert filled == original or (original is None and min(measured) <= filled <= max(measured))
 
 
+def test_any_mix_of_marks_is_read_as_by_normalising_the_text_first(spark, awkward_dir, tmp_path):
+    # Deliberately garbled positions, made up for the test.
+    slots = [
+        ["", "", " ", " ", "-", "."],
+        ["41", "0.5", "7.", "1e2"],
+        ["°", "º", "Â°", "Âº", "", " °"],
+        ["", " ", "\n"],
+        ["22", "3.25", "4.5.6", ""],
+        ["'", "’", "′", "", "''", "‘’'", " '"],
+        ["", " "],
+        ["48", "1.5", "", "9."],
+        ['"', "″", "“", "’’", "'", ""],
+        ["", " "],
+        ["N", "S", "W", "s", "", "South, by hand"],
+    ]
+    dice = random.Random(4)
+    texts = ["".join(dice.choice(slot) for slot in slots[: dice.choice([2, 5, 11, 11])]) for _ in range(20_000)]
+    others = Catalog(spark, awkward_dir).raw("observations").drop("line_id", "latitude").schema
+    sheet = frame(spark, "line_id long, latitude string", enumerate(texts))
+    sheet = sheet.withColumns({field.name: F.lit(None).cast(field.dataType) for field in others})
+    pq.write_table(sheet.toArrow(), tmp_path / "observations.parquet")
+    assert_same_rows(parse_coordinates(spark, str(tmp_path)), run_sql(LINE_POSITIONS, str(tmp_path)))
+
+
 def test_a_cube_does_not_depend_on_how_its_input_is_partitioned(spark, awkward_dir):
     windows = Catalog(spark, awkward_dir).windows(COLOUR)
     spec = ChannelSpec(fill_along=["time", "lat"], anomalies=["chl"], log=False, step_limit=5, min_coverage=0.3)
