@@ -41,13 +41,18 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 
 def create_text(spark: SparkSession, file: str, text: str) -> None:
+    """``create_bytes`` for UTF-8 text."""
+    create_bytes(spark, file, text.encode("utf-8"))
+
+
+def create_bytes(spark: SparkSession, file: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     folder, _, name = file.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     system, path = _resolve(spark, draft)
     stream = system.create(path, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, file)
