@@ -99,10 +99,10 @@ _CREATIVE_COMMONS = [
 ]
 RIGHTS_RESERVED = "All rights reserved."
 
-# A one-line notice is a subject, a verb, an article and a licence's name.
+# A one-line notice is a subject, a verb, an article and a licence's name. Without spaces, "a GPL" would be "AGPL".
 _SUBJECTS = ["", "This work is", "This project is", "This software is"]
 _VERBS = ["licensed under", "released under", "distributed under"]
-_ARTICLES = ["", "the", "a", "the terms of the"]
+_ARTICLES = ["", "the", "the terms of the"]
 
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
@@ -134,4 +134,5 @@ def _gnu_licenses() -> Iterator[tuple[str, str, list[str], str | None]]:
 def _creative_commons_licenses() -> Iterator[tuple[str, str, list[str], None]]:
     editions = [("3.0", "Unported"), ("4.0", "International")]
     for (terms, spelled, category), (version, reach) in product(_CREATIVE_COMMONS, editions):
-        yield f"CC-{terms}-{version}", category, [f"Creative Commons {spelled} {version} {reach}"], None
+        name = f"Creative Commons {spelled} {version} {reach}"
+        yield f"CC-{terms}-{version}", category, [name, f"a {name}"], None

@@ -63,9 +63,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``doc_id, licenses, category, is_license_text, canonical_sha256`` for each distinct id and text.
 
     ``licenses`` are the sorted identifiers of all that were found, and ``category`` is the most restrictive
-    of theirs. ``is_license_text`` tells that the entire text is a known one. A text without a licence,
-    as null and empty ones are, has an empty list and a null category. ``known`` has the columns of
-    ``built_in_licenses``, which is the default. Only one short row per document and match is shuffled.
+    of theirs. ``is_license_text`` tells that the entire text is a known one; its parts then do not count. A
+    text without a licence, as null and empty ones are, has an empty list and a null category. ``known`` has the
+    columns of ``built_in_licenses``, which is the default. Only one short row per document is shuffled.
     """
     known = built_in_licenses(docs.sparkSession) if known is None else known
     known = known.select("license", "category", _digest(canonical_lines(whole_text())).alias("digest"))
@@ -78,13 +78,21 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     entire, found = F.col("place") == 0, F.col("license").isNotNull()
     matches = digests.join(broadcast_if_few(known), "digest", "left").where(entire | found)
-    report = matches.groupBy("doc_id", "text_hash").agg(
-        F.sort_array(F.collect_set("license")).alias("licenses"),
-        F.max_by("category", F.array_position(F.lit(CATEGORIES), F.col("category"))).alias("category"),
-        F.bool_or(entire & found).alias("is_license_text"),
+    strictness = F.array_position(F.lit(CATEGORIES), F.col("category"))
+    match = F.when(found, F.struct(strictness, "category", "license"))
+    texts = matches.groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.when(entire, match)).alias("as_whole"),
+        F.collect_set(match).alias("anywhere"),
         F.max(F.when(entire, F.col("digest"))).alias("canonical_sha256"),
     )
-    return report.drop("text_hash")
+    counting = F.when(F.size("as_whole") > 0, F.col("as_whole")).otherwise(F.col("anywhere"))
+    return texts.select(
+        "doc_id",
+        F.sort_array(F.array_distinct(counting["license"])).alias("licenses"),
+        F.array_max(counting)["category"].alias("category"),
+        (F.size("as_whole") > 0).alias("is_license_text"),
+        "canonical_sha256",
+    )
 
 
 def _digest(lines: Column) -> Column:
