@@ -10,6 +10,8 @@ from typing import Any, NamedTuple
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 MARKER = "▁"
+# What the unknown piece decodes to. With its spaces, no marked text can spell it.
+UNKNOWN_SURFACE = " ⁇ "
 
 # Piece types and model types, as numbered in the model's protobuf schema.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -42,8 +44,8 @@ class PieceModel:
         for number, value in _fields(proto):
             if number == 1:
                 piece = dict(_fields(value))
-                (score,) = struct.unpack("<f", piece.get(2, bytes(4)))
-                pieces.append(Piece(piece[1].decode(), score, piece.get(3, NORMAL)))
+                (score,), kind = struct.unpack("<f", piece.get(2, bytes(4))), piece.get(3, NORMAL)
+                pieces.append(Piece(UNKNOWN_SURFACE if kind == UNKNOWN else piece[1].decode(), score, kind))
             elif number == 2:
                 trainer.update(_fields(value))
             elif number == 3:
