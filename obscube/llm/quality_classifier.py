@@ -6,7 +6,6 @@ are compiled into one Spark expression. Scoring therefore runs no Python and shu
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,12 +39,15 @@ Rule = tuple[Split, ...]
 
 @dataclass(frozen=True)
 class EnsembleSpec:
-    """How to fit. At most ``max_rows`` labelled rows, drawn by hash, reach the driver, and only their statistics."""
+    """How to fit. At most ``max_rows`` labelled rows, drawn by hash, are collected, and only their statistics.
+
+    Of the lasso ``penalties``, the strongest is taken that does about as well as the best on a fifth of those rows.
+    """
 
     max_rows: int = 50_000
     trees: int = 40
     depth: int = 3
-    penalty: float = 5e-4
+    penalties: tuple[float, ...] = (1e-2, 3e-3, 1e-3, 3e-4, 1e-4)
     seed: int = 0
 
 
@@ -80,21 +82,44 @@ def fit_rule_ensemble(statistics: DataFrame, labels: DataFrame, spec: EnsembleSp
     rows = np.column_stack([sample[name].to_numpy() for name in STATISTICS])
     truth = sample["label"].to_numpy()
 
-    forest = fit_forest(rows, truth, spec.trees, spec.depth, rate=0.2, feature_share=0.6, seed=spec.seed)
-    rules, holds = _distinct_rules(forest.paths(), rows)
-    intercept, weights = fit_lasso(holds, truth, spec.penalty)
+    rules = _propose_rules(rows, truth, spec)
+    intercept, weights = fit_lasso(_holding(rules, rows), truth, _choose_penalty(rows, truth, spec))
     chosen = {_condition(rule): float(weight) for rule, weight in zip(rules, weights, strict=True) if weight}
     return RuleEnsemble(intercept, chosen)
 
 
-def _distinct_rules(paths: Iterable[Rule], rows: np.ndarray) -> tuple[list[Rule], np.ndarray]:
-    """The shortest rule for each set of rows that some path selects, and which of them hold for each row."""
+def _choose_penalty(rows: np.ndarray, truth: np.ndarray, spec: EnsembleSpec) -> float:
+    """The strongest penalty whose loss on unseen rows is within one standard error of the least."""
+    unseen = np.arange(len(rows)) % 5 == 4
+    if not unseen.any():
+        return max(spec.penalties)
+    rules = _propose_rules(rows[~unseen], truth[~unseen], spec)
+    seen_holding, unseen_holding = _holding(rules, rows[~unseen]), _holding(rules, rows[unseen])
+    losses = {}
+    for penalty in spec.penalties:
+        intercept, weights = fit_lasso(seen_holding, truth[~unseen], penalty)
+        margins = intercept + unseen_holding[:, weights != 0] @ weights[weights != 0]
+        losses[penalty] = np.logaddexp(0, margins) - truth[unseen] * margins
+    excesses = {penalty: loss - min(losses.values(), key=np.mean) for penalty, loss in losses.items()}
+    return max(penalty for penalty, excess in excesses.items() if excess.mean() <= excess.std() / len(excess) ** 0.5)
+
+
+def _propose_rules(rows: np.ndarray, truth: np.ndarray, spec: EnsembleSpec) -> list[Rule]:
+    """The paths of boosted trees. Of those that select the same rows, the shortest stays."""
+    forest = fit_forest(rows, truth, spec.trees, spec.depth, rate=0.2, feature_share=0.6, seed=spec.seed)
     selections: dict[bytes, Rule] = {}
-    for rule in sorted({_tightest(path) for path in paths}, key=lambda rule: (len(rule), rule)):
-        holds = np.all([(rows[:, split.feature] > split.threshold) == split.above for split in rule], axis=0)
-        selections.setdefault(np.packbits(holds).tobytes(), rule)
-    packed = np.frombuffer(b"".join(selections), np.uint8).reshape(len(selections), (len(rows) + 7) // 8)
-    return list(selections.values()), np.unpackbits(packed, axis=1, count=len(rows)).view(bool).T
+    for rule in sorted({_tightest(path) for path in forest.paths()}, key=lambda rule: (len(rule), rule)):
+        selections.setdefault(np.packbits(_holding([rule], rows)).tobytes(), rule)
+    return list(selections.values())
+
+
+def _holding(rules: list[Rule], rows: np.ndarray) -> np.ndarray:
+    """For each row, which of the rules hold."""
+    holding = np.ones((len(rules), len(rows)), bool)
+    for own, rule in zip(holding, rules, strict=True):
+        for split in rule:
+            own &= (rows[:, split.feature] > split.threshold) == split.above
+    return holding.T
 
 
 def _tightest(path: Rule) -> Rule:
