@@ -1,8 +1,9 @@
 """Extract the article from web pages with gradient-boosted trees over DOM nodes.
 
-The trees give every block the log odds that it, or something inside it, belongs to the article. Taken one
-by one, those would keep paragraphs of a rejected comment section, or a container and none of its text. So
-the choice is decoded over the whole tree: the likeliest one in which ancestors and descendants agree.
+The trees give every block the log odds that it holds some of the article, given that its parent does. So a
+comment section is judged once and as a whole, and its many well-written paragraphs cannot outvote that.
+Decoding over the tree then makes the choices agree: no block is kept without its ancestors, and no
+container without any of its text.
 """
 
 from __future__ import annotations
@@ -23,13 +24,13 @@ from obscube.llm.node_features import marks_above, node_features, subtree_sums
 from obscube.llm.page_layouts import layout_pages
 from obscube.llm.texts import whole_text
 
-DEFAULT_TRAINING_PAGES = 900
+DEFAULT_TRAINING_PAGES = 2000
 
 
 def train_extractor(labelled: DataFrame, max_nodes: int = 60_000, trees: int = 60, depth: int = 5) -> Forest:
     """Fit on pages with ``html`` and ``main_blocks``, the texts of the article's blocks.
 
-    The pages are parsed on the executors. At most ``max_nodes`` rows of features, drawn by hash, reach the driver.
+    The pages are parsed on the executors. At most ``max_nodes`` rows of features, drawn by hash, are collected.
     """
     pages = labelled.select(whole_text("html").alias("html"), F.coalesce("main_blocks", F.array()).alias("blocks"))
     nodes = pages.mapInArrow(_labelled_nodes, "features array<float>, label boolean")
@@ -70,21 +71,20 @@ def main_texts(pages: list[str], forest: Forest) -> list[str]:
 
 
 def decode_tree(nodes: Nodes, margins: np.ndarray) -> np.ndarray:
-    """The set of nodes with the greatest sum of margins in which each has its parent, and a child if it has any.
+    """Choose nodes so that each chosen one has its parent, and a child if it has any.
 
-    Going up level by level, a node's gain is its margin, its best child's gain and the other positive ones.
-    Going down, a node is in if its parent is, and it gains or is that best child.
+    Going up level by level, a node's gain is its margin, less the loss on its best child if even that one
+    would rather stay out. Going down, a node is in if its parent is, and it gains or is that best child.
     """
-    is_page = nodes.of_kind("page")
-    depths = marks_above(nodes, ~is_page)
+    depths = marks_above(nodes, ~nodes.of_kind("page"))
     levels = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
-    gains, wanted = margins.copy(), np.zeros(len(margins), bool)
+    gains, is_best = margins.copy(), np.zeros(len(margins), bool)
     for level in reversed(levels[1:]):
         level = level[np.lexsort((-gains[level], nodes.parents[level]))]
-        wanted[level] = (gains[level] > 0) | (np.diff(nodes.parents[level], prepend=-1) != 0)
-        np.add.at(gains, nodes.parents[level], gains[level] * wanted[level])
-    wanted[is_page] = gains[is_page] > 0
-    return marks_above(nodes, ~wanted) == 0
+        best = level[np.diff(nodes.parents[level], prepend=-1) != 0]
+        is_best[best] = True
+        gains[nodes.parents[best]] += np.minimum(gains[best], 0)
+    return marks_above(nodes, (gains <= 0) & ~is_best) == 0
 
 
 def _page_slices(nodes: Nodes) -> list[slice]:
@@ -96,6 +96,8 @@ def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         nodes = parse_pages(pages["html"].to_pylist())
         wanted = zip(_page_slices(nodes), map(set, pages["blocks"].to_pylist()), strict=True)
         is_main = np.array([bool(text) and text in blocks for page, blocks in wanted for text in nodes.texts[page]])
-        features = node_features(nodes)
+        holds_main = subtree_sums(nodes, is_main) > 0
+        in_question = holds_main[nodes.parents] | nodes.of_kind("page")
+        features = node_features(nodes)[in_question]
         lists = pa.ListArray.from_arrays(np.arange(len(features) + 1) * features.shape[1], features.ravel())
-        yield pa.record_batch({"features": lists, "label": subtree_sums(nodes, is_main) > 0})
+        yield pa.record_batch({"features": lists, "label": holds_main[in_question]})

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable, Iterator
+from functools import partial
 
 from obscube.llm.dom import HINTS
 
@@ -42,8 +43,10 @@ class _Layout:
         self.paragraph_words = dice.choice([4, 15, 40, 80])
 
     def page(self) -> str:
+        if self.chance(0.06):
+            return self.nested(self.article())
         top = self.some((0.3, self.notice), (0.6, self.site_header), (0.8, self.menu), (0.4, self.advert))
-        column = self.article() if self.chance(0.96) else ""
+        column = self.nested(self.article()) if self.chance(0.96) else ""
         column += self.some((0.3, self.extras), (0.2, self.advert), (0.5, self.comments), (0.2, self.form))
         if self.chance(0.5):
             column = self.box(self.dice.choice(["main", "body"]), self.some((0.3, self.menu)) + column)
@@ -53,7 +56,7 @@ class _Layout:
             middle = "<table><tr><td>{}</td><td>{}</td></tr></table>".format(*columns)
         elif self.chance(0.3):
             middle = f"<div class='{self.dice.choice(['row', 'content', 'with-sidebar', 'has-ads'])}'>{middle}</div>"
-        body = top + middle + self.some((0.15, self.form), (0.9, self.footer), (0.2, self.notice))
+        body = top + self.nested(middle) + self.some((0.15, self.form), (0.9, self.footer), (0.2, self.notice))
         wrapper = self.dice.choice(["{}", "{}", "{}", "<div id='page'>{}</div>", "<form method='post'>{}</form>"])
         return f"<html><head><title>{self.words(2, 8)}</title></head><body>{wrapper.format(body)}</body></html>"
 
@@ -63,13 +66,17 @@ class _Layout:
             head += self.box("extras", self.words(2, 6), telling=1)
         if self.chance(0.2):
             head = self.box("header", head)
-        if self.chance(0.15):
-            body = self.several(2, 4, lambda: f"<section>{self.some((0.6, self.subheading))}{self.flow()}</section>")
+        if self.chance(0.25):
+            body = self.several(2, 4, partial(self.section, self.dice.choice(["section", "div", "div class='text'"])))
         else:
             body = self.box("body", self.flow()) if self.chance(0.3) else self.flow()
         tail = self.told(lambda: self.some((0.15, self.extras), (0.15, self.footer), (0.15, self.comments)))
         return self.box(self.dice.choice(["article", "article", "body"]), head + body + tail, optional=0.1)
 
+    def section(self, opening: str) -> str:
+        inner = self.some((0.5, self.subheading)) + self.flow()
+        return f"<{opening}>{inner}</{opening.split()[0]}>" + self.told(lambda: self.some((0.2, self.advert)))
+
     def flow(self) -> str:
         """Paragraphs and other content, with the occasional advert or box in between."""
         rich, cluttered = self.dice.choice([0, 0, 0.1, 0.2]), self.dice.choice([0, 0, 0.2])
@@ -171,6 +178,10 @@ class _Layout:
         prefix = self.dice.choice(["", "", "", "", "site-", "post-", "main-", "article-"])
         return f"<div class='{prefix}{self.dice.choice(HINTS[hint].split())}'>{inner}</div>"
 
+    def nested(self, html: str) -> str:
+        depth = self.dice.choice([0, 0, 0, 0, 1, 2, 5])
+        return "<div>" * depth + html + "</div>" * depth
+
     def told(self, part: Callable[[], str]) -> str:
         """Write a part with telling markup. Inside an article nothing else sets furniture apart."""
         usual, self.telling = self.telling, 1
