@@ -57,9 +57,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def is_few(keys: DataFrame) -> bool:
+    """Whether a count shows that a stored or checkpointed table of keys is small enough to broadcast."""
+    return keys.count() <= MAX_BROADCAST_KEYS
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark a stored or checkpointed table of keys for broadcast if a count shows that it is small."""
-    return keys.hint("broadcast") if keys.count() <= MAX_BROADCAST_KEYS else keys
+    """Mark a table of keys for broadcast if it ``is_few``."""
+    return keys.hint("broadcast") if is_few(keys) else keys
 
 
 def map_concurrently(
