@@ -10,8 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from obscube.cluster import materialized
 from obscube.functions.arithmetic import at_least
-from obscube.functions.columns import POSITIONS, column, quoted
+from obscube.functions.columns import column, quoted
+from obscube.operators.joins import lookup_join
 from obscube.operators.quantiles import grouped_quantile, positive_quantiles
 from obscube.operators.windows import with_positions
 
@@ -32,12 +34,14 @@ def apply_floors(windows: DataFrame, floors: Mapping[str, float]) -> DataFrame:
 def floor_within(windows: DataFrame, channels: Sequence[str], q: float, by: Sequence[str]) -> DataFrame:
     """Fit and apply separate floors for each ``id``, each position on the named axes, or both."""
     keys = [name if name == "id" else f"{name}_i" for name in by]
+    needs_ranking = not set(keys) <= set(windows.columns)
+    windows = with_positions(windows, [name for name in by if name != "id"])
     if "id" in by:
-        windows = with_positions(windows, [name for name in by if name != "id"])
         fitted = _with_floors_in_window(windows, channels, q, keys)
     else:
-        windows = with_positions(windows)
-        fitted = windows.join(_floors_across_windows(windows, channels, q, keys), keys, "left")
+        # The search scans the windows several times, which should not rank their coordinates each time.
+        windows = materialized(windows) if needs_ranking else windows
+        fitted = lookup_join(windows, _floors_across_windows(windows, channels, q, keys), keys)
     floors = (F.coalesce(f"_floor_{index}", F.lit(FALLBACK_FLOOR)) for index in range(len(channels)))
     raised = fitted.withColumns({name: at_least(column(name), floor) for name, floor in zip(channels, floors)})
     return raised.select(*map(quoted, windows.columns))
@@ -69,9 +73,8 @@ def _with_floors_in_window(windows: DataFrame, channels: Sequence[str], q: float
 
 
 def _floors_across_windows(windows: DataFrame, channels: Sequence[str], q: float, keys: Sequence[str]) -> DataFrame:
-    """A group holds a slice of every window here, so it is sorted across the cluster."""
-    values = windows.select("id", *POSITIONS, F.posexplode(F.array(*map(column, channels))).alias("channel", "value"))
-    floors = grouped_quantile(values.where("value > 0"), [*keys, "channel"], "value", q, ["id", *POSITIONS])
-    return floors.groupBy(*keys).agg(
-        *(F.expr(f"max(if(channel = {index}, quantile, null)) as _floor_{index}") for index in range(len(channels)))
-    )
+    """A group holds a slice of every window here, so its floors are found from histograms."""
+    values = windows.select("id", *keys, F.posexplode(F.array(*map(column, channels))).alias("channel", "value"))
+    floors = grouped_quantile(values.where("value > 0"), [*keys, "channel"], "value", q)
+    by_channel = (F.expr(f"max(if(channel = {at}, quantile, null)) as _floor_{at}") for at in range(len(channels)))
+    return floors.groupBy(*keys).agg(*by_channel)

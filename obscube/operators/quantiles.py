@@ -8,18 +8,22 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obscube.cluster import checkpointed
 from obscube.functions.columns import quoted, sql_double
-from obscube.operators.numbering import number_rows
+from obscube.operators.joins import lookup_join
 
 # Both histograms are bounded: all positive doubles lie within 1,455 powers of e.
 BINS_PER_POWER_OF_E = 64
 BINS_PER_ZOOM = 32_768
+# Added to a logarithm, this makes it positive for every double.
+_LOG_SHIFT = 746
 
 
 def positive_quantiles(table: DataFrame, columns: Sequence[str], q: float) -> dict[str, float | None]:
@@ -43,24 +47,41 @@ def positive_quantiles(table: DataFrame, columns: Sequence[str], q: float) -> di
     return quantiles
 
 
-def grouped_quantile(
-    table: DataFrame, keys: Sequence[str], value: str, q: float, unique_by: Sequence[str]
-) -> DataFrame:
-    """The ``quantile`` of the present values of each group, for groups of any number and size.
+def grouped_quantile(table: DataFrame, keys: Sequence[str], value: str, q: float, spread_by: str = "id") -> DataFrame:
+    """The checkpointed ``quantile`` of the finite values of each group, for groups of any number and size.
 
-    All rows are numbered in one distributed sort, and each group looks up the two rows around its
-    rank. ``unique_by`` tells the rows of a group apart, so that even equal values spread over tasks.
+    This is the search of ``positive_quantiles`` with the open ranges in a table, one row for each
+    group. Values are counted into bins before the shuffle, and never sorted. If the ranges are too
+    many to broadcast, the column ``spread_by`` splits a large group over the tasks.
     """
-    rows = table.where(F.col(value).isNotNull()).select(*dict.fromkeys([*keys, value, *unique_by]))
-    numbered = number_rows(rows, rows.columns, "_row")
-    groups = numbered.groupBy(*keys).agg(F.min("_row").alias("_first"), (q * (F.count("*") - 1)).alias("_rank"))
-    wanted = groups.select(
-        *keys,
-        F.expr("_rank - floor(_rank) as _share"),
-        F.expr("explode(array(_first + floor(_rank), _first + ceil(_rank))) as _row"),
+    rows = table.select(F.struct(*keys).alias("group"), F.col(value).alias("x"), F.col(spread_by).alias("spread"))
+    rows = rows.where("abs(x) < double('inf')")
+    signed_bin = f"coalesce(bigint(sign(x)) * floor((ln(abs(x)) + {_LOG_SHIFT}) * {BINS_PER_POWER_OF_E}), 0)"
+    binned = rows.selectExpr("group", "x", f"{signed_bin} as bin", "double(null) as rank")
+    passes = []
+    while True:
+        passes.append(checkpointed(_locate_in_groups(binned, q)))
+        ranges = passes[-1].where("quantile is null").drop("quantile")
+        if ranges.isEmpty():
+            return reduce(DataFrame.union, passes).where("quantile is not null").select("group.*", "quantile")
+        inside = lookup_join(rows, ranges, ["group"], "spread").where("x between low and high")
+        binned = inside.selectExpr("group", "x", f"floor((x - low) / (high - low) * {BINS_PER_ZOOM}) as bin", "rank")
+
+
+def _locate_in_groups(binned: DataFrame, q: float) -> DataFrame:
+    """Per group the bin that holds its rank: ``low``, ``high``, the ``rank`` in it, and the ``quantile`` if settled.
+
+    A group's histogram is bounded, so it may pass through one task.
+    """
+    bins = binned.groupBy("group", "bin").agg(
+        F.count("*").alias("n"), F.min("x").alias("low"), F.max("x").alias("high"), F.max("rank").alias("rank")
     )
-    neighbours = wanted.join(numbered.select("_row", value), "_row").groupBy(*keys)
-    return neighbours.agg((F.min(value) + (F.max(value) - F.min(value)) * F.max("_share")).alias("quantile"))
+    in_order = "over (partition by group order by bin)"
+    wanted = f"coalesce(rank, {sql_double(q)} * (sum(n) over (partition by group) - 1))"
+    rank, next_low = f"{wanted} - (sum(n) {in_order} - n) as rank", f"lead(low) {in_order} as next_low"
+    holding = bins.selectExpr("group", "n", "low", "high", rank, next_low).where("rank >= 0 and rank < n")
+    settled = "case when rank > n - 1 then high + (next_low - high) * (rank - (n - 1)) when low = high then low end"
+    return holding.selectExpr("group", "low", "high", "rank", f"{settled} as quantile")
 
 
 @dataclass(frozen=True)

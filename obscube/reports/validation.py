@@ -27,14 +27,14 @@ def collocate(observations: DataFrame, grids: Sequence[Grid], spec: WindowSpec =
 def error_statistics(pairs: DataFrame, modelled: str, measured: str, by: str) -> DataFrame:
     """Per group, over the ids that have both values: ``pairs``, ``bias``, ``rmse`` and ``median_abs_error``.
 
-    The median is exact and comes from a distributed sort, since one station may hold most samples.
+    The median is exact and comes from histograms, since one station may hold most samples.
     """
     errors = pairs.select("id", F.struct(by).alias("group"), (column(modelled) - column(measured)).alias("error"))
     errors = checkpointed(errors.where("error is not null").withColumn("size", F.abs("error")))
     moments = errors.groupBy("group").agg(
         F.count("*").alias("pairs"), F.avg("error").alias("bias"), F.expr("sqrt(avg(error * error)) as rmse")
     )
-    medians = grouped_quantile(errors, ["group"], "size", 0.5, unique_by=["id"])
+    medians = grouped_quantile(errors, ["group"], "size", 0.5)
     statistics = moments.join(medians, "group")
     return statistics.selectExpr("group.*", "pairs", "bias", "rmse", "quantile as median_abs_error")
 

@@ -31,10 +31,17 @@ def test_quantiles_of_positive_values_are_exact(spark, q):
 def test_grouped_quantiles_are_exact_when_one_group_holds_most_rows(spark):
     groups, values = RANDOM.choice([None, 1, 1, 1, 1, 1, 2], 3000), RANDOM.integers(0, 400, 3000) / 7
     table = frame(spark, "id long, g long, x double", [*zip(range(3000), groups, values), (-1, 3, 8.0), (-2, 4, None)])
-    found = dict(grouped_quantile(table, ["g"], "x", 0.37, ["id"]).collect())
+    found = dict(grouped_quantile(table, ["g"], "x", 0.37).collect())
     assert found == pytest.approx({g: np.quantile(values[groups == g], 0.37) for g in (None, 1, 2)} | {3: 8.0})
 
 
+@pytest.mark.parametrize("q", [0, 0.5, 0.777, 1])
+def test_grouped_quantiles_are_exact_for_values_of_any_sign_and_spread(spark, q):
+    table = frame(spark, "id long, g string, x double", ((n, g, x) for g in SAMPLES for n, x in enumerate(SAMPLES[g])))
+    expected = {name: np.quantile(values[np.isfinite(values)], q) for name, values in SAMPLES.items()}
+    assert dict(grouped_quantile(table, ["g"], "x", q).collect()) == pytest.approx(expected, rel=1e-12, abs=0)
+
+
 def test_floors_raise_present_values_only(spark):
     windows = series(spark, a=[-1, 0, None, 1, 3], b=[-1, 0, None, None, 0])
     for floored in (apply_floors(windows, fit_floors(windows, "ab", 0.5)), floor_within(windows, "ab", 0.5, ["id"])):
