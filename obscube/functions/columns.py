@@ -13,14 +13,15 @@ CLOUD_MASK = "cloud_mask"
 LAND_MASK = "land_mask"
 PHOTOPERIOD = "photoperiod"
 
-# Bookkeeping columns of stored tables: the day partition, and the delivery that last set a cell.
+# Bookkeeping columns of stored tables: the day partition, the map tile, and the delivery that last set a cell.
 STEP_DATE = "step_date"
+MAP_TILE = "map_tile"
 DELIVERY_ID = "delivery_id"
 
 # Flags the window rows that will stay, while the others are still needed.
 KEPT = "_kept"
 
-_NOT_CHANNELS = frozenset({"id", "depth", STEP_DATE, DELIVERY_ID, KEPT, *AXES, *POSITIONS})
+_NOT_CHANNELS = frozenset({"id", "depth", STEP_DATE, MAP_TILE, DELIVERY_ID, KEPT, *AXES, *POSITIONS})
 
 
 def quoted(name: str) -> str:

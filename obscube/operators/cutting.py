@@ -13,17 +13,17 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from obscube.cluster import parallelism
-from obscube.functions.columns import AXES, POSITIONS, STEP_DATE, all_missing, channels_of, quoted
-from obscube.operators.anchors import FOOTPRINT, anchor, matched, window_cells
-from obscube.operators.grids import Grid, within_bounds
+from obscube.cluster import concurrently, parallelism
+from obscube.functions.columns import AXES, MAP_TILE, POSITIONS, STEP_DATE, all_missing, channels_of, quoted
+from obscube.operators.anchors import anchor, matched
+from obscube.operators.grids import Grid, map_tile, tile_line, within_bounds
 from obscube.specs import WindowSpec
 
-# Up to this many grid cells and window rows together are joined cell by cell.
-MAX_CELL_JOIN_ROWS = 4_000_000
+# A longer list of map tiles is not pushed into the scan. Their cells are still dropped before the shuffle.
+MAX_PUSHED_TILES = 20_000
 
 # The cells of a patch that have a value fit one 64-bit mask.
 PATCH_SIDE = 8
@@ -35,6 +35,14 @@ MIN_REQUESTS_PER_SALT = 50_000
 
 _PATCH = ("_patch_lat", "_patch_lon", "_step")
 
+# Values are found by counting the bits of the mask, so a patch must hold exactly one cell for each bit.
+_ONE_CELL_PER_SLOT = """
+    case when size(_cells) = bit_count(_mask) then _cells
+         when size(array_distinct(_cells)) = bit_count(_mask) then array_distinct(_cells)
+         else raise_error('the product has different values for one cell, at position ' || _step || ' of its time axis')
+    end
+"""
+
 
 def match_observations(observations: DataFrame, grid: Grid, spec: WindowSpec = WindowSpec()) -> DataFrame:
     """The window of every observation that matches the grid."""
@@ -50,34 +58,15 @@ def nearest_values(observations: DataFrame, grid: Grid, spec: WindowSpec = Windo
 def cut_windows(anchors: DataFrame, grid: Grid) -> DataFrame:
     """The windows of the matched anchors, which must lie on this grid and should be checkpointed.
 
-    Windows are dense: a cell for which the grid has no row is a row of nulls. The box around all windows
-    is pushed into the grid's scan.
-    """
-    anchors = matched(anchors)
-    ends = (f"array(min(array_min({window})), max(array_max({window})))" for window in FOOTPRINT)
-    steps, window_rows, *box = anchors.selectExpr("sum(n_time)", "sum(bigint(n_lat) * n_lon * n_time)", *ends).first()
-    if steps is None:
-        return _join_cells(anchors, grid.cells.limit(0))
-    grid = replace(grid, cells=_clipped(grid.cells, dict(zip(AXES, box))))
-    if window_rows + math.prod(axis.size for axis in grid.axes.values()) <= MAX_CELL_JOIN_ROWS:
-        return _join_cells(anchors, grid.cells)
-    return _join_patches(anchors, grid, steps)
-
-
-def _join_cells(anchors: DataFrame, cells: DataFrame) -> DataFrame:
-    """For small inputs, the plain join is over before the extra stages of the patch join would be."""
-    spread = anchors.repartition(anchors.sparkSession.sparkContext.defaultParallelism, "id")
-    joined = window_cells(spread).join(cells.hint("shuffle_hash"), list(AXES), "left")
-    return joined.selectExpr("id", *POSITIONS, *AXES, *map(quoted, channels_of(cells)))
-
-
-def _join_patches(anchors: DataFrame, grid: Grid, window_steps: int) -> DataFrame:
-    """The join for inputs of any size.
+    Windows are dense: a cell for which the grid has no row is a row of nulls. A repeated row of the grid
+    counts once, an empty row yields to one with values, and different values for one cell are an error.
 
     The requests are first counted by coarse tile, and that count serves twice. Grid rows in tiles without
     requests are dropped before the shuffle. And the patches of a busy tile, such as that of a station with
     a third of all samples, are copied under several salts, so that its windows are cut by many tasks.
     """
+    anchors = matched(anchors)
+    cells, window_steps = needed_cells(anchors, grid.cells)
     tile = f"{_tile(grid)} as _tile"
     requests = _requests(anchors).selectExpr("*", tile)
     per_salt = max(MIN_REQUESTS_PER_SALT, window_steps // (SALTS_PER_TASK * parallelism(anchors.sparkSession)))
@@ -86,22 +75,58 @@ def _join_patches(anchors: DataFrame, grid: Grid, window_steps: int) -> DataFram
 
     keys = [*_PATCH, "_salt"]
     patches = (
-        _placed_cells(grid)
+        _placed_cells(replace(grid, cells=cells))
         .selectExpr("*", tile)
         .join(demand, "_tile")
         .selectExpr("*", "explode_outer(sequence(0, _salts - 1)) as _salt")
         .groupBy(keys)
         .agg(F.expr("bit_or(shiftleft(1L, _cell._slot)) as _mask"), F.expr("sort_array(collect_list(_cell)) as _cells"))
+        .withColumn("_cells", F.expr(_ONE_CELL_PER_SLOT))
     )
     salted = requests.join(demand, "_tile").selectExpr("*", "int(pmod(xxhash64(id), _salts)) as _salt")
-    return _unpacked(salted.join(patches, keys, "left"), channels_of(grid.cells))
+    return _unpacked(salted.join(patches, keys, "left"), channels_of(cells))
+
 
+def needed_cells(anchors: DataFrame, cells: DataFrame) -> tuple[DataFrame, int]:
+    """The grid rows that the anchors' windows may need, and the number of steps in all those windows.
 
-def _clipped(cells: DataFrame, box: dict[str, list]) -> DataFrame:
-    """The grid rows inside a box. The day partitions of a staged product are pruned too."""
+    The filters reach the scan. Any product is limited to the box around all windows. A staged one, which is
+    partitioned by day and sorted by map tile, is limited to the very days and tiles that they touch.
+    """
+    days, tiles = concurrently(
+        anchors.sparkSession,
+        lambda: _needed_days(anchors),
+        lambda: _needed_tiles(anchors) if MAP_TILE in cells.columns else None,
+    )
+    if not days:
+        return cells.limit(0), 0
     if STEP_DATE in cells.columns:
-        cells = cells.where(F.col(STEP_DATE).between(*(str(end.date()) for end in box["time"])))
-    return within_bounds(cells, box)
+        cells = cells.where(f"{STEP_DATE} in ({', '.join(f'date {day.date!r}' for day in days)})")
+    if tiles:
+        cells = cells.where(f"{MAP_TILE} in ({', '.join(f'{tile}L' for tile in tiles)})")
+    box = {axis: (min(day[axis][0] for day in days), max(day[axis][1] for day in days)) for axis in AXES}
+    return within_bounds(cells, box), sum(day.steps for day in days)
+
+
+def _needed_days(anchors: DataFrame) -> list[Row]:
+    """One row for each calendar day that windows touch: their number of ``steps``, and their ends on each axis."""
+    ends = (f"window_{axis}[0] as low_{axis}, window_{axis}[n_{axis} - 1] as high_{axis}" for axis in ("lat", "lon"))
+    steps = anchors.selectExpr(f"struct({', '.join(ends)}) as box", "explode(window_time) as time")
+    by_day = steps.groupBy(F.expr("date(time) as date")).agg(
+        F.count("*").alias("steps"),
+        *(F.expr(f"array(min(box.low_{axis}), max(box.high_{axis})) as {axis}") for axis in ("lat", "lon")),
+        F.expr("array(min(time), max(time)) as time"),
+    )
+    return by_day.withColumn("date", F.col("date").cast("string")).collect()
+
+
+def _needed_tiles(anchors: DataFrame) -> list[int] | None:
+    """The map tiles that windows touch, or None if they are too many to list."""
+    for axis in ("lat", "lon"):
+        lines = F.array_distinct(F.transform(f"window_{axis}", tile_line))
+        anchors = anchors.withColumn(f"_{axis}_line", F.explode_outer(lines))
+    tiles = anchors.select(map_tile(F.col("_lat_line"), F.col("_lon_line"))).distinct().take(MAX_PUSHED_TILES + 1)
+    return [row[0] for row in tiles] if len(tiles) <= MAX_PUSHED_TILES else None
 
 
 def _tile(grid: Grid) -> str:

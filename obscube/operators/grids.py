@@ -6,11 +6,20 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obscube.functions.calendar import time_literal
-from obscube.functions.columns import AXES, DELIVERY_ID, STEP_DATE, channels_of, has_column, measurement, require_names
+from obscube.functions.columns import (
+    AXES,
+    DELIVERY_ID,
+    MAP_TILE,
+    STEP_DATE,
+    channels_of,
+    has_column,
+    measurement,
+    require_names,
+)
 from obscube.operators.axes import MAX_LOCAL_VALUES, Axis, axis_table, load_axes
 from obscube.specs import ProductSpec
 
@@ -20,9 +29,13 @@ _KEY_TYPES = {
     "lat": "double",
     "lon": "double",
     STEP_DATE: "date",
+    MAP_TILE: "long",
     DELIVERY_ID: "long",
 }
 
+# Stored with every staged cell, so changing it means staging all products again.
+MAP_TILES_PER_DEGREE = 4
+
 
 def normalize_product(raw: DataFrame, spec: ProductSpec, keep: Sequence[str] = ()) -> DataFrame:
     """The columns to ``keep``, standard dimensions, then the declared variables, renamed and as doubles.
@@ -47,15 +60,33 @@ def within_bounds(product: DataFrame, bounds: Mapping[str, tuple[Any, Any]]) ->
 
     Depth limits do not restrict a product that has no depth.
     """
+    return product.where(_inside(bounds, product.columns)) if bounds else product
+
+
+def bounds_cut_axes(axes: DataFrame, bounds: Mapping[str, tuple[Any, Any]]) -> bool:
+    """Whether any value of an ``axis_table`` lies outside the limits."""
+    return bool(bounds) and not axes.where(~_inside(bounds, axes.columns)).isEmpty()
+
+
+def _inside(bounds: Mapping[str, tuple[Any, Any]], dimensions: Sequence[str]) -> Column:
+    inside = F.lit(True)
     for dimension, (low, high) in bounds.items():
-        if dimension not in product.columns:
-            continue
         literal = time_literal if dimension == "time" else F.lit
-        if low is not None:
-            product = product.where(F.col(dimension) >= literal(low))
-        if high is not None:
-            product = product.where(F.col(dimension) <= literal(high))
-    return product
+        if low is not None and dimension in dimensions:
+            inside &= F.col(dimension) >= literal(low)
+        if high is not None and dimension in dimensions:
+            inside &= F.col(dimension) <= literal(high)
+    return inside
+
+
+def tile_line(degrees: Column) -> Column:
+    """The row of map tiles in which a latitude lies, or the column for a longitude."""
+    return F.floor(degrees * MAP_TILES_PER_DEGREE)
+
+
+def map_tile(row: Column, column: Column) -> Column:
+    """The number of a map tile. Numbers ascend from west to east, and then from south to north."""
+    return F.shiftleft(row, 32) + column
 
 
 def surface_level(product: DataFrame, depth: float | None = None) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obscube.cluster import checkpointed, concurrently
-from obscube.functions.columns import AXES, DELIVERY_ID, STEP_DATE, channels_of, quoted, require_names
+from obscube.functions.columns import AXES, DELIVERY_ID, MAP_TILE, STEP_DATE, channels_of, quoted, require_names
 from obscube.operators.axes import axis_table
+from obscube.operators.grids import map_tile, tile_line
 from obscube.sources.tables import BY_DAY, Table
 
 
 class StagedProduct:
-    """A product's cells, partitioned by day and sorted in space, with its axes stored beside them.
+    """A product's cells, partitioned by day and sorted by map tile, with its axes stored beside them.
 
     Both tables note the revision they belong to. If a stop leaves them out of step, the axes are
     derived from the cells again.
@@ -22,7 +23,7 @@ class StagedProduct:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.cells = Table(spark, f"{path}/cells", BY_DAY, sort_by=("lat", "lon"))
+        self.cells = Table(spark, f"{path}/cells", BY_DAY, sort_by=(MAP_TILE, "lat", "lon"))
         self._axes = Table(spark, f"{path}/axes")
 
     def exists(self) -> bool:
@@ -39,7 +40,7 @@ class StagedProduct:
         revision = uuid.uuid4().hex
         concurrently(
             self.spark,
-            lambda: self.cells.write(product, revision=revision),
+            lambda: self.cells.write(_with_tiles(product), revision=revision),
             lambda: self._axes.write(axis_table(product), revision=revision),
         )
 
@@ -56,17 +57,23 @@ class StagedProduct:
         newest = checkpointed(deliveries.groupBy(*cell).agg(*newest_values, F.max(DELIVERY_ID).alias(DELIVERY_ID)))
 
         stored = self.cells.read_around(newest)
-        require_names(stored.drop(STEP_DATE).columns, newest.columns, "the delivery")
+        require_names(stored.drop(STEP_DATE, MAP_TILE).columns, newest.columns, "the delivery")
         changes = newest.select(*cell, *map(quoted, channels_of(stored)), DELIVERY_ID)
         if DELIVERY_ID in stored.columns:
             applied = stored.where(F.col(DELIVERY_ID).isNotNull()).select(*cell, F.col(DELIVERY_ID).alias("applied"))
             newer = changes.join(applied, cell, "left").where(f"applied is null or applied < {DELIVERY_ID}")
             changes = checkpointed(newer.drop("applied"))
 
-        revision, axes = uuid.uuid4().hex, self.axes().unionByName(axis_table(changes)).distinct()
+        # The axes may have to come from the cells, so they are computed before any of those is replaced.
+        revision, axes = uuid.uuid4().hex, checkpointed(self.axes().unionByName(axis_table(changes)).distinct())
+        rows = _with_tiles(changes) if MAP_TILE in stored.columns else changes
         concurrently(
             self.spark,
-            lambda: self.cells.replace_rows(changes.select(*cell), changes, revision=revision),
+            lambda: self.cells.replace_rows(changes.select(*cell), rows, revision=revision),
             lambda: self._axes.write(axes, revision=revision),
         )
         return newest.select(*cell)
+
+
+def _with_tiles(cells: DataFrame) -> DataFrame:
+    return cells.withColumn(MAP_TILE, map_tile(tile_line(F.col("lat")), tile_line(F.col("lon"))))

@@ -8,11 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from obscube.functions.columns import AXES, POSITIONS
 from obscube.operators import axes, cutting
-from obscube.operators.anchors import anchor, locate
-from obscube.operators.cutting import cut_windows, match_observations, nearest_values
+from obscube.operators.anchors import anchor, locate, window_cells
+from obscube.operators.cutting import cut_windows, match_observations, nearest_values, needed_cells
 from obscube.operators.grids import Grid
-from obscube.specs import WindowSpec
+from obscube.specs import ProductSpec, WindowSpec
 from tests.builders import POINT, configured, day, frame, listed, product, tuples
 from tests.comparison import assert_same_rows
 
@@ -20,11 +21,6 @@ UNIT_WINDOW = WindowSpec(lat_reach=1, lon_reach=1, lat_tolerance=1, lon_toleranc
 COORDINATES = st.integers(-40, 40).map(lambda n: n / 8) | st.integers(-(10**9), 10**9).map(lambda n: n / 10**6)
 
 
-@pytest.fixture(params=[10**9, 0], ids=["by cells", "by patches"])
-def either_join(request, monkeypatch):
-    monkeypatch.setattr(cutting, "MAX_CELL_JOIN_ROWS", request.param)
-
-
 def snapped(spark, values, points, reach, local_limit=1000):
     axis = axes.load_axes(frame(spark, "lat double", zip(values)), local_limit)["lat"]
     result = axis.snap(frame(spark, "id long, lat double", enumerate(points)), reach, reach)
@@ -81,7 +77,7 @@ def test_the_shape_vote(spark, caplog, places, statuses):
     assert ("1 windows are unmatched" in caplog.text) == ("clipped" in statuses)
 
 
-def test_a_past_only_window_needs_all_its_days(spark, either_join):
+def test_a_past_only_window_needs_all_its_days(spark):
     grid = Grid.of(product(spark, [40], [10], range(60), lambda lat, lon, number: number))
     points = frame(spark, POINT, [(n, 40.0, 10.0, day(number)) for n, number in enumerate([40, 59, 10])])
     windows = match_observations(points, grid, WindowSpec(days_before=30, days_after=0, require_full=True))
@@ -90,7 +86,7 @@ def test_a_past_only_window_needs_all_its_days(spark, either_join):
         WindowSpec(days_after=-1)
 
 
-def test_windows_wider_than_a_patch_are_dense_on_a_sparse_grid(spark, either_join):
+def test_windows_wider_than_a_patch_are_dense_on_a_sparse_grid(spark):
     cells = product(spark, range(30), range(30), [0], lambda lat, lon, number: 100 * lat + lon)
     grid = Grid.of(cells.where("v % 7 != 0"))
     points = frame(spark, POINT, [(n, n, 29 - n, day(0)) for n in range(9, 21)])
@@ -104,7 +100,7 @@ def test_windows_wider_than_a_patch_are_dense_on_a_sparse_grid(spark, either_joi
     assert tuples(windows, "id", "lat_i", "lon_i", "v") == expected
 
 
-def test_a_grid_whose_axes_are_too_large_to_collect_gives_the_same_windows(spark, either_join):
+def test_a_grid_whose_axes_are_too_large_to_collect_gives_the_same_windows(spark):
     cells = product(spark, range(12), range(3), range(9), lambda lat, lon, number: 100 * lat + 10 * lon + number)
     points = frame(spark, POINT, [(n, n / 2, 1.0, day(n / 3)) for n in range(24)])
     spread = Grid.of(cells, local_limit=4)
@@ -118,9 +114,8 @@ def test_a_busy_station_is_spread_over_tasks_and_loses_nothing(spark, monkeypatc
     places = [(3, 3)] * 900 + [(dice.randrange(1, 19), dice.randrange(1, 19)) for _ in range(300)]
     points = frame(spark, POINT, [(n, *place, day(0)) for n, place in enumerate(places)])
     anchors = anchor(points, grid.axes, UNIT_WINDOW)
-    by_cells = cut_windows(anchors, grid)
+    by_cells = window_cells(anchors).join(grid.cells, list(AXES), "left").select("id", *POSITIONS, *AXES, "v")
 
-    monkeypatch.setattr(cutting, "MAX_CELL_JOIN_ROWS", 0)
     monkeypatch.setattr(cutting, "MIN_REQUESTS_PER_SALT", 10)
     with configured(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
         salted = cut_windows(anchors, grid)
@@ -130,10 +125,41 @@ def test_a_busy_station_is_spread_over_tasks_and_loses_nothing(spark, monkeypatc
         assert_same_rows(salted, by_cells)
 
 
-def test_no_observations_no_match_and_no_grid_give_no_windows(spark, either_join):
+def test_no_observations_no_match_and_no_grid_give_no_windows(spark):
     cells, points = product(spark, [0], [0], [0]), frame(spark, POINT, [(1, 0.0, 0.0, day(0))])
     assert match_observations(points.limit(0), Grid.of(cells)).count() == 0
     assert match_observations(points, Grid.of(cells), replace(UNIT_WINDOW, shape=(3, 3))).count() == 0
     assert match_observations(points, Grid.of(cells.limit(0))).count() == 0
     assert listed(anchor(points, Grid.of(cells.limit(0)).axes, UNIT_WINDOW), "status") == ["too_far"]
     assert tuples(nearest_values(points, Grid.of(cells))) == [(1, 1.0)]
+
+
+def test_a_repeated_grid_row_shifts_no_value_and_a_contradictory_one_is_an_error(spark):
+    cells = product(spark, range(3), range(3), [0], lambda lat, lon, number: 10 * lat + lon)
+    point, corner = frame(spark, POINT, [(1, 1, 1, day(0))]), cells.where("v = 0")
+    windows = match_observations(point, Grid.of(cells.union(corner).union(corner)), UNIT_WINDOW)
+    assert listed(windows, "v", "lat_i", "lon_i") == [0, 1, 2, 10, 11, 12, 20, 21, 22]
+    with pytest.raises(Exception, match="different values for one cell"):
+        match_observations(point, Grid.of(cells.union(corner.replace(0, 7, "v"))), UNIT_WINDOW).collect()
+
+
+def test_two_distant_observations_read_only_their_days_and_tiles_of_a_staged_product(spark, run, monkeypatch):
+    degrees = [step / 8 - 2 for step in range(32)]
+    cells = product(spark, degrees, degrees, range(20), lambda lat, lon, number: lat + 10 * lon + 100 * number)
+    run.staged("p").write(cells)
+    grid, window = run.open_grid(ProductSpec("p")), WindowSpec(lat_reach=0.125, lon_reach=0.125)
+    anchors = anchor(frame(spark, POINT, [(1, -1.75, -1.75, day(1)), (2, 1.5, 1.5, day(18))]), grid.axes, window)
+
+    needed, _ = needed_cells(anchors, grid.cells)
+    days, tiles, cells_per_window_step = 6, 8, 9
+    assert [needed.select(name).distinct().count() for name in ("step_date", "map_tile")] == [days, tiles]
+    assert needed.count() < 2 * days * 2 * cells_per_window_step
+    needed.collect()
+    scan = needed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numPartitions").value() == days
+    assert "In(map_tile" in scan.metadata().apply("PushedFilters")
+
+    unpruned = cut_windows(anchors, Grid.of(cells))
+    assert_same_rows(cut_windows(anchors, grid), unpruned)
+    monkeypatch.setattr(cutting, "MAX_PUSHED_TILES", 3)
+    assert_same_rows(cut_windows(anchors, grid), unpruned)

@@ -1,10 +1,8 @@
 """The plans have the shape that large inputs need."""
 
-from unittest.mock import patch
-
 import pytest
 
-from obscube.operators import cutting
+from obscube import cluster
 from obscube.queries import alignment, channels, matching, products, reports
 from tests.builders import configured
 
@@ -14,7 +12,7 @@ def plan_of(spark, data_root):
     def plan(job):
         return job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
 
-    with configured(spark, {"spark.sql.maxMetadataStringLength": 5000}), patch.object(cutting, "MAX_CELL_JOIN_ROWS", 0):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 5000}):
         yield plan
 
 
@@ -59,3 +57,14 @@ def test_fitted_statistics_are_applied_without_a_shuffle(plan_of, job):
 def test_bounds_reach_the_scan(plan_of, job, filters):
     pushed = plan_of(job).partition("PushedFilters")[2].partition("ReadSchema")[0]
     assert [condition for condition in filters if condition not in pushed] == []
+
+
+def test_floors_by_step_come_back_without_shuffling_the_windows(plan_of):
+    plan = plan_of(channels.floor_per_step)
+    assert "BroadcastHashJoin" in plan and "Exchange" not in plan.partition("BroadcastExchange")[0]
+
+
+def test_floors_too_many_to_broadcast_are_joined_with_a_salt(plan_of, monkeypatch):
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_KEYS", 0)
+    first_join = next(line for line in plan_of(channels.floor_per_step).splitlines() if "Join" in line)
+    assert "_salt" in first_join
