@@ -12,6 +12,7 @@ from obscube.functions.columns import AXES, channels_of
 from obscube.operators.anchors import CELL, FOOTPRINT, anchor, distinct_windows, matched, unmatched, window_cells
 from obscube.operators.cutting import cut_windows
 from obscube.operators.grids import Grid
+from obscube.operators.joins import lookup_join
 from obscube.sources.tables import BY_WEEK, Partitioning, Table
 from obscube.specs import WindowSpec
 
@@ -37,6 +38,11 @@ class MatchStore:
         """The windows."""
         return self.windows.read().drop(BY_WEEK.name)
 
+    def window_axes(self) -> DataFrame:
+        """The ``spatial_axes`` of the windows, from the anchors and so without reading a window."""
+        shape = "array(n_lat, n_lon) as shape"
+        return matched(self.anchors.read()).selectExpr("id", "window_lat as lats", "window_lon as lons", shape)
+
     def shape(self) -> tuple[int, int] | None:
         """The latitude and longitude counts that all stored windows have; None if there are no windows."""
         shape = matched(self.anchors.read()).select("n_lat", "n_lon").first()
@@ -90,6 +96,6 @@ def _old_and_new(before: DataFrame, after: DataFrame, revised_cells: DataFrame |
     else:
         # Observations on one cell share a window, which is tested once, so a busy station adds no work.
         cells = window_cells(distinct_windows(after)).join(revised_cells, list(AXES), "left_semi")
-        after = after.join(cells.select(*CELL, F.lit(True).alias("revised")).distinct(), list(CELL), "left")
+        after = lookup_join(after, checkpointed(cells.select(*CELL, F.lit(True).alias("revised")).distinct()), CELL)
     old = matched(before).select("id", F.struct(*FOOTPRINT).alias("old"))
     return old.join(after.withColumn("new", F.struct(*FOOTPRINT)), "id", "full")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obscube.operators.grids import Grid, normalize_product
+from obscube.operators.grids import Grid, bounds_cut_axes, normalize_product
 from obscube.plans.match_store import MatchStore
 from obscube.plans.observation_store import ObservationStore
 from obscube.plans.staged_product import StagedProduct
@@ -22,12 +22,14 @@ class RunFolder:
     Attributes:
         incremental: Store windows by week and observations in ``id_buckets`` buckets, so that later
             merges rewrite only what they touch. A run that is built once saves a shuffle without it.
+        ids_in_a_row: So many consecutive ids share a bucket, which keeps a batch of new samples together.
     """
 
     spark: SparkSession
     root: str
     incremental: bool = False
-    id_buckets: int = 16
+    id_buckets: int = 256
+    ids_in_a_row: int = 4096
 
     def staged(self, product: str) -> StagedProduct:
         """A product's staged copy."""
@@ -36,13 +38,18 @@ class RunFolder:
     def observations(self, shared_path: str | None = None) -> ObservationStore:
         """The run's own observations, or those that many runs share at another path."""
         path = shared_path or f"{self.root}/processed/observations"
-        return ObservationStore(self.spark, path, by_id_bucket(self.id_buckets) if self.incremental else None)
+        layout = by_id_bucket(self.id_buckets, self.ids_in_a_row) if self.incremental else None
+        return ObservationStore(self.spark, path, layout)
 
     def matches(self, product: str) -> MatchStore:
         """A product's windows and unmatched ids."""
         path = f"{self.root}/processed/matches/{product}"
         return MatchStore(self.spark, path, BY_WEEK if self.incremental else None)
 
+    def fetched_windows(self, product: str, usable: bool = True) -> Table:
+        """The audited windows that were fetched elsewhere: the usable ones, or those in quarantine."""
+        return Table(self.spark, f"{self.root}/processed/fetched/{product}/{'usable' if usable else 'quarantine'}")
+
     def dataset(self, name: str) -> Table:
         """A feature group's cube, the target or the metadata."""
         return Table(self.spark, f"{self.root}/datasets/{name}")
@@ -53,7 +60,7 @@ class RunFolder:
         return normalize_product(staged.cells.read(), spec) if staged.exists() else open_source(self.spark, spec)
 
     def open_grid(self, spec: ProductSpec) -> Grid:
-        """A product ready for matching. Unless bounds narrow it, a staged copy's stored axes save a scan."""
+        """A product ready for matching. Stored axes save a scan, unless the bounds are narrower than at staging."""
         staged = self.staged(spec.name)
-        axes = staged.axes() if staged.exists() and not spec.bounds else None
-        return Grid.of(self.open_product(spec), axes)
+        axes = staged.axes() if staged.exists() else None
+        return Grid.of(self.open_product(spec), None if axes is None or bounds_cut_axes(axes, spec.bounds) else axes)

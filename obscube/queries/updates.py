@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obscube.cluster import broadcast_if_few, concurrently
+from obscube.cluster import broadcast_if_few, checkpointed, concurrently, materialized
 from obscube.functions.calendar import time_literal
 from obscube.functions.columns import DELIVERY_ID
 from obscube.operators.grids import normalize_product
@@ -47,7 +47,7 @@ def refresh_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     spec, store = DatasetSpec(catalog.sheet(), [catalog.located(REFLECTANCE)]), run.matches(REFLECTANCE.name)
     # Matching reads the source as long as there is no staged copy, so it need not wait for one.
     concurrently(spark, lambda: stage_products(run, spec.products), lambda: match_products(run, spec))
-    before = store.read()
+    before = materialized(store.read())
     recut = broadcast_if_few(merge_deliveries(run, spec, REFLECTANCE.name, catalog.raw("reflectance_updates")))
     return window_changes(before.join(recut, "id", "left_semi"), store.read().join(recut, "id", "left_semi"))
 
@@ -59,9 +59,11 @@ def merge_late_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet, on_time = catalog.raw("observations"), F.col("received_at") < time_literal(FIRST_BUILD)
 
     first_lines = review_lines(sheet.where(on_time), spec.sheet)
-    before, grid = concurrently(spark, lambda: run.observations().write(first_lines), lambda: catalog.grid(REFLECTANCE))
+    before, grid = concurrently(
+        spark, lambda: materialized(run.observations().write(first_lines)), lambda: catalog.grid(REFLECTANCE)
+    )
     store.match(before, grid, REFLECTANCE.window)
-    cells_before = store.read().groupBy("id").agg(F.count("*").alias("cells_before"))
+    cells_before = checkpointed(store.read().groupBy("id").agg(F.count("*").alias("cells_before")))
 
     after = merge_late_lines(run, spec, sheet.where(~on_time))
     cells_after = store.read().groupBy("id").agg(F.count("*").alias("cells_after"))

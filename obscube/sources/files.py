@@ -67,3 +67,9 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
     system.mkdirs(new.getParent())
     if not system.rename(old, new):
         raise OSError(f"could not move {source} to {destination}")
+
+
+def delete(spark: SparkSession, made_here: str) -> None:
+    """Remove a file or folder. Pass only a path whose name this process made up and then created."""
+    system, path = _resolve(spark, made_here)
+    system.delete(path, True)

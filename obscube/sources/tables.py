@@ -4,15 +4,20 @@ Spark's overwrite mode deletes the old files before the new ones are complete, s
 midway loses the table, and a job cannot read the table it replaces. Here every write goes to a new
 ``table_version=...`` folder with Spark's ordinary writer, and a small record then names the folders
 that make up the table. Until that record exists, readers see the previous state. A table has one
-writer at a time. Nothing is ever deleted; ``unused_folders`` lists what housekeeping may remove.
+writer at a time.
+
+After each write, a plain Spark read of the table's folder sees the current rows and no others. Replaced
+and abandoned versions are deleted if this process wrote them. Those of earlier processes are never
+deleted: they are kept under ``_superseded``, which Spark does not read.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
@@ -26,6 +31,13 @@ from obscube.sources import files
 
 _VERSION = "table_version"
 _RECORDS = "_records"
+_SUPERSEDED = "_superseded"
+
+# So many appended parts of like age are merged into one, which keeps their number logarithmic.
+PARTS_PER_MERGE = 16
+
+# The version folders and records that this process has created. Nothing else is ever deleted.
+_made_here: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -50,9 +62,10 @@ BY_DAY = Partitioning(STEP_DATE, "time", "date(time)")
 BY_WEEK = Partitioning("step_week", "time", "trunc(date(time), 'week')", finer_sql=BY_DAY.sql)
 
 
-def by_id_bucket(buckets: int) -> Partitioning:
-    """Spread rows evenly by a hash of their id."""
-    return Partitioning("id_bucket", "id", f"pmod(xxhash64(id), {buckets})")
+def by_id_bucket(buckets: int, ids_in_a_row: int) -> Partitioning:
+    """Deal runs of consecutive ids over the buckets in turn. Ids that are no numbers go by their hash."""
+    run = f"coalesce(try_cast(id as long) div {ids_in_a_row}, xxhash64(id))"
+    return Partitioning("id_bucket", "id", f"pmod({run}, {buckets})")
 
 
 @dataclass(frozen=True)
@@ -97,17 +110,8 @@ class Table:
         """The folders that hold the current rows, for readers outside this library."""
         return [f"{self.path}/{folder}" for folder in self._record().folders.values()]
 
-    def unused_folders(self) -> list[str]:
-        """Versions and partitions that were abandoned or replaced. Ask only while no job uses the table."""
-        used = set(self._record(required=False).folders.values())
-        partly_used = {folder.partition("/")[0] for folder in used} - used
-        found = set(files.list_names(self.spark, self.path)) - partly_used
-        for version in partly_used:
-            found.update(f"{version}/{name}" for name in files.list_names(self.spark, f"{self.path}/{version}"))
-        return sorted(f"{self.path}/{folder}" for folder in found - used if "=" in folder.rpartition("/")[2])
-
     def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not affect the result."""
+        """The rows as they are now. Store or checkpoint the result if it is needed after the next write."""
         record = self._record()
         return self._scan(record, record.folders)
 
@@ -121,9 +125,16 @@ class Table:
         return self._publish(rows, self.write_files(rows), notes)
 
     def append(self, rows: DataFrame, part: str, **notes: Any) -> Table:
-        """Add rows to an unpartitioned table as a named part. A retry replaces the part and never doubles it."""
-        (folder,) = self.write_files(rows).values()
-        return self._publish(rows, self._record(required=False).folders | {part: folder}, notes)
+        """Add rows to an unpartitioned table as a named part. Repeating the last part replaces it."""
+        record, key = self._record(required=False), f"0:{part}"
+        folders = {name: folder for name, folder in record.folders.items() if name != key}
+        for merges in itertools.count():
+            alike = [name for name in folders if name.startswith(f"{merges}:")]
+            if len(alike) < PARTS_PER_MERGE:
+                break
+            merged = self.write_files(self._scan(replace(record, folders=folders), alike))[""]
+            folders = {name: folders[name] for name in folders if name not in alike} | {f"{merges + 1}:{part}": merged}
+        return self._publish(rows, folders | {key: self.write_files(rows)[""]}, notes)
 
     def replace_rows(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> Table:
         """Delete the stored rows that match ``keys`` on all its columns, and insert ``rows`` for them.
@@ -146,6 +157,7 @@ class Table:
         """The first half of a write: store rows as a version that no reader sees yet, and list its folders."""
         version = f"{_VERSION}=v{self.version() + 1}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path}/{version}"
+        _made_here.add(target)
         if self.partitioning is None:
             rows.write.save(target, format=self.format, header=True)
             return {"": version}
@@ -177,7 +189,7 @@ class Table:
     def _record(self, required: bool = True) -> _Record:
         version = self.version()
         if version > 0:
-            return _Record(**json.loads(files.read_text(self.spark, f"{self.path}/{_RECORDS}/{version}.json")))
+            return _Record(**json.loads(files.read_text(self.spark, self._record_file(version))))
         if required:
             raise FileNotFoundError(f"no finished table at {self.path}")
         return _Record()
@@ -185,5 +197,33 @@ class Table:
     def _publish(self, rows: DataFrame, folders: dict[str, str], notes: dict[str, Any]) -> Table:
         partition_sql = self.partitioning.sql if self.partitioning else None
         record = _Record(self._as_stored(rows).schema.jsonValue(), partition_sql, folders, notes)
-        files.create_text(self.spark, f"{self.path}/{_RECORDS}/{self.version() + 1}.json", json.dumps(asdict(record)))
+        version = self.version() + 1
+        files.create_text(self.spark, self._record_file(version), json.dumps(asdict(record)))
+        _made_here.add(self._record_file(version))
+        for folder in self._unused_folders(set(folders.values())):
+            self._retire(folder)
+        # The record before this one stays, because a reader may just have listed it.
+        if (outdated := self._record_file(version - 2)) in _made_here:
+            files.delete(self.spark, outdated)
+            _made_here.discard(outdated)
         return self
+
+    def _record_file(self, version: int) -> str:
+        return f"{self.path}/{_RECORDS}/{version}.json"
+
+    def _unused_folders(self, used: set[str]) -> set[str]:
+        """Whole versions that were abandoned or replaced, and the replaced partitions of the others."""
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        found = {name for name in files.list_names(self.spark, self.path) if name.startswith(f"{_VERSION}=")}
+        for version in partly_used:
+            names = files.list_names(self.spark, f"{self.path}/{version}")
+            found.update(f"{version}/{name}" for name in names if "=" in name)
+        return found - partly_used - used
+
+    def _retire(self, folder: str) -> None:
+        path = f"{self.path}/{folder}"
+        if f"{self.path}/{folder.partition('/')[0]}" in _made_here:
+            files.delete(self.spark, path)
+            _made_here.discard(path)
+        else:
+            files.move(self.spark, path, f"{self.path}/{_SUPERSEDED}/{folder.replace('/', '+')}")

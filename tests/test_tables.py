@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 from obscube.cluster import scratch_folder, shared_folder
+from obscube.sources import tables
 from obscube.sources.tables import BY_DAY, Table
 from tests.builders import day, frame, listed, tuples
 
@@ -26,12 +27,25 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert listed(table.read(), "id") == [1, 2, 2, 3]
 
 
-def test_a_table_can_be_replaced_from_itself_while_earlier_reads_stay_valid(table):
-    before, folders = table.read(), table.folders()
-    table.write(before.where("id = 1"))
-    assert (before.count(), table.read().count()) == (4, 1)
-    (unused,) = table.unused_folders()
-    assert all(folder.startswith(unused) for folder in folders)
+def test_a_table_can_be_replaced_from_itself_and_keeps_no_old_or_half_written_row(spark, table):
+    table.write_files(frame(spark, ROWS, [(9, day(0), 9.0)]))
+    table.write(table.read().where("id = 1"))
+    assert listed(table.read(), "id") == listed(spark.read.parquet(table.path), "id") == [1]
+    assert sorted(path.name.partition("=")[0] for path in Path(table.path).iterdir()) == ["_records", "table_version"]
+
+
+def test_what_an_earlier_process_wrote_is_set_aside_and_never_deleted(spark, table, monkeypatch):
+    table.write_files(frame(spark, ROWS, [(9, day(0), 9.0)]))
+    Path(table.path, "_notes.txt").write_text("the owner's")
+    earlier = {file.name for file in Path(table.path).rglob("*.parquet")} | {"_notes.txt", "1.json"}
+    monkeypatch.setattr(tables, "_made_here", set())
+    for value in (7.0, 8.0):
+        rows = frame(spark, ROWS, [(1, day(0), value)])
+        table.replace_rows(rows.drop("v"), rows)
+    assert listed(table.read(), "v") == listed(spark.read.parquet(table.path), "v") == [2, 2, 3, 8]
+    table.write(table.read().limit(1))
+    assert spark.read.parquet(table.path).count() == 1
+    assert earlier <= {file.name for file in Path(table.path).rglob("*")}
 
 
 def test_replacing_rows_deletes_moves_and_inserts(spark, table):
@@ -39,7 +53,8 @@ def test_replacing_rows_deletes_moves_and_inserts(spark, table):
     rows = frame(spark, ROWS, [(2, day(5), 7.0), (4, day(2), 8.0)])
     table.replace_rows(table.read().where("id > 1").select("id", "time").union(rows.drop("v")), rows)
     assert tuples(table.read(), "id", "time", "v") == [(1, day(0), 1.0), (2, day(5), 7.0), (4, day(2), 8.0)]
-    assert table.unused_folders() == (before[1:] if table.partitioning else before)
+    assert listed(spark.read.parquet(table.path), "v") == [1, 7, 8]
+    assert [folder for folder in before if Path(folder).exists()] == (before[:1] if table.partitioning else [])
 
 
 def test_a_table_can_change_its_layout(spark, table):
@@ -63,6 +78,15 @@ def test_a_part_that_is_appended_again_is_not_doubled(spark, tmp_path):
     assert listed(table.read(), "id") == [1, 2]
 
 
+def test_many_appends_leave_few_folders_and_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_MERGE", 2)
+    table = Table(spark, str(tmp_path / "log"))
+    for number in [0, 1, 2, 2, 3, 4, 4, 5, 6, 7, 8]:
+        table.append(frame(spark, "id long", [(number,)]), f"batch-{number}")
+    assert listed(table.read(), "id") == listed(spark.read.parquet(table.path), "id") == list(range(9))
+    assert (len(table.folders()), len(list(Path(table.path, "_records").glob("*.json")))) == (2, 2)
+
+
 def test_an_empty_csv_table_has_its_header(spark, tmp_path):
     (folder,) = Table(spark, str(tmp_path / "ids"), format="csv").write(frame(spark, "id long", [])).folders()
     assert [file.read_text() for file in Path(folder).glob("*.csv")] == ["id\n"]

@@ -24,7 +24,7 @@ WINDOW = WindowSpec(lat_reach=1, lon_reach=1)
 
 @pytest.fixture
 def run(spark, tmp_path):
-    return RunFolder(spark, str(tmp_path / "run"), incremental=True, id_buckets=2)
+    return RunFolder(spark, str(tmp_path / "run"), incremental=True, id_buckets=2, ids_in_a_row=2)
 
 
 def lines(spark, *rows):
