@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ast
 import math
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -33,39 +34,47 @@ def guarded_ratio(numerator: Column, denominator: Column, epsilon: float = DEFAU
     return numerator / F.when(F.abs(denominator) > epsilon, denominator)
 
 
-def formula(text: str, channels: Sequence[str], epsilon: float = DEFAULT_EPSILON) -> Column:
-    """The Spark expression for text such as ``(a - b) / c ** 2``, as written in configuration files.
+def parse_formula(text: str, channels: Sequence[str] | None = None) -> ast.expr:
+    """Check text such as ``(a - b) / c ** 2`` without a session, and its names too if ``channels`` are given.
 
-    Only channel names, numbers and ``+ - * / **`` are accepted. ``F.expr`` would not do here:
-    it has no ``**``, its division fails on zero, and it would run any SQL found in the file.
+    Only channel names, numbers and ``+ - * / **`` are accepted. ``F.expr`` would not do for configuration
+    files: it has no ``**``, its division fails on zero, and it would run any SQL found in the file.
     """
+    try:
+        tree = ast.parse(text.strip(), mode="eval").body
+    except SyntaxError as error:
+        raise ValueError(f"{text!r} is not an arithmetic expression") from error
+    for node in ast.walk(tree):
+        match node:
+            case ast.Name(name) if channels is not None and name not in channels:
+                raise ValueError(f"{text!r} uses the unknown channel {name!r}; known are {list(channels)}")
+            case ast.Name() | ast.Constant(int() | float()) | ast.UnaryOp(ast.UAdd() | ast.USub()):
+                pass
+            case ast.BinOp(op=ast.Add() | ast.Sub() | ast.Mult() | ast.Div() | ast.Pow()):
+                pass
+            case ast.expr():
+                raise ValueError(f"{text!r} is not plain arithmetic: {ast.unparse(node)!r} is not allowed")
+    return tree
+
+
+def formula(text: str, channels: Sequence[str], epsilon: float = DEFAULT_EPSILON) -> Column:
+    """The Spark expression for text that ``parse_formula`` accepts."""
+    operations = {
+        ast.Add: operator.add,
+        ast.Sub: operator.sub,
+        ast.Mult: operator.mul,
+        ast.Div: lambda left, right: guarded_ratio(left, right, epsilon),
+        ast.Pow: lambda left, right: finite(F.pow(left, right)),
+    }
 
     def expression(node: ast.expr) -> Column:
         match node:
-            case ast.Name(name) if name in channels:
-                return column(name)
+            case ast.BinOp(left, operation, right):
+                return operations[type(operation)](expression(left), expression(right))
+            case ast.UnaryOp(sign, operand):
+                return -expression(operand) if isinstance(sign, ast.USub) else expression(operand)
             case ast.Name(name):
-                raise ValueError(f"{text!r} uses the unknown channel {name!r}; known are {list(channels)}")
-            case ast.Constant(int() | float() as number):
-                return F.lit(float(number))
-            case ast.UnaryOp(ast.UAdd(), operand):
-                return expression(operand)
-            case ast.UnaryOp(ast.USub(), operand):
-                return -expression(operand)
-            case ast.BinOp(left, ast.Add(), right):
-                return expression(left) + expression(right)
-            case ast.BinOp(left, ast.Sub(), right):
-                return expression(left) - expression(right)
-            case ast.BinOp(left, ast.Mult(), right):
-                return expression(left) * expression(right)
-            case ast.BinOp(left, ast.Div(), right):
-                return guarded_ratio(expression(left), expression(right), epsilon)
-            case ast.BinOp(left, ast.Pow(), right):
-                return finite(F.pow(expression(left), expression(right)))
-        raise ValueError(f"{text!r} is not plain arithmetic: {ast.unparse(node)!r} is not allowed")
+                return column(name)
+        return F.lit(float(node.value))
 
-    try:
-        tree = ast.parse(text.strip(), mode="eval")
-    except SyntaxError as error:
-        raise ValueError(f"{text!r} is not an arithmetic expression") from error
-    return finite(expression(tree.body))
+    return finite(expression(parse_formula(text, channels)))

@@ -26,7 +26,7 @@ from obscube.operators.gaps import interpolate_gaps
 from obscube.operators.masks import add_masks, mark_covered
 from obscube.operators.steps import mark_steps
 from obscube.operators.windows import with_positions
-from obscube.specs import ChannelSpec
+from obscube.specs import ChannelSpec, require_derivable
 
 MonthlyMeans = Mapping[str, Sequence[float | None]]
 
@@ -131,10 +131,7 @@ def add_derived(
     """
     known = list(channels)
     for name, expression in derived:
-        if not name.strip() or (isinstance(expression, str) and not expression.strip()):
-            raise ValueError(f"a derived channel needs a name and an expression, not {name!r} = {expression!r}")
-        if name.lower() in map(str.lower, [*windows.columns, *POSITIONS]):
-            raise ValueError(f"the derived channel {name!r} would replace a column of that name")
+        require_derivable(name, expression, taken=windows.columns)
         if isinstance(expression, str):
             value = formula(expression, known, epsilon)
         else:

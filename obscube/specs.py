@@ -9,8 +9,8 @@ from typing import Any
 
 from pyspark.sql import Column
 
-from obscube.functions.arithmetic import DEFAULT_EPSILON
-from obscube.functions.columns import AXES, CLOUD_MASK, LAND_MASK
+from obscube.functions.arithmetic import DEFAULT_EPSILON, parse_formula
+from obscube.functions.columns import AXES, CLOUD_MASK, LAND_MASK, POSITIONS, require_names
 
 TRANSFORMS = ("none", "log", "log1p")
 REGRID_METHODS = ("linear", "nearest")
@@ -53,6 +53,14 @@ def require_choices(values: Iterable[str], choices: Iterable[str], what: str) ->
         raise ValueError(f"unknown {what} {unknown}; choose from {choices}")
 
 
+def require_derivable(name: str, expression: str | Column, taken: Sequence[str]) -> None:
+    """Fail unless a derived channel has an expression, and a name that is neither taken nor a position's."""
+    if not name.strip() or (isinstance(expression, str) and not expression.strip()):
+        raise ValueError(f"a derived channel needs a name and an expression, not {name!r} = {expression!r}")
+    if name.lower() in map(str.lower, [*taken, *POSITIONS]):
+        raise ValueError(f"the derived channel {name!r} would replace a column of that name")
+
+
 def require_share(value: float | None, what: str) -> None:
     """Fail unless the value is unset or lies from 0 to 1."""
     if value is not None and not 0 <= value <= 1:
@@ -224,6 +232,18 @@ class ChannelSpec:
         step_selection(self.step_selection)
         if self.step_limit is not None and self.step_limit < 1:
             raise ValueError(f"at least one step must be kept, not {self.step_limit}")
+        self.require_channels(None)
+
+    def require_channels(self, variables: Sequence[str] | None) -> None:
+        """Check the derived channels and anomalies, and the names they use if the ``variables`` are known."""
+        known = list(variables or ())
+        for name, expression in self.derived:
+            require_derivable(name, expression, taken=["id", *AXES, *self.masks, *known])
+            if isinstance(expression, str):
+                parse_formula(expression, known if variables else None)
+            known.append(name)
+        if variables:
+            require_names(self.anomalies, known, "the product of the anomalies")
 
 
 @dataclass(frozen=True)
@@ -263,6 +283,7 @@ class ProductSpec:
             raise ValueError(f"product {self.name!r} reuses an old name, so a stored copy would be renamed again")
         if self.channels.step_limit is not None:
             step_selection(self.channels.step_selection, self.window)
+        self.channels.require_channels([self.variable_names.get(name, name) for name in self.variables])
 
     @property
     def feature_group(self) -> str:
@@ -295,3 +316,6 @@ class DatasetSpec:
 
     def __post_init__(self) -> None:
         _require_distinct([product.name for product in self.products], "product")
+        if self.regrid is not None:
+            groups = dict.fromkeys(product.feature_group for product in self.products)
+            require_choices([self.regrid.onto], groups, "feature group to regrid onto")
