@@ -12,12 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from obscube.functions.columns import AXES, DELIVERY_ID, all_missing
 from obscube.operators.anchors import anchor
 from obscube.operators.observations import LINE_ID, review_lines
+from obscube.plans.stages import stage_products
 from obscube.queries.catalog import COLOUR, FINE_WINDOW, REFLECTANCE, SAMPLE_SHEET, Catalog, new_run
 from obscube.queries.updates import FULL_REFLECTANCE, staged_reflectance
 from obscube.reports.products import step_coverage
 from obscube.specs import WindowSpec
 from obscube.streaming.matching import CoverageTracker, match_arrivals
-from obscube.streaming.replay import replay, state_partitions
+from obscube.streaming.replay import replay, session_for_small_state
 from obscube.streaming.stores import maintain_climatology, maintain_observations, maintain_product
 
 REFLECTANCE_SCHEMA = (
@@ -36,9 +37,10 @@ def stream_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_match_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut a 5 by 5 reflectance window for each arriving line, and summarise what was stored for it."""
-    catalog, store = Catalog(spark, data_dir), new_run(spark).matches(REFLECTANCE.name)
-    grid, window = catalog.grid(REFLECTANCE), replace(FINE_WINDOW, shape=(5, 5))
+    """Cut a 5 by 5 window of the staged reflectance for each arriving line, and summarise what was stored for it."""
+    catalog, run = Catalog(spark, data_dir), new_run(spark)
+    stage_products(run, [catalog.located(REFLECTANCE)])
+    store, grid, window = run.matches(REFLECTANCE.name), run.open_grid(REFLECTANCE), replace(FINE_WINDOW, shape=(5, 5))
 
     def match_lines(stream: DataFrame) -> DataStreamWriter:
         points = review_lines(stream, SAMPLE_SHEET).select(F.col(LINE_ID).alias("id"), *AXES)
@@ -73,6 +75,6 @@ def stream_monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly means of the colour channels after all windows have arrived, split across deliveries."""
     table = new_run(spark).dataset("climatology")
     job = partial(maintain_climatology, spec=COLOUR, table=table)
-    with state_partitions(spark, 2):
-        replay(Catalog(spark, data_dir).raw("colour_windows"), COLOUR_SCHEMA, job, together=["id", "time"])
+    archive = Catalog(session_for_small_state(spark, partitions=2), data_dir).raw("colour_windows")
+    replay(archive, COLOUR_SCHEMA, job, together=["id", "time"])
     return table.read()

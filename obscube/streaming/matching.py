@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,10 +13,14 @@ from obscube.functions.columns import AXES, all_missing, channels_of
 from obscube.operators.anchors import CELL, anchor, distinct_windows, matched, unmatched
 from obscube.operators.cutting import cut_windows
 from obscube.operators.grids import Grid, normalize_product
+from obscube.operators.joins import lookup_join
 from obscube.plans.match_store import MatchStore
-from obscube.sources.tables import Table
+from obscube.sources.tables import Partitioning, Table
 from obscube.specs import ProductSpec, WindowSpec
 
+_BY_CELL_DAY = Partitioning("cell_date", "cell_time", "date(cell_time)")
+_COUNTS = ["arrived_cells", "clear_cells"]
+
 
 def match_arrivals(points: DataFrame, grid: Grid, spec: WindowSpec, store: MatchStore) -> DataStreamWriter:
     """Append the window of each arriving point to a store, or else its id to the unmatched ones.
@@ -31,9 +37,7 @@ def match_arrivals(points: DataFrame, grid: Grid, spec: WindowSpec, store: Match
             return
         fresh = batch.dropDuplicates(["id"]).dropna()
         if store.anchors.exists():
-            # In this direction Spark can broadcast a small batch, and need not shuffle the whole history.
-            seen = store.anchors.read().join(batch.select("id"), "id", "left_semi")
-            fresh = fresh.join(seen, "id", "left_anti")
+            fresh = fresh.join(_seen_before(batch.select("id"), store.anchors.read()), "id", "left_anti")
         anchors = anchor(fresh, grid.axes, spec)
         concurrently(
             store.spark,
@@ -50,12 +54,13 @@ class CoverageTracker:
     """Counts how much of each known window has arrived, while a product's rows come in any order.
 
     Observations on one cell share a window, so the counts are kept per cell. An arriving row then
-    meets at most as many windows as a window has cells, however busy a station is.
+    meets at most as many windows as a window has cells, however busy a station is. The counts are
+    stored by day, and a batch rewrites only the days whose windows it adds to.
     """
 
     def __init__(self, anchors: DataFrame, counts: Table) -> None:
         self._anchors = matched(anchors)
-        self._counts = counts
+        self._counts = replace(counts, partitioning=_BY_CELL_DAY)
         self._window_steps = checkpointed(distinct_windows(anchors)).selectExpr("*", "explode(window_time) as time")
 
     def track(self, cells: DataFrame, spec: ProductSpec) -> DataStreamWriter:
@@ -68,7 +73,7 @@ class CoverageTracker:
         """Per matched id: its ``expected_cells``, ``arrived_cells``, ``clear_cells`` and whether it is ``complete``."""
         windows = self._anchors.selectExpr("id", *CELL, "bigint(n_lat) * n_lon * n_time as expected_cells")
         if self._counts.exists():
-            counted = windows.join(self._counts.read(), list(CELL), "left").fillna(0, ["arrived_cells", "clear_cells"])
+            counted = lookup_join(windows, self._counts.read().select(*CELL, *_COUNTS), CELL).fillna(0, _COUNTS)
         else:
             counted = windows.selectExpr("*", "0L as arrived_cells", "0L as clear_cells")
         return counted.drop(*CELL).withColumn("complete", F.expr("arrived_cells = expected_cells"))
@@ -82,11 +87,22 @@ class CoverageTracker:
             .selectExpr("*", "explode(window_lat) as lat")
             .selectExpr("*", "explode(window_lon) as lon")
         )
-        counts = wanted.join(batch, list(AXES)).selectExpr(*CELL, "1L as arrived_cells", "bigint(clear) as clear_cells")
+        rows = wanted.join(batch, list(AXES)).selectExpr(*CELL, "1L as arrived_cells", "bigint(clear) as clear_cells")
+        totals = added = checkpointed(_summed(rows))
         if self._counts.exists():
-            counts = counts.unionByName(self._counts.read())
-        totals = counts.groupBy(*CELL).agg(*(F.sum(name).alias(name) for name in ("arrived_cells", "clear_cells")))
-        self._counts.write(totals, batch=name)
+            earlier = self._counts.read_around(added).join(added, list(CELL), "left_semi")
+            totals = _summed(added.unionByName(earlier.select(*CELL, *_COUNTS)))
+        self._counts.replace_rows(added.select(*CELL), totals, batch=name)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*CELL).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
+def _seen_before(ids: DataFrame, history: DataFrame) -> DataFrame:
+    """The range of the ids lets the scan skip older files. In this direction a small batch can be broadcast."""
+    low, high = ids.agg(F.min("id"), F.max("id")).first()
+    return history.where(F.col("id").between(low, high)).join(ids, "id", "left_semi")
 
 
 def _batch_name(batch: DataFrame, batch_id: int) -> str:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +16,17 @@ from obscube.sources import files
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the streams that first start inside the block this many state partitions.
+def session_for_small_state(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session of its own, with the caller's settings, whose new streams have this many state partitions.
 
     Spark takes that number from the session's shuffle setting and commits every partition in every
-    batch, which is slow for a state of a few rows.
+    batch, which is slow for a state of a few rows. The caller's session is left as it is.
     """
-    setting = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, previous)
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": partitions}).items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
 
 
 def drain_inbox(spark: SparkSession, inbox: str, schema: StructType | str, job: StreamJob, checkpoint: str) -> None:

@@ -8,10 +8,10 @@ import pytest
 
 from obscube.operators.anchors import anchor
 from obscube.operators.grids import Grid
-from obscube.specs import ProductSpec, WindowSpec
+from obscube.specs import ProductSpec, SheetSpec, WindowSpec
 from obscube.streaming.matching import CoverageTracker, match_arrivals
-from obscube.streaming.replay import drain_inbox, replay
-from obscube.streaming.stores import maintain_climatology
+from obscube.streaming.replay import drain_inbox, replay, session_for_small_state
+from obscube.streaming.stores import maintain_climatology, maintain_observations
 from tests.builders import POINT, day, frame, listed, product, series, stop_before_publishing, tuples
 
 WINDOW = WindowSpec(lat_reach=1, lon_reach=1, shape=(3, 3))
@@ -73,6 +73,38 @@ def test_coverage_is_current_after_each_day(spark, run, tmp_path):
     assert tuples(tracker.read()) == [(1, 18, 18, 12, True), (2, 18, 18, 12, True), (3, 18, 9, 6, False)]
 
 
+def test_a_day_of_cells_rewrites_only_the_counts_of_the_windows_that_hold_it(spark, run, tmp_path):
+    cells, counts = product(spark, range(3), range(3), range(9)), run.dataset("coverage")
+    points = frame(spark, POINT, [(1, 1, 1, day(1)), (2, 1, 1, day(7))])
+    tracker = CoverageTracker(anchor(points, Grid.of(cells).axes, WINDOW), counts)
+    inbox = Inbox(tmp_path, lambda stream: tracker.track(stream, ProductSpec("p")))
+    inbox.deliver(cells.where("day(time) in (2, 8)"))
+    early, late = counts.folders()
+    inbox.deliver(cells.where("day(time) = 9"))
+    assert early in counts.folders() and late not in counts.folders()
+    assert listed(tracker.read(), "arrived_cells", "id") == [9, 18]
+
+
+def test_a_batch_of_new_samples_leaves_the_files_of_the_older_ones_untouched(spark, run, tmp_path):
+    def lines(ids):
+        return frame(spark, f"line long, y double, {POINT}", [(n, 1.0, n, 0, 0, day(0)) for n in ids])
+
+    store = replace(run, incremental=True, ids_in_a_row=100).observations()
+    inbox = Inbox(tmp_path, partial(maintain_observations, spec=SheetSpec("y", line_column="line"), store=store))
+    inbox.deliver(lines(range(450)))
+    *full, last = store.standard.folders()
+    inbox.deliver(lines(range(450, 490)))
+    assert len(full) == 4 and set(full) < set(store.standard.folders()) and last not in store.standard.folders()
+    assert listed(store.read(), "id") == list(range(490))
+
+
+def test_a_small_state_needs_no_change_to_the_callers_session(spark):
+    before = spark.conf.getAll
+    own = session_for_small_state(spark, partitions=2).conf
+    assert spark.conf.getAll == before and own.get("spark.sql.shuffle.partitions") == "2"
+    assert own.get("spark.sql.session.timeZone") == before["spark.sql.session.timeZone"]
+
+
 def test_the_climatology_survives_a_stop(spark, run, tmp_path):
     table = run.dataset("means")
     inbox = Inbox(tmp_path, lambda stream: maintain_climatology(stream, ProductSpec("p"), table))
