@@ -36,19 +36,23 @@ def locate(points: DataFrame, axes: Mapping[str, Axis], spec: WindowSpec) -> Dat
     anchors = axes["lat"].snap(anchors, spec.lat_reach, spec.lat_reach)
     anchors = axes["lon"].snap(anchors, spec.lon_reach, spec.lon_reach)
     anchors = axes["time"].snap(anchors, spec.days_before * MICROS_PER_DAY, spec.days_after * MICROS_PER_DAY)
+    sizes = (f"size(window_{axis}) as n_{axis}" for axis in AXES)
+    anchors = anchors.selectExpr("id", f"{placement_status(spec)} as status", *CELL, *sizes, *ORIGIN, *FOOTPRINT)
+    return anchors if spec.shape is None else _keep_shape(anchors, spec.shape)
+
+
+def placement_status(spec: WindowSpec) -> str:
+    """SQL for ``too_far``, ``incomplete_time`` or ``matched``, from a point, its nearest cell and ``window_time``."""
     too_far = (
         f"abs(cell_lat - lat) >= {sql_double(spec.lat_tolerance)} "
         f"or abs(cell_lon - lon) >= {sql_double(spec.lon_tolerance)} "
         f"or abs(cell_time - time) >= interval 1 day * {sql_double(spec.day_tolerance)}"
     )
     incomplete = f"size(window_time) != {spec.days_before + spec.days_after + 1}" if spec.require_full else "false"
-    status = (
+    return (
         f"case when ({too_far}) is not false then '{TOO_FAR}' "
         f"when {incomplete} then '{INCOMPLETE_TIME}' else '{MATCHED}' end"
     )
-    sizes = (f"size(window_{axis}) as n_{axis}" for axis in AXES)
-    anchors = anchors.selectExpr("id", f"{status} as status", *CELL, *sizes, *ORIGIN, *FOOTPRINT)
-    return anchors if spec.shape is None else _keep_shape(anchors, spec.shape)
 
 
 def anchor(points: DataFrame, axes: Mapping[str, Axis], spec: WindowSpec) -> DataFrame:

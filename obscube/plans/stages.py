@@ -12,16 +12,19 @@ import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
-from functools import partial
-from typing import Any
+from functools import partial, reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from obscube.cluster import MAX_CONCURRENT_JOBS, concurrently, map_concurrently, materialized
-from obscube.operators.channels import ChannelStatistics, PreparedProduct, prepare_product
+from obscube.cluster import MAX_CONCURRENT_JOBS, broadcast_if_few, concurrently, map_concurrently, materialized
+from obscube.operators.anchors import MATCHED
+from obscube.operators.audit import USABLE, audit_windows
+from obscube.operators.channels import ChannelStatistics, prepare_product
 from obscube.operators.groups import merge_group
 from obscube.operators.observations import review_lines
-from obscube.operators.regrid import regrid_groups, require_common_grid
+from obscube.operators.regrid import regrid_groups, spatial_axes
 from obscube.operators.targets import Target, build_target, metadata_table
 from obscube.operators.windows import normalize_windows, relative_cube
 from obscube.plans.run_folder import RunFolder
@@ -70,7 +73,7 @@ def match_products(
 
     Finished windows are kept unless ``overwrite`` is set, even if settings have changed. Half-written
     ones are built again, so a stopped run is resumed by starting it again. Up to ``at_once`` products
-    are matched side by side.
+    are matched side by side. Each product's unmatched observations are logged by cause.
     """
     pending = [product for product in spec.products if overwrite or not run.matches(product.name).finished()]
     openers = [partial(run.open_grid, product) for product in pending]
@@ -86,9 +89,28 @@ def match_products(
     map_concurrently(run.spark, match, pending, at_once)
     actions = {product.name: BUILT if product.name in grid_of else KEPT for product in spec.products}
     logger.info("matched products: %s", actions)
+    if logger.isEnabledFor(logging.INFO):
+        map_concurrently(run.spark, partial(_log_unmatched, run), actions)
     return actions
 
 
+def admit_fetched_windows(
+    run: RunFolder, product: ProductSpec, windows: DataFrame, observations: DataFrame
+) -> DataFrame:
+    """In place of matching: audit windows that were fetched elsewhere, store them, and return the audit.
+
+    The usable ones are ready for ``build_cubes``, and the others go into quarantine with their ``status``.
+    """
+    audit = audit_windows(windows, observations, product.window)
+    statuses, usable = broadcast_if_few(audit.select("id", "status")), F.col("status") == USABLE
+    concurrently(
+        run.spark,
+        lambda: run.fetched_windows(product.name).write(windows.join(statuses.where(usable), "id", "left_semi")),
+        lambda: run.fetched_windows(product.name, usable=False).write(windows.join(statuses.where(~usable), "id")),
+    )
+    return audit
+
+
 def build_cubes(
     run: RunFolder,
     spec: DatasetSpec,
@@ -104,33 +126,33 @@ def build_cubes(
     observations = load_observations(run, spec)
     labels = run_target_tables(observations, spec) | {META: metadata_table(observations, spec.metadata)}
 
-    def prepare(product: ProductSpec) -> PreparedProduct | None:
-        prepared = _prepare(run, product, (windows or {}).get(product.name), fitted_on)
-        aligned = spec.regrid or sum(other.feature_group == product.feature_group for other in spec.products) > 1
-        # Aligning reads a product's ids and axes before its values, which should not be computed each time.
-        return replace(prepared, windows=materialized(prepared.windows)) if prepared and aligned else prepared
-
-    members: dict[str, dict[str, DataFrame]] = defaultdict(dict)
-    statistics = {}
-    for product, prepared in zip(spec.products, map_concurrently(run.spark, prepare, spec.products)):
-        if prepared is not None:
-            members[product.feature_group][product.name] = prepared.windows
-            statistics[product.name] = asdict(prepared.statistics)
-    groups = {group: merge_group(products, group) for group, products in members.items()}
+    def prepare(product: ProductSpec) -> _Member | None:
+        return _prepare(run, spec, product, (windows or {}).get(product.name), fitted_on)
+
+    members: dict[str, dict[str, _Member]] = defaultdict(dict)
+    for product, member in zip(spec.products, map_concurrently(run.spark, prepare, spec.products)):
+        if member is not None:
+            members[product.feature_group][product.name] = member
+    groups = {group: merge_group({n: m.windows for n, m in own.items()}, group) for group, own in members.items()}
     if spec.regrid:
-        groups = regrid_groups(groups, spec.regrid)
+        groups = regrid_groups(groups, spec.regrid, {group: _shared_axes(own) for group, own in members.items()})
 
     cubes = {group: relative_cube(merged) for group, merged in groups.items()}
-    datasets = write_datasets(run, cubes | labels, statistics=statistics)
-    if spec.regrid:
-        require_common_grid({group: datasets[group].read() for group in groups}, spec.regrid.onto)
-    return datasets
+    statistics = {name: asdict(member.statistics) for own in members.values() for name, member in own.items()}
+    return write_datasets(run, cubes | labels, statistics=statistics)
 
 
 def store_observations(run: RunFolder, spec: DatasetSpec) -> DataFrame:
-    """Read the sample sheet, store the standard table and its quarantine, and return the table."""
-    lines = review_lines(read_sheet(run.spark, spec.sheet), spec.sheet)
-    return run.observations(spec.shared_observations).write(lines)
+    """Read the sample sheet, store the standard table and its quarantine, and return the table.
+
+    The quarantined lines are logged by reason, as a warning if any was lost to unreadable text.
+    """
+    store = run.observations(spec.shared_observations)
+    observations = store.write(review_lines(read_sheet(run.spark, spec.sheet), spec.sheet))
+    lost = dict(sorted(store.quarantine.read().groupBy("reason").count().collect()))
+    level = logging.WARNING if any(reason.startswith("unreadable") for reason in lost) else logging.INFO
+    logger.log(level, "%d lines of the sample sheet are quarantined: %s", sum(lost.values()), lost)
+    return observations
 
 
 def load_observations(run: RunFolder, spec: DatasetSpec) -> DataFrame:
@@ -158,25 +180,60 @@ def target_tables(target: Target) -> dict[str, DataFrame]:
 
 
 def write_datasets(run: RunFolder, tables: Mapping[str, DataFrame], **notes: Any) -> dict[str, Table]:
-    """Store tables as the run's datasets of these names."""
+    """Store tables as the run's datasets of these names. A target without floors empties an earlier report."""
+    floors = run.dataset(TARGET_FLOOR)
+    if TARGET in tables and TARGET_FLOOR not in tables and floors.exists():
+        floors.write(floors.read().limit(0))
     written = map_concurrently(run.spark, lambda name: run.dataset(name).write(tables[name], **notes), tables)
     logger.info("wrote datasets: %s", list(tables))
     return dict(zip(tables, written))
 
 
+class _Member(NamedTuple):
+    """A prepared product in its feature group, with the ``spatial_axes`` of its windows."""
+
+    windows: DataFrame
+    axes: DataFrame
+    statistics: ChannelStatistics
+
+
+def _log_unmatched(run: RunFolder, product: str) -> None:
+    counts = dict(sorted(run.matches(product).anchors.read().groupBy("status").count().collect()))
+    total = sum(counts.values())
+    lost = total - counts.pop(MATCHED, 0)
+    logger.info("product %s leaves %d of %d observations unmatched: %s", product, lost, total, counts)
+
+
 def _prepare(
-    run: RunFolder, product: ProductSpec, windows: DataFrame | None, fitted_on: RunFolder | None
-) -> PreparedProduct | None:
+    run: RunFolder, spec: DatasetSpec, product: ProductSpec, fetched: DataFrame | None, fitted_on: RunFolder | None
+) -> _Member | None:
+    """The channel steps stay lazy where the axes can be known without them, so that each cube is computed once."""
     store = run.matches(product.name)
-    if windows is None and store.finished():
-        windows = store.read()
+    windows = store.read() if fetched is None and store.finished() else fetched
     if windows is None or windows.isEmpty():
         logger.warning("product %s has no windows; group %s goes without it", product.name, product.feature_group)
         return None
-    fitted = ChannelStatistics()
-    if fitted_on is not None:
-        statistics = fitted_on.dataset(product.feature_group).notes().get("statistics", {})
-        if product.name not in statistics:
-            raise ValueError(f"the run at {fitted_on.root} has no cube of product {product.name!r}")
-        fitted = ChannelStatistics(**statistics[product.name])
-    return prepare_product(normalize_windows(windows, product), product.channels, product.name, fitted)
+    windows = normalize_windows(windows, product)
+    prepared = prepare_product(windows, product.channels, product.name, _fitted_statistics(product, fitted_on))
+
+    shares_group = sum(other.feature_group == product.feature_group for other in spec.products) > 1
+    if shares_group or spec.regrid and product.channels.min_coverage is not None:
+        stored = materialized(prepared.windows)
+        return _Member(stored, spatial_axes(stored), prepared.statistics)
+    axes = store.window_axes() if fetched is None else spatial_axes(windows)
+    return _Member(prepared.windows, axes, prepared.statistics)
+
+
+def _fitted_statistics(product: ProductSpec, fitted_on: RunFolder | None) -> ChannelStatistics:
+    if fitted_on is None:
+        return ChannelStatistics()
+    statistics = fitted_on.dataset(product.feature_group).notes().get("statistics", {})
+    if product.name not in statistics:
+        raise ValueError(f"the run at {fitted_on.root} has no cube of product {product.name!r}")
+    return ChannelStatistics(**statistics[product.name])
+
+
+def _shared_axes(members: Mapping[str, _Member]) -> DataFrame:
+    """The axes of a merged group: those of its first product, for the ids that all have."""
+    axes, *others = (member.axes for member in members.values())
+    return reduce(lambda shared, other: shared.join(other, "id", "left_semi"), others, axes)

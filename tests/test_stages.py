@@ -75,6 +75,80 @@ def test_overwriting_with_no_match_leaves_no_window_and_the_product_is_skipped(r
         stages.build_cubes(run, replace(impossible, regrid=RegridSpec("optics")))
 
 
+def test_overwriting_leaves_no_old_row_for_a_plain_reader(spark, run, fine_only):
+    stages.match_products(run, fine_only)
+    narrow = replace(WINDOW.resized(degrees=0, days=0), lat_tolerance=99, lon_tolerance=99)
+    stages.match_products(run, replace(fine_only, products=[replace(fine_only.products[0], window=narrow)]), True)
+    store = run.matches("fine")
+    assert listed(spark.read.parquet(store.windows.path), "id") == ["a", "b", "c", "far"]
+    assert spark.read.csv(store.unmatched.path, header=True).count() == 0
+
+
+def test_a_rebuild_without_a_floor_leaves_no_floor_row(spark, run, fine_only):
+    assert stages.build_dataset(run, fine_only)["target_floor"].read().count() == 1
+    stages.build_cubes(run, replace(fine_only, transform=TargetTransform()))
+    report = run.dataset("target_floor")
+    assert report.read().count() == spark.read.parquet(report.path).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("onto", "steps", "message"),
+    [
+        ("typo", {}, "regrid onto"),
+        ("optics", {"derived": [("x", "nope +")]}, "not an arithmetic expression"),
+        ("optics", {"derived": [("x", "sqrt(w)")]}, "not plain arithmetic"),
+        ("optics", {"derived": [("x", "v + 1")]}, "unknown channel 'v'"),
+        ("optics", {"derived": [("x", "y"), ("y", "w")]}, "unknown channel 'y'"),
+        ("optics", {"derived": [("W", "1")]}, "would replace"),
+        ("optics", {"derived": [("x", "w")], "anomalies": ["x", "nope"]}, r"lacks \['nope'\]"),
+    ],
+)
+def test_wrong_settings_fail_while_the_run_folder_is_still_empty(run, spec, onto, steps, message):
+    with pytest.raises(ValueError, match=message):
+        fine = replace(spec.products[0], variables=["v"], variable_names={"v": "w"}, channels=ChannelSpec(**steps))
+        stages.build_dataset(run, replace(spec, products=[fine], regrid=RegridSpec(onto)))
+    assert not Path(run.root).exists()
+
+
+def test_groups_that_would_end_with_different_shapes_fail_before_any_dataset_is_written(spark, run, spec):
+    fetched = product(spark, [1, 2], [1], [0]).selectExpr("'a' as id", "*")
+    skipping_a_position = fetched.selectExpr("*", "int(2 * lat - 2) as lat_i")
+    with pytest.raises(ValueError, match=r"shape \[2, 1\] in 'coarse' but \[3, 1\] in 'optics'"):
+        stages.build_cubes(run, spec, {"fine": skipping_a_position, "coarse": fetched})
+    assert not Path(run.root, "datasets").exists()
+
+
+def test_other_groups_are_regridded_only_for_the_ids_that_pass_the_coverage_filter(spark, run, spec):
+    fetched = product(spark, [1], [1], [0]).selectExpr("explode(array('a', 'b')) as id", "*")
+    clouded = fetched.selectExpr("id", "time", "lat", "lon", "if(id = 'a', v, null) as v")
+    fine = replace(spec.products[0], channels=ChannelSpec(min_coverage=0.5))
+    filtering = replace(spec, products=[fine, spec.products[1]])
+    datasets = stages.build_cubes(run, filtering, {"fine": clouded, "coarse": fetched})
+    assert listed(datasets["coarse"].read(), "id") == ["a"]
+
+
+def test_stored_axes_serve_until_the_bounds_get_narrower_than_at_staging(run, fine_only):
+    bounded = replace(fine_only.products[0], bounds={"lat": (1, 5), "time": ("2024-01-02", None), "depth": (0, 2)})
+    stages.stage_products(run, [bounded])
+    same, narrower = run.open_grid(bounded), run.open_grid(replace(bounded, bounds={"lat": (2, 5)}))
+    assert (same.axes["lat"].size, narrower.axes["lat"].size) == (5, 4)
+    assert all("/axes/" in file for file in same.axes["lat"].values.inputFiles())
+    assert all("/cells/" in file for file in narrower.axes["lat"].values.inputFiles())
+
+
+def test_lost_lines_and_unmatched_observations_are_logged(run, spec, tmp_path, caplog):
+    unreadable = "d,2,2,2024/01/03,1\ne,2,2,2024-01-03T00:00:00Z,1\nf,north,2,2024-01-03,1\ng,2,2,2024-01-03,\n"
+    (tmp_path / "sheet.csv").write_text(SHEET + unreadable)
+    everything = replace(WINDOW.resized(degrees=0), lat_tolerance=99, lon_tolerance=99)
+    products = [spec.products[0], replace(spec.products[1], window=everything)]
+    with caplog.at_level("INFO", "obscube"):
+        stages.match_products(run, DatasetSpec(SheetSpec("y", path=str(tmp_path / "sheet.csv")), products))
+    (warning,) = (record.message for record in caplog.records if record.levelname == "WARNING")
+    assert warning.endswith("{'missing_target': 1, 'unreadable_position': 1, 'unreadable_time': 2}")
+    assert "product fine leaves 1 of 4 observations unmatched: {'too_far': 1}" in caplog.text
+    assert "product coarse leaves 0 of 4 observations unmatched" in caplog.text
+
+
 def test_an_overwrite_that_stopped_between_two_tables_is_not_finished(run, fine_only):
     stages.match_products(run, fine_only)
     store = run.matches("fine")
