@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from obscube.cluster import materialized
 from obscube.llm.arrays import scramble
-from obscube.llm.grouping import with_group_values
+from obscube.operators.joins import lookup_join
 
 LINKS_PER_TASK = 500_000
 
@@ -35,14 +35,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     bridges = seen.where(F.size("roots") > 1).select(F.col("root").alias("a"), F.explode("roots").alias("b"))
     if bridges.isEmpty():
         return seen.select("node", "root")
-    return _follow(seen.select("node", "root"), connected_components(bridges.distinct(), links_per_task))
-
-
-def _follow(roots: DataFrame, next_roots: DataFrame) -> DataFrame:
-    """Replace each root by its own root in the contracted graph, if it has one."""
-    rows = roots.unionByName(next_roots.toDF("root", "next"), allowMissingColumns=True)
-    rows = with_group_values(rows, "root", {"final": F.max("next")}, spread_by="node")
-    return materialized(rows.where("node is not null").select("node", F.coalesce("final", "root").alias("root")))
+    next_roots = connected_components(bridges.distinct(), links_per_task).toDF("root", "next")
+    followed = lookup_join(seen.select("node", "root"), next_roots, ["root"], spread_by="node")
+    return materialized(followed.select("node", F.coalesce("next", "root").alias("root")))
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from obscube.cluster import materialized
 from obscube.llm.arrays import scramble, uniform
-from obscube.llm.grouping import with_group_values
 from obscube.llm.texts import packed_row, tie_breaker, whole_text, words_of
+from obscube.operators.joins import lookup_join
 from obscube.operators.numbering import number_rows
 
 _HASH_BITS = 63
@@ -103,12 +103,10 @@ def _with_copies(docs: DataFrame, weights: DataFrame, spec: MixSpec, *kept: Colu
     given = weights.where("weight > 0 and not isnan(weight)").groupBy(F.struct("source").alias("pool"))
     given = given.agg(F.sum("weight").cast("double").alias("weight"))
     sources = materialized(sizes.join(given, "pool", "left").fillna(0.0, ["weight"]))
-    targets = source_targets(sources, spec).selectExpr("pool", "source_size as words", "target as goal")
+    units = lookup_join(units, source_targets(sources, spec), ["pool"], spread_by="unit")
 
-    totals = {"source_size": F.max("words"), "target": F.max("goal")}
-    units = with_group_values(units.unionByName(targets, allowMissingColumns=True), "pool", totals, spread_by="unit")
-    wanted = F.expr("if(size > 0, rows * (target / source_size), 0d)").alias("amount")
-    units = units.where("unit is not null").select("unit", "size", "rows", *totals, wanted)
+    wanted = F.expr("if(size > 0, rows * (target / source_size), 0d) as amount")
+    units = units.select("unit", "size", "rows", "source_size", "target", wanted)
     units = _round_amounts(units, sources.agg(F.max("units")).first()[0] or 1, spec.subtree_bits)
 
     rows = docs.select(unit, tie_breaker(docs).alias("tie"), *kept)

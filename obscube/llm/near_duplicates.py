@@ -31,6 +31,7 @@ from obscube.llm.components import connected_components
 from obscube.llm.grouping import with_group_values
 from obscube.llm.probminhash import band_keys, probability_jaccard, similarity_bounds, weighted_shingles
 from obscube.llm.texts import packed_row, tie_breaker, whole_text
+from obscube.operators.joins import lookup_join, salted_join
 
 
 @dataclass(frozen=True)
@@ -68,11 +69,8 @@ def near_duplicate_classes(docs: DataFrame, spec: NearDuplicateSpec = NearDuplic
     a null ``class_id``.
     """
     sketches = _sketches(docs, spec)
-    classes = _classes(docs, sketches, spec).select("digest", F.struct("keeper.doc_id", "class_size").alias("found"))
-    rows = sketches.select("doc_id", "digest").unionByName(classes, allowMissingColumns=True)
-    values = {"class_id": F.max("found.doc_id"), "class_size": F.max("found.class_size")}
-    rows = with_group_values(rows, "digest", values, spread_by="doc_id")
-    return rows.where("found is null").select("doc_id", *values)
+    classes = _classes(docs, sketches, spec).selectExpr("digest", "keeper.doc_id as class_id", "class_size")
+    return salted_join(sketches.select("doc_id", "digest"), classes, ["digest"], spread_by="doc_id").drop("digest")
 
 
 def drop_near_duplicates(docs: DataFrame, spec: NearDuplicateSpec = NearDuplicateSpec()) -> DataFrame:
@@ -152,10 +150,6 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _links_to_pivots(followers: DataFrame, texts: DataFrame, spec: NearDuplicateSpec) -> DataFrame:
     """Verify each node against the pivots of its buckets. A pivot's text is sent once to each task that needs it."""
-    pairs = followers.select("node", "pivot").distinct().join(texts, "node")
-    pivots = texts.toDF("pivot", "own_text").join(followers.select("pivot").distinct(), "pivot")
-    rows = pairs.unionByName(pivots, allowMissingColumns=True)
-    rows = with_group_values(rows, "pivot", {"pivot_text": F.max("own_text")}, spread_by="node")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (chunk for batch in batches for chunk in chunks(batch, "text")):
@@ -165,7 +159,8 @@ def _links_to_pivots(followers: DataFrame, texts: DataFrame, spec: NearDuplicate
             alike = [probability_jaccard(shingles, *pair) >= spec.least_similarity for pair in partners]
             yield pa.record_batch({"a": chunk["node"], "b": chunk["pivot"]}).filter(pa.array(alike))
 
-    pairs = rows.where("node is not null").select("node", "pivot", "text", "pivot_text")
+    pairs = followers.select("node", "pivot").distinct().join(texts, "node")
+    pairs = salted_join(pairs, texts.toDF("pivot", "pivot_text"), ["pivot"], spread_by="node")
     return pairs.mapInArrow(verified, "a long, b long")
 
 
@@ -202,14 +197,14 @@ def _tiles(contested: DataFrame, texts: DataFrame, spec: NearDuplicateSpec) -> D
     areas = connected_components(contested.selectExpr("label as a", "rival as b").distinct())
     sized = texts.select("node", (F.octet_length("text") + ROW_OVERHEAD_BYTES).alias("bytes"))
     nodes = contested.select("node", "label").distinct().join(sized, "node")
-    nodes = nodes.unionByName(areas.toDF("label", "root"), allowMissingColumns=True)
-    nodes = with_group_values(nodes, "label", {"area": F.max("root"), "class_bytes": F.sum("bytes")}, "node")
+    nodes = lookup_join(nodes, areas.toDF("label", "area"), ["label"], spread_by="node")
+    nodes = materialized(with_group_values(nodes, "label", {"class_bytes": F.sum("bytes")}, spread_by="node"))
     layout = {
         "largest": F.max_by("label", F.struct("class_bytes", "label")),
         "own_blocks": F.ceil(F.max("class_bytes") / spec.block_bytes),
         "other_blocks": F.ceil((F.sum("bytes") - F.max("class_bytes")) / spec.block_bytes),
     }
-    nodes = with_group_values(materialized(nodes.where("node is not null")), "area", layout, spread_by="node")
+    nodes = with_group_values(nodes, "area", layout, spread_by="node")
     placed = nodes.selectExpr(
         "node",
         "label",

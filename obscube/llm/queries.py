@@ -46,7 +46,7 @@ def piece_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> PieceC
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of exact and near copies, so that a corpus can keep one of each."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return near_duplicate_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id")
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
