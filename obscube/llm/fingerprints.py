@@ -11,7 +11,6 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +36,16 @@ def fingerprint(text: Column) -> Column:
 
 
 def difference(first: Column, second: Column) -> Column:
-    """How far two digests are apart, from 0 to ``MAX_DIFFERENCE``. It is null if either is null."""
-    return F.arrow_udf(_differences, "long")(first, second)
+    """How far two digests are apart, from 0 to ``MAX_DIFFERENCE``. It is null if either is null.
+
+    This is a plain Spark expression, so it can stand in a filter or a join condition.
+    """
+    headers = F.zip_with(*(_numbers(F.substring(d, 1, 2 * HEADER_BYTES), 2) for d in (first, second)), _header_cost)
+    bodies = F.zip_with(*(_numbers(F.right(d, F.lit(BUCKETS // 2)), 8) for d in (first, second)), _body_cost)
+    total = F.aggregate(F.concat(headers, bodies), F.lit(0).cast("long"), lambda total, cost: total + cost)
+    misfit = F.abs(F.length(first) - 2 * DIGEST_BYTES) + F.abs(F.length(second) - 2 * DIGEST_BYTES)
+    complaint = F.raise_error(f"a fingerprint has {2 * DIGEST_BYTES} hex digits")
+    return F.when(misfit == 0, F.least(total, F.lit(MAX_DIFFERENCE))).when(misfit > 0, complaint)
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -81,20 +88,21 @@ def _encode(counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ceil(np.log1p(lengths) / np.log(1.5)), ratios, body]).astype(np.uint8)
 
 
-def _differences(first: pa.Array, second: pa.Array) -> pa.Array:
-    """A step in the header is cheap, as it may be rounding, and more cost 12 each. Opposite quartiles cost double."""
-    left, right = _decode(first), _decode(second)
-    steps = np.abs(left[:, :HEADER_BYTES] - right[:, :HEADER_BYTES])
-    total = np.where(steps <= 1, steps, 12 * (steps - 1)).sum(axis=1)
-    for shift in (0, 2, 4, 6):
-        gaps = np.abs((left[:, HEADER_BYTES:] >> shift & 3) - (right[:, HEADER_BYTES:] >> shift & 3))
-        total += np.where(gaps == 3, 6, gaps).sum(axis=1)
-    missing = pc.or_(first.is_null(), second.is_null()).to_numpy(zero_copy_only=False)
-    return pa.array(np.minimum(total, MAX_DIFFERENCE), mask=missing)
+def _numbers(hex_digits: Column, width: int) -> Column:
+    groups = F.regexp_extract_all(hex_digits, F.lit("." * width), 0)
+    return F.transform(groups, lambda digits: F.conv(digits, 16, 10).cast("long"))
+
+
+def _header_cost(a: Column, b: Column) -> Column:
+    """One step is cheap, as it may be rounding. Further steps cost 12 each."""
+    steps = F.abs(a - b)
+    return F.greatest(steps, 12 * (steps - 1))
 
 
-def _decode(digests: pa.Array) -> np.ndarray:
-    listed = digests.fill_null("00" * DIGEST_BYTES).to_pylist()
-    if any(len(digest) != 2 * DIGEST_BYTES for digest in listed):
-        raise ValueError(f"a fingerprint has {2 * DIGEST_BYTES} hex digits")
-    return np.frombuffer(bytes.fromhex("".join(listed)), np.uint8).reshape(-1, DIGEST_BYTES).astype(np.int16)
+def _body_cost(a: Column, b: Column) -> Column:
+    """For sixteen buckets at once: 1 or 2 for codes that far apart, and 6 for opposite quartiles."""
+    differs = a.bitwiseXOR(b)
+    low, high = (F.shiftright(differs, bit).bitwiseAND(0x55555555) for bit in (0, 1))
+    is_outer = F.bitwise_not(a.bitwiseXOR(F.shiftright(a, 1)))
+    two_apart, opposite = high.bitwiseAND(F.bitwise_not(low)), high.bitwiseAND(low).bitwiseAND(is_outer)
+    return (F.bit_count(low) + 2 * F.bit_count(two_apart) + 5 * F.bit_count(opposite)).cast("long")
