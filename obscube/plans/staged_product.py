@@ -33,7 +33,7 @@ class StagedProduct:
     def axes(self) -> DataFrame:
         """The product's ``axis_table``."""
         in_step = self._axes.notes() == self.cells.notes()
-        return self._axes.read() if in_step else axis_table(self.cells.read())
+        return self._axes.read() if in_step else checkpointed(axis_table(self.cells.read()))
 
     def write(self, product: DataFrame) -> None:
         """Store a normalised product, replacing any earlier copy."""
@@ -64,8 +64,7 @@ class StagedProduct:
             newer = changes.join(applied, cell, "left").where(f"applied is null or applied < {DELIVERY_ID}")
             changes = checkpointed(newer.drop("applied"))
 
-        # The axes may have to come from the cells, so they are computed before any of those is replaced.
-        revision, axes = uuid.uuid4().hex, checkpointed(self.axes().unionByName(axis_table(changes)).distinct())
+        revision, axes = uuid.uuid4().hex, self.axes().unionByName(axis_table(changes)).distinct()
         rows = _with_tiles(changes) if MAP_TILE in stored.columns else changes
         concurrently(
             self.spark,
