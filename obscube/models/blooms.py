@@ -30,11 +30,14 @@ def phase_means(windows: DataFrame) -> DataFrame:
     return days.groupBy("id").agg(*means)
 
 
-def score_blooms(known: DataFrame, unknown: DataFrame, features: list[str], penalty: float = 0.02) -> DataFrame:
+def score_blooms(
+    known: DataFrame, unknown: DataFrame, features: list[str], penalty: float = 0.02, max_iterations: int = 1000
+) -> DataFrame:
     """Add to ``unknown`` the ``probability`` of a bloom, learned from the ``is_bloom`` column of ``known``.
 
     The model is a logistic regression with an elastic-net penalty. A missing feature takes its mean over
     the known samples, so every sample gets a score. If only one class is known, all get its smoothed share.
+    It is an error if the fit has not converged before ``max_iterations``.
     """
     names = list(map(quoted, features))
     samples, blooms, *means = known.selectExpr("count(*)", "count_if(is_bloom)", *(f"avg({n})" for n in names)).first()
@@ -42,6 +45,8 @@ def score_blooms(known: DataFrame, unknown: DataFrame, features: list[str], pena
         return unknown.withColumn("probability", F.lit((blooms + 1) / (samples + 2)))
     vector = array_to_vector(F.array(*(F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(names, means))))
     examples = known.select(vector.alias("features"), F.col("is_bloom").cast("double").alias("label"))
-    model = LogisticRegression(regParam=penalty, elasticNetParam=0.5, maxIter=25, tol=1e-4).fit(examples)
+    model = LogisticRegression(regParam=penalty, elasticNetParam=0.5, maxIter=max_iterations, tol=1e-4).fit(examples)
+    if model.summary.totalIterations >= max_iterations:
+        raise RuntimeError(f"the bloom model did not converge in {max_iterations} iterations")
     scored = model.transform(unknown.withColumn("features", vector))
     return scored.select(*map(quoted, unknown.columns), vector_to_array(F.col("probability"))[1].alias("probability"))

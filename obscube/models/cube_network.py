@@ -1,8 +1,9 @@
 """A small three-dimensional convolutional network, trained on cubes with data parallelism.
 
-Spark standardises, packs and shards the samples. In each epoch every task takes minibatch steps on its
-own shard, starting from the same weights, and a Spark aggregate averages the results (local SGD; Stich,
-2019). Only the weight vector, whose size the architecture fixes, is ever collected.
+Spark standardises and packs the samples, and a seeded hash of the id deals them into batches. For each
+step, tasks compute the gradient over their part of one batch, a Spark aggregate sums those, and Adam
+moves the weights. The sum is the same however the batch is split, so neither the size of the cluster nor
+the partitioning changes the model. Only one gradient, whose size the architecture fixes, is ever collected.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obscube.cluster import checkpointed, map_concurrently
+from obscube.cluster import map_concurrently, scratch_folder
 from obscube.functions.columns import POSITIONS, quoted, sql_double
 from obscube.operators.tensors import training_rows
 from obscube.sources.tables import Table
@@ -25,9 +26,8 @@ from obscube.sources.tables import Table
 KERNEL = 3
 FILTERS = 16
 HIDDEN_UNITS = 16
-MINIBATCH = 32
-MIN_SHARD_SAMPLES = 1_000
-MAX_SHARD_SAMPLES = 50_000
+# How many samples a task holds in its arrays at a time.
+SAMPLES_AT_ONCE = 128
 
 # A column's mean and standard deviation, by name.
 Scales = Mapping[str, Sequence[float]]
@@ -58,7 +58,7 @@ class Architecture:
         return np.concatenate(layers)
 
     def evaluate(self, weights: np.ndarray, rows: pa.RecordBatch, learn: bool = False) -> np.ndarray:
-        """The outputs for some samples or, to ``learn``, the gradient of half their mean squared error."""
+        """The outputs for some samples or, to ``learn``, the gradient of half their summed squared error."""
         ends = np.cumsum([math.prod(shape) for shape in self.layer_shapes])
         conv, dense, head = (part.reshape(shape) for part, shape in zip(np.split(weights, ends), self.layer_shapes))
         cubes = rows["features"].flatten().fill_null(0.0).to_numpy().reshape(len(rows), *self.cube_shape)
@@ -72,7 +72,7 @@ class Architecture:
         if not learn:
             return output[:, 0]
 
-        d_output = (output - rows["target"].to_numpy()[:, None]) / len(rows)
+        d_output = output - rows["target"].to_numpy()[:, None]
         d_hidden = d_output @ head[:-1].T * (hidden > 0)
         d_maps = (d_hidden @ dense[:FILTERS].T)[:, None, :] * (maps > 0) / maps.shape[1]
         parts = [
@@ -97,18 +97,21 @@ class CubeNetwork:
     target_scales: Scales
 
     def predict(self, cube: DataFrame, metadata: DataFrame) -> DataFrame:
-        """``id`` and ``prediction`` for every id that has a cube of the trained shape and metadata."""
+        """``id`` and ``prediction`` for every id that has a cube and metadata. Another shape is an error."""
         architecture, weights = self.architecture, self.weights
         mean, deviation = self.target_scales["target"]
 
         def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in _minibatches(batches, 8 * MINIBATCH):
+            for rows in _few_at_a_time(batches):
                 outputs = mean + deviation * architecture.evaluate(weights, rows)
                 yield pa.record_batch({"id": rows["id"], "prediction": outputs})
 
         samples = training_rows(_scaled(cube, self.cube_scales), _scaled(metadata, self.meta_scales))
-        fitting = samples.where(F.col("shape") == F.lit(list(architecture.cube_shape)))
-        return fitting.mapInArrow(score, f"id {dict(cube.dtypes)['id']}, prediction double")
+        trained = list(architecture.cube_shape)
+        complaint = F.format_string(f"id %s has shape %s, not the trained {trained}", "id", F.expr("string(shape)"))
+        features = F.when(F.col("shape") == F.lit(trained), F.col("features")).otherwise(F.raise_error(complaint))
+        checked = samples.select("id", "meta", features.alias("features"))
+        return checked.mapInArrow(score, f"id {dict(cube.dtypes)['id']}, prediction double")
 
     def skill(self, cube: DataFrame, metadata: DataFrame, target: DataFrame) -> DataFrame:
         """One row: the ``rmse`` on some ``samples``, and the ``baseline_rmse`` of always guessing the training mean."""
@@ -133,48 +136,53 @@ class CubeNetwork:
 
 
 def train_cube_network(
-    cube: DataFrame, metadata: DataFrame, target: DataFrame, epochs: int = 8, learning_rate: float = 0.01, seed: int = 0
+    cube: DataFrame,
+    metadata: DataFrame,
+    target: DataFrame,
+    epochs: int = 12,
+    batches: int = 4,
+    learning_rate: float = 0.03,
+    seed: int = 0,
 ) -> CubeNetwork:
-    """Fit the column ``target`` from cubes of one shape and their metadata. Gaps count as the channel's mean."""
+    """Fit the column ``target`` from cubes of one shape and their metadata. Gaps count as the channel's mean.
+
+    Each epoch reads every sample once, in ``batches`` steps. More batches give more steps for the same reading.
+    """
     spark, tables = cube.sparkSession, (cube, metadata, target.select("id", "target").dropna())
     scales = map_concurrently(spark, _scales, tables)
-    samples = checkpointed(training_rows(*map(_scaled, tables, scales)))
-    count, shape, largest = samples.agg(F.count("*"), F.min("shape"), F.max("shape")).first()
-    if count == 0 or shape != largest:
-        raise ValueError(f"training needs cubes of one shape, but there are {count} from {shape} to {largest}")
-    busy_cores = min(spark.sparkContext.defaultParallelism, count // MIN_SHARD_SAMPLES)
-    shards = samples.repartition(max(busy_cores, math.ceil(count / MAX_SHARD_SAMPLES)), "id")
-    shards = checkpointed(shards.sortWithinPartitions(F.xxhash64("id", F.lit(seed))))
-
-    architecture = Architecture(shape, len(scales[1]))
-    weights = architecture.initial_weights(seed)
-    for epoch in range(epochs):
-        weights = _train_epoch(shards, architecture, weights, learning_rate * (1 - epoch / epochs))
+    folder, batch = scratch_folder(spark, "samples"), F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(batches))
+    dealt = training_rows(*map(_scaled, tables, scales)).withColumn("batch", batch)
+    dealt.write.partitionBy("batch").parquet(folder)
+    samples = spark.read.schema(dealt.schema).parquet(folder)
+    counts = samples.groupBy("batch").agg(F.count("*"), F.min("shape"), F.max("shape")).collect()
+    shapes = sorted({tuple(shape) for _, _, *extremes in counts for shape in extremes})
+    if len(shapes) != 1:
+        raise ValueError(f"training needs cubes of one shape, but there are {shapes}")
+
+    architecture = Architecture(shapes[0], len(scales[1]))
+    weights, momentum, energy = architecture.initial_weights(seed), 0.0, 0.0
+    steps = sorted(row[:2] for row in counts) * epochs
+    for step, (number, size) in enumerate(steps, 1):
+        gradient = _summed_gradient(samples.where(F.col("batch") == number), architecture, weights) / size
+        momentum, energy = 0.8 * momentum + 0.2 * gradient, 0.99 * energy + 0.01 * gradient**2
+        rate = learning_rate * (1 - (step - 1) / len(steps))
+        weights = weights - rate * momentum / (1 - 0.8**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
     return CubeNetwork(architecture, weights, *scales)
 
 
-def _train_epoch(shards: DataFrame, architecture: Architecture, start: np.ndarray, rate: float) -> np.ndarray:
-    """One pass of Adam over every shard, then the mean of the shards' weights by their sizes."""
-
-    def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, momentum, energy, samples = start, 0.0, 0.0, 0
-        for step, rows in enumerate(_minibatches(batches, MINIBATCH), 1):
-            gradient = architecture.evaluate(weights, rows, learn=True)
-            momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
-            weights = weights - rate * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
-            samples += len(rows)
-        sizes = np.full(len(weights), samples)
-        yield pa.record_batch({"position": np.arange(len(weights)), "weight": weights, "samples": sizes})
+def _summed_gradient(samples: DataFrame, architecture: Architecture, weights: np.ndarray) -> np.ndarray:
+    def partial_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gradients = (architecture.evaluate(weights, rows, learn=True) for rows in _few_at_a_time(batches))
+        yield pa.record_batch({"position": np.arange(len(weights)), "slope": sum(gradients, np.zeros(len(weights)))})
 
-    trained = shards.mapInArrow(descend, "position long, weight double, samples long")
-    averaged = trained.groupBy("position").agg(F.expr("sum(weight * samples) / sum(samples) as weight"))
-    return averaged.toArrow().sort_by("position")["weight"].to_numpy()
+    parts = samples.select("features", "meta", "target").mapInArrow(partial_sum, "position long, slope double")
+    return parts.groupBy("position").sum("slope").toArrow().sort_by("position")[1].to_numpy()
 
 
-def _minibatches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _few_at_a_time(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for offset in range(0, len(batch), size):
-            yield batch.slice(offset, size)
+        for offset in range(0, len(batch), SAMPLES_AT_ONCE):
+            yield batch.slice(offset, SAMPLES_AT_ONCE)
 
 
 def _scales(table: DataFrame) -> Scales:

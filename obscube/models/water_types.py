@@ -21,15 +21,15 @@ def water_types(
     order_by: str,
     clusters: int = 4,
     unsettled_share: float = 0.01,
-    max_iterations: int = 100,
+    max_iterations: int = 1000,
 ) -> DataFrame:
     """For each id that has all bands, its ``water_type`` and its ``distance`` to the mean of that type.
 
     Types are numbered by their mean of the band ``order_by``. Lloyd's iterations start from the groups
     cut at that band's quantiles, so the result needs no seed and is never worse than that cut; Spark ML's
     k-means cannot be given a start. Each iteration is one aggregate, and they end once at most
-    ``unsettled_share`` of the points would still move. There are fewer types than asked only if there
-    are fewer distinct points.
+    ``unsettled_share`` of the points would still move. It is an error if that takes more than
+    ``max_iterations``. There are fewer types than asked only if there are fewer distinct points.
     """
     coordinates, band = [f"x{index}" for index in range(len(bands))], list(bands).index(order_by)
     points = checkpointed(spectra.select("id", *map(quoted, bands)).toDF("id", *coordinates).dropna())
@@ -47,6 +47,8 @@ def water_types(
         if iteration > 0 and len(centres) == len(means) and moved <= unsettled_share * size:
             break
         assignment, means = nearest, new_means
+    else:
+        raise RuntimeError(f"the water types did not settle in {max_iterations} iterations")
 
     ranked = sorted(means, key=lambda cluster: (means[cluster][band], means[cluster]))
     numbers = " ".join(f"when {cluster} then {rank}" for rank, cluster in enumerate(ranked))

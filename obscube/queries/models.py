@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from obscube.cluster import checkpointed, concurrently
+from obscube.cluster import checkpointed, concurrently, materialized
 from obscube.functions.calendar import time_literal
 from obscube.functions.columns import CLOUD_MASK, LAND_MASK, POSITIONS
 from obscube.models import blooms, cube_network, ridge
 from obscube.models.water_types import water_types
+from obscube.operators.anchors import locate, shape_votes, winning_shape
 from obscube.operators.channels import take_logarithms
 from obscube.operators.cutting import match_observations
 from obscube.operators.grids import Grid
+from obscube.operators.moving_means import moving_means
 from obscube.plans import stages
 from obscube.plans.run_folder import RunFolder
 from obscube.queries.catalog import (
@@ -63,6 +66,26 @@ def predict_unmeasured_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_predictions(run, predictions)
 
 
+def map_target_over_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ridge model's log prediction for every cell and day of the satellite grid, stored as a gridded product.
+
+    A cell has the features that a sample there would have. It gets no prediction if one is missing, or if its
+    window lacks the shape that the training windows have.
+    """
+    catalog, run = Catalog(spark, data_dir), new_run(spark)
+    samples, reflectance, *models = catalog.samples_and_grids(REFLECTANCE, NUTRIENTS, PHYSICS)
+    model, shape, features = concurrently(
+        spark,
+        lambda: _stored_regression(run, samples, [reflectance, *models]),
+        lambda: winning_shape(shape_votes(locate(samples, reflectance.axes, REFLECTANCE.window))),
+        lambda: collocate(materialized(moving_means(reflectance, REFLECTANCE.window)), models),
+    )
+    prediction = F.when(F.array("n_lat", "n_lon") == F.lit(list(shape or (0, 0))), ridge.ridge_prediction(model))
+    maps = run.staged("target_map")
+    maps.write(materialized(features.select("time", "lat", "lon", prediction.alias("log_prediction"))))
+    return maps.cells.read().select("time", "lat", "lon", "log_prediction")
+
+
 def classify_blooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each later sample is a bloom, learned from the fetched windows of the earlier ones."""
     catalog = Catalog(spark, data_dir)
@@ -88,8 +111,9 @@ def train_cube_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a convolutional network on aligned reflectance and nutrient cubes, and score the requested points.
 
     Their cubes take the training run's window shapes and floors, so that the network sees like inputs.
-    Every numbered point has a row, with a null prediction if it has no cube. ``held_out_rmse`` is the
-    error to expect on the log scale, and ``baseline_rmse`` that of always guessing the mean.
+    Every numbered point has a row, with a null prediction if it has no cube. The network learns from all
+    samples. ``held_out_rmse`` is the error on the log scale of a second one, on the samples kept from it,
+    and ``baseline_rmse`` that of always guessing the mean.
     """
     catalog, training, scoring = Catalog(spark, data_dir), new_run(spark), new_run(spark)
     optics_steps = ChannelSpec(masks=[CLOUD_MASK], fill_value=None)
@@ -112,12 +136,16 @@ def train_cube_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_network(run: RunFolder) -> Row:
-    """Store a network trained on a run's datasets, and return its skill on the samples held out."""
+    """Store a network trained on all of a run's samples, and return the skill of one that did not see a fifth."""
     inputs, target = _network_inputs(run), run.dataset(TARGET).read()
     held_out = F.xxhash64("id") / 2.0**64 + 0.5 < HELD_OUT_SHARE
-    network = cube_network.train_cube_network(*inputs, target.where(~held_out))
-    network.save(run.dataset("network"))
-    return network.skill(*inputs, target.where(held_out)).first()
+    train = partial(cube_network.train_cube_network, *inputs)
+    skill, _ = concurrently(
+        run.spark,
+        lambda: train(target.where(~held_out)).skill(*inputs, target.where(held_out)).first(),
+        lambda: train(target).save(run.dataset("network")),
+    )
+    return skill
 
 
 def _regression_features(points: DataFrame, grids: list[Grid]) -> DataFrame:

@@ -5,8 +5,8 @@ from obscube.queries.products_sql import SURFACE_NUTRIENTS
 from obscube.queries.sql_parts import BANDS, NUTRIENTS, PHYSICS, REFLECTANCE, at_nearest_cell, cut, each, placed
 
 
-def _features(points: str) -> str:
-    windows = cut(placed(points, REFLECTANCE), REFLECTANCE, BANDS)
+def _features(points: str, shape: str = "") -> str:
+    windows = cut(placed(points, REFLECTANCE, shape=shape), REFLECTANCE, BANDS)
     return f"""
     SELECT * FROM (SELECT id FROM ({points}))
     LEFT JOIN (SELECT id, {each("avg(@) AS mean_@", BANDS)} FROM ({windows}) GROUP BY id) USING (id)
@@ -17,3 +17,12 @@ def _features(points: str) -> str:
 SAMPLE_FEATURES = _features(STANDARD_OBSERVATIONS)
 
 POINT_FEATURES = _features(NUMBERED_POINTS)
+
+GRID_CELLS = f"""
+SELECT row_number() OVER (ORDER BY time, lat, lon) AS id, *
+FROM {each(f"(SELECT DISTINCT @ FROM ({REFLECTANCE}))", ("time", "lat", "lon"))}"""
+
+_TRAINING_SHAPE = f"""
+(SELECT first([n_lat, n_lon]) FROM ({placed(STANDARD_OBSERVATIONS, REFLECTANCE)}) WHERE status = 'matched')"""
+
+CELL_FEATURES = _features(GRID_CELLS, _TRAINING_SHAPE)

@@ -10,7 +10,7 @@ from obscube.models.blooms import score_blooms
 from obscube.models.ridge import fit_ridge, ridge_prediction
 from obscube.models.water_types import water_types
 from obscube.queries import models, models_sql, observations_sql, reports_sql, targets_sql
-from tests.builders import frame, listed
+from tests.builders import configured, frame, listed
 from tests.comparison import run_sql
 
 
@@ -42,6 +42,15 @@ def test_the_regression_and_its_predictions_equal_a_direct_solution(spark, awkwa
     np.testing.assert_allclose(predictions, np.c_[expected, np.exp(expected)])
 
 
+def test_the_map_predicts_each_cell_as_if_a_sample_lay_there(spark, awkward_dir):
+    intercept, weights, means, deviations, _ = least_squares_ridge(awkward_dir)
+    cells, features = (by_id(run_sql(sql, awkward_dir)) for sql in (models_sql.GRID_CELLS, models_sql.CELL_FEATURES))
+    expected = cells.assign(log_prediction=intercept + ((features - means) / deviations) @ weights)
+    assert 0 < expected.log_prediction.count() < len(expected)
+    maps = models.map_target_over_grid(spark, awkward_dir).toArrow().to_pandas().sort_values(list(cells))
+    pd.testing.assert_frame_equal(maps.reset_index(drop=True), expected.reset_index(drop=True))
+
+
 def test_a_constant_feature_has_no_weight_and_no_rows_give_no_model(spark):
     rows = frame(spark, "x double, c double, y double", [(x, 0.1, 2 * x + 1) for x in range(7)] + [(None, 0.1, 99)])
     model = fit_ridge(rows, ["x", "c"], "y", penalty=0)
@@ -73,6 +82,15 @@ def test_one_known_class_gives_a_constant_score(spark):
     assert listed(score_blooms(samples.limit(0), samples, ["x"]), "probability") == [0.5, 0.5]
 
 
+def test_a_fit_that_has_not_converged_is_an_error(spark):
+    points = [(n, n % 3 == 0 or n > 40, n**3, n % 3) for n in range(60)]
+    samples = frame(spark, "id long, is_bloom boolean, a double, b double", points)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        score_blooms(samples, samples, ["a", "b"], max_iterations=1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        water_types(samples, ["a", "b"], order_by="a", max_iterations=2)
+
+
 def test_water_types_are_settled_and_beat_a_cut_at_the_quartiles(spark, data_root):
     points = by_id(run_sql(reports_sql.WINDOW_FEATURES, f"{data_root}/sf0.01"))[models.BAND_MEANS].dropna()
     types = by_id(models.cluster_water_types(spark, f"{data_root}/sf0.01"))
@@ -108,19 +126,37 @@ def test_the_networks_gradient_matches_finite_differences():
     weights = architecture.initial_weights(seed=1)
 
     def loss(at):
-        return np.mean((architecture.evaluate(at, rows) - rows["target"].to_numpy()) ** 2) / 2
+        return np.sum((architecture.evaluate(at, rows) - rows["target"].to_numpy()) ** 2) / 2
 
     slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
     np.testing.assert_allclose(architecture.evaluate(weights, rows, learn=True), slopes, atol=1e-7)
 
 
-def test_a_network_trained_in_shards_learns_a_spatial_pattern_that_means_cannot_show(spark, run):
-    cells = spark.range(3600 * 32).selectExpr(
+def tilted_cubes(spark, samples):
+    """Cubes, metadata and a target that follows each cube's slope from south to north."""
+    cells = spark.range(samples * 32).selectExpr(
         "id div 32 as id", "int(id div 8 % 4) as lat_i", "int(id div 2 % 4) as lon_i", "int(id % 2) as time_i"
     )
     cube = cells.selectExpr("*", "sin(id) * (lat_i - 1.5) + cos(7 * id) + randn(1) / 5 as v")
-    metadata = spark.range(3600).selectExpr("id", "sin(3.3 * id) as season")
-    target = metadata.selectExpr("id", "10 + 3 * sin(id) + season as target")
+    metadata = spark.range(samples).selectExpr("id", "sin(3.3 * id) as season")
+    return cube, metadata, metadata.selectExpr("id", "10 + 3 * sin(id) + season as target")
+
+
+def test_the_network_is_the_same_on_one_partition_and_on_eight_and_refuses_other_shapes(spark):
+    cube, metadata, target = tilted_cubes(spark, 400)
+    predictions = []
+    for partitions in (1, 8):
+        layout = {"spark.sql.files.minPartitionNum": partitions, "spark.sql.adaptive.enabled": partitions == 1}
+        with configured(spark, layout):
+            network = cube_network.train_cube_network(cube.repartition(partitions, "id"), metadata, target, epochs=2)
+        predictions.append(listed(network.predict(cube, metadata), "prediction", "id"))
+    np.testing.assert_allclose(*predictions, rtol=1e-8)
+    with pytest.raises(Exception, match=r"id 7 has shape \[3, 4, 2, 1\]"):
+        network.predict(cube.where("id != 7 or lat_i < 3"), metadata).collect()
+
+
+def test_the_network_learns_a_spatial_pattern_that_means_cannot_show(spark, run):
+    cube, metadata, target = tilted_cubes(spark, 3600)
     cube_network.train_cube_network(cube, metadata, target.where("id < 3000")).save(run.dataset("network"))
 
     scores = cube_network.CubeNetwork.load(run.dataset("network")).predict(cube.where("id >= 3000"), metadata)
