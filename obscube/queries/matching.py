@@ -7,15 +7,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obscube.cluster import checkpointed
+from obscube.cluster import checkpointed, map_concurrently
 from obscube.operators import anchors, cutting
 from obscube.operators.tensors import labelled_union
 from obscube.plans import stages
 from obscube.plans.match_store import MatchStore
 from obscube.queries.catalog import (
     COARSE_WINDOW,
+    COLOUR,
+    FETCHED_WINDOW,
     FORTNIGHT_WINDOW,
     LOOKBACK_WINDOW,
+    MODEL,
     NUTRIENTS,
     PHYSICS,
     REFLECTANCE,
@@ -24,8 +27,8 @@ from obscube.queries.catalog import (
     Catalog,
     new_run,
 )
-from obscube.reports.matching import match_outcomes, match_totals
-from obscube.specs import DatasetSpec, WindowSpec
+from obscube.reports.matching import losses, match_outcomes, match_totals
+from obscube.specs import DatasetSpec, ProductSpec, WindowSpec
 
 
 def all_products_spec(catalog: Catalog) -> DatasetSpec:
@@ -61,6 +64,25 @@ def match_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union(outcomes, "product")
 
 
+def run_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the matching stage, and count all it loses: sheet lines by reason, and observations by product and cause."""
+    catalog, run = Catalog(spark, data_dir), new_run(spark)
+    placed = {name: run.matches(name).anchors.read() for name in stages.match_products(run, all_products_spec(catalog))}
+    return losses(catalog.lines(), run.observations().read(), placed)
+
+
+def audit_fetched_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the fetched windows that no longer fit their sample, and list the samples still without one."""
+    catalog, run = Catalog(spark, data_dir), new_run(spark)
+    samples, complete = catalog.samples(), replace(FETCHED_WINDOW, require_full=True)
+
+    def admit(product: ProductSpec) -> tuple[str, DataFrame]:
+        windows = catalog.windows(product)
+        return product.name, stages.admit_fetched_windows(run, replace(product, window=complete), windows, samples)
+
+    return labelled_union(dict(map_concurrently(spark, admit, (COLOUR, MODEL))), "product")
+
+
 def overwrite_existing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a run folder holds after matching, after narrowing the window, and after doing so with overwrite."""
     catalog, run = Catalog(spark, data_dir), new_run(spark)
@@ -69,7 +91,7 @@ def overwrite_existing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for number, (window, overwrite) in enumerate([(WindowSpec(), False), (narrow, False), (narrow, True)], 1):
         spec = DatasetSpec(catalog.sheet(), [catalog.located(REFLECTANCE, window=window)])
         stages.match_products(run, spec, overwrite)
-        totals[number] = stored_totals(run.matches(REFLECTANCE.name))
+        totals[number] = checkpointed(stored_totals(run.matches(REFLECTANCE.name)))
     return labelled_union(totals, "run_no")
 
 

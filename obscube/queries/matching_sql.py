@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from obscube.queries.observations_sql import REJECTED_LINES
 from obscube.queries.observations_sql import STANDARD_OBSERVATIONS as SAMPLES
 from obscube.queries.products_sql import SURFACE_NUTRIENTS
 from obscube.queries.sql_parts import (
@@ -34,6 +35,24 @@ def _nearest(grid: str) -> str:
     return f"SELECT id, cell_lat, cell_lon, cell_time, status != 'too_far' AS \"within\" FROM ({placed(SAMPLES, grid)})"
 
 
+def _audited(table: str) -> str:
+    return f"""
+    WITH tested AS MATERIALIZED (
+        SELECT id, count(DISTINCT w.lat)::INTEGER AS n_lat, count(DISTINCT w.lon)::INTEGER AS n_lon,
+               count(DISTINCT w.time)::INTEGER AS n_time, n_lat * n_lon * n_time - count(w.id) AS absent_cells,
+               CASE WHEN count(w.id) = 0 THEN 'unfetched'
+                    WHEN count(s.id) = 0 THEN 'orphan'
+                    WHEN min(abs(w.lat - s.lat)) >= 0.1 OR min(abs(w.lon - s.lon)) >= 0.1
+                         OR min(abs(epoch_us(w.time) - epoch_us(s.time))) >= 86400000000 THEN 'too_far'
+                    WHEN n_time != 21 THEN 'incomplete_time' END AS fault
+        FROM {table} AS w FULL JOIN ({SAMPLES}) AS s USING (id) GROUP BY id)
+    SELECT id, coalesce(fault, if([n_lat, n_lon] = (
+               SELECT [n_lat, n_lon] FROM tested WHERE fault IS NULL GROUP BY n_lat, n_lon
+               ORDER BY count(*) DESC, n_lat * n_lon DESC, n_lat DESC LIMIT 1), 'usable', 'clipped')) AS status,
+           n_lat, n_lon, n_time, absent_cells
+    FROM tested"""
+
+
 DEFAULT_ANCHORS = placed(SAMPLES, REFLECTANCE)
 FORTNIGHT_ANCHORS = placed(SAMPLES, REFLECTANCE, 0.06, 14, 14, full=True)
 
@@ -49,6 +68,22 @@ PRODUCT_OUTCOMES = labelled(
     winds=_outcomes(placed(SAMPLES, WINDS, 0.06, 3, 0), WINDS, ("u10", "v10")),
 )
 
+RUN_LOSSES = f"""
+SELECT source, outcome, sum(items)::BIGINT AS items,
+       sum(items) / nullif(sum(sum(items)) OVER (PARTITION BY source), 0) AS share
+FROM (
+    SELECT product AS source, status AS outcome, 1 AS items FROM ({PRODUCT_OUTCOMES})
+    UNION ALL SELECT 'observations', reason, 1 FROM ({REJECTED_LINES})
+    UNION ALL SELECT 'observations', 'kept', 1 FROM ({SAMPLES})
+    UNION ALL SELECT 'observations', unnest([
+        'kept', 'missing_id', 'superseded', 'unreadable_position', 'unreadable_time', 'missing_position',
+        'missing_time', 'missing_target']), 0
+    UNION ALL SELECT product, unnest(['matched', 'too_far', 'incomplete_time', 'clipped']), 0
+              FROM (SELECT unnest(['reflectance', 'nutrients', 'physics', 'winds']) AS product))
+GROUP BY source, outcome"""
+
+FETCHED_WINDOW_AUDIT = labelled("product", colour=_audited("colour_windows"), model=_audited("model_windows"))
+
 TOTALS_BY_RUN = f"""
 SELECT unnest([1, 2]) AS run_no, *
 FROM (SELECT {OUTCOME_TOTALS} FROM ({_outcomes(DEFAULT_ANCHORS, REFLECTANCE, BANDS)}))

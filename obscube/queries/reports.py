@@ -95,6 +95,11 @@ def value_origin_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.value_origins(colour, fit_floors(colour, COLOUR.variables, 0.01))
 
 
+def validate_gap_filling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of filling the colour channels, by axis and gap length, to choose the axes worth filling."""
+    return windows.gap_filling_errors(Catalog(spark, data_dir).windows(COLOUR))
+
+
 def lagged_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each nutrient on each of the 30 days before a sample correlates with the log target."""
     samples, grid = Catalog(spark, data_dir).samples_and_grids(NUTRIENTS)

@@ -40,6 +40,22 @@ def _land_patterns(table: str, names: Sequence[str]) -> str:
     GROUP BY station_id"""
 
 
+def _withheld(axis: str) -> str:
+    same_line = ", ".join(other for other in ("lat", "lon", "time") if other != axis)
+    return f"""
+    WITH present AS MATERIALIZED (
+        FROM ({sql.ranked(COLOUR)}) UNPIVOT (value FOR variable IN ({", ".join(COLOUR_NAMES)})))
+    SELECT variable, i1 - i0 - 1 AS gap_length, v0 + (v1 - v0) * (i - i0) / (i1 - i0) - v AS error
+    FROM (
+        SELECT id, variable, {same_line}, own.{axis}_i AS i, own.value AS v,
+               max(other.{axis}_i) FILTER (other.{axis} < own.{axis}) AS i0,
+               min(other.{axis}_i) FILTER (other.{axis} > own.{axis}) AS i1,
+               arg_max(other.value, other.{axis}_i) FILTER (other.{axis} < own.{axis}) AS v0,
+               arg_min(other.value, other.{axis}_i) FILTER (other.{axis} > own.{axis}) AS v1
+        FROM present AS own JOIN present AS other USING (id, variable, {same_line}) GROUP BY ALL)
+    WHERE i0 IS NOT NULL AND i1 IS NOT NULL"""
+
+
 def _setting(degrees: float, days: int) -> str:
     statuses = each("count(*) FILTER (status = '@') AS @", ("matched", "too_far", "incomplete_time", "clipped"))
     return f"""
@@ -144,3 +160,8 @@ SELECT time, floor(lat)::INTEGER AS tile_lat, floor(lon)::INTEGER AS tile_lon, c
        count(DISTINCT (lat, lon)) AS cells, count(DISTINCT id) AS windows,
        min(lat) AS lat_min, max(lat) AS lat_max, min(lon) AS lon_min, max(lon) AS lon_max
 FROM ({DEFAULT_WINDOWS}) GROUP BY ALL"""
+
+GAP_FILLING_ERRORS = f"""
+SELECT variable, axis, gap_length, count(*) AS tested,
+       avg(abs(error)) AS mean_abs_error, sqrt(avg(error * error)) AS rmse
+FROM ({sql.labelled("axis", lat=_withheld("lat"), lon=_withheld("lon"), time=_withheld("time"))}) GROUP BY ALL"""

@@ -2,18 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obscube.functions.columns import AXES, all_missing, channels_of, column, sql_double
-from obscube.operators.anchors import CLIPPED, MATCHED, TOO_FAR, distinct_windows, locate, vote_rank, window_cells
+from obscube.operators.anchors import (
+    CLIPPED,
+    INCOMPLETE_TIME,
+    MATCHED,
+    TOO_FAR,
+    distinct_windows,
+    locate,
+    vote_rank,
+    window_cells,
+)
 from obscube.operators.grids import Grid
-from obscube.operators.observations import latest_lines
+from obscube.operators.observations import latest_lines, rejected_lines
+from obscube.operators.tensors import labelled_union
 from obscube.specs import WindowSpec
 
+MATCH_OUTCOMES = (MATCHED, TOO_FAR, INCOMPLETE_TIME, CLIPPED)
+LINE_OUTCOMES = (
+    "kept",
+    "missing_id",
+    "superseded",
+    "unreadable_position",
+    "unreadable_time",
+    "missing_position",
+    "missing_time",
+    "missing_target",
+)
+
 
 def window_sizes(windows: DataFrame) -> DataFrame:
     """Per window its ``cells`` and the ``present_cells`` in which any channel has a value."""
@@ -37,6 +59,24 @@ def match_totals(windows: DataFrame, unmatched_ids: DataFrame) -> DataFrame:
     )
 
 
+def losses(lines: DataFrame, observations: DataFrame, anchors: Mapping[str, DataFrame]) -> DataFrame:
+    """``source, outcome, items, share``: what became of the sheet's lines, and of the observations in each product.
+
+    Every usual outcome has a row, even if nothing ended that way. ``share`` is null if a source counts nothing.
+    """
+    rejected = rejected_lines(lines).selectExpr("reason as outcome")
+    fates = {"observations": (rejected.union(observations.selectExpr("'kept'")), LINE_OUTCOMES)}
+    fates |= {name: (placed.selectExpr("status as outcome"), MATCH_OUTCOMES) for name, placed in anchors.items()}
+
+    def tallied(items: DataFrame, outcomes: Sequence[str]) -> DataFrame:
+        zeros = lines.sparkSession.range(1).select(F.explode(F.lit(list(outcomes))), F.lit(0))
+        return items.withColumn("items", F.lit(1)).union(zeros)
+
+    rows = labelled_union({source: tallied(*fate) for source, fate in fates.items()}, "source")
+    counts = rows.groupBy("source", "outcome").agg(F.sum("items").alias("items"))
+    return counts.withColumn("share", F.expr("try_divide(items, sum(items) over (partition by source))"))
+
+
 def sweep_window_sizes(
     observations: DataFrame, grid: Grid, spec: WindowSpec, half_widths: Sequence[float], half_days: Sequence[int]
 ) -> DataFrame:

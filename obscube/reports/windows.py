@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from obscube.functions.columns import AXES, all_missing, channels_of, column
 from obscube.operators.gaps import trace_filling
+from obscube.operators.tensors import stack_channels
+from obscube.operators.windows import with_positions
 
 # A HyperLogLog sketch of 2 ** 14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -41,6 +43,29 @@ def value_origins(windows: DataFrame, floors: Mapping[str, float], axes: Sequenc
     return per_window.select("id", F.inline("tallies"))
 
 
+def gap_filling_errors(windows: DataFrame, axes: Sequence[str] = AXES) -> DataFrame:
+    """How well one pass of gap filling restores each measured value, had it been missing.
+
+    One row per ``variable``, ``axis`` and ``gap_length``, with the values ``tested``, their ``mean_abs_error`` and
+    ``rmse``. A withheld value is estimated from its two present neighbours, so all are tested in one shuffle on ``id``.
+    """
+    values = stack_channels(with_positions(windows)).where("value is not null")
+    trials = []
+    for axis in axes:
+        others = ", ".join(f"{other}_i" for other in AXES if other != axis)
+        line = f"over (partition by id, variable_i, {others} order by {axis}_i)"
+        i0, i1, v0, v1 = (f"{side}({name}) {line}" for name in (f"{axis}_i", "value") for side in ("lag", "lead"))
+        error = f"{v0} + ({v1} - {v0}) * ({axis}_i - {i0}) / ({i1} - {i0}) - value"
+        trials.append(f"struct('{axis}' as axis, {i1} - {i0} - 1 as gap_length, {error} as error)")
+    tested = values.selectExpr("variable", f"array({', '.join(trials)}) as trials")
+    tested = tested.select("variable", F.inline("trials")).where("error is not null")
+    return tested.groupBy("variable", "axis", "gap_length").agg(
+        F.count("*").alias("tested"),
+        F.expr("avg(abs(error)) as mean_abs_error"),
+        F.expr("sqrt(avg(error * error)) as rmse"),
+    )
+
+
 def estimate_overlap(windows: DataFrame) -> DataFrame:
     """Per month, the exact ``window_rows`` and estimates of the distinct cells and windows among them."""
     distinct = {"distinct_cells": F.xxhash64(*AXES), "distinct_windows": F.xxhash64("id")}
