@@ -22,6 +22,7 @@ from obscube.llm.boosting import Forest, fit_forest
 from obscube.llm.dom import Nodes, parse_pages
 from obscube.llm.node_features import marks_above, node_features, subtree_sums
 from obscube.llm.page_layouts import layout_pages
+from obscube.llm.sampling import bounded_sample
 from obscube.llm.texts import whole_text
 
 DEFAULT_TRAINING_PAGES = 2000
@@ -33,8 +34,7 @@ def train_extractor(labelled: DataFrame, max_nodes: int = 60_000, trees: int = 6
     The pages are parsed on the executors. At most ``max_nodes`` rows of features, drawn by hash, are collected.
     """
     pages = labelled.select(whole_text("html").alias("html"), F.coalesce("main_blocks", F.array()).alias("blocks"))
-    nodes = pages.mapInArrow(_labelled_nodes, "features array<float>, label boolean")
-    sample = nodes.orderBy(F.xxhash64("features", "label")).limit(max_nodes).toArrow()
+    sample = bounded_sample(pages.mapInArrow(_labelled_nodes, "features array<float>, label boolean"), max_nodes)
     if not len(sample):
         raise ValueError("there are no pages to learn from")
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)

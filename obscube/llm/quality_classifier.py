@@ -16,6 +16,7 @@ from obscube.functions.columns import sql_double
 from obscube.llm.boosting import Split, fit_forest
 from obscube.llm.lasso import fit_lasso
 from obscube.llm.measurements import measure
+from obscube.llm.sampling import bounded_sample
 
 # Each statistic is one count of ``measure`` divided by another. All come from the text alone.
 STATISTICS = {
@@ -77,8 +78,7 @@ def fit_rule_ensemble(statistics: DataFrame, labels: DataFrame, spec: EnsembleSp
     With labels of one kind only, or none, there is no rule and all scores are the smoothed share of ones.
     """
     agreed = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    examples = statistics.join(agreed.where("label in (0, 1)"), "doc_id")
-    sample = examples.orderBy(F.xxhash64(F.lit(spec.seed), "doc_id"), *STATISTICS).limit(spec.max_rows).toArrow()
+    sample = bounded_sample(statistics.join(agreed.where("label in (0, 1)"), "doc_id"), spec.max_rows, spec.seed)
     rows = np.column_stack([sample[name].to_numpy() for name in STATISTICS])
     truth = sample["label"].to_numpy()
 
