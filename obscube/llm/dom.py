@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import numpy as np
@@ -62,6 +62,16 @@ _KIND_OF = {tag: code for code, tags in enumerate(KINDS.values()) for tag in tag
 _HINT_OF = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
 _PAGE, _RUN = 0, 1
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A comment, a declaration or a tag. Each runs to the end of the page if it is not closed, so no pattern backtracks:
+# the standard library's parser takes quadratic time on some broken pages.
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:--!?>|\Z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*+>?"""
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+)>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+|'[^']*+|\S*+)["']?)?""")
+# Elements whose content is not markup, and the end tag of each.
+_RAW_TEXT_END = {tag: re.compile(rf"(?i)</{tag}[\s/>]|\Z") for tag in ("script", "style", "textarea", "title")}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -109,11 +119,10 @@ class _Open(NamedTuple):
     aside: bool = False
 
 
-class _BlockBuilder(HTMLParser):
+class _BlockBuilder:
     """Appends one page's nodes to ``rows`` and ``texts``, closing elements where browsers imply an end tag."""
 
     def __init__(self, rows: list[list[int]], texts: list[str]) -> None:
-        super().__init__()
         self.rows, self.texts = rows, texts
         self.run, self.link_chars, self.aside_chars = [], 0, 0
         self.stack = [_Open("", self._add_node(len(rows), _PAGE, 0), 0)]
@@ -121,31 +130,34 @@ class _BlockBuilder(HTMLParser):
 
     def read(self, html: str) -> None:
         """Parse a whole page."""
-        self.feed(_OVERLONG_REFERENCE.sub("�", html))
-        self.close()
+        html, position = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html), 0
+        while found := _MARKUP.search(html, position):
+            self._add_text(html[position : found.start()])
+            (closes, tag, attributes), position = found.groups(), found.end()
+            if closes:
+                self._end_element(tag.lower())
+            elif tag:
+                self._start_element(tag := tag.lower(), attributes)
+                if tag in _UNREAD and attributes.endswith("/"):
+                    self._end_element(tag)
+                elif tag in _RAW_TEXT_END:
+                    position = _RAW_TEXT_END[tag].search(html, position).start()
+        self._add_text(html[position:])
         self._close_from(0)
 
-    def updatepos(self, start: int, end: int) -> int:
-        """Line numbers are of no use here, and counting them is slow."""
-        return end
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; some Python versions raise an error on it."""
-        return self.parse_bogus_comment(start, report)
-
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, escaped: str) -> None:
         inner = self.stack[-1]
-        if not inner.unread:
-            self.run.append(data)
-            self.link_chars += inner.link and len(data)
-            self.aside_chars += inner.aside and len(data)
+        if escaped and not inner.unread:
+            self.run.append(text := unescape(escaped))
+            self.link_chars += inner.link and len(text)
+            self.aside_chars += inner.aside and len(text)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_element(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag in ("html", "head", "body"):
             if tag in ("br", "hr"):
-                self.handle_data(" ")
+                self._add_text(" ")
             return
-        hints, hidden = _read_attributes(attrs) if attrs else (0, False)
+        hints, hidden = _read_attributes(attributes)
         kind = _KIND_OF.get(tag)
         if kind is not None:
             self._close_implied(tag)
@@ -156,14 +168,14 @@ class _BlockBuilder(HTMLParser):
             block, block_level = self._add_node(block, kind, hints | _HINT_OF.get(tag, 0)), len(self.stack)
         else:
             aside = aside or hints >> len(CONTENT_HINTS) > 0
-            link = link or tag == "a" and any(name == "href" for name, _ in attrs)
+            link = link or tag == "a" and "href" in attributes.lower()
         self.levels[tag].append(len(self.stack))
         self.stack.append(_Open(tag, block, block_level, unread, link, aside))
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_element(self, tag: str) -> None:
         if not self.levels[tag]:
             if tag in ("p", "br"):
-                self.handle_data(" ")
+                self._add_text(" ")
             return
         level = self.levels[tag][-1]
         only_formats = tag not in _KIND_OF and self.stack[level][1:] == self.stack[level - 1][1:]
@@ -209,13 +221,14 @@ class _BlockBuilder(HTMLParser):
         return len(self.rows) - 1
 
 
-def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:
+def _read_attributes(attributes: str) -> tuple[int, bool]:
     """An element's hints as bits, and whether it is hidden."""
     hints, hidden = 0, False
-    for name, value in attrs:
-        if name in ("class", "id", "role", "itemprop") and value:
+    for spelled, value in _ATTRIBUTE.findall(attributes):
+        name = spelled.lower()
+        if name in ("class", "id", "role", "itemprop"):
             for word in _NAME_PART.findall(value):
                 hints |= _HINT_OF.get(word.lower(), 0)
-        elif name == "hidden" or name == "style" and value and _HIDING_STYLE.search(value):
+        elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
             hidden = True
     return hints, hidden

@@ -165,7 +165,7 @@ class _Layout:
 
     def main(self, tag: str, text: str) -> str:
         self.main_blocks.append(text)
-        return f"<{tag}>{text}</{tag}>"
+        return f"<{tag}><a href='/'>{text}</a></{tag}>" if self.chance(0.1) else f"<{tag}>{text}</{tag}>"
 
     def box(self, hint: str, inner: str, telling: float | None = None, optional: float = 0) -> str:
         """Wrap a part in an element that may or may not give away what it is for."""
@@ -176,7 +176,8 @@ class _Layout:
         if hint in _SEMANTIC_TAGS and self.chance(self.semantic):
             return f"<{_SEMANTIC_TAGS[hint]}>{inner}</{_SEMANTIC_TAGS[hint]}>"
         prefix = self.dice.choice(["", "", "", "", "site-", "post-", "main-", "article-"])
-        return f"<div class='{prefix}{self.dice.choice(HINTS[hint].split())}'>{inner}</div>"
+        tag = self.dice.choice(["div", "section"] if "<" in inner else ["div", "div", "p", "span"])
+        return f"<{tag} class='{prefix}{self.dice.choice(HINTS[hint].split())}'>{inner}</{tag}>"
 
     def nested(self, html: str) -> str:
         depth = self.dice.choice([0, 0, 0, 0, 1, 2, 5])

@@ -64,8 +64,10 @@ def extractor(spark):
         ("<p hidden>no<p>yes<span style='display: none'>no</span><select><option>no</select>", ["yes"]),
         ("<p title='a > b'>1 < 2<![if x]></p>", ["1 < 2"]),
         ("<p>&#" + "9" * 5000 + ";", ["\ufffd"]),
+        ("<svg/><script src='a'/><P HIDDEN>no</P><!--><p>yes<a href='cut short", ["yes"]),
+        ("<p>start" + "<a" * 500_000, ["start"]),
     ],
-    ids=["references", "spacing", "runs", "unclosed", "unseen", "hidden", "stray marks", "huge reference"],
+    ids="references spacing runs unclosed unseen hidden stray-marks huge-reference cut-short endless-tag".split(),
 )
 def test_the_parser_finds_the_visible_blocks(markup, blocks):
     assert list(filter(None, parse_pages([markup]).texts)) == blocks
