@@ -13,17 +13,17 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obscube.cluster import concurrently, parallelism
 from obscube.functions.columns import AXES, MAP_TILE, POSITIONS, STEP_DATE, all_missing, channels_of, quoted
-from obscube.operators.anchors import anchor, matched
+from obscube.operators.anchors import FOOTPRINT, anchor, matched
 from obscube.operators.grids import Grid, map_tile, tile_line, within_bounds
 from obscube.specs import WindowSpec
 
-# A longer list of map tiles is not pushed into the scan. Their cells are still dropped before the shuffle.
-MAX_PUSHED_TILES = 20_000
+# A longer list of days or map tiles is not pushed into the scan. Unneeded cells still go before the shuffle.
+MAX_PUSHED_VALUES = 20_000
 
 # The cells of a patch that have a value fit one 64-bit mask.
 PATCH_SIDE = 8
@@ -93,40 +93,34 @@ def needed_cells(anchors: DataFrame, cells: DataFrame) -> tuple[DataFrame, int]:
     The filters reach the scan. Any product is limited to the box around all windows. A staged one, which is
     partitioned by day and sorted by map tile, is limited to the very days and tiles that they touch.
     """
-    days, tiles = concurrently(
+    ends = (f"array(min(array_min({window})), max(array_max({window})))" for window in FOOTPRINT)
+    (steps, *box), days, tiles = concurrently(
         anchors.sparkSession,
-        lambda: _needed_days(anchors),
-        lambda: _needed_tiles(anchors) if MAP_TILE in cells.columns else None,
+        anchors.selectExpr("sum(n_time)", *ends).first,
+        lambda: _one_of(_needed_days(anchors)) if STEP_DATE in cells.columns else "true",
+        lambda: _one_of(_needed_tiles(anchors)) if MAP_TILE in cells.columns else "true",
     )
-    if not days:
+    if steps is None:
         return cells.limit(0), 0
-    if STEP_DATE in cells.columns:
-        cells = cells.where(f"{STEP_DATE} in ({', '.join(f'date {day.date!r}' for day in days)})")
-    if tiles:
-        cells = cells.where(f"{MAP_TILE} in ({', '.join(f'{tile}L' for tile in tiles)})")
-    box = {axis: (min(day[axis][0] for day in days), max(day[axis][1] for day in days)) for axis in AXES}
-    return within_bounds(cells, box), sum(day.steps for day in days)
-
-
-def _needed_days(anchors: DataFrame) -> list[Row]:
-    """One row for each calendar day that windows touch: their number of ``steps``, and their ends on each axis."""
-    ends = (f"window_{axis}[0] as low_{axis}, window_{axis}[n_{axis} - 1] as high_{axis}" for axis in ("lat", "lon"))
-    steps = anchors.selectExpr(f"struct({', '.join(ends)}) as box", "explode(window_time) as time")
-    by_day = steps.groupBy(F.expr("date(time) as date")).agg(
-        F.count("*").alias("steps"),
-        *(F.expr(f"array(min(box.low_{axis}), max(box.high_{axis})) as {axis}") for axis in ("lat", "lon")),
-        F.expr("array(min(time), max(time)) as time"),
-    )
-    return by_day.withColumn("date", F.col("date").cast("string")).collect()
+    return within_bounds(cells.where(f"{days} and {tiles}"), dict(zip(AXES, box))), steps
+
+
+def _needed_days(anchors: DataFrame) -> DataFrame:
+    return anchors.selectExpr("explode_outer(window_time) as time").selectExpr(f"date(time) as {STEP_DATE}")
 
 
-def _needed_tiles(anchors: DataFrame) -> list[int] | None:
-    """The map tiles that windows touch, or None if they are too many to list."""
+def _needed_tiles(anchors: DataFrame) -> DataFrame:
     for axis in ("lat", "lon"):
         lines = F.array_distinct(F.transform(f"window_{axis}", tile_line))
         anchors = anchors.withColumn(f"_{axis}_line", F.explode_outer(lines))
-    tiles = anchors.select(map_tile(F.col("_lat_line"), F.col("_lon_line"))).distinct().take(MAX_PUSHED_TILES + 1)
-    return [row[0] for row in tiles] if len(tiles) <= MAX_PUSHED_TILES else None
+    return anchors.select(map_tile(F.col("_lat_line"), F.col("_lon_line")).alias(MAP_TILE))
+
+
+def _one_of(needed: DataFrame) -> str:
+    """SQL that limits a column to the values in a one-column table of that name, unless they are too many to list."""
+    ((name, kind),), values = needed.dtypes, needed.distinct().take(MAX_PUSHED_VALUES + 1)
+    listed = ", ".join(f"cast('{value}' as {kind})" for (value,) in values)
+    return f"{name} in ({listed})" if 0 < len(values) <= MAX_PUSHED_VALUES else "true"
 
 
 def _tile(grid: Grid) -> str:

@@ -161,5 +161,5 @@ def test_two_distant_observations_read_only_their_days_and_tiles_of_a_staged_pro
 
     unpruned = cut_windows(anchors, Grid.of(cells))
     assert_same_rows(cut_windows(anchors, grid), unpruned)
-    monkeypatch.setattr(cutting, "MAX_PUSHED_TILES", 3)
+    monkeypatch.setattr(cutting, "MAX_PUSHED_VALUES", 3)
     assert_same_rows(cut_windows(anchors, grid), unpruned)
