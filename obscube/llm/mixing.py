@@ -99,15 +99,16 @@ def _with_copies(docs: DataFrame, weights: DataFrame, spec: MixSpec, *kept: Colu
     units = materialized(sized.groupBy("unit").agg(F.max("size").alias("size"), F.count("*").alias("rows")))
     units = units.withColumn("pool", F.struct("unit.source"))
 
-    sizes = units.groupBy("pool").agg(F.expr("sum(size * rows) as source_size"), F.count("*").alias("units"))
+    height = F.expr("int(log2(count(*))) + 1 as height")
+    sizes = units.groupBy("pool").agg(F.expr("sum(size * rows) as source_size"), height)
     given = weights.where("weight > 0 and not isnan(weight)").groupBy(F.struct("source").alias("pool"))
     given = given.agg(F.sum("weight").cast("double").alias("weight"))
     sources = materialized(sizes.join(given, "pool", "left").fillna(0.0, ["weight"]))
     units = lookup_join(units, source_targets(sources, spec), ["pool"], spread_by="unit")
 
     wanted = F.expr("if(size > 0, rows * (target / source_size), 0d) as amount")
-    units = units.select("unit", "size", "rows", "source_size", "target", wanted)
-    units = _round_amounts(units, sources.agg(F.max("units")).first()[0] or 1, spec.subtree_bits)
+    units = units.select("unit", "size", "rows", "source_size", "target", "height", wanted)
+    units = _round_amounts(units, sources.agg(F.max("height")).first()[0] or 0, spec.subtree_bits)
 
     rows = docs.select(unit, tie_breaker(docs).alias("tie"), *kept)
     rows = rows.withColumn("turn", F.row_number().over(Window.partitionBy("unit").orderBy("tie"))).join(units, "unit")
@@ -115,13 +116,15 @@ def _with_copies(docs: DataFrame, weights: DataFrame, spec: MixSpec, *kept: Colu
     return rows.withColumns({"doc_id": F.col("unit.doc_id"), "source": F.col("unit.source"), "copies": copies})
 
 
-def _round_amounts(units: DataFrame, largest_source: int, subtree_bits: int) -> DataFrame:
-    """Make every ``amount`` whole, level by level. A source's last open fraction goes to the nearer number."""
-    levels = math.ceil(largest_source.bit_length() / subtree_bits)
+def _round_amounts(units: DataFrame, height: int, subtree_bits: int) -> DataFrame:
+    """Make every ``amount`` whole, level by level. A source's last open fraction goes to the nearer number.
+
+    Each source's tree is cut by its own ``height``, so that small sources do not fall into many tiny subtrees.
+    """
     whole = F.col("amount") == F.floor("amount")
     settled = []
-    for level in reversed(range(levels)):
-        subtree = F.shiftright("unit.position", _HASH_BITS - level * subtree_bits)
+    for climbed in range(subtree_bits, height + subtree_bits, subtree_bits):
+        subtree = F.expr(f"shiftright(unit.position, {_HASH_BITS} - greatest(height - {climbed}, 0))")
         units = materialized(units.groupBy("unit.source", subtree).applyInArrow(_settle_subtree, units.schema))
         settled.append(units.where(whole))
         units = units.where(~whole)
