@@ -149,7 +149,7 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _links_to_pivots(followers: DataFrame, texts: DataFrame, spec: NearDuplicateSpec) -> DataFrame:
-    """Verify each node against the pivots of its buckets. A pivot's text is sent once to each task that needs it."""
+    """Verify each node against the pivots of its buckets. A pivot's text is shuffled once for each salt."""
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (chunk for batch in batches for chunk in chunks(batch, "text")):
