@@ -32,7 +32,7 @@ _MULTIPLIERS = (scramble(np.arange(1, len(_EARLIER_PAIRS) + 1, dtype=np.uint64))
 
 def fingerprint(text: Column) -> Column:
     """The digest of a whole text. Every text has one, however short, and null has that of the empty text."""
-    return F.arrow_udf(_digests, "string")(F.coalesce(text, F.lit("")))
+    return F.arrow_udf(_digests, "string")(text)
 
 
 def difference(first: Column, second: Column) -> Column:
@@ -72,7 +72,7 @@ def bucket_counts(text: np.ndarray) -> np.ndarray:
 
 def _digests(texts: pa.Array) -> pa.Array:
     digests = []
-    for chunk in chunks(texts):
+    for chunk in chunks(texts.fill_null("")):
         data, offsets = utf8_bytes(chunk)
         counts = np.stack([bucket_counts(data[start:stop]) for start, stop in pairwise(offsets)])
         digests += [digest.tobytes().hex() for digest in _encode(counts, np.diff(offsets))]
