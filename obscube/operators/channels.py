@@ -41,7 +41,7 @@ class ChannelStatistics:
 
 @dataclass(frozen=True)
 class PreparedProduct:
-    """Processed windows, still with their real coordinates, and the statistics applied to them."""
+    """Processed windows, and the statistics applied to them."""
 
     windows: DataFrame
     statistics: ChannelStatistics
@@ -52,6 +52,7 @@ def prepare_product(
     spec: ChannelSpec = ChannelSpec(),
     name: str = "product",
     fitted: ChannelStatistics = ChannelStatistics(),
+    cell_keys: Sequence[str] = (*POSITIONS, *AXES),
 ) -> PreparedProduct:
     """Apply the steps of a spec. They do not commute, so their order is fixed.
 
@@ -61,7 +62,8 @@ def prepare_product(
     only floors by id or position are always fitted anew.
 
     Channels end in the order data, derived, anomalies, cloud mask, land mask, photoperiod. All the
-    per-window steps share one shuffle on ``id``.
+    per-window steps share one shuffle on ``id``. The result has the ``cell_keys``; asking for only the
+    positions or only the coordinates keeps the others out of that shuffle and of gap filling.
     """
     measured = channels_of(windows)
     require_names(spec.anomalies, [*measured, *(derived for derived, _ in spec.derived)], f"product {name!r}")
@@ -75,14 +77,17 @@ def prepare_product(
         windows = apply_floors(windows, floors)
     means = (fitted.monthly_means or _fit_means(windows, spec)) if spec.anomalies else {}
 
-    cube = add_anomalies(_filled_and_derived(_masked_and_marked(windows, measured, spec), measured, spec), means)
+    carried = _carried_keys(windows, spec, cell_keys)
+    marked = _masked_and_marked(windows, measured, spec).drop(*{*POSITIONS, *AXES}.difference(carried))
+    cube = add_anomalies(_filled_and_derived(marked, measured, spec, keep=KEPT), means)
     data = [channel for channel in channels_of(cube) if channel not in spec.masks]
-    cube = take_logarithms(cube.where(KEPT), data, spec)
+    cube = take_logarithms(cube, data, spec)
     if spec.fill_value is not None:
         cube = fill_missing(cube, data, spec.fill_value)
-    cube = cube.selectExpr("id", *POSITIONS, *AXES, *map(quoted, data), *sorted(set(spec.masks)))
+    cube = cube.selectExpr("id", *carried, *map(quoted, data), *sorted(set(spec.masks)))
     if spec.photoperiod:
         cube = add_photoperiod(cube)
+    cube = cube.drop(*set(carried).difference(cell_keys))
     return PreparedProduct(prefix_channels(cube, data, name) if spec.prefix else cube, ChannelStatistics(floors, means))
 
 
@@ -101,8 +106,22 @@ def _masked_and_marked(windows: DataFrame, channels: Sequence[str], spec: Channe
     return windows if spec.min_coverage is None else mark_covered(windows, spec.min_coverage)
 
 
-def _filled_and_derived(windows: DataFrame, channels: Sequence[str], spec: ChannelSpec) -> DataFrame:
-    return add_derived(interpolate_gaps(windows, channels, spec.fill_along), channels, spec.derived, spec.epsilon)
+def _carried_keys(windows: DataFrame, spec: ChannelSpec, wanted: Sequence[str]) -> list[str]:
+    """The positions and coordinates that are wanted, or that a step after the masks needs.
+
+    Gap filling needs one of the two for each axis. Only positions that came with the windows will do, since
+    others are counted among the kept rows alone.
+    """
+    needed = {*wanted, *(["lat", "time"] if spec.photoperiod else []), *(["time"] if spec.anomalies else [])}
+    placing = needed & set(windows.columns)
+    needed |= {axis for axis, position in zip(AXES, POSITIONS) if position not in placing}
+    return [key for key in (*POSITIONS, *AXES) if key in needed]
+
+
+def _filled_and_derived(
+    windows: DataFrame, channels: Sequence[str], spec: ChannelSpec, keep: str | None = None
+) -> DataFrame:
+    return add_derived(interpolate_gaps(windows, channels, spec.fill_along, keep), channels, spec.derived, spec.epsilon)
 
 
 def _fit_means(windows: DataFrame, spec: ChannelSpec) -> MonthlyMeans:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obscube.functions.columns import AXES, CLOUD_MASK, LAND_MASK, PHOTOPERIOD
+from obscube.functions.columns import AXES, CLOUD_MASK, LAND_MASK, PHOTOPERIOD, POSITIONS
 from obscube.operators import channels, floors, gaps, masks, tensors
 from obscube.operators.steps import compare_selections, select_steps
 from obscube.operators.windows import relative_cube
@@ -17,7 +17,7 @@ BBP_RATIO = ("bbp_ratio", "bbp / chl")
 
 def prepare_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ocean colour cube with the default steps: both masks, floor, logarithm and a fill with 0."""
-    return relative_cube(channels.prepare_product(_colour(spark, data_dir)).windows)
+    return channels.prepare_product(_colour(spark, data_dir), cell_keys=POSITIONS).windows
 
 
 def prepare_product_all_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def prepare_product_all_options(spark: SparkSession, data_dir: str) -> DataFrame
         step_selection="past_to_center",
         min_coverage=0.5,
     )
-    return relative_cube(channels.prepare_product(_colour(spark, data_dir), spec, COLOUR.name).windows)
+    return channels.prepare_product(_colour(spark, data_dir), spec, COLOUR.name, cell_keys=POSITIONS).windows
 
 
 def relative_indices(spark: SparkSession, data_dir: str) -> DataFrame:

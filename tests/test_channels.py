@@ -7,11 +7,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from obscube.functions.columns import channels_of
+from obscube.functions.columns import AXES, POSITIONS, channels_of
 from obscube.operators.channels import add_anomalies, add_derived, monthly_means, prepare_product
 from obscube.operators.masks import add_masks, keep_covered
 from obscube.operators.steps import select_steps
 from obscube.operators.tensors import pack_cube
+from obscube.operators.windows import with_positions
 from obscube.specs import ChannelSpec, ProductSpec, WindowSpec
 from tests.builders import POINT, frame, listed, series, tuples, window
 
@@ -131,3 +132,19 @@ def test_statistics_of_one_batch_can_be_applied_to_another(spark):
     trained = prepare_product(series(spark, v=[2, 4]), spec)
     applied = prepare_product(series(spark, v=[1, 9]), spec, fitted=trained.statistics)
     assert tuples(applied.windows, "v", "v_anom") == [(2, -1), (9, 6)]
+
+
+@pytest.mark.parametrize("has_positions", [False, True])
+def test_asking_for_fewer_keys_changes_no_value(spark, has_positions):
+    def value(lat, lon, number):
+        return None if number == 1 else 1.0 + lat * lat + lon + number
+
+    # The first latitude lacks the kept steps, so kept and dropped rows are counted from different cells.
+    windows = window(spark, 1, range(3), range(2), range(3), value).where("lat > 0 or day(time) = 1")
+    windows = with_positions(windows) if has_positions else windows
+    filling = replace(UNTOUCHED, fill_along=AXES, step_limit=2, step_selection="last")
+    for spec in (filling, replace(filling, photoperiod=True, anomalies=["v"])):
+        whole = prepare_product(windows, spec).windows
+        for keys in (POSITIONS, AXES):
+            lean = prepare_product(windows, spec, cell_keys=keys).windows
+            assert tuples(lean) == tuples(whole, "id", *keys, *channels_of(whole))

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from obscube.operators.gaps import fill_until_stable, interpolate_gaps
+from obscube.operators.windows import relative_cube
 from obscube.queries.catalog import COLOUR, Catalog
 from obscube.queries.channels import fill_gaps_until_stable
 from tests.builders import configured, listed, series, window
@@ -48,6 +49,18 @@ def test_the_first_axis_that_encloses_a_gap_fills_it(spark, axes, centre):
     assert listed(interpolate_gaps(windows, ["v"], axes), "v", "lat", "lon")[4] == centre
 
 
+@pytest.mark.parametrize(("axes", "values"), [(["time"], [2, 3]), ([], [None, None])])
+def test_rows_that_are_not_kept_still_serve_as_neighbours(spark, axes, values):
+    cube = relative_cube(series(spark, v=[1, None, None, 4])).selectExpr("*", "time_i in (1, 2) as inner")
+    filled = interpolate_gaps(cube, ["v"], axes, keep="inner")
+    assert "inner" not in filled.columns and listed(filled, "v", "time_i") == values
+
+
+def test_keeping_no_row_gives_an_empty_table(spark):
+    unwanted = series(spark, v=[1, None, 3]).selectExpr("*", "false as wanted")
+    assert interpolate_gaps(unwanted, ["v"], keep="wanted").collect() == []
+
+
 def assert_fixed_point(before, after):
     """Compare ``chl`` with the cell-by-cell result, and return how many repetitions were needed."""
     windows = defaultdict(dict)
