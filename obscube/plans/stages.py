@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obscube.cluster import MAX_CONCURRENT_JOBS, broadcast_if_few, concurrently, map_concurrently, materialized
+from obscube.functions.columns import AXES, POSITIONS
 from obscube.operators.anchors import MATCHED
 from obscube.operators.audit import USABLE, audit_windows
 from obscube.operators.channels import ChannelStatistics, prepare_product
+from obscube.operators.grids import Grid
 from obscube.operators.groups import merge_group
 from obscube.operators.observations import review_lines
 from obscube.operators.regrid import regrid_groups, spatial_axes
@@ -41,9 +43,14 @@ KEPT, BUILT = "kept", "built"
 def build_dataset(
     run: RunFolder, spec: DatasetSpec, overwrite: bool = False, fitted_on: RunFolder | None = None
 ) -> dict[str, Table]:
-    """Run all three stages and return the datasets by name."""
-    stage_products(run, spec.products, overwrite)
-    match_products(run, spec, overwrite, fitted_on)
+    """Run all three stages and return the datasets by name. The sheet is read while the products are staged."""
+
+    def staged_grids() -> dict[str, Grid]:
+        stage_products(run, spec.products, overwrite)
+        return _pending_grids(run, spec, overwrite)
+
+    grids, observations = concurrently(run.spark, staged_grids, partial(store_observations, run, spec))
+    _match_grids(run, spec, observations, grids, fitted_on, MAX_CONCURRENT_JOBS)
     return build_cubes(run, spec, fitted_on=fitted_on)
 
 
@@ -75,23 +82,10 @@ def match_products(
     ones are built again, so a stopped run is resumed by starting it again. Up to ``at_once`` products
     are matched side by side. Each product's unmatched observations are logged by cause.
     """
-    pending = [product for product in spec.products if overwrite or not run.matches(product.name).finished()]
-    openers = [partial(run.open_grid, product) for product in pending]
-    observations, *grids = concurrently(run.spark, partial(store_observations, run, spec), *openers)
-    grid_of = {product.name: grid for product, grid in zip(pending, grids)}
-
-    def match(product: ProductSpec) -> None:
-        window = product.window
-        if fitted_on is not None:
-            window = replace(window, shape=fitted_on.matches(product.name).shape())
-        run.matches(product.name).match(observations, grid_of[product.name], window)
-
-    map_concurrently(run.spark, match, pending, at_once)
-    actions = {product.name: BUILT if product.name in grid_of else KEPT for product in spec.products}
-    logger.info("matched products: %s", actions)
-    if logger.isEnabledFor(logging.INFO):
-        map_concurrently(run.spark, partial(_log_unmatched, run), actions)
-    return actions
+    observations, grids = concurrently(
+        run.spark, partial(store_observations, run, spec), partial(_pending_grids, run, spec, overwrite)
+    )
+    return _match_grids(run, spec, observations, grids, fitted_on, at_once)
 
 
 def admit_fetched_windows(
@@ -197,6 +191,34 @@ class _Member(NamedTuple):
     statistics: ChannelStatistics
 
 
+def _pending_grids(run: RunFolder, spec: DatasetSpec, overwrite: bool) -> dict[str, Grid]:
+    """The grids of the products that are still to be matched."""
+    pending = {p.name: p for p in spec.products if overwrite or not run.matches(p.name).finished()}
+    return dict(zip(pending, map_concurrently(run.spark, run.open_grid, pending.values())))
+
+
+def _match_grids(
+    run: RunFolder,
+    spec: DatasetSpec,
+    observations: DataFrame,
+    grids: Mapping[str, Grid],
+    fitted_on: RunFolder | None,
+    at_once: int,
+) -> dict[str, str]:
+    def match(product: ProductSpec) -> None:
+        window = product.window
+        if fitted_on is not None:
+            window = replace(window, shape=fitted_on.matches(product.name).shape())
+        run.matches(product.name).match(observations, grids[product.name], window)
+
+    map_concurrently(run.spark, match, [product for product in spec.products if product.name in grids], at_once)
+    actions = {product.name: BUILT if product.name in grids else KEPT for product in spec.products}
+    logger.info("matched products: %s", actions)
+    if logger.isEnabledFor(logging.INFO):
+        map_concurrently(run.spark, partial(_log_unmatched, run), actions)
+    return actions
+
+
 def _log_unmatched(run: RunFolder, product: str) -> None:
     counts = dict(sorted(run.matches(product).anchors.read().groupBy("status").count().collect()))
     total = sum(counts.values())
@@ -214,12 +236,15 @@ def _prepare(
         logger.warning("product %s has no windows; group %s goes without it", product.name, product.feature_group)
         return None
     windows = normalize_windows(windows, product)
-    prepared = prepare_product(windows, product.channels, product.name, _fitted_statistics(product, fitted_on))
+    prepare = partial(prepare_product, windows, product.channels, product.name, _fitted_statistics(product, fitted_on))
 
     shares_group = sum(other.feature_group == product.feature_group for other in spec.products) > 1
     if shares_group or spec.regrid and product.channels.min_coverage is not None:
+        prepared = prepare()
         stored = materialized(prepared.windows)
         return _Member(stored, spatial_axes(stored), prepared.statistics)
+    resampled = spec.regrid and spec.regrid.onto != product.feature_group
+    prepared = prepare(cell_keys=AXES if resampled else POSITIONS)
     axes = store.window_axes() if fetched is None else spatial_axes(windows)
     return _Member(prepared.windows, axes, prepared.statistics)
 
