@@ -25,4 +25,5 @@ def with_group_values(
         *(value.alias(name) for name, value in values.items()),
     )
     spread = groups.where("_wanted").select(key, F.explode("_salts").alias("_salt"), *values)
-    return salted.join(spread, [key, "_salt"]).drop("_salt")
+    # A shuffled join needs this exchange anyway. If Spark broadcasts the rows instead, nothing else splits a group.
+    return salted.join(spread.repartition(key, "_salt"), [key, "_salt"]).drop("_salt")

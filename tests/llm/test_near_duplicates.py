@@ -90,8 +90,9 @@ def test_components_of_a_chain_and_a_star_that_no_task_sees_whole(spark):
     assert [min(node for node in roots if roots[node] == roots[own]) for own in range(102)] == least_members(102, links)
 
 
-def test_a_group_with_most_rows_gets_its_total_and_is_spread_over_the_tasks(spark):
-    rows = spark.range(4000).selectExpr("id", "if(id < 3000, -1, id) as key")
+@pytest.mark.parametrize("strategy", ["merge", "broadcast"])
+def test_a_group_with_most_rows_gets_its_total_and_is_spread_over_the_tasks(spark, strategy):
+    rows = spark.range(4000).selectExpr("id", "if(id < 3000, -1, id) as key").hint(strategy)
     with configured(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
         sized = with_group_values(rows, "key", {"size": F.count("*")}, "id").withColumn("task", F.spark_partition_id())
         assert max(listed(sized.groupBy("task").count(), "count")) < 2000
