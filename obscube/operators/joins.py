@@ -1,11 +1,13 @@
-"""Looking rows up in a table with one row per key, when one key may hold much of the rows."""
+"""Joins that Spark lacks: lookups in which one key may hold much of the rows, and pairs of bounded groups."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from obscube.cluster import is_few, parallelism
 
@@ -25,3 +27,16 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(parallelism(rows.sparkSession))))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
+def join_groups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    join: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Call ``join`` with the rows of both tables for each key. One side may be empty, and both must fit in memory."""
+    # Renaming gives the columns new identities. Spark would prune those that the two sides have from one source.
+    sides = [table.toDF(*table.columns).groupBy(*keys) for table in (left, right)]
+    return sides[0].cogroup(sides[1]).applyInArrow(join, schema)
