@@ -1,8 +1,10 @@
-"""Group totals on every row, for groups of any size."""
+"""Totals and first rows of groups of any size."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obscube.cluster import parallelism
@@ -27,3 +29,15 @@ def with_group_values(
     spread = groups.where("_wanted").select(key, F.explode("_salts").alias("_salt"), *values)
     # A shuffled join needs this exchange anyway. If Spark broadcasts the rows instead, nothing else splits a group.
     return salted.join(spread.repartition(key, "_salt"), [key, "_salt"]).drop("_salt")
+
+
+def top_rows(rows: DataFrame, key: str, order: Sequence[Column], count: int, spread_by: str) -> DataFrame:
+    """The first ``count`` rows of each ``key`` group, with their ``rank`` from 1.
+
+    A group is first cut by a hash of ``spread_by``, and only the first rows of each part meet in one task.
+    """
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(parallelism(rows.sparkSession)))
+    for part in ([key, salt], [key]):
+        rank = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
+        rows = rows.withColumn("rank", rank).where(F.col("rank") <= count)
+    return rows

@@ -1,4 +1,4 @@
-"""Ready-made jobs over a corpus: a folder with the Parquet tables ``documents``, ``pages`` and ``labels``."""
+"""Ready-made jobs over a corpus: a folder of Parquet tables such as ``documents``, ``pages`` and ``labels``."""
 
 from __future__ import annotations
 
@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obscube.cluster import materialized
+from obscube.llm.byte_bpe import TokenCodec
 from obscube.llm.licenses import scan_licenses
 from obscube.llm.main_text import extract_main_text
 from obscube.llm.mixing import cyclic_weights, plan_mix
 from obscube.llm.near_duplicates import near_duplicate_classes
+from obscube.llm.packing import PackingSpec, cut_documents, place_pieces
 from obscube.llm.quality_classifier import fit_rule_ensemble, text_statistics
-from obscube.llm.quality_rules import BASE_POLICY, CURRENT_POLICY, passes, rule_ledger
+from obscube.llm.quality_rules import BASE_POLICY, CURRENT_POLICY, passes, rule_ablations, rule_ledger
+from obscube.llm.search import pair_terms, search
+from obscube.llm.search_index import build_index
 from obscube.llm.secret_scan import BASE_RULES, scan_secrets
 from obscube.llm.tokenization import PieceCodec, encode_documents
 from obscube.llm.url_filter import ALLOW, BLOCK, build_rule_index, judge_urls
@@ -22,6 +26,10 @@ SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 HOLD_OUT_ONE_IN = 5
 GOOD_QUALITY_SCORE = 0.3
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+BYTE_MODEL_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
+TRAINING_SEQUENCES = PackingSpec(max_tokens=1024)
+HITS_PER_ITEM = 50
 URL_RULES = [
     ("org", "/", ALLOW),
     ("example.org", "/es/", BLOCK),
@@ -38,10 +46,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def piece_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> PieceCodec:
     """The corpus's SentencePiece model, from the given folder or the one that ``TOKENIZER_DIR`` names."""
-    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {PIECE_MODEL_FILE}")
-    return PieceCodec.load(spark, f"{folder}/{PIECE_MODEL_FILE}")
+    return PieceCodec.load(spark, _tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
+
+
+def byte_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> TokenCodec:
+    """The corpus's byte-level BPE model, from the given folder or the one that ``TOKENIZER_DIR`` names."""
+    return TokenCodec.load(spark, _tokenizer_file(BYTE_MODEL_FILE, tokenizer_dir), END_OF_DOCUMENT)
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +132,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         passes(CURRENT_POLICY).alias("kept"),
         "failed_rules",
     )
+
+
+def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each quality rule costs the corpus, read from a stored ledger and so without judging a text twice."""
+    return rule_ablations(materialized(rule_ledger(read_table(spark, data_dir, "documents"))))
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best: where to look for items that leaked into the corpus."""
+    index, items = build_index(read_table(spark, data_dir, "documents")), read_table(spark, data_dir, "benchmark")
+    return search(pair_terms(index, items), items, HITS_PER_ITEM)
+
+
+def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens, with a checksum in place of its ids."""
+    pieces = cut_documents(read_table(spark, data_dir, "documents"), byte_codec(spark), TRAINING_SEQUENCES)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), TRAINING_SEQUENCES)
+
+
+def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return f"{folder}/{name}"

@@ -51,3 +51,22 @@ FROM (
                + if(n_lines >= 3 AND 10 * bullets > 9 * n_lines, 256, 0)
                + if(n_lines >= 3 AND 2 * teasers > n_lines, 512, 0))::BIGINT AS failed_rules
     FROM counted)"""
+
+_TERMS = r"""regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_HITS = f"""
+WITH counted AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY ALL),
+sized AS MATERIALIZED (
+    SELECT doc_id, (50 + 50 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER ())::BIGINT AS m
+    FROM counted GROUP BY doc_id),
+weighted AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM sized) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counted GROUP BY term),
+scored AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM (SELECT item_id, unnest(list_distinct({_TERMS})) AS term FROM benchmark)
+    JOIN weighted USING (term) JOIN counted USING (term) JOIN sized USING (doc_id) GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 50"""
