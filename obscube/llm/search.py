@@ -186,14 +186,14 @@ def _by_block_and_shard(
 def _segments(lists: pa.Table, queries: pa.Table, statistics: _Statistics) -> Iterator[_Segment]:
     """Unpack a shard one segment at a time."""
     weight_of = dict(zip(*(pc.list_flatten(queries[name]).to_pylist() for name in ("terms", "weights")), strict=True))
-    for roster in lists.filter(pc.field("term") == ROSTER).to_batches(max_chunksize=1):
-        number = roster["segment"][0].as_py()
+    rosters = lists.filter(pc.field("term") == ROSTER)
+    for number, doc_ids, lengths in zip(rosters["segment"].to_pylist(), rosters["doc_ids"], rosters["counts"]):
         own = lists.filter((pc.field("segment") == number) & (pc.field("term") != ROSTER))
         singles, doubles = own.filter(pc.field("counts").is_valid()), own.filter(pc.field("counts").is_null())
 
         names, slots, offsets = _flat_lists(singles)
         counts = pc.list_flatten(singles["counts"]).to_numpy().astype(np.int64)
-        damping = statistics.damping(roster["counts"].flatten().to_numpy())
+        damping = statistics.damping(lengths.values.to_numpy())
         weights = np.repeat(np.array([weight_of[name] for name in names], np.int64), np.diff(offsets))
         impacts = weights * (10**9 * counts // (1000 * counts + damping[slots]))
         spans = zip(names, pairwise(offsets), np.maximum.reduceat(impacts, offsets[:-1]).tolist(), strict=True)
@@ -202,7 +202,7 @@ def _segments(lists: pa.Table, queries: pa.Table, statistics: _Statistics) -> It
         names, slots, offsets = _flat_lists(doubles)
         spans = zip(names, pairwise(offsets), doubles["highest"].to_pylist() if names else [], strict=True)
         pairs = {name: PairList(slots[a:b], highest) for name, (a, b), highest in spans}
-        yield _Segment(number, roster["doc_ids"].flatten(), terms, pairs)
+        yield _Segment(number, doc_ids.values, terms, pairs)
 
 
 def _flat_lists(lists: pa.Table) -> tuple[list[str], np.ndarray, np.ndarray]:
