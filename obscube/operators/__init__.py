@@ -6,6 +6,7 @@ The tables they exchange, in which null means missing:
     product        time, [depth], lat, lon, <variables>
     anchors        id, status, cell_<axis>, n_<axis>, first_<axis>, window_<axis>
     windows        id, [lat_i, lon_i, time_i], lat, lon, time, <channels>
+    packed windows id, lat, lon, time, <channels>, all but the id as arrays
     cube           id, lat_i, lon_i, time_i, <channels>
 
 A window's size is set by the match settings and does not grow with the data, so work that is

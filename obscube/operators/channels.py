@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +21,12 @@ from obscube.functions.columns import (
     quoted,
     require_names,
 )
-from obscube.operators.floors import apply_floors, fit_floors, floor_within
+from obscube.operators.floors import apply_floors, fit_floors, floor_by_position, floor_within
 from obscube.operators.gaps import interpolate_gaps
 from obscube.operators.masks import add_masks, mark_covered
+from obscube.operators.packed import prepare_packed
 from obscube.operators.steps import mark_steps
-from obscube.operators.windows import with_positions
+from obscube.operators.windows import is_packed, unpack_windows, with_positions
 from obscube.specs import ChannelSpec, require_derivable
 
 MonthlyMeans = Mapping[str, Sequence[float | None]]
@@ -33,10 +34,11 @@ MonthlyMeans = Mapping[str, Sequence[float | None]]
 
 @dataclass(frozen=True)
 class ChannelStatistics:
-    """What the channel steps learn from a product's windows. Plain values, which can be stored as JSON."""
+    """What the channel steps learn from a product's windows: plain values, and a table for floors by position."""
 
     floors: Mapping[str, float] = field(default_factory=dict)
     monthly_means: MonthlyMeans = field(default_factory=dict)
+    position_floors: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -53,42 +55,55 @@ def prepare_product(
     name: str = "product",
     fitted: ChannelStatistics = ChannelStatistics(),
     cell_keys: Sequence[str] = (*POSITIONS, *AXES),
+    by_id: bool = False,
 ) -> PreparedProduct:
-    """Apply the steps of a spec. They do not commute, so their order is fixed.
+    """Apply the steps of a spec to windows, packed or not. The steps do not commute, so their order is fixed.
 
     Masks see the untouched values, and floors only measured ones. Floors and monthly means include the
     steps and windows that are dropped afterwards. Statistics given as ``fitted`` are used instead of
-    being fitted again, which puts cubes for prediction on the same scale as those used in training;
-    only floors by id or position are always fitted anew.
+    being fitted again, which puts cubes for prediction on the same scale as those used in training.
 
-    Channels end in the order data, derived, anomalies, cloud mask, land mask, photoperiod. All the
-    per-window steps share one shuffle on ``id``. The result has the ``cell_keys``; asking for only the
-    positions or only the coordinates keeps the others out of that shuffle and of gap filling.
+    The result has a row for each cell, with the ``cell_keys`` and the channels in the order data, derived, anomalies,
+    cloud mask, land mask, photoperiod. The per-window steps need no shuffle on packed windows, and share one on ``id``
+    otherwise; asking for only the positions or only the coordinates keeps the others out of it. With ``by_id``,
+    packed windows are partitioned by ``id`` while they are still whole, for an aggregate or join that follows.
     """
     measured = channels_of(windows)
     require_names(spec.anomalies, [*measured, *(derived for derived, _ in spec.derived)], f"product {name!r}")
     # A floor leaves gaps as they are, so applying it first does not change the masks.
-    floors = {}
+    floors, position_floors = {}, None
     if spec.floor_quantile is not None and spec.floor_by:
-        floored = floor_within(windows, measured, spec.floor_quantile, spec.floor_by)
-        windows = floored.selectExpr(*map(quoted, windows.columns))
+        windows, position_floors = _floored_in_groups(unpack_windows(windows), spec, fitted.position_floors)
     elif spec.floor_quantile is not None:
-        floors = fitted.floors or fit_floors(windows, measured, spec.floor_quantile)
-        windows = apply_floors(windows, floors)
-    means = (fitted.monthly_means or _fit_means(windows, spec)) if spec.anomalies else {}
+        floors = fitted.floors or fit_floors(unpack_windows(windows), measured, spec.floor_quantile)
+    means = (fitted.monthly_means or _fit_means(windows, spec, floors)) if spec.anomalies else {}
 
-    carried = _carried_keys(windows, spec, cell_keys)
-    marked = _masked_and_marked(windows, measured, spec).drop(*{*POSITIONS, *AXES}.difference(carried))
-    cube = add_anomalies(_filled_and_derived(marked, measured, spec, keep=KEPT), means)
+    if is_packed(windows):
+        kept = prepare_packed(windows, spec, floors)
+        cube = unpack_windows(kept.repartition("id") if by_id else kept)
+    else:
+        unneeded = {*POSITIONS, *AXES}.difference(_carried_keys(windows, spec, cell_keys))
+        marked = _masked_and_marked(apply_floors(windows, floors), measured, spec).drop(*unneeded)
+        cube = interpolate_gaps(marked, measured, spec.fill_along, keep=KEPT)
+    cube = add_anomalies(add_derived(cube, measured, spec.derived, spec.epsilon), means)
     data = [channel for channel in channels_of(cube) if channel not in spec.masks]
     cube = take_logarithms(cube, data, spec)
     if spec.fill_value is not None:
         cube = fill_missing(cube, data, spec.fill_value)
-    cube = cube.selectExpr("id", *carried, *map(quoted, data), *sorted(set(spec.masks)))
-    if spec.photoperiod:
-        cube = add_photoperiod(cube)
-    cube = cube.drop(*set(carried).difference(cell_keys))
-    return PreparedProduct(prefix_channels(cube, data, name) if spec.prefix else cube, ChannelStatistics(floors, means))
+    keys = [key for key in (*POSITIONS, *AXES) if key in cell_keys]
+    columns = ["id", *keys, *map(quoted, data), *sorted(set(spec.masks))]
+    cube = add_photoperiod(cube).selectExpr(*columns, PHOTOPERIOD) if spec.photoperiod else cube.selectExpr(*columns)
+    statistics = ChannelStatistics(floors, means, position_floors)
+    return PreparedProduct(prefix_channels(cube, data, name) if spec.prefix else cube, statistics)
+
+
+def _floored_in_groups(
+    windows: DataFrame, spec: ChannelSpec, fitted: DataFrame | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The windows under floors by id or position, and the floors if they can serve other windows too."""
+    settings = (windows, channels_of(windows), spec.floor_quantile, spec.floor_by)
+    floored, floors = (floor_within(*settings), None) if "id" in spec.floor_by else floor_by_position(*settings, fitted)
+    return floored.selectExpr(*map(quoted, windows.columns)), floors
 
 
 def _masked_and_marked(windows: DataFrame, channels: Sequence[str], spec: ChannelSpec) -> DataFrame:
@@ -118,19 +133,18 @@ def _carried_keys(windows: DataFrame, spec: ChannelSpec, wanted: Sequence[str])
     return [key for key in (*POSITIONS, *AXES) if key in needed]
 
 
-def _filled_and_derived(
-    windows: DataFrame, channels: Sequence[str], spec: ChannelSpec, keep: str | None = None
-) -> DataFrame:
-    return add_derived(interpolate_gaps(windows, channels, spec.fill_along, keep), channels, spec.derived, spec.epsilon)
-
-
-def _fit_means(windows: DataFrame, spec: ChannelSpec) -> MonthlyMeans:
+def _fit_means(windows: DataFrame, spec: ChannelSpec, floors: Mapping[str, float]) -> MonthlyMeans:
     """The monthly means after gap filling. Other channels are filled only if a derived one may need them."""
-    needed = channels_of(windows)
+    needed, derived = channels_of(windows), spec.derived
     if set(spec.anomalies) <= set(needed):
-        needed, spec = list(spec.anomalies), replace(spec, derived=())
+        needed, derived = list(spec.anomalies), ()
     inputs = windows.selectExpr("id", *AXES, *map(quoted, needed))
-    return monthly_means(_filled_and_derived(inputs, needed, spec), spec.anomalies)
+    floors = {name: floor for name, floor in floors.items() if name in needed}
+    if is_packed(inputs) and spec.fill_along:
+        filled = unpack_windows(prepare_packed(inputs, ChannelSpec(masks=(), fill_along=spec.fill_along), floors))
+    else:
+        filled = interpolate_gaps(apply_floors(unpack_windows(inputs), floors), needed, spec.fill_along)
+    return monthly_means(add_derived(filled, needed, derived, spec.epsilon), spec.anomalies)
 
 
 def add_photoperiod(windows: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Cutting space-time windows out of a grid: a three-dimensional range join, run as an equi-join.
 
-Joining cell by cell would shuffle and sort every row of the result, which can be many times the size of
-the grid. Instead each step of the grid is packed into *patches* of 8 by 8 cells, every window asks for
-the few patches it overlaps, and its cells are generated after the join by indexing into them.
+Joining cell by cell would shuffle and sort every row of the result, which can be many times the size of the grid.
+Instead the grid is divided into *bricks*, and a window belongs to the brick in which it starts. A brick gets the cells
+of the box around its windows, which may reach into its neighbours. So each window crosses the shuffle as one short row,
+finds all its cells in one place, and is cut whole after the join: into rows by Spark, or into arrays by NumPy.
 
 Arrays are exploded with the ``_outer`` functions although they are never empty. That keeps the optimizer
 from adding emptiness filters, which would compute each array twice.
@@ -13,35 +14,44 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obscube.cluster import concurrently, parallelism
-from obscube.functions.columns import AXES, MAP_TILE, POSITIONS, STEP_DATE, all_missing, channels_of, quoted
-from obscube.operators.anchors import FOOTPRINT, anchor, matched
-from obscube.operators.grids import Grid, map_tile, tile_line, within_bounds
+from obscube import cluster
+from obscube.functions.columns import AXES, POSITIONS, channels_of, quoted
+from obscube.operators.anchors import anchor, matched
+from obscube.operators.axes import Axis
+from obscube.operators.cover import Footprint
+from obscube.operators.grids import Grid
+from obscube.operators.joins import join_groups, salted_join
+from obscube.operators.packed import as_lists, by_shape
 from obscube.specs import WindowSpec
 
-# A longer list of days or map tiles is not pushed into the scan. Unneeded cells still go before the shuffle.
-MAX_PUSHED_VALUES = 20_000
+# The cells of a brick along each axis. Larger bricks share fewer cells, and smaller ones fit scattered windows closer.
+BRICK = {"lat": 24, "lon": 24, "time": 64}
 
-# The cells of a patch that have a value fit one 64-bit mask.
-PATCH_SIDE = 8
-TILES_PER_AXIS = 128
+# A brick whose windows hold more values is copied under further salts, each of which gets some of the windows.
+VALUES_PER_SALT = 1 << 20
 
-# A salt stands for a fraction of one task's fair share of the requests, but never for very few.
-SALTS_PER_TASK = 4
-MIN_REQUESTS_PER_SALT = 50_000
+# Boxes that are too many to broadcast are first merged into so many, by a hash of their brick.
+BOX_HASHES = 1 << 20
 
-_PATCH = ("_patch_lat", "_patch_lon", "_step")
+_KEYS = ["_brick", "_salt"]
+_CLASH = "the product has different values for one cell"
 
-# Values are found by counting the bits of the mask, so a patch must hold exactly one cell for each bit.
-_ONE_CELL_PER_SLOT = """
-    case when size(_cells) = bit_count(_mask) then _cells
-         when size(array_distinct(_cells)) = bit_count(_mask) then array_distinct(_cells)
-         else raise_error('the product has different values for one cell, at position ' || _step || ' of its time axis')
-    end
-"""
+# An entry of a box's index holds a slot in its upper half, and in its lower half the cell there, counted from 1.
+_LOWER_HALF = (1 << 32) - 1
+_ENTRIES = """
+    sort_array(concat(
+        transform(_cells.entry, (entry, at) -> entry + at + 1),
+        array_except(sequence(0L, shiftleft(_volume - 1L, 32), shiftleft(1L, 32)), _cells.entry)))"""
+_ONE_ENTRY_PER_SLOT = f"""
+    if(size(_index) = _volume, _index, filter(_index, (entry, at) -> case
+        when at = 0 or shiftright(entry, 32) != shiftright(_index[at - 1], 32) then true
+        when _cells[(entry & {_LOWER_HALF}) - 1] <=> _cells[(_index[at - 1] & {_LOWER_HALF}) - 1] then false
+        else raise_error('{_CLASH}') end))"""
 
 
 def match_observations(observations: DataFrame, grid: Grid, spec: WindowSpec = WindowSpec()) -> DataFrame:
@@ -59,125 +69,127 @@ def cut_windows(anchors: DataFrame, grid: Grid) -> DataFrame:
     """The windows of the matched anchors, which must lie on this grid and should be checkpointed.
 
     Windows are dense: a cell for which the grid has no row is a row of nulls. A repeated row of the grid
-    counts once, an empty row yields to one with values, and different values for one cell are an error.
-
-    The requests are first counted by coarse tile, and that count serves twice. Grid rows in tiles without
-    requests are dropped before the shuffle. And the patches of a busy tile, such as that of a station with
-    a third of all samples, are copied under several salts, so that its windows are cut by many tasks.
+    counts once, an empty row yields to one with values, and different values for a needed cell are an error.
     """
-    anchors = matched(anchors)
-    cells, window_steps = needed_cells(anchors, grid.cells)
-    tile = f"{_tile(grid)} as _tile"
-    requests = _requests(anchors).selectExpr("*", tile)
-    per_salt = max(MIN_REQUESTS_PER_SALT, window_steps // (SALTS_PER_TASK * parallelism(anchors.sparkSession)))
-    # At most TILES_PER_AXIS ** 3 rows of two integers, however large the grid and however many the windows.
-    demand = F.broadcast(requests.groupBy("_tile").agg(F.expr(f"int(ceil(count(*) / {per_salt})) as _salts")))
-
-    keys = [*_PATCH, "_salt"]
-    patches = (
-        _placed_cells(replace(grid, cells=cells))
-        .selectExpr("*", tile)
-        .join(demand, "_tile")
-        .selectExpr("*", "explode_outer(sequence(0, _salts - 1)) as _salt")
-        .groupBy(keys)
-        .agg(F.expr("bit_or(shiftleft(1L, _cell._slot)) as _mask"), F.expr("sort_array(collect_list(_cell)) as _cells"))
-        .withColumn("_cells", F.expr(_ONE_CELL_PER_SLOT))
-    )
-    salted = requests.join(demand, "_tile").selectExpr("*", "int(pmod(xxhash64(id), _salts)) as _salt")
-    return _unpacked(salted.join(patches, keys, "left"), channels_of(cells))
+    channels = channels_of(grid.cells)
+    windows, cells = _by_brick(matched(anchors), grid)
+    slot = "_slot + (lat_i * _size_lon + lon_i) * _size_time + time_i"
+    rows = _spread(windows).withColumnsRenamed({axis: f"_{axis}s" for axis in AXES})
+    rows = rows.join(_indexed_boxes(cells, len(channels)).hint("merge"), _KEYS, "left")
+    for axis in AXES:
+        rows = rows.selectExpr("*", f"posexplode_outer(_{axis}s) as ({axis}_i, {axis})")
+    keys, values = ["id", *POSITIONS, *AXES], (f"_cell[{at}] as {quoted(name)}" for at, name in enumerate(channels))
+    cell = f"get(_cells, int(_index[{slot}] & {_LOWER_HALF}) - 1) as _cell"
+    return rows.selectExpr(*keys, cell).selectExpr(*keys, *values)
+
+
+def cut_packed_windows(anchors: DataFrame, grid: Grid) -> DataFrame:
+    """``cut_windows`` with one row for each window; see ``obscube.operators.windows``."""
+    channels = channels_of(grid.cells)
+    windows, cells = _by_brick(matched(anchors), grid)
+    values = [f"_{at}" for at in range(len(channels))]
 
+    def cut(wanted: pa.Table, found: pa.Table) -> pa.Table:
+        if not len(wanted):
+            return pa.table({})
+        box = _dense_box(found, values, [wanted[f"_size_{axis}"][0].as_py() for axis in AXES])
+        parts = []
+        for shape, alike in by_shape(wanted):
+            origins = np.unravel_index(alike["_slot"].to_numpy(), box.shape[1:])
+            stacks = (np.lib.stride_tricks.sliding_window_view(channel, shape)[origins] for channel in box)
+            parts.append(pa.table([*alike.select(["id", *AXES]).columns, *map(as_lists, stacks)], schema.names))
+        return pa.concat_tables(parts)
 
-def needed_cells(anchors: DataFrame, cells: DataFrame) -> tuple[DataFrame, int]:
-    """The grid rows that the anchors' windows may need, and the number of steps in all those windows.
+    schema = windows.selectExpr("id", *AXES, *(f"cast(null as array<double>) as {name}" for name in values)).schema
+    packed = join_groups(_spread(windows), cells.drop("_volume"), _KEYS, cut, schema.toNullable())
+    return packed.toDF("id", *AXES, *channels)
 
-    The filters reach the scan. Any product is limited to the box around all windows. A staged one, which is
-    partitioned by day and sorted by map tile, is limited to the very days and tiles that they touch.
+
+def _by_brick(anchors: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the join, each with its ``_brick`` and ``_salt`` and its ``_slot`` in the brick's box.
+
+    The slot of a window is that of its first cell. Grid rows outside all boxes are dropped before the shuffle.
     """
-    ends = (f"array(min(array_min({window})), max(array_max({window})))" for window in FOOTPRINT)
-    (steps, *box), days, tiles = concurrently(
+    channels = channels_of(grid.cells)
+    counts = [grid.axes[axis].size // BRICK[axis] + 1 for axis in AXES]
+    strides, bricks = {axis: math.prod(counts[:at]) for at, axis in enumerate(AXES)}, math.prod(counts)
+    brick = " + ".join(f"first_{axis} div {BRICK[axis]} * {strides[axis]}" for axis in AXES)
+    starts = (f"int(first_{axis} % {BRICK[axis]}) as {axis}_i" for axis in AXES)
+    anchors = anchors.selectExpr("*", f"{brick} as _brick", *starts)
+
+    salts = f"ceil(sum(bigint(n_lat) * n_lon * n_time) * {len(channels)} / {VALUES_PER_SALT})"
+    footprint, boxes = cluster.concurrently(
         anchors.sparkSession,
-        anchors.selectExpr("sum(n_time)", *ends).first,
-        lambda: _one_of(_needed_days(anchors)) if STEP_DATE in cells.columns else "true",
-        lambda: _one_of(_needed_tiles(anchors)) if MAP_TILE in cells.columns else "true",
+        lambda: Footprint.of(anchors),
+        lambda: cluster.checkpointed(_boxes(anchors, "_brick", f"least({salts}, count(*)) as _salts")),
     )
-    if steps is None:
-        return cells.limit(0), 0
-    return within_bounds(cells.where(f"{days} and {tiles}"), dict(zip(AXES, box))), steps
-
-
-def _needed_days(anchors: DataFrame) -> DataFrame:
-    return anchors.selectExpr("explode_outer(window_time) as time").selectExpr(f"date(time) as {STEP_DATE}")
-
-
-def _needed_tiles(anchors: DataFrame) -> DataFrame:
-    for axis in ("lat", "lon"):
-        lines = F.array_distinct(F.transform(f"window_{axis}", tile_line))
-        anchors = anchors.withColumn(f"_{axis}_line", F.explode_outer(lines))
-    return anchors.select(map_tile(F.col("_lat_line"), F.col("_lon_line")).alias(MAP_TILE))
+    values = {f"_{at}": f"double({quoted(name)}) as _{at}" for at, name in enumerate(channels)}
+    cells = footprint.needed(grid.cells, grid.files).selectExpr(*AXES, *values.values())
+    for axis, length in zip(AXES, footprint.shape):
+        cells = cells.join(_places_in_bricks(grid.axes[axis], length, strides[axis]), axis)
+    cells = cells.selectExpr("*", "_brick_lat + _brick_lon + _brick_time as _brick")
+
+    if min(footprint.windows, bricks) <= cluster.MAX_BROADCAST_KEYS or cluster.is_few(boxes):
+        anchors, cells = anchors.join(F.broadcast(boxes), "_brick"), _inside(cells, F.broadcast(boxes), "_brick")
+    else:
+        hashed = f"pmod(hash(_brick), {BOX_HASHES}) as _hash"
+        rough = F.broadcast(_boxes(anchors.selectExpr("*", hashed), "_hash"))
+        cells = _inside(_inside(cells.selectExpr("*", hashed), rough, "_hash").select(cells.columns), boxes, "_brick")
+        anchors = salted_join(anchors, boxes, ["_brick"])
+
+    lat, lon, time = (f"({axis}_i - _low_{axis})" for axis in AXES)
+    slot, sizes = f"({lat} * _size_lon + {lon}) * _size_time + {time} as _slot", [f"_size_{axis}" for axis in AXES]
+    axes = (f"window_{axis} as {axis}" for axis in AXES)
+    windows = anchors.selectExpr("_brick", "pmod(xxhash64(id), _salts) as _salt", slot, *sizes, "id", *axes)
+    copies = "explode_outer(sequence(0, _salts - 1)) as _salt"
+    return windows, cells.selectExpr("_brick", copies, slot, f"{' * '.join(sizes)} as _volume", *values)
+
+
+def _places_in_bricks(axis: Axis, length: int, stride: int) -> DataFrame:
+    """Each value of an axis, once for each brick from which a window of that length can reach it.
+
+    ``<axis>_i`` counts from the brick's start, and ``_brick_<axis>`` is this axis's part of the brick's number.
+    """
+    position, side = f"{axis.name}_i", BRICK[axis.name]
+    reaching = f"explode_outer(sequence(greatest({position} - {length - 1}, 0) div {side}, {position} div {side}))"
+    in_brick = f"int({position} - _along * {side}) as {position}", f"_along * {stride} as _brick_{axis.name}"
+    return axis.positions.selectExpr("*", f"{reaching} as _along").selectExpr(axis.name, *in_brick)
 
 
-def _one_of(needed: DataFrame) -> str:
-    """SQL that limits a column to the values in a one-column table of that name, unless they are too many to list."""
-    ((name, kind),), values = needed.dtypes, needed.distinct().take(MAX_PUSHED_VALUES + 1)
-    listed = ", ".join(f"cast('{value}' as {kind})" for (value,) in values)
-    return f"{name} in ({listed})" if 0 < len(values) <= MAX_PUSHED_VALUES else "true"
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal a side of the join to all tasks. Spark would size them by its bytes, which say little about the result."""
+    return rows.repartition(cluster.parallelism(rows.sparkSession), *_KEYS)
 
 
-def _tile(grid: Grid) -> str:
-    """SQL for the number of the coarse tile in which a patch lies."""
-    patches = (grid.axes["lat"].size / PATCH_SIDE, grid.axes["lon"].size / PATCH_SIDE, grid.axes["time"].size)
-    lat, lon, time = (f"{key} div {max(math.ceil(n / TILES_PER_AXIS), 1)}" for key, n in zip(_PATCH, patches))
-    return f"({lat} * {TILES_PER_AXIS} + {lon}) * {TILES_PER_AXIS} + {time}"
+def _boxes(anchors: DataFrame, key: str, *totals: str) -> DataFrame:
+    """For each key the box around its windows, as positions ``_low_<axis>`` and lengths ``_size_<axis>``."""
+    lows = (f"min({axis}_i) as _low_{axis}" for axis in AXES)
+    sizes = (f"max({axis}_i + n_{axis}) - min({axis}_i) as _size_{axis}" for axis in AXES)
+    return anchors.groupBy(key).agg(*map(F.expr, (*lows, *sizes, *totals)))
 
 
-def _placed_cells(grid: Grid) -> DataFrame:
-    """The grid rows that have any value: their patch, and their slot in it together with the values."""
-    channels = channels_of(grid.cells)
-    slot = f"int(lat_i % {PATCH_SIDE} * {PATCH_SIDE} + lon_i % {PATCH_SIDE})"
-    return grid.with_positions(grid.cells.where(~all_missing(channels))).selectExpr(
-        f"lat_i div {PATCH_SIDE} as _patch_lat",
-        f"lon_i div {PATCH_SIDE} as _patch_lon",
-        "time_i as _step",
-        f"struct({slot} as _slot, {', '.join(map(quoted, channels))}) as _cell",
-    )
+def _inside(cells: DataFrame, boxes: DataFrame, key: str) -> DataFrame:
+    within = (f"{axis}_i >= _low_{axis} and {axis}_i < _low_{axis} + _size_{axis}" for axis in AXES)
+    return cells.join(boxes, key).where(" and ".join(within))
 
 
-def _requests(anchors: DataFrame) -> DataFrame:
-    """One row per window, step and overlapped patch.
-
-    ``_lats`` are the window's latitudes inside the patch, and ``_lat_skip`` counts those before them.
-    ``_corner`` is the slot of the first requested cell.
-    """
-    parts = []
-    for axis in ("lat", "lon"):
-        first, window, skip = f"first_{axis}", f"window_{axis}", f"_{axis}_skip"
-        overlapped = f"sequence({first} div {PATCH_SIDE}, ({first} + n_{axis} - 1) div {PATCH_SIDE})"
-        anchors = anchors.selectExpr("*", f"explode_outer({overlapped}) as _patch_{axis}")
-        patch_start = f"int(_patch_{axis} * {PATCH_SIDE} - {first})"
-        parts.append(f"greatest({patch_start}, 0) as {skip}")
-        parts.append(f"slice({window}, {skip} + 1, {patch_start} + {PATCH_SIDE} - {skip}) as _{axis}s")
-    corner = f"int((first_lat + _lat_skip) % {PATCH_SIDE} * {PATCH_SIDE} + (first_lon + _lon_skip) % {PATCH_SIDE})"
-    parts.append(f"{corner} as _corner")
+def _indexed_boxes(cells: DataFrame, channels: int) -> DataFrame:
+    """One row for each copy of a box that has any ``_cells``: their values, and the ``_index`` of all its slots."""
+    values = ", ".join(f"_{at}" for at in range(channels))
+    cell = f"struct(shiftleft(bigint(_slot), 32) as entry, array({values}) as values)"
     return (
-        anchors.selectExpr("id", "_patch_lat", "_patch_lon", "first_time", "window_time", *parts)
-        .selectExpr("*", "posexplode_outer(window_time) as (time_i, time)")
-        .selectExpr("*", "first_time + time_i as _step")
+        cells.groupBy(*_KEYS)
+        .agg(F.max("_volume").alias("_volume"), F.expr(f"collect_list({cell}) as _cells"))
+        .selectExpr("*", f"{_ENTRIES} as _index")
+        .selectExpr(*_KEYS, f"{_ONE_ENTRY_PER_SLOT} as _index", "_cells.values as _cells")
     )
 
 
-def _unpacked(joined: DataFrame, channels: list[str]) -> DataFrame:
-    """The requested cells. A slot's place among the patch's values is the number of mask bits up to it."""
-    up_to_slot = f"shiftleft(_mask, 63 - (_corner + _row * {PATCH_SIDE} + _column))"
-    return (
-        joined.selectExpr("*", "posexplode_outer(_lats) as (_row, lat)")
-        .selectExpr("*", "posexplode_outer(_lons) as (_column, lon)")
-        .selectExpr("*", f"if({up_to_slot} < 0, bit_count({up_to_slot}) - 1, null) as _index")
-        .selectExpr(
-            "id",
-            "_lat_skip + _row as lat_i",
-            "_lon_skip + _column as lon_i",
-            "time_i",
-            *AXES,
-            *(f"_cells[_index].{name} as {name}" for name in map(quoted, channels)),
-        )
-    )
+def _dense_box(cells: pa.Table, values: list[str], sizes: list[int]) -> np.ndarray:
+    """A box by channel, latitude, longitude and time, with NaN where it has no value."""
+    slots, found = cells["_slot"].to_numpy(), np.array([cells[name].to_numpy() for name in values])
+    box = np.full((len(values), math.prod(sizes)), np.nan)
+    box[:, slots] = found
+    if not np.array_equal(box[:, slots], found, equal_nan=True):
+        raise ValueError(_CLASH)
+    return box.reshape(-1, *sizes)

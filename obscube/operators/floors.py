@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from obscube.cluster import materialized
 from obscube.functions.arithmetic import at_least
-from obscube.functions.columns import column, quoted
+from obscube.functions.columns import POSITIONS, column, quoted
 from obscube.operators.joins import lookup_join
 from obscube.operators.quantiles import grouped_quantile, positive_quantiles
 from obscube.operators.windows import with_positions
@@ -33,18 +33,32 @@ def apply_floors(windows: DataFrame, floors: Mapping[str, float]) -> DataFrame:
 
 def floor_within(windows: DataFrame, channels: Sequence[str], q: float, by: Sequence[str]) -> DataFrame:
     """Fit and apply separate floors for each ``id``, each position on the named axes, or both."""
+    if "id" not in by:
+        return floor_by_position(windows, channels, q, by)[0]
+    windows = with_positions(windows, [name for name in by if name != "id"])
     keys = [name if name == "id" else f"{name}_i" for name in by]
+    return _raised(_with_floors_in_window(windows, channels, q, keys), channels, windows.columns)
+
+
+def floor_by_position(
+    windows: DataFrame, channels: Sequence[str], q: float, axes: Sequence[str], fitted: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The windows under a floor for each position on the axes, and those floors: the positions, then the channels.
+
+    Floors that were ``fitted`` on other windows are applied as they are, so that no window depends on its batch.
+    A position that they lack is treated like one without a positive value.
+    """
+    keys = [f"{axis}_i" for axis in axes]
     needs_ranking = not set(keys) <= set(windows.columns)
-    windows = with_positions(windows, [name for name in by if name != "id"])
-    if "id" in by:
-        fitted = _with_floors_in_window(windows, channels, q, keys)
-    else:
+    windows = with_positions(windows, axes)
+    if fitted is None:
         # The search scans the windows several times, which should not rank their coordinates each time.
         windows = materialized(windows) if needs_ranking else windows
-        fitted = lookup_join(windows, _floors_across_windows(windows, channels, q, keys), keys)
-    floors = (F.coalesce(f"_floor_{index}", F.lit(FALLBACK_FLOOR)) for index in range(len(channels)))
-    raised = fitted.withColumns({name: at_least(column(name), floor) for name, floor in zip(channels, floors)})
-    return raised.select(*map(quoted, windows.columns))
+        fitted = _floors_across_windows(windows, channels, q, keys)
+    elif set(keys) != set(POSITIONS) & set(fitted.columns) or not set(channels) <= set(fitted.columns):
+        raise ValueError(f"floors of {list(channels)} by {keys} are needed, but those fitted are {fitted.columns}")
+    floors = fitted.selectExpr(*keys, *(f"{quoted(name)} as _floor_{index}" for index, name in enumerate(channels)))
+    return _raised(lookup_join(windows, floors, keys), channels, windows.columns), fitted
 
 
 def estimate_floors(windows: DataFrame, channels: Sequence[str], qs: Sequence[float], rank_error: float) -> DataFrame:
@@ -63,6 +77,12 @@ def estimate_floors(windows: DataFrame, channels: Sequence[str], qs: Sequence[fl
     return per_q.select("variable", "q", "positive_values", floor.alias("floor_value"))
 
 
+def _raised(fitted: DataFrame, channels: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    floors = (F.coalesce(f"_floor_{index}", F.lit(FALLBACK_FLOOR)) for index in range(len(channels)))
+    raised = fitted.withColumns({name: at_least(column(name), floor) for name, floor in zip(channels, floors)})
+    return raised.select(*map(quoted, columns))
+
+
 def _with_floors_in_window(windows: DataFrame, channels: Sequence[str], q: float, keys: Sequence[str]) -> DataFrame:
     """A group is at most one window here, so Spark's own exact percentile is safe."""
     group = Window.partitionBy(*keys)
@@ -76,5 +96,5 @@ def _floors_across_windows(windows: DataFrame, channels: Sequence[str], q: float
     """A group holds a slice of every window here, so its floors are found from histograms."""
     values = windows.select("id", *keys, F.posexplode(F.array(*map(column, channels))).alias("channel", "value"))
     floors = grouped_quantile(values.where("value > 0"), [*keys, "channel"], "value", q)
-    by_channel = (F.expr(f"max(if(channel = {at}, quantile, null)) as _floor_{at}") for at in range(len(channels)))
+    by_channel = (F.expr(f"max(if(channel = {at}, quantile, null))").alias(name) for at, name in enumerate(channels))
     return floors.groupBy(*keys).agg(*by_channel)

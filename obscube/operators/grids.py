@@ -21,6 +21,7 @@ from obscube.functions.columns import (
     require_names,
 )
 from obscube.operators.axes import MAX_LOCAL_VALUES, Axis, axis_table, load_axes
+from obscube.operators.cover import FileExtents
 from obscube.specs import ProductSpec
 
 _KEY_TYPES = {
@@ -33,9 +34,6 @@ _KEY_TYPES = {
     DELIVERY_ID: "long",
 }
 
-# Stored with every staged cell, so changing it means staging all products again.
-MAP_TILES_PER_DEGREE = 4
-
 
 def normalize_product(raw: DataFrame, spec: ProductSpec, keep: Sequence[str] = ()) -> DataFrame:
     """The columns to ``keep``, standard dimensions, then the declared variables, renamed and as doubles.
@@ -44,15 +42,21 @@ def normalize_product(raw: DataFrame, spec: ProductSpec, keep: Sequence[str] = (
     normalising twice changes nothing.
     """
     product = raw.withColumnsRenamed(dict(spec.dimension_names))
+    variables = declared_variables(product, spec, keep)
+    keys = [F.expr(f"cast({key} as {kind}) as {key}") for key, kind in _KEY_TYPES.items() if has_column(product, key)]
+    values = [measurement(old).alias(new) for new, old in variables.items()]
+    return within_bounds(product.select(*keep, *keys, *values), spec.bounds)
+
+
+def declared_variables(product: DataFrame, spec: ProductSpec, keep: Sequence[str] = ()) -> dict[str, str]:
+    """The column that holds each variable, by its new name. Fails if one is absent, or an axis or a column to keep."""
     variables = {}
     for name in spec.variables or channels_of(product):
         new_name = spec.variable_names.get(name, name)
         already_renamed = has_column(product, new_name) and not has_column(product, name)
         variables[new_name] = new_name if already_renamed else name
     require_names([*keep, *AXES, *variables.values()], product.columns, f"product {spec.name!r}")
-    keys = [F.expr(f"cast({key} as {kind}) as {key}") for key, kind in _KEY_TYPES.items() if has_column(product, key)]
-    values = [measurement(old).alias(new) for new, old in variables.items()]
-    return within_bounds(product.select(*keep, *keys, *values), spec.bounds)
+    return variables
 
 
 def within_bounds(product: DataFrame, bounds: Mapping[str, tuple[Any, Any]]) -> DataFrame:
@@ -79,16 +83,6 @@ def _inside(bounds: Mapping[str, tuple[Any, Any]], dimensions: Sequence[str]) ->
     return inside
 
 
-def tile_line(degrees: Column) -> Column:
-    """The row of map tiles in which a latitude lies, or the column for a longitude."""
-    return F.floor(degrees * MAP_TILES_PER_DEGREE)
-
-
-def map_tile(row: Column, column: Column) -> Column:
-    """The number of a map tile. Numbers ascend from west to east, and then from south to north."""
-    return F.shiftleft(row, 32) + column
-
-
 def surface_level(product: DataFrame, depth: float | None = None) -> DataFrame:
     """The rows at the product's smallest depth, if it has depths. A deeper value never fills a gap.
 
@@ -106,10 +100,12 @@ class Grid:
     """A product ready for matching: its surface cells and its axes.
 
     The axes come from all rows, so a cell without a row is a gap and not a change of the grid.
+    Where the extents of its ``files`` are known, windows are cut without opening the others.
     """
 
     cells: DataFrame
     axes: Mapping[str, Axis]
+    files: FileExtents | None = None
 
     @classmethod
     def of(cls, product: DataFrame, axes: DataFrame | None = None, local_limit: int = MAX_LOCAL_VALUES) -> Grid:

@@ -46,6 +46,14 @@ def compare_selections(
     return _marked(_sized(windows).selectExpr("*", f"inline(array({starts}))"), limit).where(KEPT).drop(KEPT)
 
 
+def kept_steps(steps: int, limit: int, selection: str) -> slice:
+    """The positions that ``select_steps`` keeps of a window with so many steps."""
+    middle = steps // 2
+    starts = {"last": steps - limit, "past_to_center": middle + 1 - limit, "centered": middle - min(limit, steps) // 2}
+    start = starts.get(step_selection(selection), 0)
+    return slice(max(start, 0), start + limit)
+
+
 def _start(limit: int, selection: str) -> str:
     return f"int({_START[step_selection(selection)].format(limit=int(limit))}) as _start"
 

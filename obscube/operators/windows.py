@@ -1,4 +1,10 @@
-"""The window table: its columns, and positions in place of coordinates."""
+"""The window table: its two layouts, its columns, and positions in place of coordinates.
+
+Windows have one row for each cell, or they are *packed* into one row each.
+A packed table has the columns of a window table without the positions. ``lat``, ``lon`` and ``time`` are the
+window's ascending axes. Each channel is an array of all its cells by latitude, longitude and time, the last varying
+fastest, so ``reshape(len(lat), len(lon), len(time))`` gives the window.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +12,44 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType
 
 from obscube.functions.columns import AXES, POSITIONS, channels_of, quoted
-from obscube.operators.grids import normalize_product
+from obscube.operators.grids import declared_variables, normalize_product
 from obscube.specs import ProductSpec
 
 
+def is_packed(windows: DataFrame) -> bool:
+    """Whether a window table has one row for each window, and not for each cell."""
+    return isinstance(windows.schema["time"].dataType, ArrayType)
+
+
+def unpack_windows(windows: DataFrame) -> DataFrame:
+    """One row for each cell, with its positions and coordinates. A table that has such rows already stays as it is."""
+    if not is_packed(windows):
+        return windows
+    channels = channels_of(windows)
+    numbered = [f"_{at}" for at in range(len(channels))]
+    cells = f"posexplode_outer(arrays_zip({', '.join(numbered)})) as (_at, _cell)"
+    places = ("_at div size(time) div size(lon)", "_at div size(time) % size(lon)", "_at % size(time)")
+    return (
+        windows.selectExpr("id", *AXES, *(f"{quoted(name)} as {alias}" for name, alias in zip(channels, numbered)))
+        .selectExpr("id", *AXES, cells)
+        .selectExpr("*", *(f"int({place}) as {position}" for place, position in zip(places, POSITIONS)))
+        .selectExpr(
+            "id",
+            *POSITIONS,
+            *(f"{axis}[{axis}_i] as {axis}" for axis in AXES),
+            *(f"_cell.{alias} as {quoted(name)}" for name, alias in zip(channels, numbered)),
+        )
+    )
+
+
 def normalize_windows(windows: DataFrame, spec: ProductSpec) -> DataFrame:
     """Windows that were stored or fetched elsewhere, reduced to their keys and the declared variables."""
+    if is_packed(windows):
+        variables = declared_variables(windows, spec, keep=["id"])
+        return windows.selectExpr("id", *AXES, *(f"{quoted(old)} as {quoted(new)}" for new, old in variables.items()))
     positions = [name for name in POSITIONS if name in windows.columns]
     return normalize_product(windows, replace(spec, bounds={}), keep=["id", *positions])
 

@@ -10,22 +10,28 @@ from pyspark.sql import functions as F
 from obscube.cluster import checkpointed, concurrently
 from obscube.functions.columns import AXES, channels_of
 from obscube.operators.anchors import CELL, FOOTPRINT, anchor, distinct_windows, matched, unmatched, window_cells
-from obscube.operators.cutting import cut_windows
+from obscube.operators.cutting import cut_packed_windows
 from obscube.operators.grids import Grid
 from obscube.operators.joins import lookup_join
+from obscube.operators.windows import is_packed, unpack_windows
 from obscube.sources.tables import BY_WEEK, Partitioning, Table
 from obscube.specs import WindowSpec
 
+# Readers take thousands of rows at a time, but never more than a row group. Whole windows are large rows.
+WINDOWS_PER_ROW_GROUP = 512
+
 
 class MatchStore:
     """A product's ``windows``, the ``anchors`` of all observations, and the ``unmatched`` ids as CSV.
 
+    Each window is stored as one packed row, so that cubes are built from it without shuffling its cells.
     The three tables note the revision they belong to, and the store is finished only when they agree.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None) -> None:
         self.spark = spark
-        self.windows = Table(spark, f"{path}/windows", partitioning)
+        row_groups = {"parquet.block.row.count.limit": WINDOWS_PER_ROW_GROUP}
+        self.windows = Table(spark, f"{path}/windows", partitioning, write_options=row_groups)
         self.anchors = Table(spark, f"{path}/anchors")
         self.unmatched = Table(spark, f"{path}/unmatched", format="csv")
 
@@ -35,8 +41,12 @@ class MatchStore:
         return bool(notes) and notes == self.anchors.notes() == self.unmatched.notes()
 
     def read(self) -> DataFrame:
-        """The windows."""
-        return self.windows.read().drop(BY_WEEK.name)
+        """The windows, with one row for each cell."""
+        return unpack_windows(self.read_as_stored())
+
+    def read_as_stored(self) -> DataFrame:
+        """The windows in their stored layout, which is packed unless a stream appended them."""
+        return self.windows.read().drop(BY_WEEK.name, BY_WEEK.source)
 
     def window_axes(self) -> DataFrame:
         """The ``spatial_axes`` of the windows, from the anchors and so without reading a window."""
@@ -53,7 +63,7 @@ class MatchStore:
         anchors, revision = anchor(observations, grid.axes, spec), uuid.uuid4().hex
         concurrently(
             self.spark,
-            lambda: self.windows.write(cut_windows(anchors, grid), revision=revision),
+            lambda: self.windows.write(_stored_rows(anchors, grid), revision=revision),
             lambda: self._write_lists(anchors, revision),
         )
 
@@ -65,20 +75,21 @@ class MatchStore:
         All observations are placed again, because a new step or another winning shape can move any of
         them, and placing reads no grid values. Only windows that moved, or that hold one of the
         ``revised_cells``, are cut again. Returns the ids of those windows. A store that is unfinished, or
-        that holds other variables, is matched afresh.
+        that holds other variables or is not packed, is matched afresh.
         """
-        if not self.finished() or channels_of(self.read()) != channels_of(grid.cells):
+        stored = self.read_as_stored() if self.finished() else None
+        if stored is None or not is_packed(stored) or channels_of(stored) != channels_of(grid.cells):
             self.match(observations, grid, spec)
             return observations.select("id")
         anchors, revision = anchor(observations, grid.axes, spec), uuid.uuid4().hex
         versions = _old_and_new(self.anchors.read(), anchors, revised_cells)
         stale = checkpointed(versions.where("revised or not (old <=> new)"))
-        # Naming the steps of both versions tells the table which of its partitions to rewrite.
-        times = "array_union(coalesce(old.window_time, array()), coalesce(new.window_time, array()))"
-        steps = stale.selectExpr("id", f"explode({times}) as time")
+        # Naming the first steps of both versions tells the table which of its partitions to rewrite.
+        times = "array_distinct(array_compact(array(old.window_time[0], new.window_time[0])))"
+        steps = stale.selectExpr("id", f"explode({times}) as {BY_WEEK.source}")
         concurrently(
             self.spark,
-            lambda: self.windows.replace_rows(steps, cut_windows(stale, grid), revision=revision),
+            lambda: self.windows.replace_rows(steps, _stored_rows(stale, grid), revision=revision),
             lambda: self._write_lists(anchors, revision),
         )
         return stale.select("id")
@@ -88,6 +99,10 @@ class MatchStore:
         self.unmatched.write(unmatched(anchors).select("id"), revision=revision)
 
 
+def _stored_rows(anchors: DataFrame, grid: Grid) -> DataFrame:
+    return cut_packed_windows(anchors, grid).selectExpr("*", f"time[0] as {BY_WEEK.source}")
+
+
 def _old_and_new(before: DataFrame, after: DataFrame, revised_cells: DataFrame | None) -> DataFrame:
     """For each id that had or gets a window: its new anchor, both footprints, and whether a cell was ``revised``."""
     after = matched(after)

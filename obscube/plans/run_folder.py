@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from obscube.cluster import concurrently
+from obscube.operators.cover import FileExtents
 from obscube.operators.grids import Grid, bounds_cut_axes, normalize_product
 from obscube.plans.match_store import MatchStore
 from obscube.plans.observation_store import ObservationStore
+from obscube.plans.remote_product import RemoteMarker
 from obscube.plans.staged_product import StagedProduct
+from obscube.sources.files import count_input_files
 from obscube.sources.products import open_source
 from obscube.sources.tables import BY_WEEK, Table, by_id_bucket
 from obscube.specs import ProductSpec
@@ -35,6 +40,10 @@ class RunFolder:
         """A product's staged copy."""
         return StagedProduct(self.spark, f"{self.root}/raw/{product}")
 
+    def marker(self, product: str) -> RemoteMarker:
+        """What stands in place of a staged copy, for a product that is read where it lies."""
+        return RemoteMarker(self.spark, f"{self.root}/raw/{product}/marker")
+
     def observations(self, shared_path: str | None = None) -> ObservationStore:
         """The run's own observations, or those that many runs share at another path."""
         path = shared_path or f"{self.root}/processed/observations"
@@ -50,17 +59,33 @@ class RunFolder:
         """The audited windows that were fetched elsewhere: the usable ones, or those in quarantine."""
         return Table(self.spark, f"{self.root}/processed/fetched/{product}/{'usable' if usable else 'quarantine'}")
 
+    def position_floors(self, product: str) -> Table:
+        """A product's floors by position, if its cube was built with such."""
+        return Table(self.spark, f"{self.root}/processed/floors/{product}")
+
     def dataset(self, name: str) -> Table:
         """A feature group's cube, the target or the metadata."""
         return Table(self.spark, f"{self.root}/datasets/{name}")
 
     def open_product(self, spec: ProductSpec) -> DataFrame:
-        """A product from its staged copy if there is one, and else from its sources."""
-        staged = self.staged(spec.name)
-        return normalize_product(staged.cells.read(), spec) if staged.exists() else open_source(self.spark, spec)
+        """A product from its staged copy if there is one, else from its sources, and without any from its marker."""
+        staged, marker = self.staged(spec.name), self.marker(spec.name)
+        if staged.exists():
+            return normalize_product(staged.read(), spec)
+        if not spec.sources and marker.exists():
+            return normalize_product(open_source(self.spark, marker.read()), spec)
+        return open_source(self.spark, spec)
 
     def open_grid(self, spec: ProductSpec) -> Grid:
-        """A product ready for matching. Stored axes save a scan, unless the bounds are narrower than at staging."""
-        staged = self.staged(spec.name)
-        axes = staged.axes() if staged.exists() else None
-        return Grid.of(self.open_product(spec), None if axes is None or bounds_cut_axes(axes, spec.bounds) else axes)
+        """A product ready for matching. Stored axes save a scan, unless the bounds are narrower than at staging.
+
+        Of a product that is not staged, this reads only the coordinates.
+        """
+        staged, product = self.staged(spec.name), self.open_product(spec)
+        if staged.exists():
+            axes = staged.axes()
+            return Grid.of(product, None if bounds_cut_axes(axes, spec.bounds) else axes)
+        if count_input_files(product) == 1:
+            return Grid.of(product)
+        grid, files = concurrently(self.spark, partial(Grid.of, product), partial(FileExtents.of, product))
+        return replace(grid, files=files)

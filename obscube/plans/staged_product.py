@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from obscube.cluster import checkpointed, concurrently
 from obscube.functions.columns import AXES, DELIVERY_ID, MAP_TILE, STEP_DATE, channels_of, quoted, require_names
+from obscube.functions.tiles import TILE_ORDER, with_map_tile
 from obscube.operators.axes import axis_table
-from obscube.operators.grids import map_tile, tile_line
 from obscube.sources.tables import BY_DAY, Table
 
 
 class StagedProduct:
-    """A product's cells, partitioned by day and sorted by map tile, with its axes stored beside them.
+    """A product's cells, partitioned by day and sorted along a space-filling curve, with its axes beside them.
 
     Both tables note the revision they belong to. If a stop leaves them out of step, the axes are
     derived from the cells again.
@@ -30,6 +30,11 @@ class StagedProduct:
         """Whether staging has finished."""
         return self.cells.exists()
 
+    def read(self) -> DataFrame:
+        """The cells. A copy whose tiles were numbered in another way comes without them, and is pruned by coordinates."""
+        cells = self.cells.read()
+        return cells if self.cells.notes().get("tile_order") == TILE_ORDER else cells.drop(MAP_TILE)
+
     def axes(self) -> DataFrame:
         """The product's ``axis_table``."""
         in_step = self._axes.notes() == self.cells.notes()
@@ -37,11 +42,11 @@ class StagedProduct:
 
     def write(self, product: DataFrame) -> None:
         """Store a normalised product, replacing any earlier copy."""
-        revision = uuid.uuid4().hex
+        notes = {"revision": uuid.uuid4().hex, "tile_order": TILE_ORDER}
         concurrently(
             self.spark,
-            lambda: self.cells.write(_with_tiles(product), revision=revision),
-            lambda: self._axes.write(axis_table(product), revision=revision),
+            lambda: self.cells.write(with_map_tile(product), **notes),
+            lambda: self._axes.write(axis_table(product), **notes),
         )
 
     def upsert(self, deliveries: DataFrame) -> DataFrame:
@@ -64,15 +69,12 @@ class StagedProduct:
             newer = changes.join(applied, cell, "left").where(f"applied is null or applied < {DELIVERY_ID}")
             changes = checkpointed(newer.drop("applied"))
 
-        revision, axes = uuid.uuid4().hex, self.axes().unionByName(axis_table(changes)).distinct()
-        rows = _with_tiles(changes) if MAP_TILE in stored.columns else changes
+        notes = self.cells.notes() | {"revision": uuid.uuid4().hex}
+        axes = self.axes().unionByName(axis_table(changes)).distinct()
+        rows = with_map_tile(changes) if MAP_TILE in stored.columns else changes
         concurrently(
             self.spark,
-            lambda: self.cells.replace_rows(changes.select(*cell), rows, revision=revision),
-            lambda: self._axes.write(axes, revision=revision),
+            lambda: self.cells.replace_rows(changes.select(*cell), rows, **notes),
+            lambda: self._axes.write(axes, **notes),
         )
         return newest.select(*cell)
-
-
-def _with_tiles(cells: DataFrame) -> DataFrame:
-    return cells.withColumn(MAP_TILE, map_tile(tile_line(F.col("lat")), tile_line(F.col("lon"))))

@@ -11,14 +11,21 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, replace
+from dataclasses import replace
 from functools import partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obscube.cluster import MAX_CONCURRENT_JOBS, broadcast_if_few, concurrently, map_concurrently, materialized
+from obscube.cluster import (
+    MAX_CONCURRENT_JOBS,
+    broadcast_if_few,
+    checkpointed,
+    concurrently,
+    map_concurrently,
+    materialized,
+)
 from obscube.functions.columns import AXES, POSITIONS
 from obscube.operators.anchors import MATCHED
 from obscube.operators.audit import USABLE, audit_windows
@@ -55,16 +62,19 @@ def build_dataset(
 
 
 def stage_products(run: RunFolder, products: Sequence[ProductSpec], overwrite: bool = False) -> dict[str, str]:
-    """Store a normalised copy of each product that asks for one. Tells which were ``kept`` and ``built``."""
+    """Store a normalised copy of each product that asks for one, and a marker for each of the others.
+
+    Tells which were ``kept`` and ``built``. The source of a product that gets a marker is not opened yet.
+    """
 
     def stage(product: ProductSpec) -> tuple[str, str]:
-        staged = run.staged(product.name)
-        if staged.exists() and not overwrite:
+        store = run.staged(product.name) if product.stage else run.marker(product.name)
+        if store.exists() and not overwrite:
             return product.name, KEPT
-        staged.write(open_source(run.spark, product))
+        store.write(open_source(run.spark, product) if product.stage else product)
         return product.name, BUILT
 
-    actions = dict(map_concurrently(run.spark, stage, [product for product in products if product.stage]))
+    actions = dict(map_concurrently(run.spark, stage, products))
     logger.info("staged products: %s", actions)
     return actions
 
@@ -132,7 +142,7 @@ def build_cubes(
         groups = regrid_groups(groups, spec.regrid, {group: _shared_axes(own) for group, own in members.items()})
 
     cubes = {group: relative_cube(merged) for group, merged in groups.items()}
-    statistics = {name: asdict(member.statistics) for own in members.values() for name, member in own.items()}
+    statistics = {name: _store_statistics(run, name, m.statistics) for own in members.values() for name, m in own.items()}
     return write_datasets(run, cubes | labels, statistics=statistics)
 
 
@@ -231,7 +241,7 @@ def _prepare(
 ) -> _Member | None:
     """The channel steps stay lazy where the axes can be known without them, so that each cube is computed once."""
     store = run.matches(product.name)
-    windows = store.read() if fetched is None and store.finished() else fetched
+    windows = store.read_as_stored() if fetched is None and store.finished() else fetched
     if windows is None or windows.isEmpty():
         logger.warning("product %s has no windows; group %s goes without it", product.name, product.feature_group)
         return None
@@ -243,19 +253,29 @@ def _prepare(
         prepared = prepare()
         stored = materialized(prepared.windows)
         return _Member(stored, spatial_axes(stored), prepared.statistics)
-    resampled = spec.regrid and spec.regrid.onto != product.feature_group
-    prepared = prepare(cell_keys=AXES if resampled else POSITIONS)
+    resampled = spec.regrid is not None and spec.regrid.onto != product.feature_group
+    prepared = prepare(cell_keys=AXES if resampled else POSITIONS, by_id=resampled)
     axes = store.window_axes() if fetched is None else spatial_axes(windows)
     return _Member(prepared.windows, axes, prepared.statistics)
 
 
+def _store_statistics(run: RunFolder, product: str, statistics: ChannelStatistics) -> dict[str, Any]:
+    """Store the floors by position, and return what is to be noted with the cube."""
+    by_position = statistics.position_floors is not None
+    if by_position:
+        run.position_floors(product).write(statistics.position_floors)
+    return {"floors": statistics.floors, "monthly_means": statistics.monthly_means, "by_position": by_position}
+
+
 def _fitted_statistics(product: ProductSpec, fitted_on: RunFolder | None) -> ChannelStatistics:
     if fitted_on is None:
         return ChannelStatistics()
     statistics = fitted_on.dataset(product.feature_group).notes().get("statistics", {})
     if product.name not in statistics:
         raise ValueError(f"the run at {fitted_on.root} has no cube of product {product.name!r}")
-    return ChannelStatistics(**statistics[product.name])
+    noted = statistics[product.name]
+    by_position = checkpointed(fitted_on.position_floors(product.name).read()) if noted.get("by_position") else None
+    return ChannelStatistics(noted["floors"], noted["monthly_means"], by_position)
 
 
 def _shared_axes(members: Mapping[str, _Member]) -> DataFrame:

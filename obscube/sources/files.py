@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -28,6 +28,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
 
+def count_input_files(table: DataFrame) -> int:
+    """How many files a table is read from, without bringing their names to Python."""
+    return len(table._jdf.inputFiles())
+
+
+def latest_number(spark: SparkSession, folder: str, suffix: str) -> int:
+    """The greatest number among a folder's files that are named by a number and the suffix; 0 if there are none."""
+    names = list_names(spark, folder)
+    return max((int(name.removesuffix(suffix)) for name in names if name.endswith(suffix)), default=0)
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _resolve(spark, file)

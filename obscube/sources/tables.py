@@ -16,7 +16,7 @@ from __future__ import annotations
 import itertools
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -59,7 +59,7 @@ class Partitioning:
 
 
 BY_DAY = Partitioning(STEP_DATE, "time", "date(time)")
-BY_WEEK = Partitioning("step_week", "time", "trunc(date(time), 'week')", finer_sql=BY_DAY.sql)
+BY_WEEK = Partitioning("step_week", "first_step", "trunc(date(first_step), 'week')", finer_sql="date(first_step)")
 
 
 def by_id_bucket(buckets: int, ids_in_a_row: int) -> Partitioning:
@@ -92,11 +92,11 @@ class Table:
     partitioning: Partitioning | None = None
     sort_by: Sequence[str] = ()
     format: str = "parquet"
+    write_options: Mapping[str, Any] = field(default_factory=lambda: {"header": True})
 
     def version(self) -> int:
         """The number of finished writes."""
-        names = files.list_names(self.spark, f"{self.path}/{_RECORDS}")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        return files.latest_number(self.spark, f"{self.path}/{_RECORDS}", ".json")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -159,13 +159,13 @@ class Table:
         target = f"{self.path}/{version}"
         _made_here.add(target)
         if self.partitioning is None:
-            rows.write.save(target, format=self.format, header=True)
+            rows.write.save(target, format=self.format, **self.write_options)
             return {"": version}
         # Rebalancing gathers small partitions into few files and splits a large one over many tasks.
         name, key = self.partitioning.name, self.partitioning.finer_sql or self.partitioning.sql
         balanced = rows.withColumn("_key", F.expr(key)).hint("rebalance", "_key").drop("_key")
         laid_out = self._as_stored(balanced).sortWithinPartitions(name, *self.sort_by)
-        laid_out.write.save(target, format=self.format, partitionBy=name, header=True)
+        laid_out.write.save(target, format=self.format, partitionBy=name, **self.write_options)
         folders = (folder for folder in files.list_names(self.spark, target) if folder.startswith(name))
         return {folder.partition("=")[2]: f"{version}/{folder}" for folder in folders}
 

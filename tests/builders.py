@@ -93,3 +93,23 @@ def tuples(table: DataFrame, *names: str) -> list[tuple]:
     """Some columns, or all, as sorted tuples."""
     table = table.select(*map(column, names or table.columns))
     return [tuple(row) for row in table.orderBy(*map(column, table.columns)).collect()]
+
+
+def plan_nodes(table: DataFrame, kind: str) -> list[dict[str, int]]:
+    """Run a table's plan, and return the metrics of its nodes of one class, such as ``FileSourceScanExec``."""
+
+    def found_in(node: Any) -> Iterator[dict[str, int]]:
+        name = node.getClass().getSimpleName()
+        if name == kind:
+            names = node.metrics().keys().mkString(" ").split()
+            yield {metric: node.metrics().apply(metric).value() for metric in names}
+        if name == "AdaptiveSparkPlanExec":
+            yield from found_in(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            yield from found_in(node.plan())
+        for child in range(node.children().size()):
+            yield from found_in(node.children().apply(child))
+
+    execution = table.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    return list(found_in(execution.executedPlan()))

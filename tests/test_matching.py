@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from obscube.functions.columns import AXES, POSITIONS
 from obscube.operators import axes, cutting
 from obscube.operators.anchors import anchor, locate, window_cells
-from obscube.operators.cutting import cut_windows, match_observations, nearest_values, needed_cells
+from obscube.operators.cutting import cut_windows, match_observations, nearest_values
 from obscube.operators.grids import Grid
 from obscube.specs import ProductSpec, WindowSpec
 from tests.builders import POINT, configured, day, frame, listed, product, tuples
@@ -116,7 +116,7 @@ def test_a_busy_station_is_spread_over_tasks_and_loses_nothing(spark, monkeypatc
     anchors = anchor(points, grid.axes, UNIT_WINDOW)
     by_cells = window_cells(anchors).join(grid.cells, list(AXES), "left").select("id", *POSITIONS, *AXES, "v")
 
-    monkeypatch.setattr(cutting, "MIN_REQUESTS_PER_SALT", 10)
+    monkeypatch.setattr(cutting, "VALUES_PER_SALT", 300)
     with configured(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
         salted = cut_windows(anchors, grid)
         rows_per_task = listed(salted.withColumn("task", F.spark_partition_id()).groupBy("task").count(), "count")
@@ -141,25 +141,3 @@ def test_a_repeated_grid_row_shifts_no_value_and_a_contradictory_one_is_an_error
     assert listed(windows, "v", "lat_i", "lon_i") == [0, 1, 2, 10, 11, 12, 20, 21, 22]
     with pytest.raises(Exception, match="different values for one cell"):
         match_observations(point, Grid.of(cells.union(corner.replace(0, 7, "v"))), UNIT_WINDOW).collect()
-
-
-def test_two_distant_observations_read_only_their_days_and_tiles_of_a_staged_product(spark, run, monkeypatch):
-    degrees = [step / 8 - 2 for step in range(32)]
-    cells = product(spark, degrees, degrees, range(20), lambda lat, lon, number: lat + 10 * lon + 100 * number)
-    run.staged("p").write(cells)
-    grid, window = run.open_grid(ProductSpec("p")), WindowSpec(lat_reach=0.125, lon_reach=0.125)
-    anchors = anchor(frame(spark, POINT, [(1, -1.75, -1.75, day(1)), (2, 1.5, 1.5, day(18))]), grid.axes, window)
-
-    needed, _ = needed_cells(anchors, grid.cells)
-    days, tiles, cells_per_window_step = 6, 8, 9
-    assert [needed.select(name).distinct().count() for name in ("step_date", "map_tile")] == [days, tiles]
-    assert needed.count() < 2 * days * 2 * cells_per_window_step
-    needed.collect()
-    scan = needed._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numPartitions").value() == days
-    assert "In(map_tile" in scan.metadata().apply("PushedFilters")
-
-    unpruned = cut_windows(anchors, Grid.of(cells))
-    assert_same_rows(cut_windows(anchors, grid), unpruned)
-    monkeypatch.setattr(cutting, "MAX_PUSHED_VALUES", 3)
-    assert_same_rows(cut_windows(anchors, grid), unpruned)

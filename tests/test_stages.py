@@ -12,7 +12,7 @@ from obscube.plans import stages
 from obscube.plans.run_folder import RunFolder
 from obscube.queries import builds, matching_sql, observations_sql, sql_parts
 from obscube.specs import ChannelSpec, DatasetSpec, ProductSpec, RegridSpec, SheetSpec, TargetTransform, WindowSpec
-from tests.builders import listed, product, tuples
+from tests.builders import day, listed, product, tuples
 from tests.comparison import run_sql
 
 SHEET = "Id,lat,lon,time,y\na,2,2,2024-01-03,0\nb,3,4,2024-01-03,10\nc,4,3,2024-01-02,100\nfar,50,50,2024-01-03,1000\n"
@@ -58,7 +58,7 @@ def test_a_build_writes_aligned_cubes_and_keeps_finished_work(run, spec):
     assert [run.staged(name).exists() for name in ("fine", "coarse")] == [True, False]
 
     finished = file_times(f"{run.root}/raw") | file_times(f"{run.root}/processed/matches")
-    assert stages.stage_products(run, spec.products) == {"fine": "kept"}
+    assert stages.stage_products(run, spec.products) == {"fine": "kept", "coarse": "kept"}
     assert stages.match_products(run, spec) == {"fine": "kept", "coarse": "kept"}
     assert file_times(f"{run.root}/raw") | file_times(f"{run.root}/processed/matches") == finished
     assert run.observations().standard.version() == 2
@@ -186,6 +186,35 @@ def test_prediction_cubes_take_shape_and_floors_from_the_training_run(spark, run
     assert listed(datasets["target"].read(), "target") == [None] * 3
 
 
+def test_with_floors_by_position_a_scored_cube_does_not_depend_on_the_other_requests(spark, run, fine_only, tmp_path):
+    by_row = [replace(fine_only.products[0], channels=ChannelSpec(floor_quantile=0.5, floor_by=["lat"], log=False))]
+    stages.build_dataset(run, replace(fine_only, products=by_row))
+    assert tuples(run.position_floors("fine").read()) == [(0, 3), (1, 4), (2, 5)]
+    for name, others in {"alone": "", "in_company": "5,1,2024-01-03,\n5,2,2024-01-03,\n"}.items():
+        (tmp_path / f"{name}.csv").write_text(f"lat,lon,time,y\n1,1,2024-01-03,\n{others}")
+        points = SheetSpec("y", path=str(tmp_path / f"{name}.csv"), keep_missing_targets=True)
+        scoring = RunFolder(spark, str(tmp_path / name))
+        cube = stages.build_dataset(scoring, DatasetSpec(points, by_row), fitted_on=run)["optics"].read()
+        assert listed(cube.where("id = 0 and lon_i = 0 and time_i = 0"), "v", "lat_i") == [3, 4, 5]
+
+
+def test_a_remote_product_leaves_a_marker_that_is_enough_to_match_it(run, spec):
+    bounds = {"lon": (2, None), "time": (day(1), "2024-01-04")}
+    remote = replace(spec.products[1], sources=["absent", *spec.products[1].sources], variables=["v"], bounds=bounds)
+    assert stages.stage_products(run, [remote]) == {"coarse": "built"}
+    assert [path.name for path in Path(run.root).rglob("[!.]*") if path.is_file()] == ["1.json"]
+
+    moved = replace(remote, sources=["elsewhere"])
+    assert stages.stage_products(run, [moved]) == {"coarse": "kept"}
+    by_name = DatasetSpec(spec.sheet, [ProductSpec("coarse", stage=False, window=WINDOW.resized(degrees=9))])
+    stages.match_products(run, by_name)
+    assert tuples(run.matches("coarse").read().selectExpr("min(lon)", "min(time)", "max(time)")) == [(2, day(1), day(3))]
+
+    assert stages.stage_products(run, [moved], overwrite=True) == {"coarse": "built"}
+    with pytest.raises(FileNotFoundError, match="no source of product 'coarse' opens"):
+        stages.match_products(run, by_name, overwrite=True)
+
+
 def test_the_command_line_runs_stages_in_their_fixed_order(spark, spec, tmp_path, capsys):
     settings = {
         "target": {"path": spec.sheet.path, "target_column": "y"},
