@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from obscube.cluster import checkpointed
 from obscube.functions.calendar import epoch_micros
-from obscube.functions.columns import AXES, sql_double
+from obscube.functions.columns import AXES, quoted, sql_double
 from obscube.operators.numbering import number_rows
 
 MAX_LOCAL_VALUES = 1_000_000
@@ -86,6 +86,22 @@ class Axis:
             name, kind = self.name, self._kind
             nothing = (f"cast(null as {kind}) as cell_{name}", f"0L as first_{name}")
             return points.selectExpr("*", *nothing, f"cast(array() as array<{kind}>) as window_{name}")
+        return self._nearest(points, before, after).drop("_previous", "_at", "_next")
+
+    def enclose(self, points: DataFrame) -> DataFrame:
+        """Add ``below_<axis>`` and ``above_<axis>``: the nearest values at or below and at or above each point.
+
+        They are numbers, as by ``as_number``, and null where the axis ends first.
+        """
+        name, place = self.name, as_number(self.name)
+        if self.size == 0:
+            return points.selectExpr("*", f"double(null) as below_{name}", f"double(null) as above_{name}")
+        below = f"nullif(if(_at <= {place}, _at, _previous), double('-inf')) as below_{name}"
+        above = f"nullif(if(_at >= {place}, _at, _next), double('inf')) as above_{name}"
+        return self._nearest(points, 0, 0).selectExpr(*map(quoted, points.columns), below, above)
+
+    def _nearest(self, points: DataFrame, before: float, after: float) -> DataFrame:
+        """``snap``, with the nearest value and its two neighbours as the numbers ``_at``, ``_previous`` and ``_next``."""
         lookup, widths, copies = self._lookup(before, after)
         place = f"least(greatest({as_number(self.name)}, {sql_double(self.low)}), {sql_double(self.high)})"
         bins = (f"struct({width} as _width, floor(_place / {width}) as _bin)" for width in map(sql_double, widths))
@@ -97,8 +113,7 @@ class Axis:
             probes = probes.selectExpr("*", f"pmod(hash(id), {copies}) as _copy")
             keys.append("_copy")
         beats_neighbours = "_at - _place <= _place - _previous and _place - _at < _next - _place"
-        nearest = probes.join(lookup, keys).where(beats_neighbours)
-        return nearest.drop("_place", "_previous", "_at", "_next", *keys)
+        return probes.join(lookup, keys).where(beats_neighbours).drop("_place", *keys)
 
     @property
     def _kind(self) -> str:

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from obscube.cluster import map_concurrently, materialized
 from obscube.functions.columns import POSITIONS, channels_of
 from obscube.operators import groups, regrid
+from obscube.operators.anchors import anchor
 from obscube.operators.cutting import match_observations
+from obscube.operators.grids import Grid
 from obscube.operators.masks import add_land_mask
 from obscube.operators.tensors import labelled_union
 from obscube.operators.windows import relative_cube
@@ -25,6 +27,7 @@ from obscube.queries.catalog import (
     Catalog,
 )
 from obscube.queries.channels import coverage_filter
+from obscube.reports.reach import needed_reach, reach_summary, window_extents
 from obscube.specs import ProductSpec, RegridSpec
 
 
@@ -75,6 +78,18 @@ def regrid_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union(cubes, "feature_group")
 
 
+def plan_regrid_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each coarser product's window must reach, so that linear regridding covers the reflectance windows."""
+    coarser = (NUTRIENTS, PHYSICS, WINDS)
+    samples, fine, *grids = Catalog(spark, data_dir).samples_and_grids(REFLECTANCE, *coarser)
+    extents = window_extents(samples, anchor(samples, fine.axes, REFLECTANCE.window))
+
+    def plan(product: ProductSpec, grid: Grid) -> tuple[str, DataFrame]:
+        return product.name, reach_summary(needed_reach(extents, grid.axes, COARSE_WINDOW), COARSE_WINDOW)
+
+    return labelled_union(dict(map_concurrently(spark, lambda pair: plan(*pair), zip(coarser, grids))), "product")
+
+
 def _model_on_colour(catalog: Catalog, method: str) -> DataFrame:
     fetched = {product.name: catalog.windows(product) for product in (COLOUR, MODEL)}
     return regrid.regrid_groups(fetched, RegridSpec(COLOUR.name, method))[MODEL.name]

@@ -2,7 +2,7 @@
 
 from obscube.queries import sql_parts as sql
 from obscube.queries.channels_sql import COVERED_WINDOWS
-from obscube.queries.matching_sql import DEFAULT_WINDOWS
+from obscube.queries.matching_sql import DEFAULT_ANCHORS, DEFAULT_WINDOWS
 from obscube.queries.observations_sql import STANDARD_OBSERVATIONS as SAMPLES
 from obscube.queries.products_sql import SURFACE_NUTRIENTS
 from obscube.queries.sql_parts import COLOUR, MODEL, MODEL_NAMES, NUTRIENT_NAMES, NUTRIENTS, PHYSICS, REFLECTANCE, WINDS
@@ -12,6 +12,24 @@ _NUTRIENTS = sql.cut(sql.placed(SAMPLES, NUTRIENTS, 0.12, full=True), SURFACE_NU
 _PHYSICS = sql.cut(sql.placed(SAMPLES, PHYSICS, 0.12, full=True), PHYSICS, ["sst", "sss"])
 _WINDS = sql.cut(sql.placed(SAMPLES, WINDS), WINDS, ["u10", "v10"])
 
+
+def _needed_reach(grid: str) -> str:
+    axis = f"(SELECT DISTINCT @ AS v FROM ({grid}))"
+    enclosing = f"""
+        abs(coarse.cell_@ - (SELECT max(v) FROM {axis} WHERE v <= fine.@s[1])) AS @_below,
+        abs(coarse.cell_@ - (SELECT min(v) FROM {axis} WHERE v >= fine.@s[-1])) AS @_above"""
+    return f"""
+    SELECT {sql.each("count(*) FILTER (outcome = '@') AS @", ("too_far", "beyond_edge", "coverable"))},
+           {sql.each("max(greatest(@_below, @_above)) FILTER (outcome = 'coverable') AS @_window", ("lat", "lon"))},
+           count(*) FILTER (outcome = 'coverable' AND list_max(distances) > 0.12) AS need_wider
+    FROM (
+        SELECT *, [lat_below, lat_above, lon_below, lon_above] AS distances,
+               if(status = 'too_far', status, if(list_count(distances) < 4, 'beyond_edge', 'coverable')) AS outcome
+        FROM (SELECT coarse.status, {sql.each(enclosing, ("lat", "lon"))}
+              FROM ({DEFAULT_ANCHORS}) fine JOIN ({sql.placed(SAMPLES, grid)}) coarse USING (id)
+              WHERE fine.status = 'matched'))"""
+
+
 COMMON_IDS = f"SELECT id FROM ({COVERED_WINDOWS}) INTERSECT SELECT id FROM model_windows"
 
 MERGED_GROUP = f"""
@@ -38,3 +56,7 @@ GROUPS_ON_OPTICS = sql.labelled(
     nut=sql.cube(sql.resampled(_NUTRIENTS, _OPTICS, ["no3"]), ["no3"]),
     ocean=sql.cube(sql.resampled(_PHYSICS, _OPTICS, ["sst"]), ["sst"]),
 )
+
+NEEDED_REACH = sql.labelled(
+    "product", nutrients=_needed_reach(NUTRIENTS), physics=_needed_reach(PHYSICS), winds=_needed_reach(WINDS)
+)

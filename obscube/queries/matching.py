@@ -64,6 +64,26 @@ def match_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union(outcomes, "product")
 
 
+def match_remote_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored windows of two products that are too large to stage, with each cell's variables as one array.
+
+    The run gets a marker for each product, and of its cells only those in windows are read and kept.
+    """
+    catalog, run = Catalog(spark, data_dir), new_run(spark)
+    products = [
+        catalog.located(REFLECTANCE, stage=False),
+        catalog.located(NUTRIENTS, stage=False, bounds={"depth": (0.0, 2.0)}, window=WindowSpec().resized(degrees=0.12)),
+    ]
+    stages.stage_products(run, products)
+    stages.match_products(run, DatasetSpec(catalog.sheet(), products))
+
+    def stored(product: ProductSpec) -> DataFrame:
+        windows = run.matches(product.name).read()
+        return windows.withColumn("channel_values", F.array(*product.variables)).drop(*product.variables)
+
+    return labelled_union({product.name: stored(product) for product in products}, "product")
+
+
 def run_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the matching stage, and count all it loses: sheet lines by reason, and observations by product and cause."""
     catalog, run = Catalog(spark, data_dir), new_run(spark)

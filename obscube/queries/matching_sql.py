@@ -16,6 +16,7 @@ from obscube.queries.sql_parts import (
     is_empty,
     labelled,
     placed,
+    surface,
 )
 
 # Counts over the outcomes of all observations for one product.
@@ -31,6 +32,11 @@ def _outcomes(anchors: str, cells: str, names: Sequence[str]) -> str:
     FROM anchor LEFT JOIN ({cut("FROM anchor", cells, names)}) USING (id) GROUP BY id, status"""
 
 
+def _as_arrays(windows: str, names: Sequence[str]) -> str:
+    listed = ", ".join(names)
+    return f"SELECT * EXCLUDE ({listed}), [{listed}] AS channel_values FROM ({windows})"
+
+
 def _nearest(grid: str) -> str:
     return f"SELECT id, cell_lat, cell_lon, cell_time, status != 'too_far' AS \"within\" FROM ({placed(SAMPLES, grid)})"
 
@@ -68,6 +74,16 @@ PRODUCT_OUTCOMES = labelled(
     winds=_outcomes(placed(SAMPLES, WINDS, 0.06, 3, 0), WINDS, ("u10", "v10")),
 )
 
+_TOP_NUTRIENTS = f"FROM ({NUTRIENTS}) WHERE depth BETWEEN 0 AND 2"
+
+REMOTE_WINDOWS = labelled(
+    "product",
+    reflectance=_as_arrays(DEFAULT_WINDOWS, BANDS),
+    nutrients=_as_arrays(
+        cut(placed(SAMPLES, _TOP_NUTRIENTS, 0.12), surface(_TOP_NUTRIENTS), NUTRIENT_NAMES), NUTRIENT_NAMES
+    ),
+)
+
 RUN_LOSSES = f"""
 SELECT source, outcome, sum(items)::BIGINT AS items,
        sum(items) / nullif(sum(sum(items)) OVER (PARTITION BY source), 0) AS share

@@ -12,6 +12,7 @@ from obscube.cluster import checkpointed, concurrently, materialized
 from obscube.functions.calendar import time_literal
 from obscube.functions.columns import CLOUD_MASK, LAND_MASK, POSITIONS
 from obscube.models import blooms, cube_network, ridge
+from obscube.models.cross_validation import leave_groups_out
 from obscube.models.water_types import water_types
 from obscube.operators.anchors import locate, shape_votes, winning_shape
 from obscube.operators.channels import take_logarithms
@@ -53,6 +54,13 @@ def fit_target_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_regression(new_run(spark), samples, grids)
 
 
+def cross_validate_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of the ridge model at each station when it is fitted on all others. Ship samples are one group."""
+    samples, *grids = Catalog(spark, data_dir).samples_and_grids(REFLECTANCE, NUTRIENTS, PHYSICS, extras=("station_id",))
+    rows = _training_rows(samples, grids).join(samples.select("id", "station_id"), "id")
+    return leave_groups_out(rows, "station_id", REGRESSION_FEATURES, TARGET, RIDGE_PENALTY)
+
+
 def predict_unmeasured_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ridge model's prediction for every requested point; null where a feature is missing."""
     catalog, run = Catalog(spark, data_dir), new_run(spark)
@@ -158,11 +166,15 @@ def _regression_features(points: DataFrame, grids: list[Grid]) -> DataFrame:
     return collocated.join(means, "id", "left").select("id", *REGRESSION_FEATURES)
 
 
-def _stored_regression(run: RunFolder, samples: DataFrame, grids: list[Grid]) -> DataFrame:
+def _training_rows(samples: DataFrame, grids: list[Grid]) -> DataFrame:
     features, target = concurrently(
-        run.spark, lambda: _regression_features(samples, grids), lambda: log_target_of(samples)
+        samples.sparkSession, lambda: _regression_features(samples, grids), lambda: log_target_of(samples)
     )
-    model = ridge.fit_ridge(features.join(target, "id"), REGRESSION_FEATURES, TARGET, RIDGE_PENALTY)
+    return features.join(target, "id")
+
+
+def _stored_regression(run: RunFolder, samples: DataFrame, grids: list[Grid]) -> DataFrame:
+    model = ridge.fit_ridge(_training_rows(samples, grids), REGRESSION_FEATURES, TARGET, RIDGE_PENALTY)
     return run.dataset("regression").write(model).read()
 
 

@@ -1,13 +1,19 @@
 """Merging the products of a group, and resampling groups onto one grid."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from obscube.operators import regrid
+from obscube.operators.anchors import anchor
+from obscube.operators.cutting import cut_windows, match_observations
+from obscube.operators.grids import Grid
 from obscube.operators.groups import common_ids, merge_group
 from obscube.operators.regrid import regrid_groups, require_common_grid, resample
 from obscube.operators.tensors import pack_cube
-from obscube.specs import RegridSpec
-from tests.builders import listed, tuples, window
+from obscube.reports.reach import needed_reach, reach_summary, window_extents
+from obscube.specs import RegridSpec, WindowSpec
+from tests.builders import POINT, day, frame, listed, product, tuples, window
 
 
 def plane(lat, lon, number):
@@ -33,6 +39,37 @@ def test_one_source_cell_is_spread_everywhere(spark):
     assert listed(spread, "v") == [5] * 9
 
 
+def test_weights_are_worked_out_once_for_each_distinct_pair_of_axes(monkeypatch):
+    worked_out, taps = [], regrid._taps
+    monkeypatch.setattr(regrid, "_taps", lambda centres, *rest: worked_out.extend(centres) or taps(centres, *rest))
+    pairs = [([0.0, 2.0], [0.5, 3.0]), ([1.0], [7.0]), ([0.0, 2.0], [0.0, 1.0])] * 500
+    weights = regrid.axis_weights(*map(pa.array, zip(*pairs)), "linear").to_pylist()
+    expected = [[(0.5, 0, 1, 0.25), (3, 1, 1, None)], [(7, 0, 0, 0)], [(0, 0, 0, 0), (1, 0, 1, 0.5)]] * 500
+    assert [[tuple(tap.values()) for tap in own] for own in weights] == expected
+    assert len(worked_out) == 3
+
+
+def test_the_planned_reach_is_the_least_that_leaves_no_gap(spark):
+    fine = Grid.of(product(spark, range(-4, 40), range(24), [0]))
+    coarse = Grid.of(product(spark, range(0, 24, 4), range(0, 24, 3), [0], plane))
+    points = frame(spark, POINT, [(n, *place, day(0)) for n, place in enumerate([(10, 10), (8, 9), (1, 9), (30, 9)])])
+    window_spec = WindowSpec(lat_reach=3, lon_reach=3, lat_tolerance=3, lon_tolerance=3)
+    anchors = anchor(points, fine.axes, window_spec)
+    needs = needed_reach(window_extents(points, anchors), coarse.axes, window_spec)
+    statuses = [(0, "coverable", 8, 6), (1, "coverable", 4, 3), (2, "beyond_edge", None, None), (3, "too_far", None, None)]
+    assert tuples(needs) == statuses
+    assert tuples(reach_summary(needs, window_spec.resized(degrees=4))) == [(1, 1, 2, 8, 6, 1)]
+
+    def gaps(lat_reach, lon_reach):
+        wide = WindowSpec(lat_reach, lon_reach, lat_tolerance=3, lon_tolerance=3)
+        resampled = resample(match_observations(points.where("id < 2"), coarse, wide), cut_windows(anchors, fine))
+        return resampled.where("v is null").count()
+
+    assert gaps(8, 6) == 0 < min(gaps(7.9, 6), gaps(8, 5.9))
+    nothing = needed_reach(window_extents(points, anchors), Grid.of(coarse.cells.limit(0)).axes, window_spec)
+    assert tuples(reach_summary(nothing, window_spec)) == [(4, 0, 0, None, None, 0)]
+
+
 def test_groups_keep_the_ids_they_share_with_the_leading_one(spark):
     def windows(ids, side):
         return window(spark, 0, range(side), range(side), [0]).withColumn("id", F.explode(F.lit(ids)))

@@ -5,12 +5,12 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from obscube.models import cube_network
+from obscube.models import cross_validation, cube_network
 from obscube.models.blooms import score_blooms
 from obscube.models.ridge import fit_ridge, ridge_prediction
 from obscube.models.water_types import water_types
 from obscube.queries import models, models_sql, observations_sql, reports_sql, targets_sql
-from tests.builders import configured, frame, listed
+from tests.builders import configured, frame, listed, tuples
 from tests.comparison import run_sql
 
 
@@ -51,6 +51,42 @@ def test_the_map_predicts_each_cell_as_if_a_sample_lay_there(spark, awkward_dir)
     pd.testing.assert_frame_equal(maps.reset_index(drop=True), expected.reset_index(drop=True))
 
 
+def errors_by_refitting(rows, penalty):
+    """Per group, from a frame with ``group``, the features and ``label``: the columns of ``leave_groups_out``."""
+    errors = []
+    for group, own in rows.groupby("group"):
+        others = rows[rows.group != group]
+        known, unseen = (part.drop(columns=["group", "label"]) for part in (others, own))
+        known = known.loc[:, known.nunique() > 1]
+        x, new = ((part[known.columns] - known.mean()) / known.std(ddof=0) for part in (known, unseen))
+        weights = np.linalg.solve(x.T @ x / len(x) + penalty * np.eye(x.shape[1]), x.T @ others.label / len(x))
+        constant = others.label.mean() - own.label
+        error = constant + new @ weights
+        errors.append([group, len(own), len(others), error.mean(), *(np.sqrt((e**2).mean()) for e in (error, constant))])
+    return errors
+
+
+def test_each_station_has_the_errors_of_a_model_fitted_without_it(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    rows = by_id(run_sql(models_sql.SAMPLE_FEATURES, data_dir)).dropna()
+    rows["label"] = by_id(run_sql(targets_sql.LOG_TARGET, data_dir)).target
+    rows["group"] = by_id(run_sql(observations_sql.STANDARD_OBSERVATIONS, data_dir)).station_id.fillna(-1)
+    found = models.cross_validate_by_station(spark, data_dir).fillna(-1, ["station_id"])
+    np.testing.assert_allclose(tuples(found), errors_by_refitting(rows, 0.01), atol=1e-8)
+
+
+def test_folds_in_many_tasks_with_a_feature_that_varies_in_one_group_only(spark, monkeypatch):
+    monkeypatch.setattr(cross_validation, "GROUPS_PER_TASK", 4)
+    dice, groups = np.random.default_rng(5), np.r_[np.zeros(60, int), np.arange(120) % 30 + 1]
+    features = {"x": 1e6 + dice.normal(size=180), "local": np.where(groups == 7, dice.normal(size=180) * 1e3, 0.1)}
+    rows = pd.DataFrame({"group": groups, **features, "label": features["x"] - 1e6 + dice.normal(size=180)})
+    table = frame(spark, "group long, x double, local double, label double", [*rows.itertuples(False), (99, 1, None, 1)])
+    found = cross_validation.leave_groups_out(table, "group", list(features), "label", 0.01)
+    np.testing.assert_allclose(tuples(found), errors_by_refitting(rows, 0.01), atol=1e-6)
+    for kept, expected in [("group = 7", [(7, 4, 0, None, None, None)]), ("group = 99", [])]:
+        assert tuples(cross_validation.leave_groups_out(table.where(kept), "group", ["local"], "label", 1)) == expected
+
+
 def test_a_constant_feature_has_no_weight_and_no_rows_give_no_model(spark):
     rows = frame(spark, "x double, c double, y double", [(x, 0.1, 2 * x + 1) for x in range(7)] + [(None, 0.1, 99)])
     model = fit_ridge(rows, ["x", "c"], "y", penalty=0)
