@@ -68,36 +68,36 @@ class PieceCodec:
         return Tokenizer.from_str(self.definition)
 
 
-def encode_documents(docs: DataFrame, codec: PieceCodec, audit_one_in: int = 32) -> DataFrame:
+def encode_documents(docs: DataFrame, codec: PieceCodec, strict: bool = False) -> DataFrame:
     """``doc_id, token_ids, n_tokens, round_trip, parity`` for every row, without a shuffle.
 
-    No start or end token is added, so null and empty texts have no tokens. Every text is decoded again, and
-    ``round_trip`` tells whether it came back the same; a text that holds the marker ``▁`` does not. One text
-    in ``audit_one_in``, chosen by its hash, is also encoded by SentencePiece. ``parity`` tells whether the ids
-    agree, and is null for the others. Pass 1 to compare all, at nearly twice the cost.
+    No start or end token is added, so null and empty texts have no tokens. Every text is also encoded by
+    SentencePiece, and ``parity`` tells whether the ids agree. If they do not, the row gets SentencePiece's, or with
+    ``strict`` the job fails. Every text is decoded again too, and ``round_trip`` tells whether it came back the same;
+    one that holds the marker ``▁`` does not.
     """
-    if audit_one_in < 1:
-        raise ValueError("audit_one_in must be at least 1")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, original = codec.open(), SentencePieceProcessor(model_proto=codec.proto)
         for rows in (chunk for batch in batches for chunk in chunks(batch, "text")):
             texts = rows["text"].to_pylist()
-            ids = _encode(tokenizer, texts, codec.splits_at_words)
-            checked = zip(texts, ids, rows["audited"].to_pylist(), strict=True)
-            parity = [original.encode(text) == own if audited else None for text, own, audited in checked]
+            ids, expected = _encode(tokenizer, texts, codec.splits_at_words), original.encode(texts, num_threads=1)
+            parity = np.array([own == wanted for own, wanted in zip(ids, expected, strict=True)])
+            for place in np.flatnonzero(~parity):
+                if strict:
+                    raise ValueError(f"document {rows['doc_id'][place]} is not encoded as SentencePiece does")
+                ids[place] = expected[place]
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
                     "token_ids": pa.array(ids, pa.list_(pa.int32())),
                     "n_tokens": pa.array(map(len, ids), pa.int64()),
                     "round_trip": pc.equal(pa.array(tokenizer.decode_batch(ids)), rows["text"]),
-                    "parity": pa.array(parity, pa.bool_()),
+                    "parity": parity,
                 }
             )
 
-    audited = F.pmod(F.xxhash64(whole_text()), F.lit(audit_one_in)) == 0
-    rows = docs.select("doc_id", whole_text().alias("text"), audited.alias("audited"))
+    rows = docs.select("doc_id", whole_text().alias("text"))
     columns = "token_ids array<int>, n_tokens long, round_trip boolean, parity boolean"
     return rows.mapInArrow(encode, f"{rows.select('doc_id').schema.toDDL()}, {columns}")
 

@@ -1,7 +1,9 @@
 """The rebuilt tokenizer against SentencePiece itself, and exact round trips."""
 
+import json
 import random
 import struct
+from dataclasses import replace
 from importlib.resources import files
 
 import pytest
@@ -66,7 +68,7 @@ def test_a_unigram_model_with_a_normaliser_is_rebuilt_too(spark, byte_fallback):
     dice = random.Random(1)
     fragments = ["a", "b", "ab", " ", "  ", "\t", "ﬁ", "Ａ", "漢字", "<s>", "<0x41>", "<unk>"]
     texts = ["".join(dice.choices(fragments, k=length)) for length in [*range(40)] * 5 + [3000]]
-    encoded = encode_documents(documents(spark, texts), PieceCodec.from_proto(unigram_proto(byte_fallback)), 1)
+    encoded = encode_documents(documents(spark, texts), PieceCodec.from_proto(unigram_proto(byte_fallback)))
     assert listed(encoded, "parity") == [True] * len(texts)
 
 
@@ -83,19 +85,30 @@ def test_a_model_that_cannot_be_rebuilt_is_refused(proto):
 def test_the_sample_corpus_has_the_ids_of_sentencepiece_and_comes_back_whole(spark, corpus_dir, codec, both_libraries):
     texts = listed(queries.read_table(spark, corpus_dir, "documents"), "text", "doc_id")
     encoded = queries.piece_tokens(spark, corpus_dir)
-    expected = [(doc_id, ids, len(ids), True) for doc_id, ids in enumerate(both_libraries[1].encode(texts))]
-    assert sorted(map(tuple, encoded.drop("parity").collect())) == expected
+    expected = [(doc_id, ids, len(ids), True, True) for doc_id, ids in enumerate(both_libraries[1].encode(texts))]
+    assert sorted(map(tuple, encoded.collect())) == expected
     assert listed(decode_documents(encoded, codec), "text", "doc_id") == texts
 
 
 def test_odd_rows_have_parity_and_only_the_marker_does_not_come_back(odd_docs, codec):
-    rows = encode_documents(odd_docs, codec, audit_one_in=1).collect()
+    rows = encode_documents(odd_docs, codec).collect()
     assert len(rows) == odd_docs.count() and all(row.parity for row in rows)
     assert [row.doc_id for row in rows if not row.round_trip] == [4]
     assert [row.doc_id for row in rows if row.token_ids == []] == [0, 1, None]
     assert encode_documents(odd_docs.limit(0), codec).collect() == []
 
 
+def test_a_planted_mismatch_is_marked_and_mended_or_else_fails_the_job(spark, codec, both_libraries):
+    # The rebuilt model is broken on purpose: it loses the merges that spell one word.
+    definition = json.loads(codec.definition)
+    definition["model"]["merges"] = [pair for pair in definition["model"]["merges"] if "".join(pair) != "▁water"]
+    broken, texts = replace(codec, definition=json.dumps(definition)), ["dry land", "open water"]
+    encoded = encode_documents(documents(spark, texts), broken)
+    assert tuples(encoded, "doc_id", "token_ids", "parity") == [*zip([0, 1], both_libraries[1].encode(texts), [True, False])]
+    with pytest.raises(Exception, match="document 1 is not encoded as SentencePiece does"):
+        encode_documents(documents(spark, texts), broken, strict=True).collect()
+
+
 def test_decoding_skips_control_tokens_nulls_and_foreign_ids(spark, codec, both_libraries):
     ids = both_libraries[1].encode(prose(1))
     encoded = frame(spark, "doc_id long, token_ids array<int>", enumerate([[1, *ids, None, -5, 10**6, 2], None, []]))
