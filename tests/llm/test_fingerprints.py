@@ -1,6 +1,7 @@
 """Fingerprints against a byte-by-byte version, and what their differences tell."""
 
 import math
+import random
 from itertools import combinations
 
 import pytest
@@ -51,6 +52,21 @@ def test_the_difference_is_symmetric_and_bounded(spark):
         pairs.select(difference(F.col("a"), F.lit("ab"))).collect()
 
 
+def test_the_difference_equals_a_bucket_by_bucket_version(spark):
+    def difference_by_buckets(*digests):
+        first, second = map(bytes.fromhex, digests)
+        header = [abs(a - b) for a, b in zip(first[:3], second[:3])]
+        body = [abs((a >> bit & 3) - (b >> bit & 3)) for a, b in zip(first[3:], second[3:]) for bit in (0, 2, 4, 6)]
+        return min(sum(n if n < 2 else 12 * (n - 1) for n in header) + sum(6 if n == 3 else n for n in body), 600)
+
+    dice = random.Random(7)
+    texts = [(prose(n, dice.randint(1, 300)), prose(n + n % 2, dice.randint(1, 300))) for n in range(60)]
+    digests = [tuple(map(digest_byte_by_byte, pair)) for pair in texts]
+    pairs = frame(spark, PAIR, [(number, *pair) for number, pair in enumerate(digests)])
+    found = listed(pairs.withColumn("apart", difference(F.col("a"), F.col("b"))), "apart", "id")
+    assert found == [difference_by_buckets(*pair) for pair in digests] and len(set(found)) > 40
+
+
 def test_odd_rows_have_equal_fingerprints_exactly_if_their_texts_are_equal(odd_docs):
     rows = odd_docs.select("text", fingerprint(F.col("text"))).collect()
     distinct = {(text or "", digest) for text, digest in rows}
