@@ -7,9 +7,10 @@ of a bucket are never listed:
 1. Equal texts become one node.
 2. Every member of a bucket is verified against the bucket's most central member. That settles a group
    of near copies, however large, with about one comparison each.
-3. In buckets that still hold several classes, a text stays in question only if enough of its weight
-   lies in shingles that another class has too. That clears texts which merely share a passage.
-4. What is left is verified in tiles of bounded size, which return only links that join classes.
+3. In buckets that still hold several classes, a text stays in question only if another class shares one of
+   its rarest shingles, with enough weight left in both. That clears texts which merely share a passage or template.
+4. What is left is verified in tiles of bounded size. They get the hashes of the shared shingles and no texts,
+   compare by matrix products, and return only links that join classes.
 
 Texts are shuffled only if they share a bucket with a different text.
 """
@@ -22,24 +23,27 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obscube.cluster import broadcast_if_few, materialized
-from obscube.llm.arrays import ROW_OVERHEAD_BYTES, chunks
+from obscube.cluster import broadcast_if_few, materialized, parallelism
+from obscube.llm.arrays import ROW_OVERHEAD_BYTES, chunks, offsets_of
 from obscube.llm.components import connected_components
 from obscube.llm.grouping import with_group_values
-from obscube.llm.probminhash import band_keys, probability_jaccard, similarity_bounds, weighted_shingles
+from obscube.llm.probminhash import Shingles, band_keys, probability_jaccard, similarity_bounds, weighted_shingles
 from obscube.llm.texts import packed_row, tie_breaker, whole_text
 from obscube.operators.joins import lookup_join, salted_join
 
+MIN_BLOCK_TEXTS = 32
+SHINGLE_BYTES = 16
+
 
 @dataclass(frozen=True)
 class NearDuplicateSpec:
     """What counts as a near copy, and how hard to look for it.
 
     A pair of similarity s shares no band with probability ``(1 - s ** slots_per_band) ** bands``: by default
-    6 in 100,000 at 0.8, and 3 in 10 million at 0.85. ``block_bytes`` is about half the text that a tile holds,
+    6 in 100,000 at 0.8, and 3 in 10 million at 0.85. ``block_bytes`` is about half the most that a tile holds,
     and does not change the result.
     """
 
@@ -47,7 +51,7 @@ class NearDuplicateSpec:
     threshold: float = 0.8
     bands: int = 32
     slots_per_band: int = 6
-    block_bytes: int = 1 << 20
+    block_bytes: int = 16 << 20
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -55,6 +59,18 @@ class NearDuplicateSpec:
         if min(self.shingle_words, self.bands, self.slots_per_band, self.block_bytes) < 1:
             raise ValueError("shingle_words, bands, slots_per_band and block_bytes must be positive")
 
+    @classmethod
+    def for_changed_words(cls, share: float, shingle_words: int = 5, slots: int = 192) -> NearDuplicateSpec:
+        """A spec that links copies in which up to this share of the words was replaced, and misses under 1 in 500.
+
+        Each replaced word spoils up to ``shingle_words`` shingles, so the default threshold allows for about 2%.
+        """
+        intact = 1 - shingle_words * share
+        threshold = intact / (2 - intact)
+        sure = (rows for rows in range(1, slots + 1) if (1 - threshold**rows) ** (slots // rows) < 1 / 500)
+        slots_per_band = max(sure, default=1)
+        return cls(shingle_words, threshold, slots // slots_per_band, slots_per_band)
+
     @property
     def least_similarity(self) -> float:
         """The threshold, less what rounding can take from a similarity that lies exactly on it."""
@@ -134,10 +150,12 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, spec: NearDuplicateSpec) -> D
     followers = materialized(members.where("node != pivot").select("bucket", "node", "pivot"))
     components = connected_components(_links_to_pivots(followers, texts, spec))
 
-    contested = _contested(_labelled(followers.drop("pivot"), components), texts, spec)
+    unsettled = materialized(_in_mixed_groups(_labelled(followers.drop("pivot"), components), "bucket"))
+    shared = _shared_shingles(unsettled.select("node", "label").distinct().join(texts, "node"), spec)
+    contested = _contested(unsettled, shared, spec)
     if contested.isEmpty():
         return components
-    links = _links_in_tiles(_tiles(contested, texts.join(nodes.select("node", "buckets"), "node"), spec), spec)
+    links = _links_in_tiles(_tiles(contested, _profiles(contested, shared, nodes), spec), spec)
     return connected_components(links.union(components))
 
 
@@ -164,14 +182,17 @@ def _links_to_pivots(followers: DataFrame, texts: DataFrame, spec: NearDuplicate
     return pairs.mapInArrow(verified, "a long, b long")
 
 
-def _contested(members: DataFrame, texts: DataFrame, spec: NearDuplicateSpec) -> DataFrame:
-    """``bucket, node, label, rival`` of the members that could still be linked to another class in a bucket.
+def _in_mixed_groups(rows: DataFrame, key: str, **values: Column) -> DataFrame:
+    """The rows of the groups that hold several classes, with some aggregates of their group."""
+    return with_group_values(rows, key, values, "node", F.min("label") != F.max("label"))
 
-    A similarity never exceeds the weight of the shared shingles in either text. So a text is out of the
-    question once the shingles that it shares with all other classes together weigh less than the threshold.
+
+def _shared_shingles(texts: DataFrame, spec: NearDuplicateSpec) -> DataFrame:
+    """``node, label, shingle, weight, rest`` of the shingles that another class has too.
+
+    ``rest`` is the weight of a text's shared shingles from this one on, if they are ordered from the rarest to the
+    commonest. A similarity never exceeds the shared weight, so texts with less than the threshold are left out.
     """
-    mixed = F.min("label") != F.max("label")
-    members = materialized(with_group_values(members, "bucket", {}, "node", mixed))
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (chunk for batch in batches for chunk in chunks(batch, "text")):
@@ -180,39 +201,62 @@ def _contested(members: DataFrame, texts: DataFrame, spec: NearDuplicateSpec) ->
             rows = rows.append_column("shingle", pa.array(shingles.hashes.view(np.int64)))
             yield rows.append_column("weight", pa.array(shingles.weights))
 
-    unsettled = members.select("node", "label").distinct().join(texts, "node")
-    weighted = unsettled.mapInArrow(postings, "node long, label long, shingle long, weight double")
-    shared = with_group_values(weighted, "shingle", {}, "node", mixed).groupBy("node").agg(F.sum("weight").alias("sum"))
-    members = materialized(members.join(shared.where(F.col("sum") >= spec.least_similarity), "node", "left_semi"))
-    return materialized(with_group_values(members, "bucket", {"rival": F.min("label")}, "node", mixed))
+    weighted = texts.mapInArrow(postings, "node long, label long, shingle long, weight double")
+    text, weight = Window.partitionBy("node"), F.sum("weight")
+    sums = {"rest": weight.over(text.orderBy(F.desc("holders"), "shingle")), "total": weight.over(text)}
+    shared = _in_mixed_groups(weighted, "shingle", holders=F.count("*")).withColumns(sums)
+    return materialized(shared.where(F.col("total") >= spec.least_similarity).drop("holders", "total"))
+
+
+def _contested(members: DataFrame, shared: DataFrame, spec: NearDuplicateSpec) -> DataFrame:
+    """``bucket, node, label, rival`` of the members that could still be linked to another class in a bucket.
+
+    Two texts share at most their rests p and q at the rarest shingle that both have, and their similarity is at
+    most ``1 / (1/p + 1/q - 1)``. So only a text's rarest shingles need be looked at (Xiao et al., 2008).
+    """
+    rarest = _in_mixed_groups(shared.where(F.col("rest") >= spec.least_similarity), "shingle", best=F.max("rest"))
+    hopeful = rarest.where(F.expr("1 / (1 / rest + 1 / best - 1)") >= spec.least_similarity).select("node").distinct()
+    members = materialized(members.join(hopeful, "node", "left_semi"))
+    return materialized(_in_mixed_groups(members, "bucket", rival=F.min("label")))
+
+
+def _profiles(contested: DataFrame, shared: DataFrame, nodes: DataFrame) -> DataFrame:
+    """What a tile needs of each contested text: its ``label``, ``buckets``, and shared ``hashes`` and ``weights``."""
+    own = F.expr("sort_array(collect_list(struct(shingle, weight))) as own")
+    packed = shared.join(contested, "node", "left_semi").groupBy("node", "label").agg(own)
+    size = f"size(own) * {SHINGLE_BYTES}L + {ROW_OVERHEAD_BYTES} as bytes"
+    profiles = packed.selectExpr("node", "label", "own.shingle as hashes", "own.weight as weights", size)
+    return materialized(profiles.join(nodes.select("node", "buckets"), "node"))
 
 
-def _tiles(contested: DataFrame, texts: DataFrame, spec: NearDuplicateSpec) -> DataFrame:
+def _tiles(contested: DataFrame, profiles: DataFrame, spec: NearDuplicateSpec) -> DataFrame:
     """Deal the contested texts into tiles, so that any two of different classes that share a bucket meet in one.
 
     Classes that share buckets form an area, and a text is sent to its area and not to each of its buckets.
     An area is cut into blocks, and a tile is a pair of blocks. The largest class has blocks of its own,
-    which are not paired with each other.
+    which are not paired with each other. Each tile gets about one task's share of the area's comparisons, so the
+    copies of a text depend on the number of tasks and not of texts, until the blocks reach their size in bytes.
     """
+    tasks = parallelism(contested.sparkSession)
     areas = connected_components(contested.selectExpr("label as a", "rival as b").distinct())
-    sized = texts.select("node", (F.octet_length("text") + ROW_OVERHEAD_BYTES).alias("bytes"))
-    nodes = contested.select("node", "label").distinct().join(sized, "node")
-    nodes = lookup_join(nodes, areas.toDF("label", "area"), ["label"], spread_by="node")
-    nodes = materialized(with_group_values(nodes, "label", {"class_bytes": F.sum("bytes")}, spread_by="node"))
-    layout = {
-        "largest": F.max_by("label", F.struct("class_bytes", "label")),
-        "own_blocks": F.ceil(F.max("class_bytes") / spec.block_bytes),
-        "other_blocks": F.ceil((F.sum("bytes") - F.max("class_bytes")) / spec.block_bytes),
-    }
-    nodes = with_group_values(nodes, "area", layout, spread_by="node")
-    placed = nodes.selectExpr(
+    nodes = lookup_join(profiles.select("node", "label", "bytes"), areas.toDF("label", "area"), ["label"], "node")
+    sizes = {"class_texts": F.count("*"), "class_bytes": F.sum("bytes")}
+    nodes = materialized(with_group_values(nodes, "label", sizes, spread_by="node"))
+
+    largest = F.max(F.struct("class_texts", "class_bytes", "label"))
+    own, others = largest["class_texts"], F.count("*") - largest["class_texts"]
+    side = F.greatest(F.sqrt(others * (own + others / 2) / tasks), F.lit(MIN_BLOCK_TEXTS))
+    other_blocks = F.ceil(F.greatest(others / side, (F.sum("bytes") - largest["class_bytes"]) / spec.block_bytes))
+    fair_blocks = F.least(own / MIN_BLOCK_TEXTS, own / others * other_blocks, tasks / other_blocks)
+    own_blocks = F.ceil(F.greatest(fair_blocks, largest["class_bytes"] / spec.block_bytes))
+    layout = {"largest": largest["label"], "own_blocks": own_blocks, "other_blocks": other_blocks}
+    placed = with_group_values(nodes, "area", layout, spread_by="node").selectExpr(
         "node",
-        "label",
         "area",
         "if(label = largest, other_blocks + pmod(hash(node), own_blocks), pmod(hash(node), other_blocks)) as block",
         "if(label = largest, other_blocks, other_blocks + own_blocks) as partners",
     )
-    copies = placed.join(texts, "node").withColumn("partner", F.explode(F.expr("sequence(0, partners - 1)")))
+    copies = placed.join(profiles, "node").withColumn("partner", F.explode(F.expr("sequence(0, partners - 1)")))
     return copies.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
 
@@ -220,16 +264,16 @@ def _links_in_tiles(tiles: DataFrame, spec: NearDuplicateSpec) -> DataFrame:
     """Verify each tile's low block against its high block. Fewer links come back than a tile has classes."""
 
     def joining_links(tile: pa.Table) -> pa.Table:
-        shingles = weighted_shingles(tile["text"].combine_chunks(), spec.shingle_words)
-        buckets = pc.list_flatten(tile["buckets"]).to_numpy().reshape(-1, spec.bands)
+        hashes, weights, buckets = (pc.list_flatten(tile[name]).to_numpy() for name in ("hashes", "weights", "buckets"))
+        shingles = Shingles(hashes, weights, offsets_of(pc.list_value_length(tile["hashes"]).to_numpy()))
+        buckets = buckets.reshape(-1, spec.bands)
         blocks, labels = tile["block"].to_numpy(), tile["label"].to_numpy().copy()
-        waiting = blocks == tile["high"][0].as_py()
+        asking, waiting = np.flatnonzero(blocks == tile["low"][0].as_py()), blocks == tile["high"][0].as_py()
         links = []
-        for text in np.flatnonzero(blocks == tile["low"][0].as_py()):
+        for text, bounds in zip(asking, similarity_bounds(shingles, asking), strict=True):
             waiting[text] = False
-            others = np.flatnonzero(waiting & (labels != labels[text]))
-            others = others[(buckets[others] == buckets[text]).any(axis=1)]
-            for other in others[similarity_bounds(shingles, text, others) >= spec.least_similarity]:
+            others = np.flatnonzero(waiting & (labels != labels[text]) & (bounds >= spec.least_similarity))
+            for other in others[(buckets[others] == buckets[text]).any(axis=1)]:
                 apart = labels[other] != labels[text]
                 if apart and probability_jaccard(shingles, text, other) >= spec.least_similarity:
                     links.append((labels[text], labels[other]))

@@ -7,6 +7,7 @@ Jaccard index of the two sets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,11 +16,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from obscube.llm.arrays import offsets_of, scramble, uniform
+from obscube.llm.arrays import offsets_of, ranges, scramble, uniform
 
 # The step between the seeds of a shingle's arrivals: 2**64 divided by the golden ratio.
 _ARRIVAL_STEP = np.uint64(0x9E3779B97F4A7C15)
 
+_COMMON_ONE_IN = 8
+_BOUNDS_AT_ONCE = 1 << 20
+# More than a sum of weights can lose in single precision.
+_ROUNDING = 1e-3
+
 
 class Shingles(NamedTuple):
     """The distinct shingles of several texts, end to end. A text's hashes ascend and its weights sum to 1."""
@@ -37,13 +43,6 @@ class Shingles(NamedTuple):
         span = slice(self.offsets[text], self.offsets[text + 1])
         return self.hashes[span], self.weights[span]
 
-    def take(self, texts: np.ndarray) -> Shingles:
-        """The shingles of the texts at these positions."""
-        lengths = self.offsets[texts + 1] - self.offsets[texts]
-        offsets = offsets_of(lengths)
-        picked = np.arange(offsets[-1]) + np.repeat(self.offsets[texts] - offsets[:-1], lengths)
-        return Shingles(self.hashes[picked], self.weights[picked], offsets)
-
 
 def weighted_shingles(texts: pa.Array, width: int) -> Shingles:
     """Hash every run of ``width`` lower-cased words. A shorter text, even an empty one, is a single shingle.
@@ -128,14 +127,25 @@ def probability_jaccard(shingles: Shingles, first: int, second: int) -> float:
     return float(np.sum(1 / (x_from_here / x + y_before / y)))
 
 
-def similarity_bounds(shingles: Shingles, text: int, others: np.ndarray) -> np.ndarray:
-    """Upper bounds on the similarity of one text to several, which are exact where no shingle repeats.
+def similarity_bounds(shingles: Shingles, texts: np.ndarray) -> Iterator[np.ndarray]:
+    """For each of some texts, upper bounds on its similarity to all, which are close where no shingle repeats.
 
     If the shared shingles hold the weights p and q of two texts, the similarity is at most ``pq / (p + q - pq)``.
+    Shingles that many texts have add to p and q by matrix products, and the others through lists of their holders.
     """
-    (hashes, weights), rest = shingles.of(text), shingles.take(others)
-    places = np.searchsorted(hashes, rest.hashes)
-    shared = hashes.take(places, mode="clip") == rest.hashes
-    p = np.add.reduceat(weights.take(places, mode="clip") * shared, rest.offsets[:-1])
-    q = np.add.reduceat(rest.weights * shared, rest.offsets[:-1])
-    return np.divide(p * q, p + q - p * q, out=np.zeros(len(others)), where=p > 0)
+    count, owners, weights = len(shingles.offsets) - 1, shingles.owners(), shingles.weights
+    _, codes, holders = np.unique(shingles.hashes, return_inverse=True, return_counts=True)
+    is_common = holders * _COMMON_ONE_IN >= count
+    common, columns = is_common[codes], np.cumsum(is_common)[codes] - 1
+    weighed = np.zeros((count, is_common.sum()), np.float32)
+    weighed[owners[common], columns[common]] = weights[common]
+    held, by_shingle, first_holders = np.sign(weighed), np.argsort(codes), offsets_of(holders)
+
+    for some in np.array_split(texts, len(texts) * count // _BOUNDS_AT_ONCE + 1):
+        for text, p, q in zip(some, weighed[some] @ held.T, held[some] @ weighed.T, strict=True):
+            rare = np.arange(shingles.offsets[text], shingles.offsets[text + 1])
+            rare = rare[~common[rare]]
+            met = by_shingle[ranges(first_holders[codes[rare]], holders[codes[rare]])]
+            p = p + np.bincount(owners[met], np.repeat(weights[rare], holders[codes[rare]]), count) + _ROUNDING
+            q = q + np.bincount(owners[met], weights[met], count) + _ROUNDING
+            yield p * q / (p + q - p * q)

@@ -63,7 +63,7 @@ def test_the_similarity_follows_its_definition_and_stays_below_its_bound(first,
     shingles = weighted_shingles(pa.array([first, second]), width=2)
     similarity = probability_jaccard(shingles, 0, 1)
     assert similarity == pytest.approx(similarity_by_definition(weights_of(first, 2), weights_of(second, 2)))
-    assert similarity <= similarity_bounds(shingles, 0, np.array([1]))[0] + 1e-12
+    assert similarity <= next(similarity_bounds(shingles, np.array([0])))[1]
 
 
 @pytest.mark.parametrize(
@@ -78,6 +78,14 @@ def test_signatures_agree_as_often_as_the_weighted_texts_are_similar(pair):
     assert (first == second).mean() < 0.85
 
 
+def test_bounds_from_common_and_rare_shingles_are_close_where_none_repeats():
+    texts = [f"{prose(1, 60)} {prose(10 + n % 3, 30)} {prose(20 + n // 2, 20)}" for n in range(40)]
+    shingles = weighted_shingles(pa.array(texts), 5)
+    exact = [[probability_jaccard(shingles, first, second) for second in range(40)] for first in range(40)]
+    excess = np.array(list(similarity_bounds(shingles, np.arange(40)))) - exact
+    assert 0 < excess.min() and excess.max() < 0.003
+
+
 def test_a_signature_does_not_depend_on_the_other_texts_of_its_batch():
     texts = ["", prose(1), "a b", prose(2, 3000)]
     alone = [signatures(weighted_shingles(pa.array([text]), 5), 192)[0] for text in texts]
@@ -120,6 +128,37 @@ def test_the_threshold_itself_links_and_a_shared_passage_alone_reaches_no_tile(s
     assert listed(near_duplicate_classes(documents(spark, texts)), "class_id", "doc_id") == [0, 0, *range(2, 304)]
 
 
+def test_variants_of_a_template_are_cleared_by_their_rarest_shingles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *_: pytest.fail("nothing should be contested"))
+    texts = [with_words_changed(prose(1, 204), range(10 + n % 25, 190, 30), n) for n in range(300)]
+    assert listed(near_duplicate_classes(documents(spark, texts)), "class_id") == list(range(300))
+
+
+def test_doubling_a_family_just_below_the_threshold_doubles_the_rows_in_tiles(spark, monkeypatch):
+    sent, verify = [], near_duplicates._links_in_tiles
+    monkeypatch.setattr(near_duplicates, "_links_in_tiles", lambda tiles, spec: sent.append(tiles) or verify(tiles, spec))
+    base, edits = prose(1, 204), random.Random(5).sample(list(itertools.combinations(range(4, 200, 5), 4)), 3000)
+    for size in (1500, 3000):
+        texts = [with_words_changed(base, places, f"{n}_") for n, places in enumerate(edits[:size])]
+        assert near_duplicate_classes(documents(spark, texts)).where("class_size > 1").isEmpty()
+    small, large = (tiles.count() for tiles in sent)
+    assert 1500 < small and large < 2.1 * small and "text" not in sent[0].columns
+    assert max(listed(sent[1].groupBy("area", "low", "high").count(), "count")) < large / 5
+
+
+def test_recall_of_copies_with_one_to_five_percent_of_their_words_changed(spark):
+    dice, originals = random.Random(4), [prose(n, 400) for n in range(200)]
+    copies = [with_words_changed(text, dice.sample(range(400), 4 * (1 + n % 5))) for n, text in enumerate(originals)]
+
+    def recall_by_percent(spec):
+        classes = np.array(listed(near_duplicate_classes(documents(spark, originals + copies), spec), "class_id", "doc_id"))
+        assert list(classes[:200]) == list(range(200))
+        return (classes[200:] == classes[:200]).reshape(-1, 5).mean(axis=0)
+
+    assert list(recall_by_percent(NearDuplicateSpec()) > 0.95) == [True, True, False, False, False]
+    assert recall_by_percent(NearDuplicateSpec.for_changed_words(0.05)).min() > 0.95
+
+
 def test_the_sample_corpus_has_the_classes_of_all_pairs(spark, corpus_dir):
     texts = listed(queries.read_table(spark, corpus_dir, "documents"), "text", "doc_id")
     assert listed(queries.duplicate_classes(spark, corpus_dir), "class_id", "doc_id") == classes_from_all_pairs(texts)
