@@ -8,9 +8,9 @@ and a hit counts only if the stored string is the same. The URLs are never shuff
 
 from __future__ import annotations
 
+import json
 import math
 import string
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,26 +23,30 @@ from pyspark.sql import functions as F
 
 from obscube.cluster import materialized, scratch_folder
 from obscube.llm.texts import whole_text
-from obscube.sources.files import create_bytes
 
 ALLOW, BLOCK = "allow", "block"
 SHARD_BYTES = 64 << 20
-MAX_RULE_SHAPES = 10_000
 
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """The names of the shards, which split the rules by hash, and each count of host labels and path length in use."""
+    """Where the rules are stored, and which forms they have.
+
+    Attributes:
+        shards: The names of the files. Each holds the rules whose keys leave one remainder by ``modulus``.
+        path_lengths: For hosts of one label, of two and so on, the lengths of the paths that rules have.
+    """
 
     shards: tuple[str, ...]
-    shapes: tuple[tuple[int, int], ...]
+    modulus: int
+    path_lengths: tuple[list[int], ...]
 
 
 def build_rule_index(rules: DataFrame, shard_bytes: int = SHARD_BYTES) -> RuleIndex:
     """Store ``host, path, verdict`` rules in the shared folder, and hand the files to all executors, future ones too.
 
     A null path is empty and fits every path. Rules without a host or a verdict are ignored, and where
-    repeated rules disagree, blocking wins. One shard of about ``shard_bytes`` is written at a time.
+    repeated rules disagree, blocking wins. Tasks sort and write shards of about ``shard_bytes``.
     """
     spark = rules.sparkSession
     listed = rules.select(_lower_ascii(F.col("host")).alias("host"), whole_text("path").alias("path"), "verdict")
@@ -50,23 +54,22 @@ def build_rule_index(rules: DataFrame, shard_bytes: int = SHARD_BYTES) -> RuleIn
     misspelled = F.col("host").contains("/") | F.col("path").rlike("^[^/]") | ~F.col("verdict").isin(ALLOW, BLOCK)
     if bad := listed.where(misspelled).first():
         raise ValueError(f"a rule has a host, a path that starts with a slash, and allow or block; this is {bad}")
-    shapes = listed.select(_label_count(F.col("host")), F.length("path")).distinct().take(MAX_RULE_SHAPES + 1)
-    if len(shapes) > MAX_RULE_SHAPES:
-        raise ValueError(f"the rules have more than {MAX_RULE_SHAPES} combinations of host labels and path length")
+    by_labels = dict(listed.groupBy(_label_count(F.col("host"))).agg(F.collect_set(F.length("path"))).collect())
+    path_lengths = tuple(by_labels.get(labels + 1, []) for labels in range(max(by_labels, default=0)))
 
     entries = listed.groupBy(F.concat("host", "path").alias("rule")).agg(F.bool_or(F.col("verdict") == BLOCK))
     entries = materialized(entries.toDF("rule", "blocks").withColumn("key", _key(F.col("rule"))))
-    count = math.ceil((entries.agg(F.sum(F.octet_length("rule") + 13)).first()[0] or 0) / shard_bytes)
-    folder, name = scratch_folder(spark, "url-rules"), uuid.uuid4().hex
-    shards = tuple(f"url-rules-{name}-{shard}.arrow" for shard in range(count))
-    for shard, file in enumerate(shards):
-        own = entries.where(F.pmod("key", F.lit(count)) == shard).toArrow().sort_by("key").combine_chunks()
-        content = pa.BufferOutputStream()
-        with pa.ipc.new_file(content, own.schema) as writer:
-            writer.write_table(own)
-        create_bytes(spark, f"{folder}/{file}", content.getvalue().to_pybytes())
-        spark.sparkContext.addFile(f"{folder}/{file}")
-    return RuleIndex(shards, tuple(sorted(map(tuple, shapes))))
+    modulus = math.ceil((entries.agg(F.sum(F.octet_length("rule") + 13)).first()[0] or 1) / shard_bytes)
+    by_shard = entries.withColumn("shard", F.pmod("key", F.lit(modulus))).groupBy("shard")
+    # The text writer copies bytes as they are to any file system. Readers stop before the line end that it adds.
+    contents = by_shard.applyInArrow(_shard_file, "content binary").selectExpr("string(content)")
+    folder = scratch_folder(spark, "url-rules")
+    contents.write.option("maxRecordsPerFile", 1).text(folder, compression="none")
+    written = spark.read.format("binaryFile").load(folder).where("length > 0")
+    shards = tuple(name for (name,) in written.select("_metadata.file_name").collect())
+    for name in shards:
+        spark.sparkContext.addFile(f"{folder}/{name}")
+    return RuleIndex(shards, modulus, path_lengths)
 
 
 def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> DataFrame:
@@ -82,9 +85,9 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
 
     @F.arrow_udf("struct<rule string, blocks boolean>")
     def longest_rule(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        shards = [pa.ipc.open_file(pa.memory_map(SparkFiles.get(file))).read_all() for file in index.shards]
+        shards = [pa.ipc.open_stream(pa.memory_map(SparkFiles.get(file))).read_all() for file in index.shards]
         for probes in batches:
-            yield _longest_rules(probes, shards)
+            yield _longest_rules(probes, shards, index.modulus)
 
     host, path = (F.regexp_extract(whole_text("url"), r"://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     parts = pages.select("page_id", _lower_ascii(host).alias("host"), path.alias("path"))
@@ -107,6 +110,13 @@ def find_rows(shard: pa.Table, keys: np.ndarray, rules: pa.Array) -> np.ndarray:
     return found
 
 
+def _shard_file(entries: pa.Table) -> pa.Table:
+    shard, content = entries.drop_columns("shard").sort_by("key").combine_chunks(), pa.BufferOutputStream()
+    with pa.ipc.new_stream(content, shard.schema) as writer:
+        writer.write_table(shard)
+    return pa.table({"content": [content.getvalue().to_pybytes()]})
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
@@ -120,22 +130,26 @@ def _key(rule: Column) -> Column:
 
 
 def _probes(host: Column, path: Column, index: RuleIndex) -> Column:
-    """``key, rule`` for each rule that would fit the URL if it were listed, from the shortest host to the longest."""
-    shapes = F.from_json(F.lit(str([list(shape) for shape in index.shapes])), "array<array<int>>")
+    """``key, rule`` for each rule that would fit the URL if it were listed, from the shortest host to the longest.
+
+    They are at most the URL's own labels times the characters of its path, however many forms the rules have.
+    """
+    shapes = [[[labels, length] for length in lengths] for labels, lengths in enumerate(index.path_lengths, 1)]
+    by_labels = F.slice(F.from_json(F.lit(json.dumps(shapes)), "array<array<array<int>>>"), 1, _label_count(host))
 
     def spelled(shape: Column) -> Column:
         return F.concat(F.call_function("substring_index", host, F.lit("."), -shape[0]), F.left(path, shape[1]))
 
-    rules = F.array_distinct(F.transform(shapes, spelled))
+    rules = F.transform(F.filter(F.flatten(by_labels), lambda shape: shape[1] <= F.length(path)), spelled)
     return F.transform(rules, lambda rule: F.struct(_key(rule).alias("key"), rule.alias("rule")))
 
 
-def _longest_rules(probes: pa.Array, shards: list[pa.Table]) -> pa.Array:
+def _longest_rules(probes: pa.Array, shards: list[pa.Table], modulus: int) -> pa.Array:
     flat, urls = probes.flatten(), pc.list_parent_indices(probes).to_numpy()
     keys, rules = flat.field("key").to_numpy(), flat.field("rule")
     listed, blocks = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
-    for number, shard in enumerate(shards):
-        own = np.flatnonzero(keys % len(shards) == number)
+    for shard in shards:
+        own = np.flatnonzero(keys % modulus == shard["key"][0].as_py() % modulus)
         rows = find_rows(shard, keys[own], rules.take(own))
         listed[own] = rows >= 0
         blocks[own[rows >= 0]] = shard["blocks"].take(rows[rows >= 0]).to_numpy()
