@@ -97,7 +97,7 @@ _CREATIVE_COMMONS = [
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", RESTRICTED),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", RESTRICTED),
 ]
-RIGHTS_RESERVED = "All rights reserved."
+NO_GRANT, RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved", "All rights reserved."
 
 # A one-line notice is a subject, a verb, an article and a licence's name. Without spaces, "a GPL" would be "AGPL".
 _SUBJECTS = ["", "This work is", "This project is", "This software is"]
@@ -107,7 +107,7 @@ _ARTICLES = ["", "the", "the terms of the"]
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
     """``license, category, text``: every text, header and one-line notice, in each of its usual forms."""
-    yield "LicenseRef-All-Rights-Reserved", RESTRICTED, RIGHTS_RESERVED
+    yield NO_GRANT, RESTRICTED, RIGHTS_RESERVED
     for identifier, category, names, text in [*_LICENSES, *_gnu_licenses(), *_creative_commons_licenses()]:
         titles = [name + suffix for name in dict.fromkeys([identifier, *names]) for suffix in ("", " License")]
         forms = [" ".join(parts) for parts in product(_SUBJECTS, _VERBS, _ARTICLES, titles)]

@@ -2,20 +2,23 @@
 
 A text is reduced to a canonical form, in the spirit of the SPDX matching guidelines, and its digest is
 joined to the digests of known licence texts. A licence file matches as a whole. A document that only
-carries a notice or a header does not, so its paragraphs and lines are looked up in the same way. Nothing
-is matched in part: one changed or added word, such as a "not", makes it another text.
+carries a notice or a header does not, so its paragraphs and lines are looked up in the same way, and so is
+each run of lines that starts like a long known text and has its length. Nothing is matched in part: one changed
+or added word, such as a "not", makes it another text.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obscube.cluster import broadcast_if_few, materialized
-from obscube.llm.known_licenses import COPYLEFT, PERMISSIVE, PUBLIC_DOMAIN, RESTRICTED, known_texts
+from obscube.llm.full_licenses import FULL_TEXTS
+from obscube.llm.known_licenses import COPYLEFT, NO_GRANT, PERMISSIVE, PUBLIC_DOMAIN, RESTRICTED, known_texts
 from obscube.llm.texts import whole_text
 
 # From the least to the most restrictive.
@@ -44,6 +47,20 @@ _NOT_WORDING = (
     r"|\(?(?:[0-9]{1,2}|[a-z])[.)][ \t])"
 )
 
+# In a text that disclaims liability: the canonical words before and after a holder's name.
+_DISCLAIMS = "beliable"
+_AROUND_NAMES = [
+    ("neitherthenameof", "maybeusedto"),
+    ("softwareisprovidedby", "asisandany"),
+    ("softwareisprovidedasisand", "disclaims?allwarranties"),
+    ("innoeventshall", "beliablefor"),
+]
+# The postal addresses that the GNU licences have named over the years.
+_ADDRESS = "(?:51franklin|59temple|675mass).{1,60}?[0-9]usa"
+
+# A known text of at least so many canonical characters is also looked for by the first few of them.
+LONG_TEXT, OPENING = 200, 32
+
 
 def canonical_lines(text: Column) -> Column:
     """The wording alone: lower-case letters and digits in one spelling. Only the line breaks are still there."""
@@ -54,27 +71,36 @@ def canonical_lines(text: Column) -> Column:
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
     """``license, category, text`` of the known texts. Add your own rows, such as the full SPDX list, by a union."""
-    listed = F.from_json(F.lit(json.dumps(list(known_texts()))), "array<array<string>>")
-    rows = spark.range(1, numPartitions=1).select(F.explode(listed).alias("row"))
-    return rows.selectExpr("row[0] as license", "row[1] as category", "row[2] as text")
+    return _literal_table(spark, known_texts(), "license", "category", "text")
+
+
+def license_digests(known: DataFrame) -> DataFrame:
+    """``license, category, opening, length, digest`` of the canonical form of each ``license, category, text``."""
+    wordings = known.select("license", "category", canonical_lines(whole_text()).alias("lines"))
+    described = f"left(wording, {OPENING}) as opening", "len(wording) as length", "sha2(wording, 256) as digest"
+    return wordings.withColumn("wording", _wording(F.col("lines"))).selectExpr("license", "category", *described)
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``doc_id, licenses, category, is_license_text, canonical_sha256`` for each distinct id and text.
 
     ``licenses`` are the sorted identifiers of all that were found, and ``category`` is the most restrictive
-    of theirs. ``is_license_text`` tells that the entire text is a known one; its parts then do not count. A
-    text without a licence, as null and empty ones are, has an empty list and a null category. ``known`` has the
-    columns of ``built_in_licenses``, which is the default. Only one short row per document is shuffled.
+    of theirs. ``is_license_text`` tells that the entire text is a known one; its parts then do not count.
+    "All rights reserved" counts only where no licence grants any. A text without a licence, as null and empty ones
+    are, has an empty list and a null category. ``known`` has the columns of ``built_in_licenses``, which is the
+    default; the digests in ``FULL_TEXTS`` are known in any case. Only one short row per document is shuffled.
     """
-    known = built_in_licenses(docs.sparkSession) if known is None else known
-    known = known.select("license", "category", _digest(canonical_lines(whole_text())).alias("digest"))
-    known = materialized(known.where(F.col("digest") != _digest(F.lit(""))).distinct())
+    spark = docs.sparkSession
+    digests = license_digests(built_in_licenses(spark) if known is None else known)
+    full_texts = _literal_table(spark, FULL_TEXTS, *digests.columns).withColumn("length", F.col("length").cast("int"))
+    digests = materialized(digests.union(full_texts)).where("length > 0")
+    known = digests.select("license", "category", "digest").distinct()
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), canonical_lines(whole_text()).alias("lines"))
     paragraphs = F.filter(F.split("lines", "\n\n"), lambda paragraph: paragraph.contains("\n"))
-    units = F.posexplode(F.concat(F.array("lines"), paragraphs, F.split("lines", "\n"))).alias("place", "unit")
-    digests = texts.select("doc_id", "text_hash", units).withColumn("digest", _digest(F.col("unit")))
+    units = F.concat(F.array("lines"), paragraphs, F.split("lines", "\n"), _runs(F.col("lines"), digests))
+    digests = texts.select("doc_id", "text_hash", F.posexplode(units).alias("place", "unit"))
+    digests = digests.withColumn("digest", F.sha2(_wording(F.col("unit")), 256))
 
     entire, found = F.col("place") == 0, F.col("license").isNotNull()
     matches = digests.join(broadcast_if_few(known), "digest", "left").where(entire | found)
@@ -86,6 +112,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         F.max(F.when(entire, F.col("digest"))).alias("canonical_sha256"),
     )
     counting = F.when(F.size("as_whole") > 0, F.col("as_whole")).otherwise(F.col("anywhere"))
+    counting = F.filter(counting, lambda match: (match["license"] != NO_GRANT) | (F.size(counting) == 1))
     return texts.select(
         "doc_id",
         F.sort_array(F.array_distinct(counting["license"])).alias("licenses"),
@@ -95,5 +122,32 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n")), 256)
+def _wording(lines: Column) -> Column:
+    """Canonical lines as one, without the names and addresses of holders."""
+    joined = F.replace(lines, F.lit("\n"))
+    names = [_ADDRESS, *(f"(?<={before}).{{1,200}}?(?={after})" for before, after in _AROUND_NAMES)]
+    return F.when(joined.contains(_DISCLAIMS), F.regexp_replace(joined, "|".join(names), "")).otherwise(joined)
+
+
+def _runs(lines: Column, digests: DataFrame) -> Column:
+    """The stretches of a text that could be a long known one. The plan holds some 60 bytes for each long licence."""
+    long_ones = digests.where(F.col("length") >= LONG_TEXT)
+    (listed,) = long_ones.agg(F.to_json(F.collect_set(F.struct("opening", "length")))).first()
+    forms = F.from_json(F.lit(listed), "array<struct<opening string, length int>>")
+    starts = F.regexp_extract_all(lines, F.lit(f"(?md)^(?=((?:.\n*+){{{OPENING}}}))"))
+    openings = F.array_intersect(F.transform(starts, lambda start: F.replace(start, F.lit("\n"))), forms["opening"])
+
+    def stretches(form: Column) -> Column:
+        pattern = F.format_string("(?=(%s.{%d}))", form["opening"], form["length"] - OPENING)
+        return F.regexp_extract_all(_wording(lines), pattern)
+
+    def from_opening(opening: Column) -> Column:
+        return F.flatten(F.transform(F.filter(forms, lambda form: form["opening"] == opening), stretches))
+
+    return F.flatten(F.transform(openings, from_opening))
+
+
+def _literal_table(spark: SparkSession, rows: Iterable[tuple], *names: str) -> DataFrame:
+    listed = F.from_json(F.lit(json.dumps(list(rows))), "array<array<string>>")
+    exploded = spark.range(1, numPartitions=1).select(F.explode(listed).alias("row"))
+    return exploded.selectExpr(*(f"row[{at}] as {name}" for at, name in enumerate(names)))

@@ -1,14 +1,39 @@
 """Licences are found whatever their layout, and nothing else is."""
 
+import hashlib
+import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from obscube.llm import known_licenses, queries
-from obscube.llm.licenses import built_in_licenses, scan_licenses
+from obscube.llm.full_licenses import FULL_TEXTS
+from obscube.llm.licenses import EQUIVALENT_SPELLINGS, built_in_licenses, scan_licenses
 from tests.builders import frame, listed, tuples
 from tests.llm.corpus import documents, prose
 
 MIT, BSD_3, APACHE = known_licenses._MIT, known_licenses._BSD_3, known_licenses._APACHE_HEADER
-RESERVED = "LicenseRef-All-Rights-Reserved"
+BSD_2, RESERVED = known_licenses._BSD_2, "LicenseRef-All-Rights-Reserved"
+
+# Where Debian keeps the published texts of common licences, and what it calls them.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+SYSTEM_NAMES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2-only",
+    "GFDL-1.3": "GFDL-1.3-only",
+    "GPL-1": "GPL-1.0-only",
+    "GPL-2": "GPL-2.0-only",
+    "GPL-3": "GPL-3.0-only",
+    "LGPL-2": "LGPL-2.0-only",
+    "LGPL-2.1": "LGPL-2.1-only",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
 
 # The holders in these notices are made up for the test.
 CASES = [
@@ -31,12 +56,77 @@ CASES = [
         False,
     ),
     (f"{prose(1)}\nAll rights reserved.\nAll rights reserved.", [RESERVED], "restricted", False),
+    (BSD_3.replace("the copyright holder", "Example & Sons, Ltd"), ["BSD-3-Clause"], "permissive", True),
+    (f"Copyright (c) 2001 Someone.\nAll rights reserved.\n{BSD_3}import os\n", ["BSD-3-Clause"], "permissive", False),
+    (f"{prose(1)}{BSD_2}{prose(2)}{BSD_3}{prose(3)}", ["BSD-2-Clause", "BSD-3-Clause"], "permissive", False),
+    (BSD_3.replace("are permitted", "are forbidden") + "import os\n", [], None, False),
     (MIT.replace("free of charge", "for a fee"), [], None, False),
     ("This work is not licensed under the MIT License.", [], None, False),
     (f"{prose(1)} Released under the MIT License. {prose(2)}", [], None, False),
 ]
 
 
+def plain_lines(text):
+    for line in text.lower().split("\n"):
+        line = re.sub(r"^(?:[^\w©(]|_)*", "", line)
+        if re.match(r"copyright[ \t:]*(\(c\)|©|[0-9]{4}|[<\[{]y)|©|\(c\)[ \t]*[0-9]{4}", line):
+            line = re.search("((all rights reserved|licen[sc]ed under|released under).*)?$", line)[0]
+        line = "".join(filter(str.isalnum, re.sub(r"^\(?([0-9]{1,2}|[a-z])[.)][ \t]", "", line).replace("&", "and")))
+        for spelling, usual in EQUIVALENT_SPELLINGS.items():
+            line = line.replace(spelling, usual)
+        yield line
+
+
+def plain_wording(lines):
+    wording = "".join(lines)
+    if "beliable" in wording:
+        for named in [
+            "(neitherthenameof).{1,200}?(maybeusedto)",
+            "(softwareisprovidedby).{1,200}?(asisandany)",
+            "(softwareisprovidedasisand).{1,200}?(disclaims?allwarranties)",
+            "(innoeventshall).{1,200}?(beliablefor)",
+            "()(?:51franklin|59temple|675mass).{1,60}?[0-9]usa()",
+        ]:
+            wording = re.sub(named, r"\1\2", wording)
+    return wording
+
+
+def plain_digest(lines):
+    return hashlib.sha256(plain_wording(lines).encode()).hexdigest()
+
+
+def test_the_scan_equals_looking_up_every_run_of_lines_in_plain_python(spark, corpus_dir):
+    known = {plain_digest(plain_lines(text)): name for name, _, text in known_licenses.known_texts()}
+    known |= {digest: name for name, *_, digest in FULL_TEXTS}
+
+    def looked_up(text):
+        lines = list(plain_lines(text))
+        runs = (plain_digest(lines[start:stop]) for stop in range(len(lines) + 1) for start in range(stop))
+        whole = plain_digest(lines)
+        found = {known[whole]} if whole in known else {known[digest] for digest in runs if digest in known}
+        return sorted(found - {RESERVED} or found), whole
+
+    sample = listed(queries.read_table(spark, corpus_dir, "documents").where("n_chars < 3000"), "text", "doc_id")
+    texts = [text for text, *_ in CASES] + sample
+    found = tuples(scan_licenses(documents(spark, texts)), "doc_id", "licenses", "canonical_sha256")
+    assert found == [(doc_id, *looked_up(text)) for doc_id, text in enumerate(texts)]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system keeps no licence texts")
+def test_published_licences_match_as_a_whole_as_a_comment_and_inside_a_longer_text(spark):
+    published = {name: (SYSTEM_LICENSES / file).read_text() for file, name in SYSTEM_NAMES.items()}
+    rows = [(name, text, True) for name, text in published.items()]
+    rows += [(name, textwrap.indent(text.upper(), "// ").replace("\n", "\r\n"), True) for name, text in published.items()]
+    rows += [(name, f"{prose(1)}\n{text}\n{prose(2)}", False) for name, text in published.items()]
+    rows += [(name, published[name].partition("END OF TERMS")[0], True) for name in ("Apache-2.0", "GPL-3.0-only")]
+    old_address = re.sub(r"51 Franklin.*USA", "675 Mass Ave, Cambridge, MA 02139, USA", published["GPL-2.0-only"])
+    rows.append(("GPL-2.0-only", old_address, True))
+    found = tuples(scan_licenses(documents(spark, [text for _, text, _ in rows])))
+    for (name, _, is_whole), (_, licenses, category, is_license_text, _) in zip(rows, found, strict=True):
+        assert is_license_text == is_whole and category != "restricted"
+        assert licenses == [name] if is_whole else name in licenses
+
+
 def test_known_texts_match_in_any_layout_and_altered_ones_do_not(spark):
     found = scan_licenses(documents(spark, [text for text, *_ in CASES])).drop("canonical_sha256")
     assert tuples(found) == [(doc_id, *expected) for doc_id, (_, *expected) in enumerate(CASES)]
