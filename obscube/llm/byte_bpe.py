@@ -1,34 +1,25 @@
-"""Token ids from a ``tokenizers`` file, as flat arrays.
-
-A byte-level BPE model first cuts a text into words and then encodes each on its own. Most words of a few megabytes
-of text are repeats, so here the library encodes only the distinct ones, and NumPy spells the texts from their ids.
-Any other kind of model encodes the texts as they are.
-"""
+"""A ``tokenizers`` file as it travels to the tasks, and the word rules of a byte-level BPE model."""
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from obscube.llm.arrays import chunks, cut_bytes, offsets_of, ranges, utf8_bytes
+from obscube.llm.arrays import offsets_of, utf8_bytes
+from obscube.llm.word_encoder import IS_GRAPHIC, SPACE, WordEncoder, split_words
 from obscube.sources.files import read_text
 
-TOKEN_ID = np.dtype("<u4")
-WORDS_PER_CALL = 128
-
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 _IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
-_IS_GRAPHIC = np.array([0x20 < code < 0x7F for code in range(256)])
 _IS_STOP = np.array([code in b",." for code in range(256)])
-_SPACE = 0x20
+# The first bytes of the two-byte characters from U+00C0 on, none of which is white space.
+_STARTS_VISIBLE_PAIR = np.array([0xC3 <= code <= 0xDF for code in range(256)])
 
 
 @dataclass(frozen=True)
@@ -43,83 +34,59 @@ class TokenCodec:
         """Read the file from any file system that Spark can read."""
         return cls(read_text(spark, path), end_id)
 
+    def open(self) -> WordEncoder:
+        """The encoder for one task. It uses one thread, and neither truncates nor pads."""
+        os.environ.setdefault("RAYON_NUM_THREADS", "1")
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return WordEncoder(tokenizer, _ByteLevelWords.of(json.loads(self.definition)))
 
-class TextEncoder:
-    """One task's tokenizer. It adds no special token but the end id, and neither truncates nor pads."""
 
-    def __init__(self, codec: TokenCodec) -> None:
-        os.environ.setdefault("RAYON_NUM_THREADS", "1")
-        self.end_id, self.tokenizer = codec.end_id, Tokenizer.from_str(codec.definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.token_bytes = _token_bytes(json.loads(codec.definition))
-
-    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For one slice of the texts after another: their ids end to end, and how many each text has."""
-        if self.token_bytes is None:
-            (ids, sizes), words, first_words = self._encode_each(texts), *[np.arange(len(texts) + 1)] * 2
-        else:
-            spelled, first_words = _words(texts)
-            ids, sizes, words = self._encode_distinct(spelled.dictionary_encode())
-        starts, done = offsets_of(sizes), 0
-        for some in chunks(texts):
-            bounds, done = first_words[done : done + len(some) + 1], done + len(some)
-            own = words[bounds[0] : bounds[-1]]
-            ends = offsets_of(sizes[own])[bounds - bounds[0]]
-            yield np.insert(ids[ranges(starts[own], sizes[own])], ends[1:], self.end_id), np.diff(ends) + 1
-
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, sizes = [np.zeros(0, TOKEN_ID)], []
-        for some in chunks(texts):
-            lists = [own.ids for own in self.tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(lists), TOKEN_ID))
-            sizes.extend(map(len, lists))
-        return np.concatenate(ids), np.array(sizes, np.int64)
-
-    def _encode_distinct(self, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids and sizes of the distinct words, and which of them each word is.
-
-        Words from a space to a visible character stay apart in any order, so many are encoded in one call. The
-        bytes that the tokens stand for then tell where each word ends.
-        """
-        data, offsets = utf8_bytes(words.dictionary)
-        joinable = (data[offsets[:-1]] == _SPACE) & _IS_GRAPHIC[data[offsets[1:] - 1]]
-        data, offsets = utf8_bytes(words.dictionary.filter(joinable))
-        joined_ids, _ = self._encode_each(cut_bytes(data, np.append(offsets[:-1:WORDS_PER_CALL], offsets[-1])))
-        joined_sizes = np.diff(np.searchsorted(offsets_of(self.token_bytes[joined_ids]), offsets))
-        other_ids, other_sizes = self._encode_each(words.dictionary.filter(~joinable))
-        places = np.where(joinable, np.cumsum(joinable), len(joined_sizes) + np.cumsum(~joinable)) - 1
-        return np.append(joined_ids, other_ids), np.append(joined_sizes, other_sizes), places[words.indices.to_numpy()]
-
-
-def _token_bytes(definition: dict) -> np.ndarray | None:
-    """How many bytes each id stands for, if the model is a plain byte-level BPE that knows all 256 bytes."""
-    model, added = definition["model"], definition["added_tokens"]
-    plain = (
-        model["type"] == "BPE"
-        and definition["normalizer"] is None
-        and _BYTE_LEVEL.items() <= (definition["pre_tokenizer"] or {}).items()
-        and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
-        and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and all(len(_words(pa.array([token["content"]]))[0]) == 1 for token in added)
-    )
-    if not plain:
-        return None
-    sizes = {number: len(token) for token, number in model["vocab"].items()}
-    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
-    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut at places where the byte-level pattern always cuts, and the offsets of the texts among those words.
-
-    The places are before a space that follows a visible character, and before a comma or stop that follows a letter.
-    """
-    data, offsets = utf8_bytes(texts)
-    before, after = data[:-1], data[1:]
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = _IS_GRAPHIC[before] & (after == _SPACE) | _IS_LETTER[before] & _IS_STOP[after]
-    cuts[offsets] = True
-    bounds = np.flatnonzero(cuts)
-    return cut_bytes(data, bounds), np.searchsorted(bounds, offsets)
+@dataclass(frozen=True)
+class _ByteLevelWords:
+    """The byte-level pattern always cuts between a visible character and a space, and between a letter and a stop."""
+
+    token_bytes: np.ndarray
+
+    @classmethod
+    def of(cls, definition: dict) -> _ByteLevelWords | None:
+        """The rules, if the model is a plain byte-level BPE that knows all 256 bytes."""
+        model, added = definition["model"], definition["added_tokens"]
+        plain = (
+            model["type"] == "BPE"
+            and definition["normalizer"] is None
+            and _BYTE_LEVEL.items() <= (definition["pre_tokenizer"] or {}).items()
+            and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
+            and sum(len(token) == 1 for token in model["vocab"]) == 256
+            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        )
+        if not plain:
+            return None
+        sizes = {number: len(token) for token, number in model["vocab"].items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+        rules = cls(np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)]))
+        names, _ = split_words(pa.array([token["content"] for token in added], pa.string()), rules)
+        return rules if len(names) == len(added) else None
+
+    def marked(self, texts: pa.Array) -> pa.Array:
+        return texts
+
+    unmarked = marked
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        return _ends_visible(data)[:-1] & (data[1:] == SPACE) | _IS_LETTER[data[:-1]] & _IS_STOP[data[1:]]
+
+    def joinable(self, words: pa.Array) -> np.ndarray:
+        data, offsets = utf8_bytes(words)
+        return (data[offsets[:-1]] == SPACE) & _ends_visible(data)[offsets[1:] - 1]
+
+    def first_ids(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)
+
+
+def _ends_visible(data: np.ndarray) -> np.ndarray:
+    """Which bytes end a character of one or two bytes that is surely no white space."""
+    visible = IS_GRAPHIC[data]
+    visible[1:] |= _STARTS_VISIBLE_PAIR[data[:-1]]
+    return visible

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from obscube.cluster import materialized
 from obscube.llm.arrays import chunks, cut_bytes, offsets_of, ranges
-from obscube.llm.byte_bpe import TOKEN_ID, TextEncoder, TokenCodec
+from obscube.llm.byte_bpe import TokenCodec
 from obscube.llm.texts import packed_row, whole_text
+from obscube.llm.word_encoder import BATCH_BYTES, TOKEN_ID
 
 RESIDUAL_NORM, DOT_PRODUCT = "residual_norm", "dot_product"
-ENCODE_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -87,12 +87,11 @@ def cut_documents(docs: DataFrame, codec: TokenCodec, spec: PackingSpec = Packin
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(codec)
-        for rows in (chunk for batch in batches for chunk in chunks(batch, "text", ENCODE_BYTES)):
-            doc_ids = rows["doc_id"]
-            for ids, sizes in encoder.encode(rows["text"]):
-                yield _pieces(doc_ids[: len(sizes)], ids, sizes, spec.piece_tokens)
-                doc_ids = doc_ids[len(sizes) :]
+        encoder = codec.open()
+        for rows in (chunk for batch in batches for chunk in chunks(batch, "text", BATCH_BYTES)):
+            for some, ids, offsets in encoder.encode(rows["text"]):
+                ended = np.insert(ids, offsets[1:], codec.end_id)
+                yield _pieces(rows["doc_id"][some], ended, np.diff(offsets) + 1, spec.piece_tokens)
 
     rows = docs.select("doc_id", whole_text().alias("text"))
     return rows.mapInArrow(cut, f"doc_id {rows.dtypes[0][1]}, piece int, start long, length long, token_ids binary")

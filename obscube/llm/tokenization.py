@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,15 +14,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from obscube.llm.arrays import chunks, offsets_of
-from obscube.llm.piece_model import CONTROL, PieceModel
+from obscube.llm.arrays import chunks, offsets_of, utf8_bytes
+from obscube.llm.piece_model import CONTROL, MARKER, PieceModel
 from obscube.llm.texts import whole_text
+from obscube.llm.word_encoder import BATCH_BYTES, IS_GRAPHIC, SPACE, WordEncoder
 
 MAX_MODEL_BYTES = 64 << 20
-SEGMENT_CHARS = 1000
 DECODE_ROWS = 256
 
-_WORD_GAP = re.compile(r"(?<=\w) (?=\w)")
 _PROBES = [
     "",
     "Plain words, 1234 and marks!",
@@ -39,7 +37,7 @@ class PieceCodec:
 
     proto: bytes
     definition: str
-    splits_at_words: bool
+    word_rules: _MarkedWords | None
     control_ids: tuple[int, ...]
     threads: int
 
@@ -60,7 +58,7 @@ class PieceCodec:
             if tokenizer.encode(probe).ids != expected:
                 raise ValueError(f"the rebuilt model does not encode {probe!r} as SentencePiece does")
         control_ids = tuple(index for index, piece in enumerate(model.pieces) if piece.kind == CONTROL)
-        return cls(proto, tokenizer.to_str(), model.splits_at_words, control_ids, threads)
+        return cls(proto, tokenizer.to_str(), _MarkedWords.of(model), control_ids, threads)
 
     def open(self) -> Tokenizer:
         """The tokenizer for one task. Left alone, each worker would start a thread for every core of the machine."""
@@ -78,24 +76,10 @@ def encode_documents(docs: DataFrame, codec: PieceCodec, strict: bool = False) -
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, original = codec.open(), SentencePieceProcessor(model_proto=codec.proto)
-        for rows in (chunk for batch in batches for chunk in chunks(batch, "text")):
-            texts = rows["text"].to_pylist()
-            ids, expected = _encode(tokenizer, texts, codec.splits_at_words), original.encode(texts, num_threads=1)
-            parity = np.array([own == wanted for own, wanted in zip(ids, expected, strict=True)])
-            for place in np.flatnonzero(~parity):
-                if strict:
-                    raise ValueError(f"document {rows['doc_id'][place]} is not encoded as SentencePiece does")
-                ids[place] = expected[place]
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"],
-                    "token_ids": pa.array(ids, pa.list_(pa.int32())),
-                    "n_tokens": pa.array(map(len, ids), pa.int64()),
-                    "round_trip": pc.equal(pa.array(tokenizer.decode_batch(ids)), rows["text"]),
-                    "parity": parity,
-                }
-            )
+        encoder, original = WordEncoder(codec.open(), codec.word_rules), SentencePieceProcessor(model_proto=codec.proto)
+        for rows in (chunk for batch in batches for chunk in chunks(batch, "text", BATCH_BYTES)):
+            for some, ids, offsets in encoder.encode(rows["text"]):
+                yield _verified(rows[some], pa.ListArray.from_arrays(offsets, ids.view(np.int32)), original, strict)
 
     rows = docs.select("doc_id", whole_text().alias("text"))
     columns = "token_ids array<int>, n_tokens long, round_trip boolean, parity boolean"
@@ -119,24 +103,60 @@ def decode_documents(encoded: DataFrame, codec: PieceCodec) -> DataFrame:
     return encoded.select("doc_id", decode(F.coalesce("token_ids", F.array())).alias("text"))
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str], splits_at_words: bool) -> list[list[int]]:
-    """Encode in segments where the model allows it. Threads then share a long text, and merge queues stay short."""
-    segments = [list(_segments(text)) if splits_at_words else [text] for text in texts]
-    encodings = iter(tokenizer.encode_batch_fast([segment for parts in segments for segment in parts]))
-    ids = [[] for _ in texts]
-    for own, parts in zip(ids, segments, strict=True):
-        for _ in parts:
-            own += next(encodings).ids
-    return ids
-
-
-def _segments(text: str) -> Iterator[str]:
-    """Cut at single spaces between words. The marker that starts each segment stands for the space."""
-    start = 0
-    while gap := _WORD_GAP.search(text, start + SEGMENT_CHARS):
-        yield text[start : gap.start()]
-        start = gap.end()
-    yield text[start:]
+@dataclass(frozen=True)
+class _MarkedWords:
+    """The word rules of a model whose pieces have the marker only at their start: it cuts at a lone space.
+
+    ``solid`` tells the bytes that cannot belong to a character that becomes a space or a marker.
+    """
+
+    solid: np.ndarray
+    starts_word: np.ndarray
+
+    @classmethod
+    def of(cls, model: PieceModel) -> _MarkedWords | None:
+        if not model.splits_at_words:
+            return None
+        codes = np.arange(256)
+        solid = IS_GRAPHIC if model.character_map else (codes != SPACE) & (codes != MARKER.encode()[-1])
+        return cls(solid, np.array([piece.text.startswith(MARKER) for piece in model.pieces]))
+
+    def marked(self, texts: pa.Array) -> pa.Array:
+        return pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+
+    def unmarked(self, words: pa.Array) -> pa.Array:
+        return pc.binary_replace_slice(words, 0, 1, "")
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        solid = np.append(self.solid[data], False)
+        return solid[:-2] & (data[1:] == SPACE) & solid[2:]
+
+    def joinable(self, words: pa.Array) -> np.ndarray:
+        data, offsets = utf8_bytes(words)
+        return (np.diff(np.searchsorted(np.flatnonzero(~self.solid[data]), offsets)) == 1) & (np.diff(offsets) > 1)
+
+    def first_ids(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.append(self.starts_word[ids], True))
+
+
+def _verified(rows: pa.RecordBatch, ids: pa.Array, original: SentencePieceProcessor, strict: bool) -> pa.RecordBatch:
+    """The result rows, after SentencePiece has encoded each whole text and decoded it again."""
+    expected = original.encode(rows["text"].to_pylist(), num_threads=1)
+    wanted = pa.array(expected, ids.type)
+    parity = pa.array([own.equals(other) for own, other in zip(ids, wanted, strict=True)])
+    if parity.false_count:
+        if strict:
+            raise ValueError(f"document {rows['doc_id'][parity.index(False)]} is not encoded as SentencePiece does")
+        ids = pc.if_else(parity, ids, wanted)
+    return pa.record_batch(
+        {
+            "doc_id": rows["doc_id"],
+            "token_ids": ids,
+            "n_tokens": pc.list_value_length(ids).cast(pa.int64()),
+            "round_trip": pc.equal(pa.array(original.decode(expected, num_threads=1), pa.string()), rows["text"]),
+            "parity": parity,
+        }
+    )
 
 
 def _text_ids(lists: pa.Array, control_ids: tuple[int, ...]) -> list[list[int]]:

@@ -15,7 +15,6 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from obscube.llm import queries
-from obscube.llm.byte_bpe import TextEncoder
 from obscube.llm.packing import (
     DOT_PRODUCT,
     RESIDUAL_NORM,
@@ -47,7 +46,7 @@ def codec(spark):
 
 @pytest.fixture(scope="module")
 def encoder(codec):
-    return TextEncoder(codec)
+    return codec.open()
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +57,7 @@ def ids_of(codec):
 
 def encoded(encoder, texts):
     slices = encoder.encode(pa.array(texts))
-    return [own.tolist() for ids, sizes in slices for own in np.split(ids, np.cumsum(sizes)[:-1])]
+    return [[*own, 2] for _, ids, offsets in slices for own in np.split(ids, offsets[1:-1])]
 
 
 def pieces_of(ids, limit):
@@ -96,14 +95,14 @@ def checked_sequences(placed, spec):
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(texts=TEXTS)
 def test_encoding_distinct_words_gives_the_ids_of_whole_texts(encoder, ids_of, texts):
-    assert encoder.token_bytes is not None
+    assert encoder.rules is not None
     assert encoded(encoder, texts) == list(map(ids_of, texts))
 
 
 def test_a_model_that_normalises_gets_whole_texts(codec, ids_of):
     lowering = json.dumps(json.loads(codec.definition) | {"normalizer": {"type": "Lowercase"}})
-    encoder = TextEncoder(replace(codec, definition=lowering))
-    assert encoder.token_bytes is None
+    encoder = replace(codec, definition=lowering).open()
+    assert encoder.rules is None
     assert encoded(encoder, ["İ And SO", "", "x"]) == [ids_of("İ And SO".lower()), [2], ids_of("x")]
 
 

@@ -6,6 +6,8 @@ import struct
 from dataclasses import replace
 from importlib.resources import files
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from obscube.llm import queries
 from obscube.llm.piece_model import BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
 from obscube.llm.tokenization import PieceCodec, decode_documents, encode_documents
+from obscube.llm.word_encoder import WordEncoder
 from tests.builders import frame, listed, tuples
 from tests.llm.corpus import documents, prose
 
@@ -63,6 +66,14 @@ def test_any_text_is_encoded_and_decoded_as_by_sentencepiece(both_libraries, tex
     assert rebuilt.encode(text).ids == ids and rebuilt.decode(ids) == original.decode(ids)
 
 
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(AWKWARD_TEXT, min_size=1, max_size=6))
+def test_encoding_distinct_words_gives_the_ids_of_whole_texts(codec, both_libraries, texts):
+    rebuilt, original = both_libraries
+    ((_, ids, offsets),) = WordEncoder(rebuilt, codec.word_rules).encode(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == original.encode(texts)
+
+
 @pytest.mark.parametrize("byte_fallback", [True, False])
 def test_a_unigram_model_with_a_normaliser_is_rebuilt_too(spark, byte_fallback):
     dice = random.Random(1)
