@@ -10,10 +10,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Block elements by kind. "run" is text that stands between child blocks, and "page" is the root.
+# Block elements by kind. "run" is text that stands between child blocks, and "page" is the root. An "inset" is
+# inline text that is marked as an advert or notice. It follows its paragraph, which reads on without it.
 KINDS = {
     "page": "",
     "run": "",
+    "inset": "",
     "paragraph": "p",
     "title": "h1",
     "heading": "h2 h3 h4 h5 h6 hgroup summary",
@@ -40,7 +42,13 @@ FURNITURE_HINTS = {
     "comments": "comment comments commentlist reply replies respond responses discussion disqus",
     "extras": "share sharing social related recommended popular trending tags byline meta author",
 }
-HINTS = CONTENT_HINTS | FURNITURE_HINTS
+# An id may name a topic, as "related-work" or "side-effects" do. That is likely on a section or heading, and if it
+# spells the heading. Its words then give no hint of furniture, but these hints, which the model has to weigh.
+ANCHOR_HINTS = {"spells_heading": "", "ambiguous_id": ""}
+HINTS = CONTENT_HINTS | FURNITURE_HINTS | ANCHOR_HINTS
+
+# Ids that mean furniture wherever they stand.
+_PLAIN_IDS = frozenset("ad ads advert advertisement comment comments commentlist footer nav respond sidebar".split())
 
 # Elements without an end tag, and elements whose content a reader does not see as text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -60,7 +68,11 @@ _ENDS_OPEN = {
 
 _KIND_OF = {tag: code for code, tags in enumerate(KINDS.values()) for tag in tags.split()}
 _HINT_OF = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
-_PAGE, _RUN = 0, 1
+_BIT = {hint: 1 << bit for bit, hint in enumerate(HINTS)}
+_FURNITURE, _INSET_HINTS = sum(map(_BIT.get, FURNITURE_HINTS)), _BIT["advert"] | _BIT["notice"]
+_PAGE, _RUN, _INSET = 0, 1, 2
+_HEADINGS = (_KIND_OF["h1"], _KIND_OF["h2"])
+_NOT_LETTERS = re.compile(r"[\W\d_]+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A comment, a declaration or a tag. Each runs to the end of the page if it is not closed, so no pattern backtracks:
 # the standard library's parser takes quadratic time on some broken pages.
@@ -117,6 +129,7 @@ class _Open(NamedTuple):
     unread: bool = False
     link: bool = False
     aside: bool = False
+    inset: int = 0
 
 
 class _BlockBuilder:
@@ -125,6 +138,9 @@ class _BlockBuilder:
     def __init__(self, rows: list[list[int]], texts: list[str]) -> None:
         self.rows, self.texts = rows, texts
         self.run, self.link_chars, self.aside_chars = [], 0, 0
+        self.inset, self.inset_hints = [], 0
+        # Since the last text: the blocks with an id, the letters of that id, and their hints if it names a topic.
+        self.named: list[tuple[list[int], str, int]] = []
         self.stack = [_Open("", self._add_node(len(rows), _PAGE, 0), 0)]
         self.levels = defaultdict(list, {"": [0]})
 
@@ -138,7 +154,7 @@ class _BlockBuilder:
                 self._end_element(tag.lower())
             elif tag:
                 self._start_element(tag := tag.lower(), attributes)
-                if tag in _UNREAD and attributes.endswith("/"):
+                if tag in _UNREAD and _closes_itself(attributes):
                     self._end_element(tag)
                 elif tag in _RAW_TEXT_END:
                     position = _RAW_TEXT_END[tag].search(html, position).start()
@@ -147,7 +163,12 @@ class _BlockBuilder:
 
     def _add_text(self, escaped: str) -> None:
         inner = self.stack[-1]
-        if escaped and not inner.unread:
+        if not escaped or inner.unread:
+            return
+        if inner.inset:
+            self.inset.append(unescape(escaped))
+            self.inset_hints |= inner.inset
+        else:
             self.run.append(text := unescape(escaped))
             self.link_chars += inner.link and len(text)
             self.aside_chars += inner.aside and len(text)
@@ -157,20 +178,31 @@ class _BlockBuilder:
             if tag in ("br", "hr"):
                 self._add_text(" ")
             return
-        hints, hidden = _read_attributes(attributes)
+        hints, name, hidden = _read_attributes(attributes)
         kind = _KIND_OF.get(tag)
         if kind is not None:
             self._close_implied(tag)
-        _, block, block_level, unread, link, aside = self.stack[-1]
+        _, block, block_level, unread, link, aside, inset = self.stack[-1]
         unread = unread or hidden or tag in _UNREAD
         if kind is not None and not self.stack[-1].unread:
             self._end_run(block, is_all=False)
-            block, block_level = self._add_node(block, kind, hints | _HINT_OF.get(tag, 0)), len(self.stack)
+            block, block_level, inset = self._add_block(block, tag, hints, name), len(self.stack), 0
         else:
-            aside = aside or hints >> len(CONTENT_HINTS) > 0
+            in_heading = self.rows[block][1] in _HEADINGS
+            hints |= _topic_hints(name) if in_heading else _hints_in(name)
+            aside, inset = aside or hints & _FURNITURE > 0, inset | hints & _INSET_HINTS
             link = link or tag == "a" and "href" in attributes.lower()
         self.levels[tag].append(len(self.stack))
-        self.stack.append(_Open(tag, block, block_level, unread, link, aside))
+        self.stack.append(_Open(tag, block, block_level, unread, link, aside, inset))
+
+    def _add_block(self, parent: int, tag: str, hints: int, name: str) -> int:
+        kind, hints = _KIND_OF[tag], hints | _HINT_OF.get(tag, 0)
+        block = self._add_node(parent, kind, hints)
+        if name:
+            as_topic = hints | _topic_hints(name)
+            self.rows[block][2] = as_topic if tag == "section" or kind in _HEADINGS else hints | _hints_in(name)
+            self.named.append((self.rows[block], _letters(name), as_topic))
+        return block
 
     def _end_element(self, tag: str) -> None:
         if not self.levels[tag]:
@@ -208,12 +240,20 @@ class _BlockBuilder:
 
     def _end_run(self, block: int, is_all: bool) -> None:
         """Give the text since the last boundary to a new leaf, or to the block itself if it holds nothing else."""
-        if not self.run:
+        if not self.run and not self.inset:
             return
-        if text := " ".join("".join(self.run).split()):
-            leaf = block if is_all else self._add_node(block, _RUN, 0)
+        text, inset = " ".join("".join(self.run).split()), " ".join("".join(self.inset).split())
+        if text:
+            leaf = block if is_all and not inset else self._add_node(block, _RUN, 0)
             self.texts[leaf], self.rows[leaf][4:] = text, (self.link_chars, self.aside_chars)
-        self.run, self.link_chars, self.aside_chars = [], 0, 0
+            heading = _letters(text) if self.named and self.rows[block][1] in _HEADINGS else None
+            for row, letters, as_topic in self.named:
+                if letters and letters == heading:
+                    row[2] = as_topic | _BIT["spells_heading"]
+            self.named = []
+        if inset:
+            self.texts[self._add_node(block, _INSET, self.inset_hints)] = inset
+        self.run, self.link_chars, self.aside_chars, self.inset, self.inset_hints = [], 0, 0, [], 0
 
     def _add_node(self, parent: int, kind: int, hints: int) -> int:
         self.rows.append([parent, kind, hints, len(self.rows) + 1, 0, 0])
@@ -221,14 +261,39 @@ class _BlockBuilder:
         return len(self.rows) - 1
 
 
-def _read_attributes(attributes: str) -> tuple[int, bool]:
-    """An element's hints as bits, and whether it is hidden."""
-    hints, hidden = 0, False
+def _read_attributes(attributes: str) -> tuple[int, str, bool]:
+    """The hints of an element's classes and roles as bits, its id, and whether it is hidden."""
+    hints, own_id, hidden = 0, "", False
     for spelled, value in _ATTRIBUTE.findall(attributes):
         name = spelled.lower()
-        if name in ("class", "id", "role", "itemprop"):
-            for word in _NAME_PART.findall(value):
-                hints |= _HINT_OF.get(word.lower(), 0)
+        if name in ("class", "role", "itemprop"):
+            hints |= _hints_in(value)
+        elif name == "id":
+            own_id = value
         elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
             hidden = True
-    return hints, hidden
+    return hints, own_id, hidden
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not part of an unquoted value."""
+    return attributes.endswith("/") and all(found.end() < len(attributes) for found in _ATTRIBUTE.finditer(attributes))
+
+
+def _hints_in(name: str) -> int:
+    hints = 0
+    for word in _NAME_PART.findall(name):
+        hints |= _HINT_OF.get(word.lower(), 0)
+    return hints
+
+
+def _topic_hints(name: str) -> int:
+    """The hints of an id that may name a topic."""
+    hints = _hints_in(name)
+    if not hints & _FURNITURE or _letters(name) in _PLAIN_IDS:
+        return hints
+    return hints & ~_FURNITURE | _BIT["ambiguous_id"]
+
+
+def _letters(text: str) -> str:
+    return _NOT_LETTERS.sub("", text).lower()

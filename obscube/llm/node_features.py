@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from obscube.llm.arrays import offsets_of
-from obscube.llm.dom import CONTENT_HINTS, FURNITURE_HINTS, HINTS, KINDS, Nodes
+from obscube.llm.dom import ANCHOR_HINTS, CONTENT_HINTS, FURNITURE_HINTS, HINTS, KINDS, Nodes
 
 
 def subtree_sums(nodes: Nodes, values: np.ndarray) -> np.ndarray:
@@ -62,7 +62,10 @@ def node_features(nodes: Nodes) -> np.ndarray:
     for shared in (holds(is_title), is_content, nodes.hinting("article")):
         around = marks_above(nodes, shared & holds_core)
         place += [around[cores] - around, around[cores] > 0]
-    hints = [is_content, is_furniture, marks_above(nodes, is_furniture & ~holds_core)]
+    hints = [*map(nodes.hinting, ANCHOR_HINTS), marks_above(nodes, nodes.hinting("spells_heading") & holds(is_title))]
+    astray = nodes.hinting("ambiguous_id") & (marks_above(nodes, nodes.hinting("article")) == 0)
+    hints += [astray & holds(nodes.hinting("article") & holds(is_title))[pages]]
+    hints += [is_content, is_furniture, marks_above(nodes, is_furniture & ~holds_core)]
     hints += [marks_above(nodes, is_furniture & ~wraps_page), holds(is_landmark), holds(is_landmark)[pages]]
     hints += [marks_above(nodes, nodes.hinting(hint) & ~(holds_core & (hint in FURNITURE_HINTS))) for hint in HINTS]
     return np.array([*shape, *density, *among_siblings, *place, *hints], np.float32).T.copy()

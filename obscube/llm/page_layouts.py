@@ -2,6 +2,7 @@
 
 The extractor's features ignore what the words are, so what it learns here carries over to real pages. Each
 part of a page is marked up with semantic tags, with telling class names, or with nothing telling at all.
+Some articles are manuals, whose sections are named after topics that sound like furniture.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import random
 from collections.abc import Callable, Iterator
 from functools import partial
 
-from obscube.llm.dom import HINTS
+from obscube.llm.dom import FURNITURE_HINTS, HINTS
 
 _SEMANTIC_TAGS = {
     "article": "article",
@@ -21,6 +22,7 @@ _SEMANTIC_TAGS = {
     "sidebar": "aside",
     "form": "form",
 }
+_TOPICS = " ".join(FURNITURE_HINTS.values()).split()
 
 
 def layout_pages(count: int, seed: int = 0) -> Iterator[tuple[str, list[str]]]:
@@ -38,6 +40,7 @@ class _Layout:
         self.dice = dice
         self.main_blocks: list[str] = []
         self.telling = dice.choice([1, 1, 0.8, 0.5, 0])
+        self.inside_article, self.is_glossary = False, self.chance(0.25)
         self.semantic = dice.choice([1, 0.5, 0])
         self.paragraph_tag = dice.choice(["p", "p", "p", "p", "div"])
         self.paragraph_words = dice.choice([4, 15, 40, 80])
@@ -48,6 +51,7 @@ class _Layout:
         top = self.some((0.3, self.notice), (0.6, self.site_header), (0.8, self.menu), (0.4, self.advert))
         column = self.nested(self.article()) if self.chance(0.96) else ""
         column += self.some((0.3, self.extras), (0.2, self.advert), (0.5, self.comments), (0.2, self.form))
+        column += self.some((0.3 * column.startswith("<article"), self.titled_furniture))
         if self.chance(0.5):
             column = self.box(self.dice.choice(["main", "body"]), self.some((0.3, self.menu)) + column)
         columns = self.dice.sample([column, self.some((0.6, self.sidebar))], 2)
@@ -61,6 +65,8 @@ class _Layout:
         return f"<html><head><title>{self.words(2, 8)}</title></head><body>{wrapper.format(body)}</body></html>"
 
     def article(self) -> str:
+        if self.chance(0.2):
+            return self.box(self.dice.choice(["article", "article", "main", "body"]), self.chapter(1), optional=0.1)
         head = self.main(self.dice.choice(["h1"] * 5 + ["h2"]), self.phrase(2, 12)) if self.chance(0.85) else ""
         if self.chance(0.2):
             head += self.box("extras", self.words(2, 6), telling=1)
@@ -71,36 +77,64 @@ class _Layout:
         else:
             body = self.box("body", self.flow()) if self.chance(0.3) else self.flow()
         tail = self.told(lambda: self.some((0.15, self.extras), (0.15, self.footer), (0.15, self.comments)))
+        tail += self.some((0.08, partial(self.titled_furniture, self.dice.choice(["comments", "advertisement"]))))
         return self.box(self.dice.choice(["article", "article", "body"]), head + body + tail, optional=0.1)
 
     def section(self, opening: str) -> str:
         inner = self.some((0.5, self.subheading)) + self.flow()
         return f"<{opening}>{inner}</{opening.split()[0]}>" + self.told(lambda: self.some((0.2, self.advert)))
 
-    def flow(self) -> str:
+    def chapter(self, level: int) -> str:
+        """A part of a manual: a heading, some content and further chapters, with an id made from its topic."""
+        topic = [*self.words(1, 3).split(), self.dice.choice(_TOPICS) if self.chance(0.5) else "topic"]
+        anchor, spelled = f"id='{'-'.join(topic)}'", level == 1 or self.chance(0.75)
+        title = " ".join(topic) if spelled else self.phrase(1, 5)
+        heading = self.main(f"h{level}", title) if spelled or self.chance(0.6) else ""
+        content = self.definitions if self.is_glossary and level > 1 else partial(self.flow, 3)
+        inner = content() if level == 3 or self.chance(0.7) else ""
+        if level == 1 or level == 2 and (not inner or self.chance(0.2)):
+            inner += self.several(1, 10 - 4 * level, partial(self.chapter, level + 1))
+        if level == 1 and self.chance(0.5):
+            return heading + inner + self.told(lambda: self.some((0.2, self.extras), (0.2, self.comments)))
+        if self.chance(0.15):
+            return heading.replace(">", f" {anchor}>", 1) + inner
+        tag = "div" if spelled and self.chance(0.3) else "section"
+        return f"<{tag} {anchor}>{heading}{inner}</{tag}>"
+
+    def flow(self, longest: int = 16) -> str:
         """Paragraphs and other content, with the occasional advert or box in between."""
         rich, cluttered = self.dice.choice([0, 0, 0.1, 0.2]), self.dice.choice([0, 0, 0.2])
-        blocks = [self.subheading, self.items, self.quote, self.table]
+        blocks = [self.subheading, self.items, self.quote, self.table, self.definitions]
         clutter = [self.advert, self.advert, self.extras, self.form, self.sidebar, self.notice, self.menu]
 
         def step() -> str:
             content = self.paragraph() + self.some(*((rich, block) for block in blocks))
             return content + self.told(lambda: self.some((cluttered, self.dice.choice(clutter))))
 
-        return self.several(1, self.dice.choice([1, 4, 8, 16]), step)
+        return self.several(1, min(self.dice.choice([1, 4, 8, 16]), longest), step)
 
     def paragraph(self) -> str:
         length = 1 + int(self.dice.expovariate(1 / self.paragraph_words))
         start, link, end = self.words(1, length), self.words(1, 4), self.phrase(1, length, ends=0.85)
         self.main_blocks.append(f"{start} {link} {end}")
         inline = self.dice.choice(["{}", "{}", "<b>{}</b>", "<a href='/'>{}</a>"]).format(link)
+        if self.chance(0.04):
+            word = self.dice.choice(HINTS[self.dice.choice(["advert", "notice"])].split())
+            inline += f" <span class='{word}'>{self.phrase(1, 20)}</span>"
         return f"<{self.paragraph_tag}>{start} {inline} {end}</{self.paragraph_tag}>"
 
     def subheading(self) -> str:
         return self.main(self.dice.choice(["h2", "h3", self.paragraph_tag]), self.phrase(1, 7))
 
     def items(self) -> str:
-        return f"<ul>{self.several(2, 6, lambda: self.main('li', self.phrase(1, 15)))}</ul>"
+        outer, inner = self.dice.choice([("{}", "li"), ("{}", "li"), ("<li>{}</li>", "p")])
+        return f"<ul>{self.several(2, 6, lambda: outer.format(self.main(inner, self.phrase(1, 15))))}</ul>"
+
+    def definitions(self) -> str:
+        def entry() -> str:
+            return f"{self.main('dt', self.words(1, 3))}<dd>{self.paragraph()}</dd>"
+
+        return f"<dl>{self.several(1, self.dice.choice([1, 5]), entry)}</dl>"
 
     def quote(self) -> str:
         outer, inner = self.dice.choice([("blockquote", "p"), ("figure", "figcaption"), ("span", "pre"), ("div", "p")])
@@ -149,6 +183,13 @@ class _Layout:
 
         return self.box("comments", self.some((0.6, self.label)) + self.several(1, 7, comment))
 
+    def titled_furniture(self, word: str | None = None) -> str:
+        """A part that is marked up like a chapter, and differs by an unmistakable name or by its place on the page."""
+        word = word or self.dice.choice(HINTS[self.dice.choice(["comments", "extras"])].split())
+        usual, self.telling = self.telling, 0
+        inner, self.telling = self.dice.choice([self.comments, self.comments, self.sidebar])(), usual
+        return f"<section id='{word}'><h2>{word}</h2>{inner}</section>"
+
     def footer(self) -> str:
         text = self.dice.choice(["{}", "<p>{}</p>"]).format(self.phrase(3, 30, ends=0.7))
         return self.box("footer", self.some((0.4, lambda: self.links(2))) + text)
@@ -177,7 +218,8 @@ class _Layout:
             return f"<{_SEMANTIC_TAGS[hint]}>{inner}</{_SEMANTIC_TAGS[hint]}>"
         prefix = self.dice.choice(["", "", "", "", "site-", "post-", "main-", "article-"])
         tag = self.dice.choice(["div", "section"] if "<" in inner else ["div", "div", "p", "span"])
-        return f"<{tag} class='{prefix}{self.dice.choice(HINTS[hint].split())}'>{inner}</{tag}>"
+        by_id = self.chance(0.25) and (tag != "section" or not self.inside_article)
+        return f"<{tag} {'id' if by_id else 'class'}='{prefix}{self.dice.choice(HINTS[hint].split())}'>{inner}</{tag}>"
 
     def nested(self, html: str) -> str:
         depth = self.dice.choice([0, 0, 0, 0, 1, 2, 5])
@@ -185,9 +227,9 @@ class _Layout:
 
     def told(self, part: Callable[[], str]) -> str:
         """Write a part with telling markup. Inside an article nothing else sets furniture apart."""
-        usual, self.telling = self.telling, 1
+        usual, self.telling, self.inside_article = self.telling, 1, True
         html = part()
-        self.telling = usual
+        self.telling, self.inside_article = usual, False
         return html
 
     def words(self, least: int, most: int) -> str:

@@ -3,6 +3,7 @@
 import html
 import itertools
 import re
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -42,6 +43,14 @@ LAYOUTS = {
     "comments inside": f"""
         <article><h1>{{title}}</h1><section><p>{{a}}</p></section><section><h2>{{sub}}</h2><p>{{b}}</p><p>{{c}}</p>
         </section><div class="comments">{CHATTER}</div></article>""",
+    "advert inside a paragraph": f"""
+        <nav><ul>{MENU}</ul></nav><article><h1>{{title}}</h1><p>{{a}} <span class="ad">{ASIDE}</span> {{sub}}</p>
+        <p><span class="sponsored">Buy now</span>{{b}}</p><script src=http://x/>go()</script><p>{{c}}</p></article>""",
+    "furniture named like its heading": f"""
+        <article><h1>{{title}}</h1><p>{{a}}</p><h2 id="social-media">{{sub}}</h2><p>{{b}}</p><p>{{c}}</p>
+        <section id="comments"><h2>Comments</h2>{CHATTER}</section></article>
+        <section id="related-stories"><h2>Related stories</h2><ul>{MENU}</ul></section>
+        <section id="discussion"><h2>Discussion</h2>{CHATTER}</section>""",
     "nothing else": "<h1>{title}</h1><p>{a}<p>{sub}<p>{b}<p>{c}",
 }
 MARKUP = ["<p>", "</p>", "<div>", "</div>", "<li>", "<td>", "<b>", "</b>", "<a href=x>", "</a>", "<!--", "-->", "<!["]
@@ -66,8 +75,10 @@ def extractor(spark):
         ("<p>&#" + "9" * 5000 + ";", ["\ufffd"]),
         ("<svg/><script src='a'/><P HIDDEN>no</P><!--><p>yes<a href='cut short", ["yes"]),
         ("<p>start" + "<a" * 500_000, ["start"]),
+        ("<script src=http://x/>no</script><script src=a />yes", ["yes"]),
+        ("<p>un<span class=ad>buy <b>it</b></span>broken<p>next", ["unbroken", "buy it", "next"]),
     ],
-    ids="references spacing runs unclosed unseen hidden stray-marks huge-reference cut-short endless-tag".split(),
+    ids="references spacing runs unclosed unseen hidden marks huge-reference cut-short endless-tag slash inset".split(),
 )
 def test_the_parser_finds_the_visible_blocks(markup, blocks):
     assert list(filter(None, parse_pages([markup]).texts)) == blocks
@@ -97,6 +108,25 @@ def test_decoding_leaves_no_contradiction_and_changes_nothing_where_there_is_non
     assert all(list(decode_tree(nodes, np.where(choice, 1.0, -1.0))) == choice for choice in consistent)
 
 
+def test_decoding_equals_trying_every_path_from_each_node_to_a_text():
+    nodes = parse_pages([LAYOUTS["semantic"]])
+    children = [np.flatnonzero(nodes.parents[1:] == node) + 1 for node in range(len(nodes.texts))]
+
+    def paths(node):
+        return [[node, *rest] for child in children[node] for rest in paths(child)] or [[node]]
+
+    def gain(node, margins):
+        return max(reduce(lambda below, own: own + min(below, 0), margins[path][::-1]) for path in paths(node))
+
+    def chosen(node, margins):
+        gains = {child: gain(child, margins) for child in children[node]}
+        taken = [child for child, own in gains.items() if own > 0 or own == max(gains.values())]
+        return [node, *(below for child in taken for below in chosen(child, margins))]
+
+    for margins in np.random.default_rng(1).normal(0.5, 1, size=(100, len(children))):
+        assert list(np.flatnonzero(decode_tree(nodes, margins))) == (chosen(0, margins) if gain(0, margins) > 0 else [])
+
+
 @pytest.mark.parametrize(
     ("box", "first", "second", "kept"),
     [(-1, 9, 9, ""), (3, -1, -2, "a"), (1, -3, -2, "")],
@@ -115,6 +145,30 @@ def test_hand_written_layouts_give_exactly_their_article(extractor, layout, word
     assert main_texts([LAYOUTS[layout].format(**article)], extractor) == [" ".join(article.values())]
 
 
+@pytest.mark.parametrize(
+    "section",
+    [
+        "<section id='{name}'><h2>{title}</h2><p>{text}</p></section>",
+        "<section id='{name}'><h2>On {title}</h2><dl><dt>A term<dd><p>{text}</dl></section>",
+        "<section id='{name}'><p>{text}</p></section>",
+        "<div class='section' id='{name}'><h2>2.1 {title}</h2><p>{text}</p></div>",
+        "<h2 id='{name}'>{title}</h2><p>{text}</p>",
+        "<h2><span id='{name}'>{title}</span></h2><p>{text}</p>",
+    ],
+    ids=["sections", "other headings", "no headings", "boxes", "headings", "spans in headings"],
+)
+@pytest.mark.parametrize("frame_tag", ["article", "div role='main'"])
+def test_a_manual_whose_topics_sound_like_furniture_comes_back_whole(extractor, section, frame_tag):
+    names = "history discussion related-work side-effects search-algorithms social-media file-menu cookie-recipes"
+    parts = [
+        section.format(name=name, title=name.replace("-", " ").capitalize(), text=prose(n, 12 + 12 * (n % 4)))
+        for n, name in enumerate(names.split())
+    ]
+    manual = f"<h1>A manual</h1><p>{prose(99, 48)}</p>{''.join(parts)}"
+    page = f"<nav><ul>{MENU}</ul></nav><{frame_tag}>{manual}</{frame_tag.split()[0]}><footer>{ASIDE}</footer>"
+    assert main_texts([page], extractor) == [" ".join(re.sub("<[^>]*>", " ", manual).split())]
+
+
 def test_unseen_generated_pages_are_extracted_nearly_word_for_word(extractor):
     pages, blocks = zip(*layout_pages(400, seed=1))
     found = [set(text.split()) for text in main_texts(list(pages), extractor)]
