@@ -1,5 +1,7 @@
 """DuckDB statements for the corpus jobs that SQL can state. They use the most direct method, and check the jobs."""
 
+from obscube.llm.quality_rules import RULES
+
 URL_VERDICTS = """
 SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict
 FROM (
@@ -52,6 +54,13 @@ FROM (
                + if(n_lines >= 3 AND 2 * teasers > n_lines, 512, 0))::BIGINT AS failed_rules
     FROM counted)"""
 
+QUALITY_RULE_ABLATIONS = f"""
+SELECT rule, true AS enforced, count(*) FILTER (failed_rules & bit > 0) AS failing_docs,
+       count(*) FILTER (failed_rules = bit) AS decided_docs,
+       coalesce(sum(n_words) FILTER (failed_rules = bit), 0)::BIGINT AS decided_words
+FROM (SELECT unnest({list(RULES)}) AS rule, 1 << unnest(range({len(RULES)})) AS bit)
+LEFT JOIN ({QUALITY_VERDICTS}) ON true GROUP BY rule"""
+
 _TERMS = r"""regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                             '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"""
 

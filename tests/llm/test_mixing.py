@@ -1,13 +1,16 @@
 """Mixes meet their targets, whatever the partitioning."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from obscube.llm import queries
+from obscube.llm.arrays import scramble, uniform
 from obscube.llm.mixing import MixSpec, cyclic_weights, mix_sources, plan_mix, settle_fractions
+from obscube.llm.texts import WORD
 from tests.builders import frame, listed, tuples
 
 SOURCED = "doc_id long, source string, text string"
@@ -26,6 +29,35 @@ def targets_by_resharing(sizes, weights):
         capped |= above
 
 
+def settled_by_recursion(positions, sizes, amounts):
+    """Each node of the tree lets the open fractions of its two halves meet, and passes on the one that stays open."""
+    words = [amount % 1 * size for amount, size in zip(amounts, sizes)]
+
+    def still_open(members, height):
+        if len(members) < 2:
+            return members
+        halves = ([own for own in members if positions[own] >> height - 1 & 1 == bit] for bit in (0, 1))
+        met = [own for half in halves for own in still_open(half, height - 1)]
+        if len(met) == 2:
+            (a, b), node = met, np.array([positions[met[0]] >> height], np.uint64)
+            both = words[a] + words[b]
+            most, least = min(both, sizes[a]), max(both - sizes[b], 0)
+            coin = uniform(scramble(scramble(node + 1) ^ positions[b]))[0]
+            words[a] = most if coin < (words[a] - least) / (most - least) else least
+            words[b] = both - words[a]
+        return [own for own in met if 1e-9 < words[own] < sizes[own] - 1e-9]
+
+    still_open([own for own, share in enumerate(words) if share], 63)
+    return [amount // 1 + share / size for amount, share, size in zip(amounts, words, sizes)]
+
+
+def test_rounding_equals_a_recursion_over_the_tree():
+    random = np.random.default_rng(3)
+    for count in (1, 2, 5, 300):
+        given = np.sort(random.integers(0, 2**63, count)), random.integers(1, 500, count), random.uniform(0, 2, count)
+        np.testing.assert_allclose(settle_fractions(*given), settled_by_recursion(*(a.tolist() for a in given)), atol=1e-9)
+
+
 def test_rounding_keeps_the_total_and_every_expectation():
     random = np.random.default_rng(0)
     sizes, amounts = np.array([1, 7, 7, 40, 300, 2]), np.array([0.5, 1.25, 0.9, 0.1, 1.6, 1.0])
@@ -48,6 +80,8 @@ def test_sources_take_the_cycle_by_code_point_with_null_last(spark):
 
 def test_each_source_of_the_sample_corpus_misses_its_target_by_half_a_document_at_most(spark, corpus_dir):
     mix = queries.source_mix(spark, corpus_dir).toPandas()
+    texts = listed(queries.read_table(spark, corpus_dir, "documents"), "text", "doc_id")
+    assert list(mix.sort_values("doc_id")["size"]) == [len(re.findall(WORD, text)) for text in texts]
     sources = mix.groupby("source")
     sizes = sources["size"].sum().to_dict()
     expected = targets_by_resharing(sizes, {name: (5, 2, 1)[rank % 3] for rank, name in enumerate(sorted(sizes))})

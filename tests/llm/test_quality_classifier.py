@@ -1,5 +1,6 @@
 """The rule ensemble on held-out documents, and the trees and the lasso behind it."""
 
+import math
 import zlib
 
 import numpy as np
@@ -52,6 +53,18 @@ def test_a_few_compiled_conjunctions_predict_unseen_rows(corner):
     assert len(model.weights) < 20 and any("digit_share" in rule and "capital_share" in rule for rule in model.weights)
 
 
+def test_the_compiled_score_equals_applying_the_rules_one_by_one(corner):
+    def holds(condition, row):
+        name, comparison, limit = condition.split()
+        return (row[name] > float(limit.removesuffix("d"))) == (comparison == ">")
+
+    model = fit_rule_ensemble(*corner, EnsembleSpec(penalties=(1e-3,)))
+    assert len(model.weights) > 3
+    for row in corner[0].withColumn("score", model.score()).take(500):
+        fired = (weight for rule, weight in model.weights.items() if all(holds(c, row) for c in rule.split(" and ")))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-model.intercept - sum(fired))))
+
+
 def test_the_bounded_sample_does_not_depend_on_the_partitioning(corner):
     statistics, labels = corner
     spec = EnsembleSpec(max_rows=700)
@@ -84,5 +97,7 @@ def test_odd_rows_are_scored_even_if_the_labels_teach_nothing(spark, odd_docs, l
     assert listed(statistics.withColumn("score", model.score()), "score") == pytest.approx([score] * odd_docs.count())
 
 
-def test_no_documents_give_a_neutral_model(spark, odd_docs):
-    assert fit_rule_ensemble(text_statistics(odd_docs.limit(0)), frame(spark, LABELS, [(1, 1)])).intercept == 0
+def test_no_documents_give_a_neutral_model_and_no_scores(spark, odd_docs):
+    statistics = text_statistics(odd_docs.limit(0))
+    model = fit_rule_ensemble(statistics, frame(spark, LABELS, [(1, 1)]))
+    assert model.intercept == 0 and statistics.select(model.score()).collect() == []

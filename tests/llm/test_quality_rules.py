@@ -74,6 +74,11 @@ def test_the_sample_corpus_gets_the_verdicts_of_the_statement(spark, corpus_dir)
     assert_same_rows(queries.quality_verdicts(spark, corpus_dir), run_sql(queries_sql.QUALITY_VERDICTS, corpus_dir))
 
 
+def test_the_sample_corpus_gets_the_ablations_of_the_statement(spark, corpus_dir):
+    expected = run_sql(queries_sql.QUALITY_RULE_ABLATIONS, corpus_dir)
+    assert_same_rows(queries.quality_rule_ablations(spark, corpus_dir), expected)
+
+
 def test_filtering_measures_each_text_once_in_the_jvm_without_a_shuffle(spark, corpus_dir):
     kept = keep_passing(queries.read_table(spark, corpus_dir, "documents"))
     plan = kept._jdf.queryExecution().executedPlan().toString()
