@@ -18,27 +18,44 @@ from obscube.llm.tokenization import encode_documents
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects, null and empty ones among them."""
+    """Drop the documents that the current quality policy rejects, null and empty ones among them.
+
+    Each row, repeated or not, is judged by its whole text. Other columns pass unchanged, and no rows give no rows.
+    """
     return keep_passing(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of exact and near copies, and one of any repeated rows."""
+    """Keep the document with the least id of each class of exact and near copies, and one of any repeated rows.
+
+    Texts of any length count whole, and null and empty ones are one class. Null ids come last. Other columns pass
+    unchanged, and no rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a placeholder for each of its secrets."""
+    """Keep every row, with a placeholder for each secret in its whole text.
+
+    A null or empty text stays as it is. Other columns but ``n_chars`` pass unchanged, and no rows give no rows.
+    """
     return redact_secrets(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, under its own id, so that the sources, null too, reach their weights."""
+    """Take each document up to twice, under its own id, so that the sources, null too, reach their weights.
+
+    A text without words is not taken, a long one is never cut, and repeated rows count one by one. Other columns
+    pass unchanged, and no rows give no rows.
+    """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHT_CYCLE))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of every row, repeated ones included. A null text has none."""
+    """The verified SentencePiece ids of every row's whole text, repeated rows included.
+
+    A null or empty text has no ids. Other columns are left behind, and no rows give no rows.
+    """
     return encode_documents(docs, piece_codec(spark))
 
 
