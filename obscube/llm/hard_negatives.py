@@ -85,8 +85,8 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, spec: MiningSp
         windows = (near[(scores[near] >= spec.least_score(top)) & (scores[near] <= top)] for top in tops)
         return np.unique(np.concatenate([own[first_places(scores[own], spec.negatives)] for own in windows]))
 
-    order = [F.desc("score"), F.asc("vec_id")]
-    positives = materialized(top_rows(tiling.scores(anchors, rows, best_alike), "anchor", order, spec.positives, "tile"))
+    alike, order = tiling.scores(anchors, rows, best_alike), [F.desc("score"), F.asc("vec_id")]
+    positives = materialized(top_rows(alike, "anchor", order, spec.positives, spread_by="tile"))
     windows = positives.groupBy(F.col("anchor").alias("key")).agg(F.collect_list("score").alias("tops"))
     negatives = tiling.scores(anchors.join(windows, "key"), rows, first_in_windows)
 
@@ -170,7 +170,7 @@ class _Tiling:
         return cls(anchor_blocks, max(math.ceil(count / per_block), math.ceil(cores / anchor_blocks)), width)
 
     def scores(self, anchors: DataFrame, rows: DataFrame, choose: Callable[[_Scored], np.ndarray]) -> DataFrame:
-        """Score all anchors against all rows. Of each anchor and tile, keep the rows at the places it may ``choose``."""
+        """Score all anchors against all rows. Of each anchor and tile, keep the rows that ``choose`` picks."""
 
         def score_tile(asking: pa.Table, block: pa.Table) -> pa.Table:
             block, found = block.sort_by("vec_id"), [np.zeros((5, 0), np.int64)]

@@ -124,7 +124,7 @@ def place_pieces(pieces: DataFrame, spec: PackingSpec = PackingSpec()) -> DataFr
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """``sequence_id``, its ``token_ids`` without padding, and the ``doc_ids`` and ``lengths`` of its pieces in order."""
+    """``sequence_id``, its ``token_ids`` without padding, and the ``doc_ids`` and ``lengths`` of its pieces."""
     pieces = F.expr("sort_array(collect_list(struct(offset, doc_id, length, token_ids))) as pieces")
     token_ids = "aggregate(pieces.token_ids, x'', (before, own) -> concat(before, own)) as token_ids"
     sequences = placed.groupBy("sequence_id").agg(pieces)

@@ -145,7 +145,7 @@ class _Segment(NamedTuple):
 
 
 def _weighted_queries(index: SearchIndex, queries: DataFrame, reach: int) -> DataFrame:
-    """``query, block, item_id``, the ``terms`` that can score in the order of their ``weights``, and their ``pairs``."""
+    """``query, block, item_id``, the ``terms`` that can score by ascending ``weights``, and their ``pairs``."""
     terms = F.array_distinct(terms_of(whole_text())).alias("terms")
     numbered = materialized(queries.select(F.monotonically_increasing_id().alias("query"), "item_id", terms))
     uses = numbered.select("query", "item_id", F.explode("terms").alias("term"))
@@ -153,7 +153,7 @@ def _weighted_queries(index: SearchIndex, queries: DataFrame, reach: int) -> Dat
 
     held = index.postings.join(broadcast_if_few(uses.select("term").distinct()), "term", "left_semi").groupBy("term")
     weight = f"floor(1000 * ln({2 * index.documents + 2}d / (2 * sum(size(counts)) + 1))) as weight"
-    weighted = lookup_join(uses, materialized(held.agg(F.expr(weight))), ["term"], spread_by="query").where("weight > 0")
+    weighted = lookup_join(uses, materialized(held.agg(F.expr(weight))), ["term"], "query").where("weight > 0")
     ordered = weighted.groupBy("query", "item_id").agg(F.expr("sort_array(collect_list(struct(weight, term))) as own"))
     partners = f"transform(slice(own, at + 2, {int(reach)}), second -> first.term || ' ' || second.term)"
     return materialized(
@@ -176,7 +176,8 @@ def _by_block_and_shard(
     columns: str,
 ) -> DataFrame:
     """Call ``work`` with the needed lists of each shard, and each block of queries."""
-    shards = max(math.ceil(index.segments / SEGMENTS_PER_SHARD), min(index.segments, parallelism(lists.sparkSession)), 1)
+    tasks = parallelism(lists.sparkSession)
+    shards = max(math.ceil(index.segments / SEGMENTS_PER_SHARD), min(index.segments, tasks), 1)
     needs = queries.select("block", F.explode(F.concat("terms", "pairs", F.lit([ROSTER]))).alias("term")).distinct()
     dealt = lists.join(broadcast_if_few(needs), "term").withColumn("shard", F.pmod(F.hash("segment"), F.lit(shards)))
     copies = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))

@@ -75,7 +75,7 @@ class WordEncoder:
         return np.concatenate(ids), np.array(sizes, np.int64)
 
     def _encode_distinct(self, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids and sizes of the distinct words, and which of them each word is. Calls are dear, so words share one."""
+        """The ids and sizes of the distinct words, and which of them each word is. Many words share a call."""
         joinable = self.rules.joinable(words.dictionary)
         data, offsets = utf8_bytes(words.dictionary.filter(joinable))
         joined_ids, _ = self._encode_each(cut_bytes(data, np.append(offsets[:-1:WORDS_PER_CALL], offsets[-1])))

@@ -66,7 +66,8 @@ def test_triplets_equal_those_of_ranking_all_rows(spark, monkeypatch, spec, bloc
     rows = [(vec_id, vector, dice.choice("aaabc")) for vec_id, vector in zip(ids, vectors)]
     expected = mined_by_ranking_all(rows, lambda vec_id: vec_id % 5 == 0, spec)
     assert len(expected) > 200
-    assert Counter(tuples(mine_hard_negatives(frame(spark, EMBEDDING, rows), F.expr("vec_id % 5 = 0"), spec))) == expected
+    mined = mine_hard_negatives(frame(spark, EMBEDDING, rows), F.expr("vec_id % 5 = 0"), spec)
+    assert Counter(tuples(mined)) == expected
 
 
 def test_both_ends_of_a_window_count_and_a_positive_below_zero_has_none(spark):

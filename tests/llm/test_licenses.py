@@ -116,7 +116,7 @@ def test_the_scan_equals_looking_up_every_run_of_lines_in_plain_python(spark, co
 def test_published_licences_match_as_a_whole_as_a_comment_and_inside_a_longer_text(spark):
     published = {name: (SYSTEM_LICENSES / file).read_text() for file, name in SYSTEM_NAMES.items()}
     rows = [(name, text, True) for name, text in published.items()]
-    rows += [(name, textwrap.indent(text.upper(), "// ").replace("\n", "\r\n"), True) for name, text in published.items()]
+    rows += [(name, textwrap.indent(text.upper(), "// ").replace("\n", "\r\n"), True) for name, text, _ in rows]
     rows += [(name, f"{prose(1)}\n{text}\n{prose(2)}", False) for name, text in published.items()]
     rows += [(name, published[name].partition("END OF TERMS")[0], True) for name in ("Apache-2.0", "GPL-3.0-only")]
     old_address = re.sub(r"51 Franklin.*USA", "675 Mass Ave, Cambridge, MA 02139, USA", published["GPL-2.0-only"])

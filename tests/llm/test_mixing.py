@@ -55,7 +55,8 @@ def test_rounding_equals_a_recursion_over_the_tree():
     random = np.random.default_rng(3)
     for count in (1, 2, 5, 300):
         given = np.sort(random.integers(0, 2**63, count)), random.integers(1, 500, count), random.uniform(0, 2, count)
-        np.testing.assert_allclose(settle_fractions(*given), settled_by_recursion(*(a.tolist() for a in given)), atol=1e-9)
+        expected = settled_by_recursion(*(values.tolist() for values in given))
+        np.testing.assert_allclose(settle_fractions(*given), expected, atol=1e-9)
 
 
 def test_rounding_keeps_the_total_and_every_expectation():

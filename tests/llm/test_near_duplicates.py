@@ -136,7 +136,7 @@ def test_variants_of_a_template_are_cleared_by_their_rarest_shingles(spark, monk
 
 def test_doubling_a_family_just_below_the_threshold_doubles_the_rows_in_tiles(spark, monkeypatch):
     sent, verify = [], near_duplicates._links_in_tiles
-    monkeypatch.setattr(near_duplicates, "_links_in_tiles", lambda tiles, spec: sent.append(tiles) or verify(tiles, spec))
+    monkeypatch.setattr(near_duplicates, "_links_in_tiles", lambda *given: sent.append(given[0]) or verify(*given))
     base, edits = prose(1, 204), random.Random(5).sample(list(itertools.combinations(range(4, 200, 5), 4)), 3000)
     for size in (1500, 3000):
         texts = [with_words_changed(base, places, f"{n}_") for n, places in enumerate(edits[:size])]
@@ -151,7 +151,8 @@ def test_recall_of_copies_with_one_to_five_percent_of_their_words_changed(spark)
     copies = [with_words_changed(text, dice.sample(range(400), 4 * (1 + n % 5))) for n, text in enumerate(originals)]
 
     def recall_by_percent(spec):
-        classes = np.array(listed(near_duplicate_classes(documents(spark, originals + copies), spec), "class_id", "doc_id"))
+        found = near_duplicate_classes(documents(spark, originals + copies), spec)
+        classes = np.array(listed(found, "class_id", "doc_id"))
         assert list(classes[:200]) == list(range(200))
         return (classes[200:] == classes[:200]).reshape(-1, 5).mean(axis=0)
 

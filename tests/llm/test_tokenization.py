@@ -115,7 +115,8 @@ def test_a_planted_mismatch_is_marked_and_mended_or_else_fails_the_job(spark, co
     definition["model"]["merges"] = [pair for pair in definition["model"]["merges"] if "".join(pair) != "▁water"]
     broken, texts = replace(codec, definition=json.dumps(definition)), ["dry land", "open water"]
     encoded = encode_documents(documents(spark, texts), broken)
-    assert tuples(encoded, "doc_id", "token_ids", "parity") == [*zip([0, 1], both_libraries[1].encode(texts), [True, False])]
+    dry, wet = both_libraries[1].encode(texts)
+    assert tuples(encoded, "doc_id", "token_ids", "parity") == [(0, dry, True), (1, wet, False)]
     with pytest.raises(Exception, match="document 1 is not encoded as SentencePiece does"):
         encode_documents(documents(spark, texts), broken, strict=True).collect()
 
