@@ -45,10 +45,10 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def materialized(table: DataFrame) -> DataFrame:
+def materialized(table: DataFrame, **write_options: Any) -> DataFrame:
     """Like ``checkpointed``, for large tables: Parquet is far smaller, and readers can skip columns."""
     folder = scratch_folder(table.sparkSession, "table")
-    table.write.parquet(folder)
+    table.write.options(**write_options).parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import ast
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,8 +57,10 @@ def parse_formula(text: str, channels: Sequence[str] | None = None) -> ast.expr:
     return tree
 
 
-def formula(text: str, channels: Sequence[str], epsilon: float = DEFAULT_EPSILON) -> Column:
-    """The Spark expression for text that ``parse_formula`` accepts."""
+def formula(
+    text: str, channels: Sequence[str], epsilon: float = DEFAULT_EPSILON, value_of: Callable[[str], Column] = column
+) -> Column:
+    """The Spark expression for text that ``parse_formula`` accepts. Each name stands for its ``value_of``."""
     operations = {
         ast.Add: operator.add,
         ast.Sub: operator.sub,
@@ -74,7 +76,7 @@ def formula(text: str, channels: Sequence[str], epsilon: float = DEFAULT_EPSILON
             case ast.UnaryOp(sign, operand):
                 return -expression(operand) if isinstance(sign, ast.USub) else expression(operand)
             case ast.Name(name):
-                return column(name)
+                return value_of(name)
         return F.lit(float(node.value))
 
     return finite(expression(parse_formula(text, channels)))

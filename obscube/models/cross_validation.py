@@ -62,7 +62,7 @@ def _group_summaries(rows: DataFrame, group: str, names: Sequence[str]) -> DataF
         "lows": (f"min({name})" for name in columns),
         "highs": (f"max({name})" for name in columns),
     }
-    return complete.groupBy("key").agg(*(F.expr(f"array({', '.join(own)}) as {name}") for name, own in summaries.items()))
+    return complete.groupBy("key").agg(*(F.array(*map(F.expr, own)).alias(name) for name, own in summaries.items()))
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:

@@ -101,7 +101,7 @@ class Axis:
         return self._nearest(points, 0, 0).selectExpr(*map(quoted, points.columns), below, above)
 
     def _nearest(self, points: DataFrame, before: float, after: float) -> DataFrame:
-        """``snap``, with the nearest value and its two neighbours as the numbers ``_at``, ``_previous`` and ``_next``."""
+        """``snap``, with the nearest value and its neighbours as numbers ``_at``, ``_previous`` and ``_next``."""
         lookup, widths, copies = self._lookup(before, after)
         place = f"least(greatest({as_number(self.name)}, {sql_double(self.low)}), {sql_double(self.high)})"
         bins = (f"struct({width} as _width, floor(_place / {width}) as _bin)" for width in map(sql_double, widths))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from obscube.operators.gaps import interpolate_gaps
 from obscube.operators.masks import add_masks, mark_covered
 from obscube.operators.packed import prepare_packed
 from obscube.operators.steps import mark_steps
-from obscube.operators.windows import is_packed, unpack_windows, with_positions
+from obscube.operators.windows import is_packed, per_cell, unpack_windows, with_positions
 from obscube.specs import ChannelSpec, require_derivable
 
 MonthlyMeans = Mapping[str, Sequence[float | None]]
@@ -55,7 +56,7 @@ def prepare_product(
     name: str = "product",
     fitted: ChannelStatistics = ChannelStatistics(),
     cell_keys: Sequence[str] = (*POSITIONS, *AXES),
-    by_id: bool = False,
+    keep_packed: bool = False,
 ) -> PreparedProduct:
     """Apply the steps of a spec to windows, packed or not. The steps do not commute, so their order is fixed.
 
@@ -65,8 +66,9 @@ def prepare_product(
 
     The result has a row for each cell, with the ``cell_keys`` and the channels in the order data, derived, anomalies,
     cloud mask, land mask, photoperiod. The per-window steps need no shuffle on packed windows, and share one on ``id``
-    otherwise; asking for only the positions or only the coordinates keeps the others out of it. With ``by_id``,
-    packed windows are partitioned by ``id`` while they are still whole, for an aggregate or join that follows.
+    otherwise; asking for only the positions or only the coordinates keeps the others out of it. With ``keep_packed``,
+    packed windows stay so for a join that follows, unless a step needs rows: a Spark column as a derived channel,
+    or floors by id or position.
     """
     measured = channels_of(windows)
     require_names(spec.anomalies, [*measured, *(derived for derived, _ in spec.derived)], f"product {name!r}")
@@ -79,8 +81,9 @@ def prepare_product(
     means = (fitted.monthly_means or _fit_means(windows, spec, floors)) if spec.anomalies else {}
 
     if is_packed(windows):
-        kept = prepare_packed(windows, spec, floors)
-        cube = unpack_windows(kept.repartition("id") if by_id else kept)
+        cube = prepare_packed(windows, spec, floors)
+        if not keep_packed or any(isinstance(expression, Column) for _, expression in spec.derived):
+            cube = unpack_windows(cube)
     else:
         unneeded = {*POSITIONS, *AXES}.difference(_carried_keys(windows, spec, cell_keys))
         marked = _masked_and_marked(apply_floors(windows, floors), measured, spec).drop(*unneeded)
@@ -90,7 +93,7 @@ def prepare_product(
     cube = take_logarithms(cube, data, spec)
     if spec.fill_value is not None:
         cube = fill_missing(cube, data, spec.fill_value)
-    keys = [key for key in (*POSITIONS, *AXES) if key in cell_keys]
+    keys = AXES if is_packed(cube) else [key for key in (*POSITIONS, *AXES) if key in cell_keys]
     columns = ["id", *keys, *map(quoted, data), *sorted(set(spec.masks))]
     cube = add_photoperiod(cube).selectExpr(*columns, PHOTOPERIOD) if spec.photoperiod else cube.selectExpr(*columns)
     statistics = ChannelStatistics(floors, means, position_floors)
@@ -149,7 +152,8 @@ def _fit_means(windows: DataFrame, spec: ChannelSpec, floors: Mapping[str, float
 
 def add_photoperiod(windows: DataFrame) -> DataFrame:
     """Append the hours of daylight at each cell's own latitude and each step's own date."""
-    return windows.withColumn(PHOTOPERIOD, daylight_hours(F.col("lat"), F.col("time")))
+    hours = per_cell(windows, channels_of(windows)[:1], lambda cell: daylight_hours(cell("lat"), cell("time")))
+    return windows.withColumn(PHOTOPERIOD, hours)
 
 
 def add_derived(
@@ -166,7 +170,7 @@ def add_derived(
     for name, expression in derived:
         require_derivable(name, expression, taken=windows.columns)
         if isinstance(expression, str):
-            value = formula(expression, known, epsilon)
+            value = per_cell(windows, known, partial(formula, expression, known, epsilon))
         else:
             value = finite(expression.cast("double"))
         windows = windows.withColumn(name, value)
@@ -204,18 +208,19 @@ def monthly_means(windows: DataFrame, channels: Sequence[str]) -> MonthlyMeans:
 
 def add_anomalies(windows: DataFrame, means: MonthlyMeans) -> DataFrame:
     """Append ``<channel>_anom``: each value minus the mean of its own step's calendar month."""
-    anomalies = {}
-    for name, by_month in means.items():
-        mean = F.element_at(F.lit(list(by_month)).cast("array<double>"), F.month("time"))
-        anomalies[f"{name}_anom"] = column(name) - mean
-    return windows.withColumns(anomalies)
+
+    def anomaly(name: str) -> Column:
+        by_month = F.lit(list(means[name])).cast("array<double>")
+        return per_cell(windows, [name], lambda cell: cell(name) - F.element_at(by_month, F.month(cell("time"))))
+
+    return windows.withColumns({f"{name}_anom": anomaly(name) for name in means})
 
 
 def take_logarithms(windows: DataFrame, channels: Sequence[str], spec: ChannelSpec) -> DataFrame:
     """Apply ``log`` and then ``log1p`` as the spec switches them. Values outside a domain become gaps."""
 
     def applied(table: DataFrame, function: Callable[[Column], Column], exempt: Sequence[str]) -> DataFrame:
-        return table.withColumns({name: function(column(name)) for name in channels if name not in exempt})
+        return _mapped(table, [name for name in channels if name not in exempt], function)
 
     if spec.log:
         windows = applied(windows, F.ln, spec.log_except)
@@ -229,4 +234,11 @@ def prefix_channels(windows: DataFrame, channels: Sequence[str], product: str) -
 
 def fill_missing(windows: DataFrame, channels: Sequence[str], value: float) -> DataFrame:
     """Replace the remaining gaps with a constant."""
-    return windows.withColumns({name: F.coalesce(quoted(name), F.lit(float(value))) for name in channels})
+    return _mapped(windows, channels, lambda own: F.coalesce(own, F.lit(float(value))))
+
+
+def _mapped(windows: DataFrame, channels: Sequence[str], function: Callable[[Column], Column]) -> DataFrame:
+    def mapped(name: str) -> Column:
+        return per_cell(windows, [name], lambda cell: function(cell(name)))
+
+    return windows.withColumns({name: mapped(name) for name in channels})

@@ -174,7 +174,7 @@ class _Level(NamedTuple):
 
 
 def _cheapest_cut(levels: Sequence[_Level], price: float) -> np.ndarray:
-    """Going up, a node is merged if that costs no more than its children. Going down, the first such nodes are taken."""
+    """Going up, a node is merged if that costs no more than its children. The cut takes the highest such nodes."""
     costs, merged = levels[0].volumes + price, [np.ones(len(levels[0].boxes), bool)]
     first_leaves = [np.arange(len(costs))]
     for level in levels[1:]:

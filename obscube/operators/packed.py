@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,10 @@ CELLS_PER_STACK = 1 << 16
 
 
 def prepare_packed(windows: DataFrame, spec: ChannelSpec, floors: Mapping[str, float]) -> DataFrame:
-    """Packed windows after the steps that need a whole one: masks, the given floors, gap filling, steps and coverage."""
+    """Apply the masks, the given floors, gap filling, the choice of steps and the coverage filter."""
     channels, masks = channels_of(windows), sorted(set(spec.masks))
+    # Derived channels come later, and a Spark column among them could not travel to the tasks.
+    spec = replace(spec, derived=())
     # mapInArrow cannot take a column with a dot in its name, so the channels travel under numbers.
     least = {f"_{at}": floors.get(name, -math.inf) for at, name in enumerate(channels)}
 

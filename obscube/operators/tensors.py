@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obscube.functions.columns import AXES, POSITIONS, channels_of, column, quoted
+from obscube.operators.windows import is_packed, per_cell
 
 # Where each collected cell belongs in the tensor. Needed only for a window that lacks rows.
 _SLOTS = """
@@ -31,6 +32,9 @@ def pack_with_axes(windows: DataFrame, coordinates: Sequence[str] = AXES) -> Dat
     without a row keeps its place as nulls.
     """
     channels = channels_of(windows)
+    if is_packed(windows):
+        tensor = F.flatten(per_cell(windows, channels, lambda cell: F.array(*map(cell, channels))))
+        return windows.select("id", *(F.col(axis).alias(f"{axis}s") for axis in AXES), tensor.alias("tensor"))
     place = ", ".join(f"{source} as {axis}" for source, axis in zip(coordinates, AXES))
     cell = f"struct({place}, array({', '.join(map(quoted, channels))}) as values)"
     cells = windows.groupBy("id").agg(F.expr(f"sort_array(collect_list({cell})) as _cells"))

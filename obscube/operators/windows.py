@@ -8,20 +8,27 @@ fastest, so ``reshape(len(lat), len(lon), len(time))`` gives the window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from obscube.functions.columns import AXES, POSITIONS, channels_of, quoted
+from obscube.functions.columns import AXES, POSITIONS, channels_of, column, quoted
 from obscube.operators.grids import declared_variables, normalize_product
 from obscube.specs import ProductSpec
 
+# Readers take thousands of rows at a time, but never more than a row group. Packed windows are large rows.
+PACKED_PARQUET = {"parquet.block.row.count.limit": 512}
+
+# Gives a cell's value of a channel or coordinate by its name.
+Cell = Callable[[str], Column]
+
 
 def is_packed(windows: DataFrame) -> bool:
     """Whether a window table has one row for each window, and not for each cell."""
-    return isinstance(windows.schema["time"].dataType, ArrayType)
+    return any(isinstance(field.dataType, ArrayType) for field in windows.schema if field.name in AXES)
 
 
 def unpack_windows(windows: DataFrame) -> DataFrame:
@@ -31,11 +38,10 @@ def unpack_windows(windows: DataFrame) -> DataFrame:
     channels = channels_of(windows)
     numbered = [f"_{at}" for at in range(len(channels))]
     cells = f"posexplode_outer(arrays_zip({', '.join(numbered)})) as (_at, _cell)"
-    places = ("_at div size(time) div size(lon)", "_at div size(time) % size(lon)", "_at % size(time)")
     return (
         windows.selectExpr("id", *AXES, *(f"{quoted(name)} as {alias}" for name, alias in zip(channels, numbered)))
         .selectExpr("id", *AXES, cells)
-        .selectExpr("*", *(f"int({place}) as {position}" for place, position in zip(places, POSITIONS)))
+        .withColumns({f"{axis}_i": _position(axis, F.col("_at")) for axis in AXES})
         .selectExpr(
             "id",
             *POSITIONS,
@@ -45,6 +51,19 @@ def unpack_windows(windows: DataFrame) -> DataFrame:
     )
 
 
+def per_cell(windows: DataFrame, channels: Sequence[str], value: Callable[[Cell], Column]) -> Column:
+    """A channel in the table's own layout, whose ``value`` follows from each cell's coordinates and some channels."""
+    if not is_packed(windows):
+        return value(column)
+
+    def of_cell(cell: Column, at: Column) -> Column:
+        own = {name: cell[f"_{index}"] if len(channels) > 1 else cell for index, name in enumerate(channels)}
+        return value(lambda name: F.col(name)[_position(name, at)] if name in AXES else own[name])
+
+    zipped = F.arrays_zip(*(column(name).alias(f"_{index}") for index, name in enumerate(channels)))
+    return F.transform(zipped if len(channels) > 1 else column(channels[0]), of_cell)
+
+
 def normalize_windows(windows: DataFrame, spec: ProductSpec) -> DataFrame:
     """Windows that were stored or fetched elsewhere, reduced to their keys and the declared variables."""
     if is_packed(windows):
@@ -65,5 +84,11 @@ def with_positions(windows: DataFrame, axes: Sequence[str] = AXES, within: Seque
 
 
 def relative_cube(windows: DataFrame) -> DataFrame:
-    """Windows with positions in place of their real coordinates."""
-    return with_positions(windows).selectExpr("id", *POSITIONS, *map(quoted, channels_of(windows)))
+    """One row for each cell, with positions in place of its real coordinates."""
+    return with_positions(unpack_windows(windows)).selectExpr("id", *POSITIONS, *map(quoted, channels_of(windows)))
+
+
+def _position(axis: str, at: Column) -> Column:
+    """Where on an axis the cell lies that has this place in a packed channel."""
+    faster = " * ".join(["1", *(f"size({later})" for later in AXES[AXES.index(axis) + 1 :])])
+    return (F.call_function("div", at, F.expr(faster)) % F.size(axis)).cast("int")

@@ -13,13 +13,10 @@ from obscube.operators.anchors import CELL, FOOTPRINT, anchor, distinct_windows,
 from obscube.operators.cutting import cut_packed_windows
 from obscube.operators.grids import Grid
 from obscube.operators.joins import lookup_join
-from obscube.operators.windows import is_packed, unpack_windows
+from obscube.operators.windows import PACKED_PARQUET, is_packed, unpack_windows
 from obscube.sources.tables import BY_WEEK, Partitioning, Table
 from obscube.specs import WindowSpec
 
-# Readers take thousands of rows at a time, but never more than a row group. Whole windows are large rows.
-WINDOWS_PER_ROW_GROUP = 512
-
 
 class MatchStore:
     """A product's ``windows``, the ``anchors`` of all observations, and the ``unmatched`` ids as CSV.
@@ -30,8 +27,7 @@ class MatchStore:
 
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None) -> None:
         self.spark = spark
-        row_groups = {"parquet.block.row.count.limit": WINDOWS_PER_ROW_GROUP}
-        self.windows = Table(spark, f"{path}/windows", partitioning, write_options=row_groups)
+        self.windows = Table(spark, f"{path}/windows", partitioning, write_options=PACKED_PARQUET)
         self.anchors = Table(spark, f"{path}/anchors")
         self.unmatched = Table(spark, f"{path}/unmatched", format="csv")
 

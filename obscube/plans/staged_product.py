@@ -31,7 +31,7 @@ class StagedProduct:
         return self.cells.exists()
 
     def read(self) -> DataFrame:
-        """The cells. A copy whose tiles were numbered in another way comes without them, and is pruned by coordinates."""
+        """The cells. Tiles that were numbered in another way are left out, so that coordinates are used."""
         cells = self.cells.read()
         return cells if self.cells.notes().get("tile_order") == TILE_ORDER else cells.drop(MAP_TILE)
 

@@ -35,7 +35,7 @@ from obscube.operators.groups import merge_group
 from obscube.operators.observations import review_lines
 from obscube.operators.regrid import regrid_groups, spatial_axes
 from obscube.operators.targets import Target, build_target, metadata_table
-from obscube.operators.windows import normalize_windows, relative_cube
+from obscube.operators.windows import PACKED_PARQUET, is_packed, normalize_windows, relative_cube
 from obscube.plans.run_folder import RunFolder
 from obscube.sources.products import open_source
 from obscube.sources.sheets import read_sheet
@@ -142,7 +142,8 @@ def build_cubes(
         groups = regrid_groups(groups, spec.regrid, {group: _shared_axes(own) for group, own in members.items()})
 
     cubes = {group: relative_cube(merged) for group, merged in groups.items()}
-    statistics = {name: _store_statistics(run, name, m.statistics) for own in members.values() for name, m in own.items()}
+    fitted = {name: member.statistics for own in members.values() for name, member in own.items()}
+    statistics = {name: _store_statistics(run, name, own) for name, own in fitted.items()}
     return write_datasets(run, cubes | labels, statistics=statistics)
 
 
@@ -250,11 +251,11 @@ def _prepare(
 
     shares_group = sum(other.feature_group == product.feature_group for other in spec.products) > 1
     if shares_group or spec.regrid and product.channels.min_coverage is not None:
-        prepared = prepare()
-        stored = materialized(prepared.windows)
+        prepared = prepare(keep_packed=True)
+        stored = materialized(prepared.windows, **(PACKED_PARQUET if is_packed(prepared.windows) else {}))
         return _Member(stored, spatial_axes(stored), prepared.statistics)
     resampled = spec.regrid is not None and spec.regrid.onto != product.feature_group
-    prepared = prepare(cell_keys=AXES if resampled else POSITIONS, by_id=resampled)
+    prepared = prepare(cell_keys=AXES if resampled else POSITIONS, keep_packed=resampled)
     axes = store.window_axes() if fetched is None else spatial_axes(windows)
     return _Member(prepared.windows, axes, prepared.statistics)
 

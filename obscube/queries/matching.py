@@ -70,10 +70,8 @@ def match_remote_products(spark: SparkSession, data_dir: str) -> DataFrame:
     The run gets a marker for each product, and of its cells only those in windows are read and kept.
     """
     catalog, run = Catalog(spark, data_dir), new_run(spark)
-    products = [
-        catalog.located(REFLECTANCE, stage=False),
-        catalog.located(NUTRIENTS, stage=False, bounds={"depth": (0.0, 2.0)}, window=WindowSpec().resized(degrees=0.12)),
-    ]
+    nutrients = replace(NUTRIENTS, bounds={"depth": (0.0, 2.0)}, window=WindowSpec().resized(degrees=0.12))
+    products = [catalog.located(product, stage=False) for product in (REFLECTANCE, nutrients)]
     stages.stage_products(run, products)
     stages.match_products(run, DatasetSpec(catalog.sheet(), products))
 

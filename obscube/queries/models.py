@@ -56,7 +56,8 @@ def fit_target_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the ridge model at each station when it is fitted on all others. Ship samples are one group."""
-    samples, *grids = Catalog(spark, data_dir).samples_and_grids(REFLECTANCE, NUTRIENTS, PHYSICS, extras=("station_id",))
+    catalog = Catalog(spark, data_dir)
+    samples, *grids = catalog.samples_and_grids(REFLECTANCE, NUTRIENTS, PHYSICS, extras=("station_id",))
     rows = _training_rows(samples, grids).join(samples.select("id", "station_id"), "id")
     return leave_groups_out(rows, "station_id", REGRESSION_FEATURES, TARGET, RIDGE_PENALTY)
 

@@ -52,7 +52,7 @@ def needed_reach(extents: DataFrame, axes: Mapping[str, Axis], spec: WindowSpec)
 
 
 def reach_summary(needs: DataFrame, spec: WindowSpec) -> DataFrame:
-    """One row: the observations of each status, the half-widths that serve all, and how many the spec does not serve."""
+    """One row: the observations of each status, the half-widths that serve all, and how many the spec fails."""
     too_narrow = f"lat_reach > {sql_double(spec.lat_reach)} or lon_reach > {sql_double(spec.lon_reach)}"
     return needs.selectExpr(
         *(f"count_if(status = '{status}') as {status}" for status in (TOO_FAR, BEYOND_EDGE, COVERABLE)),

@@ -56,8 +56,8 @@ def test_the_planned_reach_is_the_least_that_leaves_no_gap(spark):
     window_spec = WindowSpec(lat_reach=3, lon_reach=3, lat_tolerance=3, lon_tolerance=3)
     anchors = anchor(points, fine.axes, window_spec)
     needs = needed_reach(window_extents(points, anchors), coarse.axes, window_spec)
-    statuses = [(0, "coverable", 8, 6), (1, "coverable", 4, 3), (2, "beyond_edge", None, None), (3, "too_far", None, None)]
-    assert tuples(needs) == statuses
+    uncovered = [(2, "beyond_edge", None, None), (3, "too_far", None, None)]
+    assert tuples(needs) == [(0, "coverable", 8, 6), (1, "coverable", 4, 3), *uncovered]
     assert tuples(reach_summary(needs, window_spec.resized(degrees=4))) == [(1, 1, 2, 8, 6, 1)]
 
     def gaps(lat_reach, lon_reach):

@@ -108,7 +108,8 @@ def test_two_distant_observations_skip_what_lies_between_them_in_a_source_that_i
 ):
     cells = product(spark, range(20), range(20), range(4), lambda lat, lon, number: lat + 100 * lon + 10_000 * number)
     source = cells.selectExpr("time", "float(lat) as latitude", "float(lon) as longitude", "v").coalesce(1)
-    path, layout = str(tmp_path / "it's 100% é"), {"maxRecordsPerFile": rows_per_file, "parquet.block.row.count.limit": 80}
+    path = str(tmp_path / "it's 100% é")
+    layout = {"maxRecordsPerFile": rows_per_file, "parquet.block.row.count.limit": 80}
     source.sortWithinPartitions("time", "latitude").write.save(path, file_format, header=True, **layout)
     grid = run.open_grid(ProductSpec("p", [path], file_format, stage=False))
     points = frame(spark, POINT, [(1, 1, 1, day(0)), (2, 18, 18, day(3))])

@@ -62,7 +62,8 @@ def errors_by_refitting(rows, penalty):
         weights = np.linalg.solve(x.T @ x / len(x) + penalty * np.eye(x.shape[1]), x.T @ others.label / len(x))
         constant = others.label.mean() - own.label
         error = constant + new @ weights
-        errors.append([group, len(own), len(others), error.mean(), *(np.sqrt((e**2).mean()) for e in (error, constant))])
+        root_mean_squares = np.sqrt(np.square([error, constant]).mean(axis=1))
+        errors.append([group, len(own), len(others), error.mean(), *root_mean_squares])
     return errors
 
 
@@ -80,7 +81,8 @@ def test_folds_in_many_tasks_with_a_feature_that_varies_in_one_group_only(spark,
     dice, groups = np.random.default_rng(5), np.r_[np.zeros(60, int), np.arange(120) % 30 + 1]
     features = {"x": 1e6 + dice.normal(size=180), "local": np.where(groups == 7, dice.normal(size=180) * 1e3, 0.1)}
     rows = pd.DataFrame({"group": groups, **features, "label": features["x"] - 1e6 + dice.normal(size=180)})
-    table = frame(spark, "group long, x double, local double, label double", [*rows.itertuples(False), (99, 1, None, 1)])
+    incomplete = (99, 1, None, 1)
+    table = frame(spark, "group long, x double, local double, label double", [*rows.itertuples(False), incomplete])
     found = cross_validation.leave_groups_out(table, "group", list(features), "label", 0.01)
     np.testing.assert_allclose(tuples(found), errors_by_refitting(rows, 0.01), atol=1e-6)
     for kept, expected in [("group = 7", [(7, 4, 0, None, None, None)]), ("group = 99", [])]:

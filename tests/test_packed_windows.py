@@ -4,6 +4,7 @@ import random
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from obscube import cluster
 from obscube.cluster import materialized
@@ -13,9 +14,11 @@ from obscube.operators.anchors import anchor, locate, window_cells
 from obscube.operators.channels import prepare_product
 from obscube.operators.cutting import cut_packed_windows, cut_windows
 from obscube.operators.grids import Grid
-from obscube.operators.windows import unpack_windows
+from obscube.operators.groups import merge_group
+from obscube.operators.regrid import resample
+from obscube.operators.windows import is_packed, unpack_windows
 from obscube.specs import ChannelSpec, WindowSpec
-from tests.builders import POINT, day, frame, plan_nodes, product, tuples
+from tests.builders import POINT, configured, day, frame, plan_nodes, product, tuples
 from tests.comparison import assert_same_rows
 
 WINDOW = WindowSpec(lat_reach=2, lon_reach=1, days_before=11, days_after=11, lat_tolerance=1, lon_tolerance=1)
@@ -98,7 +101,15 @@ def test_the_channel_steps_give_the_same_cube_in_both_layouts(monkeypatch, cell_
     monkeypatch.setattr(packed, "CELLS_PER_STACK", 2000)
     expected = prepare_product(cell_rows, STEPS[steps]).windows.toArrow()
     assert len(expected) > 0
-    assert_same_rows(prepare_product(packed_rows, STEPS[steps]).windows, expected)
+    for keep_packed in (False, True):
+        prepared = prepare_product(packed_rows, STEPS[steps], keep_packed=keep_packed).windows
+        assert is_packed(prepared) == (keep_packed and not STEPS[steps].floor_by)
+        assert_same_rows(unpack_windows(prepared), expected)
+
+
+def test_a_spark_column_as_a_derived_channel_sees_single_cells(cell_rows, packed_rows):
+    spec = replace(STEPS["nothing"], derived=[("d", F.sqrt("v") + F.col("lat"))])
+    assert_same_rows(*(prepare_product(rows, spec, keep_packed=True).windows for rows in (packed_rows, cell_rows)))
 
 
 def test_a_window_crosses_a_shuffle_as_one_row_or_not_at_all(anchors, grid, cell_rows, packed_rows):
@@ -107,7 +118,15 @@ def test_a_window_crosses_a_shuffle_as_one_row_or_not_at_all(anchors, grid, cell
 
     for cut in (cut_windows, cut_packed_windows):
         assert shuffled(cut(anchors, grid)) < grid.cells.count() < cell_rows.count() / 2
-    by_cells, whole = (prepare_product(rows, FILLING, by_id=True).windows for rows in (cell_rows, packed_rows))
     assert shuffled(prepare_product(packed_rows, FILLING).windows) == 0
-    assert (shuffled(whole), shuffled(by_cells)) == (anchors.count(), cell_rows.count())
-    assert shuffled(whole, "dataSize") < shuffled(by_cells, "dataSize") / 2
+    assert shuffled(prepare_product(cell_rows, FILLING).windows) == cell_rows.count()
+
+    def merged_and_resampled(first, second):
+        return resample(merge_group({"p": first, "q": second}, "g"), packed_rows.selectExpr("id", "lat", "lon"))
+
+    with configured(anchors.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        by_cells, whole = (merged_and_resampled(rows, rows) for rows in (cell_rows, packed_rows))
+        assert shuffled(whole) <= 3 * anchors.count()
+        assert shuffled(whole, "dataSize") < shuffled(by_cells, "dataSize") / 4
+        assert_same_rows(whole, by_cells)
+        assert_same_rows(merged_and_resampled(packed_rows, cell_rows), whole)

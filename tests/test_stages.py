@@ -208,7 +208,8 @@ def test_a_remote_product_leaves_a_marker_that_is_enough_to_match_it(run, spec):
     assert stages.stage_products(run, [moved]) == {"coarse": "kept"}
     by_name = DatasetSpec(spec.sheet, [ProductSpec("coarse", stage=False, window=WINDOW.resized(degrees=9))])
     stages.match_products(run, by_name)
-    assert tuples(run.matches("coarse").read().selectExpr("min(lon)", "min(time)", "max(time)")) == [(2, day(1), day(3))]
+    windows = run.matches("coarse").read()
+    assert tuples(windows.selectExpr("min(lon)", "min(time)", "max(time)")) == [(2, day(1), day(3))]
 
     assert stages.stage_products(run, [moved], overwrite=True) == {"coarse": "built"}
     with pytest.raises(FileNotFoundError, match="no source of product 'coarse' opens"):
