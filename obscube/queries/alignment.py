@@ -50,6 +50,12 @@ def regrid_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return relative_cube(_model_on_colour(catalog, "linear"))
 
 
+def regrid_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model positions and weights behind each row and column of ``regrid_linear``, which explain its gaps."""
+    catalog = Catalog(spark, data_dir)
+    return regrid.weight_table(catalog.windows(MODEL), catalog.windows(COLOUR))
+
+
 def regrid_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model windows, copied from the nearest cell onto the colour windows, with a land mask of 0 or 1.
 

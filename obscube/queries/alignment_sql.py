@@ -39,6 +39,16 @@ JOIN ({sql.with_land(_PHYSICS, ["sst", "sss"])}) p USING (id, lat_i, lon_i, time
 
 BILINEAR_MODEL = sql.cube(sql.resampled(MODEL, COLOUR, MODEL_NAMES), MODEL_NAMES)
 
+_AXIS_WEIGHTS = """
+SELECT id, '@' AS axis, (row_number() OVER (PARTITION BY id ORDER BY x) - 1)::INTEGER AS position, x,
+       greatest(count(*) FILTER (v <= x) - 1, 0)::INTEGER AS below,
+       least(count(*) FILTER (v < x), count(*) - 1)::INTEGER AS above,
+       if(count(*) = 1 OR bool_or(v = x), 0,
+          (x - max(v) FILTER (v < x)) / (min(v) FILTER (v > x) - max(v) FILTER (v < x))) AS share
+FROM (SELECT DISTINCT id, @ AS x FROM colour_windows) JOIN (SELECT DISTINCT id, @ AS v FROM model_windows) USING (id)
+GROUP BY id, x"""
+BILINEAR_WEIGHTS = sql.each(_AXIS_WEIGHTS, ("lat", "lon"), " UNION ALL ")
+
 # The model with a row at every step of every place that has any, and a mark on those that are water.
 _MODEL_WATER = f"""
 SELECT * FROM (SELECT id, lat, lon, max(if({sql.is_empty(MODEL_NAMES)}, NULL, 1)) AS water FROM ({MODEL}) GROUP BY ALL)

@@ -39,15 +39,15 @@ def _lookback() -> str:
     JOIN (SELECT id, target AS cell_count, rel_abundance {samples}) USING (id)"""
 
 
-def _scoring() -> str:
+def _scoring(by: str = "true") -> str:
     shape = "(SELECT any_value([n_lat, n_lon]) FROM trained WHERE status = 'matched')"
     windows = sql.cut(sql.placed(NUMBERED_POINTS, REFLECTANCE, full=True, shape=shape), REFLECTANCE, BANDS)
-    fitted = sql.with_floors(sql.cut("FROM trained", REFLECTANCE, BANDS), BANDS, 0.01)
-    transformed = "if(@ IS NULL, 0, ln(greatest(@, (SELECT @_floor FROM floors))))"
-    cells = sql.changed(sql.with_both_masks(windows, BANDS), transformed, BANDS)
+    fitted = sql.with_floors(sql.cut("FROM trained", REFLECTANCE, BANDS), BANDS, 0.01, by)
+    with_floors = f"FROM ({sql.with_both_masks(windows, BANDS)}) LEFT JOIN floors ON pool = {by}"
+    cells = sql.changed(with_floors, "if(@ IS NULL, 0, ln(greatest(@, @_floor)))", BANDS)
     return f"""
     WITH trained AS MATERIALIZED ({sql.placed(SAMPLES, REFLECTANCE, full=True)}),
-    floors AS MATERIALIZED (SELECT DISTINCT {sql.each("@_floor", BANDS)} FROM ({fitted}))
+    floors AS MATERIALIZED (SELECT DISTINCT {by} AS pool, {sql.each("@_floor", BANDS)} FROM ({fitted}))
     {sql.cube(cells, (*BANDS, "cloud_mask", "land_mask"))}"""
 
 
@@ -69,6 +69,8 @@ PREDICTION_CUBE = default_cube(sql.cut(sql.placed(NUMBERED_POINTS, REFLECTANCE,
 
 SCORING_CUBE = _scoring()
 
+SCORING_CUBE_WITH_STEP_FLOORS = _scoring(by="time_i")
+
 LOOKBACK_CUBE = _lookback()
 
 TARGET_BY_LAYOUT = sql.labelled("layout", per_run=LOG_TARGET, shared=LOG_TARGET)

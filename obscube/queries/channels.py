@@ -1,4 +1,4 @@
-"""Jobs that run single channel steps, or all of them, on the fetched windows."""
+"""Jobs that run single channel steps, or all of them, on fetched or stored windows."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from obscube.functions.columns import AXES, CLOUD_MASK, LAND_MASK, PHOTOPERIOD,
 from obscube.operators import channels, floors, gaps, masks, tensors
 from obscube.operators.steps import compare_selections, select_steps
 from obscube.operators.windows import relative_cube
-from obscube.queries.catalog import COLOUR, MODEL, Catalog
+from obscube.queries.catalog import COLOUR, MODEL, REFLECTANCE, Catalog, new_run
 from obscube.specs import ChannelSpec
 
 KEYS = ("id", "time", "lat", "lon")
@@ -140,6 +140,17 @@ def monthly_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.add_anomalies(windows, channels.monthly_means(windows, ["chl", "kd490"])).drop(*COLOUR.variables)
 
 
+def filled_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored reflectance windows of a week, with their gaps filled and the monthly anomaly of the filled blue band.
+
+    The windows are stored packed, so nothing is shuffled after they were cut.
+    """
+    store = new_run(spark).matches(REFLECTANCE.name)
+    store.match(*Catalog(spark, data_dir).samples_and_grids(REFLECTANCE), REFLECTANCE.window.resized(days=3))
+    spec = ChannelSpec(masks=[], floor_quantile=None, fill_along=AXES, anomalies=["rrs443"], log=False, fill_value=None)
+    return channels.prepare_product(store.read_as_stored(), spec).windows
+
+
 def log_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both remote products after ``log`` and ``log1p``, each with its own exclusions, one row per value."""
     switches = [

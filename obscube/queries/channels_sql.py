@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from obscube.queries import sql_parts as sql
+from obscube.queries.observations_sql import STANDARD_OBSERVATIONS
 from obscube.queries.sql_parts import COLOUR, COLOUR_NAMES, MODEL, MODEL_NAMES
 
 _KEYS = "id, time, lat, lon"
@@ -101,3 +102,7 @@ LOGGED_CHANNELS = sql.labelled(
 )
 
 PHOTOPERIOD = f"SELECT {_KEYS}, photoperiod FROM ({sql.with_photoperiod(COLOUR)})"
+
+_WEEK_ANCHORS = sql.placed(STANDARD_OBSERVATIONS, sql.REFLECTANCE, before=3, after=3)
+_WEEK_WINDOWS = sql.cut(_WEEK_ANCHORS, sql.REFLECTANCE, sql.BANDS)
+FILLED_ANOMALIES = sql.with_anomalies(sql.interpolated(_WEEK_WINDOWS, sql.BANDS), ["rrs443"])

@@ -55,6 +55,13 @@ def match_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored surface nutrient windows over the month before each sample, with one row of arrays for each."""
+    store = new_run(spark).matches(NUTRIENTS.name)
+    store.match(*Catalog(spark, data_dir).samples_and_grids(NUTRIENTS), LOOKBACK_WINDOW)
+    return store.read_as_stored()
+
+
 def match_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the matching stage on all four products, and report each observation's status and window size."""
     run = new_run(spark)

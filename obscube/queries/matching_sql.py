@@ -13,6 +13,7 @@ from obscube.queries.sql_parts import (
     REFLECTANCE,
     WINDS,
     cut,
+    each,
     is_empty,
     labelled,
     placed,
@@ -66,6 +67,11 @@ DEFAULT_WINDOWS = cut(DEFAULT_ANCHORS, REFLECTANCE, BANDS)
 
 LOOKBACK_WINDOWS = cut(placed(SAMPLES, NUTRIENTS, 0.12, 30, 0, full=True), SURFACE_NUTRIENTS, NUTRIENT_NAMES)
 
+PACKED_LOOKBACK_WINDOWS = f"""
+SELECT id, {each("list_sort(list(DISTINCT @)) AS @", ("lat", "lon", "time"))},
+       {each("list(@ ORDER BY lat_i, lon_i, time_i) AS @", NUTRIENT_NAMES)}
+FROM ({LOOKBACK_WINDOWS}) GROUP BY id"""
+
 PRODUCT_OUTCOMES = labelled(
     "product",
     reflectance=_outcomes(placed(SAMPLES, REFLECTANCE, 0.06, 3, 0, full=True), REFLECTANCE, BANDS),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from obscube.cluster import checkpointed, concurrently
+from obscube.cluster import checkpointed, concurrently, map_concurrently
 from obscube.functions.columns import AXES
 from obscube.operators.anchors import anchor
 from obscube.operators.cutting import cut_windows, match_observations
@@ -12,6 +14,7 @@ from obscube.operators.floors import fit_floors
 from obscube.operators.masks import water_coverage
 from obscube.operators.observations import LINE_ID, standard_table
 from obscube.operators.tensors import labelled_union
+from obscube.plans.stages import stage_products
 from obscube.queries.catalog import (
     COLOUR,
     FINE_WINDOW,
@@ -24,8 +27,10 @@ from obscube.queries.catalog import (
     REFLECTANCE,
     Catalog,
     log_target_of,
+    new_run,
 )
 from obscube.reports import coverage, matching, validation, windows
+from obscube.specs import ProductSpec
 
 
 def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +125,19 @@ def window_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days and one-degree tiles of the reflectance that the default windows need."""
     samples, grid = Catalog(spark, data_dir).samples_and_grids(REFLECTANCE)
     return matching.footprint(anchor(samples, grid.axes, REFLECTANCE.window))
+
+
+def scan_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of two products the default windows make a cut read, in place and staged, to see if staging pays."""
+    catalog = Catalog(spark, data_dir)
+    samples = catalog.samples()
+
+    def measure(product: ProductSpec) -> DataFrame:
+        run = new_run(spark)
+        stage_products(run, [product])
+        grid = run.open_grid(product)
+        savings = matching.scan_savings(anchor(samples, grid.axes, product.window), grid)
+        return savings.selectExpr(f"'{product.name}' as product", f"{product.stage} as staged", "*")
+
+    layouts = [catalog.located(product, stage=stage) for product in (REFLECTANCE, PHYSICS) for stage in (False, True)]
+    return reduce(DataFrame.union, map_concurrently(spark, measure, layouts))

@@ -165,3 +165,18 @@ GAP_FILLING_ERRORS = f"""
 SELECT variable, axis, gap_length, count(*) AS tested,
        avg(abs(error)) AS mean_abs_error, sqrt(avg(error * error)) AS rmse
 FROM ({sql.labelled("axis", lat=_withheld("lat"), lon=_withheld("lon"), time=_withheld("time"))}) GROUP BY ALL"""
+
+
+def _cells_in_windows(grid: str, names: Sequence[str]) -> str:
+    windows, filled = sql.cut(sql.placed(SAMPLES, grid), grid, names), f"NOT {sql.is_empty(names)}"
+    return f"""
+    SELECT unnest([false, true]) AS staged, (SELECT count(*) FROM ({grid}) WHERE {filled}) AS product_cells,
+           (SELECT count(DISTINCT (time, lat, lon)) FROM ({windows}) WHERE {filled}) AS window_cells"""
+
+
+# The bounds between which the cells of a cover must lie.
+CELLS_IN_WINDOWS = sql.labelled(
+    "product",
+    reflectance=_cells_in_windows(sql.REFLECTANCE, sql.BANDS),
+    physics=_cells_in_windows(sql.PHYSICS, ("sst", "sss")),
+)

@@ -16,9 +16,11 @@ from obscube.operators.anchors import (
     TOO_FAR,
     distinct_windows,
     locate,
+    matched,
     vote_rank,
     window_cells,
 )
+from obscube.operators.cover import Footprint
 from obscube.operators.grids import Grid
 from obscube.operators.observations import latest_lines, rejected_lines
 from obscube.operators.tensors import labelled_union
@@ -209,3 +211,15 @@ def observation_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         "when line_id != line_before then 'updated' else 'unchanged' end"
     )
     return paired.withColumn("line_before", F.expr(change)).withColumnRenamed("line_before", "change")
+
+
+def scan_savings(anchors: DataFrame, grid: Grid) -> DataFrame:
+    """One row that counts cells with a value: in the product, in the cover that a cut reads, and in any window."""
+    anchors, filled = matched(anchors), grid.cells.where(~all_missing(channels_of(grid.cells)))
+    parts = {
+        "product_cells": filled,
+        "covered_cells": Footprint.of(anchors).needed(grid.cells, grid.files),
+        "window_cells": filled.join(window_cells(distinct_windows(anchors)), list(AXES), "left_semi"),
+    }
+    rows = labelled_union({name: cells.select() for name, cells in parts.items()}, "part")
+    return rows.selectExpr(*(f"count_if(part = '{name}') as {name}" for name in parts))

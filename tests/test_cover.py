@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from obscube.cluster import checkpointed
 from obscube.functions.columns import AXES
 from obscube.functions.tiles import tile_lines, tile_numbers, tile_ranges, with_map_tile
 from obscube.operators import cover
@@ -15,9 +16,10 @@ from obscube.operators.anchors import anchor, matched, window_cells
 from obscube.operators.cover import Footprint, merge_boxes
 from obscube.operators.cutting import cut_windows
 from obscube.operators.grids import Grid
+from obscube.queries import reports, reports_sql
 from obscube.specs import ProductSpec, WindowSpec
 from tests.builders import POINT, configured, day, frame, listed, plan_nodes, product
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 
 DEGREES = st.floats(-600, 600) | st.integers(-12, 12).map(lambda quarters: quarters / 4)
 ONE_CELL = WindowSpec().resized(degrees=0, days=0)
@@ -146,3 +148,9 @@ def test_a_copy_whose_tiles_were_numbered_in_another_way_is_pruned_by_its_coordi
     grid = run.open_grid(ProductSpec("p"))
     anchors = anchor(frame(spark, POINT, [(1, 2, 3, day(0))]), grid.axes, ONE_CELL)
     assert listed(Footprint.of(anchors).needed(grid.cells), "v") == [32]
+
+
+def test_the_covers_of_the_sample_products_lie_between_their_windows_and_the_whole(spark, data_root):
+    savings = checkpointed(reports.scan_savings(spark, f"{data_root}/sf0.001"))
+    assert_same_rows(savings.drop("covered_cells"), run_sql(reports_sql.CELLS_IN_WINDOWS, f"{data_root}/sf0.001"))
+    assert all(row.window_cells <= row.covered_cells <= row.product_cells for row in savings.collect())
