@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from obscube.cluster import checkpointed, concurrently
 from obscube.functions.columns import AXES, channels_of
 from obscube.operators.anchors import CELL, FOOTPRINT, anchor, distinct_windows, matched, unmatched, window_cells
-from obscube.operators.cutting import cut_packed_windows
+from obscube.operators.cutting import cut_packed_windows, cut_windows
 from obscube.operators.grids import Grid
 from obscube.operators.joins import lookup_join
 from obscube.operators.windows import PACKED_PARQUET, is_packed, unpack_windows
@@ -41,7 +42,7 @@ class MatchStore:
         return unpack_windows(self.read_as_stored())
 
     def read_as_stored(self) -> DataFrame:
-        """The windows in their stored layout, which is packed unless a stream appended them."""
+        """The windows in their stored layout, which is packed unless an earlier version of the library wrote them."""
         return self.windows.read().drop(BY_WEEK.name, BY_WEEK.source)
 
     def window_axes(self) -> DataFrame:
@@ -63,6 +64,11 @@ class MatchStore:
             lambda: self._write_lists(anchors, revision),
         )
 
+    def append_windows(self, anchors: DataFrame, grid: Grid, part: str, **notes: Any) -> None:
+        """Add the windows of further anchors as a named part, in the layout of those that are there."""
+        has_cells = self.windows.exists() and not is_packed(self.windows.read())
+        self.windows.append((cut_windows if has_cells else _stored_rows)(anchors, grid), part, **notes)
+
     def refresh(
         self, observations: DataFrame, grid: Grid, spec: WindowSpec, revised_cells: DataFrame | None = None
     ) -> DataFrame:

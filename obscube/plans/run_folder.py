@@ -85,7 +85,7 @@ class RunFolder:
         if staged.exists():
             axes = staged.axes()
             return Grid.of(product, None if bounds_cut_axes(axes, spec.bounds) else axes)
-        if count_input_files(product) == 1:
+        if count_input_files(product) < 2:
             return Grid.of(product)
         grid, files = concurrently(self.spark, partial(Grid.of, product), partial(FileExtents.of, product))
         return replace(grid, files=files)

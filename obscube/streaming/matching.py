@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from obscube.cluster import checkpointed, concurrently
 from obscube.functions.columns import AXES, all_missing, channels_of
 from obscube.operators.anchors import CELL, anchor, distinct_windows, matched, unmatched
-from obscube.operators.cutting import cut_windows
 from obscube.operators.grids import Grid, normalize_product
 from obscube.operators.joins import lookup_join
 from obscube.plans.match_store import MatchStore
@@ -41,7 +40,7 @@ def match_arrivals(points: DataFrame, grid: Grid, spec: WindowSpec, store: Match
         anchors = anchor(fresh, grid.axes, spec)
         concurrently(
             store.spark,
-            lambda: store.windows.append(cut_windows(anchors, grid), part, batch=part),
+            lambda: store.append_windows(anchors, grid, part, batch=part),
             lambda: store.unmatched.append(unmatched(anchors).select("id"), part, batch=part),
         )
         # Written last: its rows are what marks these points, and this batch, as done.
