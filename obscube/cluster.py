@@ -6,17 +6,23 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from obscube.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 MAX_BROADCAST_KEYS = 2_000_000
 
+# The folders that ``materialized`` has made for the innermost ``materialized_result`` of this thread.
+_made_on_the_way: ContextVar[list[str]] = ContextVar("made_on_the_way")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -49,9 +55,24 @@ def materialized(table: DataFrame, **write_options: Any) -> DataFrame:
     """Like ``checkpointed``, for large tables: Parquet is far smaller, and readers can skip columns."""
     folder = scratch_folder(table.sparkSession, "table")
     table.write.options(**write_options).parquet(folder)
+    _made_on_the_way.get([]).append(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
+def materialized_result(job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what a job returns, and then delete the tables that it materialised on the way in this thread."""
+    made: list[str] = []
+    outer = _made_on_the_way.set(made)
+    try:
+        result = materialized(job())
+    finally:
+        _made_on_the_way.reset(outer)
+    _made_on_the_way.get([]).append(made.pop())
+    for folder in made:
+        files.delete(result.sparkSession, folder)
+    return result
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a shuffled stage is spread over, or the cluster can run at once if that is more."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

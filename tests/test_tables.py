@@ -6,8 +6,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from obscube.cluster import scratch_folder, shared_folder
-from obscube.sources import tables
+from obscube.cluster import materialized, materialized_result, scratch_folder, shared_folder
+from obscube.sources import files, tables
 from obscube.sources.tables import BY_DAY, Table
 from tests.builders import day, frame, listed, tuples
 
@@ -100,3 +100,18 @@ def test_scratch_space_is_the_folder_that_the_cluster_names():
     cluster.conf.get.return_value = "hdfs:///shared/"
     assert scratch_folder(cluster, "run").startswith("hdfs:///shared/run-")
     cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+
+
+def test_a_job_leaves_only_its_result_and_the_tables_that_were_there_before(spark):
+    def scratch_tables():
+        return set(files.list_names(spark, shared_folder(spark)))
+
+    given = materialized(spark.range(3))
+    before = scratch_tables()
+
+    def doubled():
+        inner = materialized_result(lambda: materialized(given.selectExpr("id + 1 as id")))
+        return materialized(inner).selectExpr("2 * id as id")
+
+    assert listed(materialized_result(doubled), "id") == [2, 4, 6]
+    assert len(scratch_tables() - before) == 1 and given.count() == 3
