@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obscube.cluster import materialized
+from obscube.cluster import materialized_result
 from obscube.llm.mixing import cyclic_weights, mix_sources
 from obscube.llm.near_duplicates import drop_near_duplicates
 from obscube.llm.quality_rules import keep_passing
@@ -69,8 +69,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    Once a stage has written its result, its scratch tables and the result before it are deleted.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if stages == 0:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[stages - 1]
+        return materialized_result(lambda: stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
