@@ -12,10 +12,12 @@ from adding emptiness filters, which would compute each array twice.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +28,18 @@ from obscube.operators.axes import Axis
 from obscube.operators.cover import Footprint
 from obscube.operators.grids import Grid
 from obscube.operators.joins import join_groups, salted_join
-from obscube.operators.packed import as_lists, by_shape
+from obscube.operators.packed import as_lists, stacks_of
 from obscube.specs import WindowSpec
 
 # The cells of a brick along each axis. Larger bricks share fewer cells, and smaller ones fit scattered windows closer.
 BRICK = {"lat": 24, "lon": 24, "time": 64}
 
-# A brick whose windows hold more values is copied under further salts, each of which gets some of the windows.
-VALUES_PER_SALT = 1 << 20
+# A busy brick is copied under several salts, each of which gets some of its windows. A salt stands for a fraction of
+# one task's fair share of the result, but never for very few values, nor for more than a task can hold.
+SALTS_PER_TASK = 4
+MIN_VALUES_PER_SALT = 1 << 20
+MAX_VALUES_PER_SALT = 1 << 24
+_VALUES_BESIDE_WINDOW = 32
 
 # Boxes that are too many to broadcast are first merged into so many, by a hash of their brick.
 BOX_HASHES = 1 << 20
@@ -42,11 +48,14 @@ _KEYS = ["_brick", "_salt"]
 _CLASH = "the product has different values for one cell"
 
 # An entry of a box's index holds a slot in its upper half, and in its lower half the cell there, counted from 1.
+# The entries are sorted as plain numbers only if Spark can see that none is null.
 _LOWER_HALF = (1 << 32) - 1
 _ENTRIES = """
     sort_array(concat(
-        transform(_cells.entry, (entry, at) -> entry + at + 1),
-        array_except(sequence(0L, shiftleft(_volume - 1L, 32), shiftleft(1L, 32)), _cells.entry)))"""
+        transform(_cells, (cell, at) -> shiftleft(bigint(nvl(cell[0], 0)), 32) + at + 1),
+        array_except(
+            sequence(0L, shiftleft(_volume - 1L, 32), shiftleft(1L, 32)),
+            transform(_cells, cell -> shiftleft(bigint(nvl(cell[0], 0)), 32)))))"""
 _ONE_ENTRY_PER_SLOT = f"""
     if(size(_index) = _volume, _index, filter(_index, (entry, at) -> case
         when at = 0 or shiftright(entry, 32) != shiftright(_index[at - 1], 32) then true
@@ -75,10 +84,10 @@ def cut_windows(anchors: DataFrame, grid: Grid) -> DataFrame:
     windows, cells = _by_brick(matched(anchors), grid)
     slot = "_slot + (lat_i * _size_lon + lon_i) * _size_time + time_i"
     rows = _spread(windows).withColumnsRenamed({axis: f"_{axis}s" for axis in AXES})
-    rows = rows.join(_indexed_boxes(cells, len(channels)).hint("merge"), _KEYS, "left")
+    rows = rows.join(_indexed_boxes(_spread(cells), len(channels)).hint("merge"), _KEYS, "left")
     for axis in AXES:
         rows = rows.selectExpr("*", f"posexplode_outer(_{axis}s) as ({axis}_i, {axis})")
-    keys, values = ["id", *POSITIONS, *AXES], (f"_cell[{at}] as {quoted(name)}" for at, name in enumerate(channels))
+    keys, values = ["id", *POSITIONS, *AXES], (f"_cell[{at}] as {quoted(name)}" for at, name in enumerate(channels, 1))
     cell = f"get(_cells, int(_index[{slot}] & {_LOWER_HALF}) - 1) as _cell"
     return rows.selectExpr(*keys, cell).selectExpr(*keys, *values)
 
@@ -92,13 +101,8 @@ def cut_packed_windows(anchors: DataFrame, grid: Grid) -> DataFrame:
     def cut(wanted: pa.Table, found: pa.Table) -> pa.Table:
         if not len(wanted):
             return pa.table({})
-        box = _dense_box(found, values, [wanted[f"_size_{axis}"][0].as_py() for axis in AXES])
-        parts = []
-        for shape, alike in by_shape(wanted):
-            origins = np.unravel_index(alike["_slot"].to_numpy(), box.shape[1:])
-            stacks = (np.lib.stride_tricks.sliding_window_view(channel, shape)[origins] for channel in box)
-            parts.append(pa.table([*alike.select(["id", *AXES]).columns, *map(as_lists, stacks)], schema.names))
-        return pa.concat_tables(parts)
+        box = _dense_box(found.select(["_slot", *values]), [wanted[f"_size_{axis}"][0].as_py() for axis in AXES])
+        return pa.Table.from_batches(_windows_in_box(wanted, box))
 
     schema = windows.selectExpr("id", *AXES, *(f"cast(null as array<double>) as {name}" for name in values)).schema
     packed = join_groups(_spread(windows), cells.drop("_volume"), _KEYS, cut, schema.toNullable())
@@ -117,12 +121,16 @@ def _by_brick(anchors: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame]:
     starts = (f"int(first_{axis} % {BRICK[axis]}) as {axis}_i" for axis in AXES)
     anchors = anchors.selectExpr("*", f"{brick} as _brick", *starts)
 
-    salts = f"ceil(sum(bigint(n_lat) * n_lon * n_time) * {len(channels)} / {VALUES_PER_SALT})"
     footprint, boxes = cluster.concurrently(
         anchors.sparkSession,
         lambda: Footprint.of(anchors),
-        lambda: cluster.checkpointed(_boxes(anchors, "_brick", f"least({salts}, count(*)) as _salts")),
+        lambda: cluster.checkpointed(_boxes(anchors, "_brick", "count(*) as _windows")),
     )
+    per_window = math.prod(footprint.shape) * len(channels) + _VALUES_BESIDE_WINDOW
+    fair_share = footprint.windows * per_window / (SALTS_PER_TASK * cluster.parallelism(anchors.sparkSession))
+    per_salt = math.ceil(min(max(fair_share, MIN_VALUES_PER_SALT), MAX_VALUES_PER_SALT) / per_window)
+    boxes = boxes.selectExpr("*", f"(_windows - 1) div {per_salt} + 1 as _salts")
+
     values = {f"_{at}": f"double({quoted(name)}) as _{at}" for at, name in enumerate(channels)}
     cells = footprint.needed(grid.cells, grid.files).selectExpr(*AXES, *values.values())
     for axis, length in zip(AXES, footprint.shape):
@@ -162,34 +170,48 @@ def _spread(rows: DataFrame) -> DataFrame:
 
 
 def _boxes(anchors: DataFrame, key: str, *totals: str) -> DataFrame:
-    """For each key the box around its windows, as positions ``_low_<axis>`` and lengths ``_size_<axis>``."""
+    """For each key the box around its windows, as positions ``_low_<axis>`` and lengths ``_size_<axis>``.
+
+    ``_steps`` has a bit for each of their steps, modulo 64, since samples at one place may be weeks apart.
+    """
+    run = "shiftrightunsigned(-1L, 64 - least(n_time, 64))"
+    steps = f"bit_or(shiftleft({run}, time_i) | shiftrightunsigned({run}, -time_i)) as _steps"
     lows = (f"min({axis}_i) as _low_{axis}" for axis in AXES)
     sizes = (f"max({axis}_i + n_{axis}) - min({axis}_i) as _size_{axis}" for axis in AXES)
-    return anchors.groupBy(key).agg(*map(F.expr, (*lows, *sizes, *totals)))
+    return anchors.groupBy(key).agg(*map(F.expr, (*lows, *sizes, steps, *totals)))
 
 
 def _inside(cells: DataFrame, boxes: DataFrame, key: str) -> DataFrame:
     within = (f"{axis}_i >= _low_{axis} and {axis}_i < _low_{axis} + _size_{axis}" for axis in AXES)
-    return cells.join(boxes, key).where(" and ".join(within))
+    return cells.join(boxes, key).where(" and ".join([*within, "(shiftright(_steps, time_i) & 1) = 1"]))
 
 
 def _indexed_boxes(cells: DataFrame, channels: int) -> DataFrame:
-    """One row for each copy of a box that has any ``_cells``: their values, and the ``_index`` of all its slots."""
-    values = ", ".join(f"_{at}" for at in range(channels))
-    cell = f"struct(shiftleft(bigint(_slot), 32) as entry, array({values}) as values)"
+    """One row for each copy of a box that has any ``_cells``, each a slot and its values, and their ``_index``."""
+    cell = ", ".join(["double(_slot)", *(f"_{at}" for at in range(channels))])
     return (
         cells.groupBy(*_KEYS)
-        .agg(F.max("_volume").alias("_volume"), F.expr(f"collect_list({cell}) as _cells"))
+        .agg(F.expr("max(_volume) as _volume"), F.expr(f"collect_list(array({cell})) as _cells"))
         .selectExpr("*", f"{_ENTRIES} as _index")
-        .selectExpr(*_KEYS, f"{_ONE_ENTRY_PER_SLOT} as _index", "_cells.values as _cells")
+        .selectExpr(*_KEYS, "_cells", f"{_ONE_ENTRY_PER_SLOT} as _index")
     )
 
 
-def _dense_box(cells: pa.Table, values: list[str], sizes: list[int]) -> np.ndarray:
-    """A box by channel, latitude, longitude and time, with NaN where it has no value."""
-    slots, found = cells["_slot"].to_numpy(), np.array([cells[name].to_numpy() for name in values])
-    box = np.full((len(values), math.prod(sizes)), np.nan)
-    box[:, slots] = found
-    if not np.array_equal(box[:, slots], found, equal_nan=True):
-        raise ValueError(_CLASH)
-    return box.reshape(-1, *sizes)
+def _dense_box(cells: pa.Table, sizes: list[int]) -> dict[str, np.ndarray]:
+    """Each channel of a box by latitude, longitude and time, with NaN where it has no value."""
+    slots, box = cells["_slot"].to_numpy(), {}
+    for name in cells.column_names[1:]:
+        found, box[name] = cells[name].to_numpy(), np.full(sizes, np.nan)
+        box[name].put(slots, found)
+        if not np.array_equal(box[name].take(slots), found, equal_nan=True):
+            raise ValueError(_CLASH)
+    return box
+
+
+def _windows_in_box(wanted: pa.Table, box: Mapping[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for shape, stack in stacks_of(wanted):
+        packed = stack.select(["id", *AXES])
+        for name, values in box.items():
+            origins = np.unravel_index(stack["_slot"].to_numpy(), values.shape)
+            packed = packed.append_column(name, as_lists(sliding_window_view(values, shape)[origins]))
+        yield packed

@@ -35,20 +35,21 @@ def prepare_packed(windows: DataFrame, spec: ChannelSpec, floors: Mapping[str, f
 
     def prepare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shape, alike in by_shape(pa.table(batch)):
-                for stack in alike.to_batches(max(CELLS_PER_STACK // math.prod(shape), 1)):
-                    yield _prepare_stack(stack, shape, spec, least)
+            for shape, stack in stacks_of(pa.table(batch)):
+                yield _prepare_stack(stack, shape, spec, least)
 
     numbered = windows.selectExpr("id", *AXES, *map(quoted, channels)).toDF("id", *AXES, *least)
     schema = numbered.selectExpr("*", *(f"array(0d) as {mask}" for mask in masks)).schema
     return numbered.mapInArrow(prepare, schema.toNullable()).toDF("id", *AXES, *channels, *masks)
 
 
-def by_shape(windows: pa.Table) -> Iterator[tuple[tuple[int, ...], pa.Table]]:
-    """Rows with the three axes as lists, grouped by the lengths of those."""
+def stacks_of(windows: pa.Table) -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
+    """Rows that have the three axes as lists, in batches of one shape and about ``CELLS_PER_STACK`` cells."""
     shapes = np.stack([pc.list_value_length(windows[axis]).to_numpy() for axis in AXES], axis=1)
-    for shape in np.unique(shapes, axis=0):
-        yield tuple(shape.tolist()), windows.filter((shapes == shape).all(axis=1))
+    for shape in np.unique(shapes, axis=0).tolist():
+        alike = windows.filter((shapes == shape).all(axis=1)).combine_chunks()
+        for stack in alike.to_batches(max(CELLS_PER_STACK // math.prod(shape), 1)):
+            yield tuple(shape), stack
 
 
 def as_stack(lists: pa.Array, shape: Sequence[int]) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obscube.cluster import checkpointed, concurrently, map_concurrently
 from obscube.functions.columns import AXES
 from obscube.operators.anchors import anchor
-from obscube.operators.cutting import cut_windows, match_observations
+from obscube.operators.cutting import cut_packed_windows, cut_windows, match_observations
 from obscube.operators.floors import fit_floors
 from obscube.operators.masks import water_coverage
 from obscube.operators.observations import LINE_ID, standard_table
@@ -36,7 +36,8 @@ from obscube.specs import ProductSpec
 def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's reflectance window as tabular features: band means, spread and clear share."""
     samples, grid = Catalog(spark, data_dir).samples_and_grids(REFLECTANCE)
-    return windows.window_features(match_observations(samples, grid), spread_of=["rrs443"])
+    packed = cut_packed_windows(anchor(samples, grid.axes, REFLECTANCE.window), grid)
+    return windows.window_features(packed, spread_of=["rrs443"])
 
 
 def collocate_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,21 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obscube.functions.columns import AXES, all_missing, channels_of, column
 from obscube.operators.gaps import trace_filling
 from obscube.operators.tensors import stack_channels
-from obscube.operators.windows import with_positions
+from obscube.operators.windows import is_packed, per_cell, with_positions
 
 # A HyperLogLog sketch of 2 ** 14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
 def window_features(windows: DataFrame, spread_of: Sequence[str] = ()) -> DataFrame:
-    """Per window: ``cells``, ``clear_share``, each channel's mean, and the median and deviation of some."""
+    """Per window: ``cells``, ``clear_share``, each channel's mean, and the median and deviation of some.
+
+    Packed windows need no shuffle for this.
+    """
     channels = channels_of(windows)
+    if is_packed(windows):
+        return _features_of_arrays(windows, channels, spread_of)
     features = [F.count("*").alias("cells"), F.avg((~all_missing(channels)).cast("double")).alias("clear_share")]
     features += [F.avg(column(name)).alias(f"mean_{name}") for name in channels]
     for name in spread_of:
@@ -81,3 +86,25 @@ def describe_dataset(dataset: DataFrame) -> DataFrame:
     per_id = dataset.groupBy("id").count()
     values = F.coalesce(F.sum("count"), F.lit(0)) * len(variables)
     return per_id.agg(F.count("*").alias("ids"), F.lit(variables).alias("variables"), values.alias("value_count"))
+
+
+def _features_of_arrays(windows: DataFrame, channels: Sequence[str], spread_of: Sequence[str]) -> DataFrame:
+    def mean(values: Column) -> Column:
+        return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
+
+    def deviation(name: str) -> Column:
+        centre = F.array_repeat(column(f"mean_{name}"), F.size(column(name)))
+        return F.sqrt(mean(F.zip_with(column(name), centre, lambda value, mean: (value - mean) ** 2)))
+
+    def median(name: str) -> Column:
+        ordered, last = F.sort_array(column(name)), F.size(column(name)) - 1
+        return sum(F.get(ordered, middle(last / 2).cast("int")) for middle in (F.floor, F.ceil)) / 2
+
+    clear = per_cell(windows, channels, lambda cell: F.coalesce(*map(cell, channels)))
+    counts = {"cells": F.size(column(channels[0])).cast("long"), "clear": F.size(F.array_compact(clear))}
+    present = windows.withColumns(counts | {name: F.array_compact(column(name)) for name in channels})
+    means = {f"mean_{name}": mean(column(name)) for name in channels}
+    measures = {"median": median, "sd": deviation}
+    spreads = (measure(name).alias(f"{kind}_{name}") for name in spread_of for kind, measure in measures.items())
+    clear_share = F.expr("clear / cells as clear_share")
+    return present.withColumns(means).select("id", "cells", clear_share, *map(column, means), *spreads)

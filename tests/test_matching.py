@@ -116,7 +116,7 @@ def test_a_busy_station_is_spread_over_tasks_and_loses_nothing(spark, monkeypatc
     anchors = anchor(points, grid.axes, UNIT_WINDOW)
     by_cells = window_cells(anchors).join(grid.cells, list(AXES), "left").select("id", *POSITIONS, *AXES, "v")
 
-    monkeypatch.setattr(cutting, "VALUES_PER_SALT", 300)
+    monkeypatch.setattr(cutting, "MIN_VALUES_PER_SALT", 10)
     with configured(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
         salted = cut_windows(anchors, grid)
         rows_per_task = listed(salted.withColumn("task", F.spark_partition_id()).groupBy("task").count(), "count")

@@ -77,7 +77,7 @@ def test_a_packed_window_holds_its_axes_and_its_cells_with_time_varying_fastest(
 
 @pytest.mark.parametrize(
     ("settings", "broadcast_keys"),
-    [({}, 10**6), ({"BRICK": dict.fromkeys(AXES, 3), "VALUES_PER_SALT": 3000, "BOX_HASHES": 5}, 0)],
+    [({}, 10**6), ({"BRICK": dict.fromkeys(AXES, 3), "MAX_VALUES_PER_SALT": 3000, "BOX_HASHES": 5}, 0)],
     ids=["usual", "small salted bricks that are not broadcast"],
 )
 def test_both_cuts_equal_a_join_of_single_cells(monkeypatch, anchors, grid, cell_rows, settings, broadcast_keys):
