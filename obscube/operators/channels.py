@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obscube.cluster import materialized
 from obscube.functions.arithmetic import DEFAULT_EPSILON, finite, formula
 from obscube.functions.calendar import daylight_hours
 from obscube.functions.columns import (
@@ -78,16 +79,17 @@ def prepare_product(
         windows, position_floors = _floored_in_groups(unpack_windows(windows), spec, fitted.position_floors)
     elif spec.floor_quantile is not None:
         floors = fitted.floors or fit_floors(unpack_windows(windows), measured, spec.floor_quantile)
-    means = (fitted.monthly_means or _fit_means(windows, spec, floors)) if spec.anomalies else {}
 
+    fitting = bool(spec.anomalies) and not fitted.monthly_means
     if is_packed(windows):
         cube = prepare_packed(windows, spec, floors)
+        filled = _filled_again(windows, spec, floors) if fitting else None
         if not keep_packed or any(isinstance(expression, Column) for _, expression in spec.derived):
             cube = unpack_windows(cube)
     else:
-        unneeded = {*POSITIONS, *AXES}.difference(_carried_keys(windows, spec, cell_keys))
-        marked = _masked_and_marked(apply_floors(windows, floors), measured, spec).drop(*unneeded)
-        cube = interpolate_gaps(marked, measured, spec.fill_along, keep=KEPT)
+        cube, filled = _prepare_rows(apply_floors(windows, floors), spec, cell_keys, fitting)
+    means = (fitted.monthly_means or monthly_means(filled, spec.anomalies)) if spec.anomalies else {}
+
     cube = add_anomalies(add_derived(cube, measured, spec.derived, spec.epsilon), means)
     data = [channel for channel in channels_of(cube) if channel not in spec.masks]
     cube = take_logarithms(cube, data, spec)
@@ -109,6 +111,23 @@ def _floored_in_groups(
     return floored.selectExpr(*map(quoted, windows.columns)), floors
 
 
+def _prepare_rows(
+    windows: DataFrame, spec: ChannelSpec, cell_keys: Sequence[str], fitting: bool
+) -> tuple[DataFrame, DataFrame | None]:
+    """The cells that stay after the per-window steps, and all filled cells if monthly means are to be fitted.
+
+    Filling rows takes a shuffle, so both then come from one stored table.
+    """
+    measured, unneeded = channels_of(windows), {*POSITIONS, *AXES}.difference(_carried_keys(windows, spec, cell_keys))
+    marked = _masked_and_marked(windows, measured, spec).drop(*unneeded)
+    if fitting and spec.fill_along:
+        windows = materialized(interpolate_gaps(marked, measured, spec.fill_along))
+        kept = windows.where(KEPT).drop(KEPT)
+    else:
+        kept = interpolate_gaps(marked, measured, spec.fill_along, keep=KEPT)
+    return kept, add_derived(windows, measured, spec.derived, spec.epsilon) if fitting else None
+
+
 def _masked_and_marked(windows: DataFrame, channels: Sequence[str], spec: ChannelSpec) -> DataFrame:
     """Add the masks, flag the rows that will stay, and give those their final positions.
 
@@ -136,18 +155,17 @@ def _carried_keys(windows: DataFrame, spec: ChannelSpec, wanted: Sequence[str])
     return [key for key in (*POSITIONS, *AXES) if key in needed]
 
 
-def _fit_means(windows: DataFrame, spec: ChannelSpec, floors: Mapping[str, float]) -> MonthlyMeans:
-    """The monthly means after gap filling. Other channels are filled only if a derived one may need them."""
-    needed, derived = channels_of(windows), spec.derived
+def _filled_again(packed: DataFrame, spec: ChannelSpec, floors: Mapping[str, float]) -> DataFrame:
+    """The filled cells for the monthly means. Other channels are filled only if a derived one may need them.
+
+    Filling packed windows a second time is faster than storing them.
+    """
+    needed, derived = channels_of(packed), spec.derived
     if set(spec.anomalies) <= set(needed):
         needed, derived = list(spec.anomalies), ()
-    inputs = windows.selectExpr("id", *AXES, *map(quoted, needed))
-    floors = {name: floor for name, floor in floors.items() if name in needed}
-    if is_packed(inputs) and spec.fill_along:
-        filled = unpack_windows(prepare_packed(inputs, ChannelSpec(masks=(), fill_along=spec.fill_along), floors))
-    else:
-        filled = interpolate_gaps(apply_floors(unpack_windows(inputs), floors), needed, spec.fill_along)
-    return monthly_means(add_derived(filled, needed, derived, spec.epsilon), spec.anomalies)
+    inputs = packed.selectExpr("id", *AXES, *map(quoted, needed))
+    filled = prepare_packed(inputs, ChannelSpec(masks=(), fill_along=spec.fill_along), floors)
+    return add_derived(unpack_windows(filled), needed, derived, spec.epsilon)
 
 
 def add_photoperiod(windows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from obscube import cluster
+from obscube.operators import channels as channel_steps
 from obscube.queries import alignment, channels, matching, products, reports
 from tests.builders import configured
 
@@ -34,8 +35,19 @@ def test_joins_are_equi_joins_in_the_jvm(plan_of, job):
         channels.select_time_ends,
     ],
 )
-def test_channel_steps_share_one_shuffle(plan_of, job):
-    assert plan_of(job).count("Exchange") == 1
+def test_channel_steps_share_one_shuffle(plan_of, job, monkeypatch):
+    earlier_plans = []
+
+    def recorded(step):
+        def run(table, *rest):
+            earlier_plans.append(table._jdf.queryExecution().executedPlan().toString())
+            return step(table, *rest)
+
+        return run
+
+    for step in (channel_steps.materialized, channel_steps.monthly_means):
+        monkeypatch.setattr(channel_steps, step.__name__, recorded(step))
+    assert sum(plan.count("Exchange") for plan in [plan_of(job), *earlier_plans]) == 1
 
 
 @pytest.mark.parametrize("job", [channels.positive_quantile_floor, channels.monthly_anomaly])
