@@ -12,6 +12,7 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from obscube.functions.columns import quoted
 from obscube.sources import files
 
 Item = TypeVar("Item")
@@ -19,6 +20,7 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_TEXT_BYTES = 128 << 20
 
 # The folders that ``materialized`` has made for the innermost ``materialized_result`` of this thread.
 _made_on_the_way: ContextVar[list[str]] = ContextVar("made_on_the_way")
@@ -79,8 +81,10 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def is_few(keys: DataFrame) -> bool:
-    """Whether a count shows that a stored or checkpointed table of keys is small enough to broadcast."""
-    return keys.count() <= MAX_BROADCAST_KEYS
+    """Whether a stored or checkpointed table of keys is small enough to broadcast, in rows and in bytes of text."""
+    texts = (quoted(name) for name, kind in keys.dtypes if kind in ("string", "binary"))
+    rows, *sizes = keys.selectExpr("count(*)", *(f"nvl(sum(octet_length({name})), 0)" for name in texts)).first()
+    return rows <= MAX_BROADCAST_KEYS and sum(sizes) <= MAX_BROADCAST_TEXT_BYTES
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:

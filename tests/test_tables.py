@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from obscube import cluster
 from obscube.cluster import materialized, materialized_result, scratch_folder, shared_folder
 from obscube.sources import files, tables
 from obscube.sources.tables import BY_DAY, Table
@@ -115,3 +116,9 @@ def test_a_job_leaves_only_its_result_and_the_tables_that_were_there_before(spar
 
     assert listed(materialized_result(doubled), "id") == [2, 4, 6]
     assert len(scratch_tables() - before) == 1 and given.count() == 3
+
+
+def test_few_but_long_keys_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_TEXT_BYTES", 100)
+    keys = frame(spark, "`a.b` string", [("é" * 50,), (None,), ("x",)])
+    assert [cluster.is_few(keys.limit(rows)) for rows in (0, 2, 3)] == [True, True, False]
