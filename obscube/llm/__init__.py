@@ -1,7 +1,7 @@
 """Operators that turn raw documents and web pages into training data for language models.
 
-Documents have a ``doc_id`` and a ``text``, pages a ``page_id``, a ``url`` and ``html``. The operators
-agree on odd input, unless a docstring says otherwise:
+Documents have a ``doc_id`` and a ``text``, pages a ``page_id``, a ``url`` and ``html``, and embeddings a
+``vec_id``, an ``embedding`` and a ``label``. The operators agree on odd input, unless a docstring says otherwise:
 
 * A null text is an empty text, and every text is processed whole, however long it is.
 * Ids are carried along and may be null or repeated. A repeated row is a row like any other.

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obscube.cluster import broadcast_if_few, materialized, parallelism
+from obscube.cluster import materialized, parallelism
 from obscube.llm.arrays import offsets_of
 from obscube.llm.grouping import top_rows
 from obscube.llm.maxscore import DISJOINT, ImpactList, PairList, best_documents, intersect, opening_threshold
@@ -86,7 +86,7 @@ def pair_terms(index: SearchIndex, query_log: DataFrame, scoring: Scoring = Scor
     pairs = materialized(uses.groupBy("term").agg(F.min("block").alias("block")))
     columns = "block int, segment long, term string, slots array<int>, highest long"
     lists = _by_block_and_shard(index, index.postings, queries, pair_lists, columns)
-    once = lists.join(broadcast_if_few(pairs), ["block", "term"], "left_semi").drop("block")
+    once = _asked_for(lists, pairs, "block").drop("block")
     return PairedIndex(index, scoring, reach, pairs.select("term"), materialized(once))
 
 
@@ -151,7 +151,7 @@ def _weighted_queries(index: SearchIndex, queries: DataFrame, reach: int) -> Dat
     uses = numbered.select("query", "item_id", F.explode("terms").alias("term"))
     blocks = max(math.ceil(uses.count() / TERMS_PER_BLOCK), 1)
 
-    held = index.postings.join(broadcast_if_few(uses.select("term").distinct()), "term", "left_semi").groupBy("term")
+    held = _asked_for(index.postings, uses.select("term").distinct()).groupBy("term")
     weight = f"floor(1000 * ln({2 * index.documents + 2}d / (2 * sum(size(counts)) + 1))) as weight"
     weighted = lookup_join(uses, materialized(held.agg(F.expr(weight))), ["term"], "query").where("weight > 0")
     ordered = weighted.groupBy("query", "item_id").agg(F.expr("sort_array(collect_list(struct(weight, term))) as own"))
@@ -168,6 +168,12 @@ def _weighted_queries(index: SearchIndex, queries: DataFrame, reach: int) -> Dat
     )
 
 
+def _asked_for(lists: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Join lists to the wanted terms. If those are not broadcast, a term of every segment is spread by segment."""
+    found = lookup_join(lists, wanted.withColumn("wanted", F.lit(True)), ["term", *keys], spread_by="segment")
+    return found.where("wanted").drop("wanted")
+
+
 def _by_block_and_shard(
     index: SearchIndex,
     lists: DataFrame,
@@ -179,7 +185,7 @@ def _by_block_and_shard(
     tasks = parallelism(lists.sparkSession)
     shards = max(math.ceil(index.segments / SEGMENTS_PER_SHARD), min(index.segments, tasks), 1)
     needs = queries.select("block", F.explode(F.concat("terms", "pairs", F.lit([ROSTER]))).alias("term")).distinct()
-    dealt = lists.join(broadcast_if_few(needs), "term").withColumn("shard", F.pmod(F.hash("segment"), F.lit(shards)))
+    dealt = _asked_for(lists, needs).withColumn("shard", F.pmod(F.hash("segment"), F.lit(shards)))
     copies = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     return join_groups(dealt, copies, ["block", "shard"], work, columns)
 
