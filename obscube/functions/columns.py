@@ -54,6 +54,16 @@ def channels_of(table: DataFrame) -> list[str]:
     return [name for name in table.columns if name not in _NOT_CHANNELS]
 
 
+def with_any_value(cells: DataFrame) -> DataFrame:
+    """The rows in which some channel has a value.
+
+    Exploding drops the others in place. Below a join, a filter on all channels would make the optimizer track twice
+    as many constraints for each renamed channel, and never finish for a product with a few dozen.
+    """
+    once_if_any = F.explode(F.when(~all_missing(channels_of(cells)), F.lit([0])))
+    return cells.withColumn("_has_value", once_if_any).drop("_has_value")
+
+
 def has_column(table: DataFrame, name: str) -> bool:
     """Whether Spark would resolve the name, which it does without regard to case."""
     return name.lower() in (present.lower() for present in table.columns)

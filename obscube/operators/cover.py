@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from obscube.cluster import checkpointed
 from obscube.functions.calendar import MICROS_PER_DAY
-from obscube.functions.columns import AXES, MAP_TILE, STEP_DATE, channels_of, quoted, sql_double
+from obscube.functions.columns import AXES, MAP_TILE, STEP_DATE, sql_double, with_any_value
 from obscube.functions.tiles import LINE_BITS, TILES_PER_DEGREE, tile_line, tile_lines, tile_numbers, tile_ranges
 
 MAX_BLOCKS = 50_000
@@ -134,10 +134,9 @@ class Footprint:
         if STEP_DATE in cells.columns:
             runs = merge_boxes((times // MICROS_PER_DAY)[:, :, None], _day_numbers(times[:, 0]), [_DAY.unit], MAX_BOXES)
             conditions.append(_inside_any(runs, [_DAY]))
-        inside, values = " and ".join(conditions), ", ".join(map(quoted, channels_of(cells)))
-        if inside.count("=") > _MAX_INLINE_COMPARISONS:
-            return cells.where(f"{inside} and exists(array({values}), value -> value is not null)")
-        return cells.where(f"{inside} and coalesce({values}) is not null")
+        if "".join(conditions).count("=") > _MAX_INLINE_COMPARISONS:
+            conditions.append("exists(array(time), step -> step is not null)")
+        return with_any_value(cells.where(" and ".join(conditions)))
 
 
 def merge_boxes(

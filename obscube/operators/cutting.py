@@ -116,7 +116,7 @@ def _by_brick(anchors: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame]:
     """
     channels = channels_of(grid.cells)
     counts = [grid.axes[axis].size // BRICK[axis] + 1 for axis in AXES]
-    strides, bricks = {axis: math.prod(counts[:at]) for at, axis in enumerate(AXES)}, math.prod(counts)
+    strides = {axis: math.prod(counts[:at]) for at, axis in enumerate(AXES)}
     brick = " + ".join(f"first_{axis} div {BRICK[axis]} * {strides[axis]}" for axis in AXES)
     starts = (f"int(first_{axis} % {BRICK[axis]}) as {axis}_i" for axis in AXES)
     anchors = anchors.selectExpr("*", f"{brick} as _brick", *starts)
@@ -126,9 +126,7 @@ def _by_brick(anchors: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame]:
         lambda: Footprint.of(anchors),
         lambda: cluster.checkpointed(_boxes(anchors, "_brick", "count(*) as _windows")),
     )
-    per_window = math.prod(footprint.shape) * len(channels) + _VALUES_BESIDE_WINDOW
-    fair_share = footprint.windows * per_window / (SALTS_PER_TASK * cluster.parallelism(anchors.sparkSession))
-    per_salt = math.ceil(min(max(fair_share, MIN_VALUES_PER_SALT), MAX_VALUES_PER_SALT) / per_window)
+    per_salt = _windows_per_salt(footprint, len(channels), cluster.parallelism(anchors.sparkSession))
     boxes = boxes.selectExpr("*", f"(_windows - 1) div {per_salt} + 1 as _salts")
 
     values = {f"_{at}": f"double({quoted(name)}) as _{at}" for at, name in enumerate(channels)}
@@ -136,14 +134,7 @@ def _by_brick(anchors: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame]:
     for axis, length in zip(AXES, footprint.shape):
         cells = cells.join(_places_in_bricks(grid.axes[axis], length, strides[axis]), axis)
     cells = cells.selectExpr("*", "_brick_lat + _brick_lon + _brick_time as _brick")
-
-    if min(footprint.windows, bricks) <= cluster.MAX_BROADCAST_KEYS or cluster.is_few(boxes):
-        anchors, cells = anchors.join(F.broadcast(boxes), "_brick"), _inside(cells, F.broadcast(boxes), "_brick")
-    else:
-        hashed = f"pmod(hash(_brick), {BOX_HASHES}) as _hash"
-        rough = F.broadcast(_boxes(anchors.selectExpr("*", hashed), "_hash"))
-        cells = _inside(_inside(cells.selectExpr("*", hashed), rough, "_hash").select(cells.columns), boxes, "_brick")
-        anchors = salted_join(anchors, boxes, ["_brick"])
+    anchors, cells = _with_boxes(anchors, cells, boxes, most_boxes=min(footprint.windows, math.prod(counts)))
 
     lat, lon, time = (f"({axis}_i - _low_{axis})" for axis in AXES)
     slot, sizes = f"({lat} * _size_lon + {lon}) * _size_time + {time} as _slot", [f"_size_{axis}" for axis in AXES]
@@ -153,6 +144,12 @@ def _by_brick(anchors: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame]:
     return windows, cells.selectExpr("_brick", copies, slot, f"{' * '.join(sizes)} as _volume", *values)
 
 
+def _windows_per_salt(footprint: Footprint, channels: int, tasks: int) -> int:
+    per_window = math.prod(footprint.shape) * channels + _VALUES_BESIDE_WINDOW
+    fair_share = footprint.windows * per_window / (SALTS_PER_TASK * tasks)
+    return math.ceil(min(max(fair_share, MIN_VALUES_PER_SALT), MAX_VALUES_PER_SALT) / per_window)
+
+
 def _places_in_bricks(axis: Axis, length: int, stride: int) -> DataFrame:
     """Each value of an axis, once for each brick from which a window of that length can reach it.
 
@@ -181,6 +178,16 @@ def _boxes(anchors: DataFrame, key: str, *totals: str) -> DataFrame:
     return anchors.groupBy(key).agg(*map(F.expr, (*lows, *sizes, steps, *totals)))
 
 
+def _with_boxes(anchors: DataFrame, cells: DataFrame, boxes: DataFrame, most_boxes: int) -> tuple[DataFrame, DataFrame]:
+    """The anchors, and the cells inside a box, with the box of their brick. Boxes are counted if they may be many."""
+    if most_boxes <= cluster.MAX_BROADCAST_KEYS or cluster.is_few(boxes):
+        return anchors.join(F.broadcast(boxes), "_brick"), _inside(cells, F.broadcast(boxes), "_brick")
+    hashed = f"pmod(hash(_brick), {BOX_HASHES}) as _hash"
+    rough = F.broadcast(_boxes(anchors.selectExpr("*", hashed), "_hash"))
+    likely = _inside(cells.selectExpr("*", hashed), rough, "_hash").select(cells.columns)
+    return salted_join(anchors, boxes, ["_brick"]), _inside(likely, boxes, "_brick")
+
+
 def _inside(cells: DataFrame, boxes: DataFrame, key: str) -> DataFrame:
     within = (f"{axis}_i >= _low_{axis} and {axis}_i < _low_{axis} + _size_{axis}" for axis in AXES)
     return cells.join(boxes, key).where(" and ".join([*within, "(shiftright(_steps, time_i) & 1) = 1"]))

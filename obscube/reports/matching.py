@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obscube.functions.columns import AXES, all_missing, channels_of, column, sql_double
+from obscube.functions.columns import AXES, all_missing, channels_of, column, sql_double, with_any_value
 from obscube.operators.anchors import (
     CLIPPED,
     INCOMPLETE_TIME,
@@ -215,7 +215,7 @@ def observation_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def scan_savings(anchors: DataFrame, grid: Grid) -> DataFrame:
     """One row that counts cells with a value: in the product, in the cover that a cut reads, and in any window."""
-    anchors, filled = matched(anchors), grid.cells.where(~all_missing(channels_of(grid.cells)))
+    anchors, filled = matched(anchors), with_any_value(grid.cells)
     parts = {
         "product_cells": filled,
         "covered_cells": Footprint.of(anchors).needed(grid.cells, grid.files),

@@ -132,6 +132,8 @@ def test_scattered_windows_lose_no_cell_to_a_cover_of_any_coarseness(spark, run,
     grid = run.open_grid(ProductSpec("p")) if staged else Grid.of(cells)
     places = [(n, dice.choice(degrees), dice.choice(degrees), day(dice.uniform(-3, 8))) for n in range(400)]
     anchors = matched(anchor(frame(spark, POINT, places), grid.axes, WindowSpec(0.4, 0.4, days_after=0)))
+    # In a grid this small, no box would otherwise be worth its place in the filter.
+    monkeypatch.setattr(cover, "WORTHWHILE_TILES", 1)
     wanted, sizes = window_cells(anchors).select(*AXES), []
     for blocks, boxes in [(50_000, 256), (40, 9), (1, 1)]:
         monkeypatch.setattr(cover, "MAX_BLOCKS", blocks)

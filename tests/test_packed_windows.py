@@ -68,6 +68,10 @@ def packed_rows(anchors, grid):
     return materialized(cut_packed_windows(anchors, grid))
 
 
+def shuffled(table, metric="shuffleRecordsWritten"):
+    return sum(node[metric] for node in plan_nodes(table, "ShuffleExchangeExec"))
+
+
 def test_a_packed_window_holds_its_axes_and_its_cells_with_time_varying_fastest(spark):
     cells = product(spark, [0, 1], [5], [0, 1], lambda lat, lon, number: 10 * lat + number)
     grid = Grid.of(cells.where("v != 10"))
@@ -88,6 +92,25 @@ def test_both_cuts_equal_a_join_of_single_cells(monkeypatch, anchors, grid, cell
     assert_same_rows(unpack_windows(cut_packed_windows(anchors, grid)), cell_rows)
 
 
+@pytest.mark.parametrize("days", [2, 40])
+def test_a_rarely_sampled_station_shuffles_only_its_steps_even_across_bricks(spark, days):
+    grid, sampled = Grid.of(product(spark, [0], [0], range(400), lambda *cell: cell[-1])), [41, 63, 70, 126, 300]
+    points = frame(spark, POINT, [(number, 0, 0, day(number)) for number in sampled])
+    anchors = anchor(points, grid.axes, WindowSpec().resized(days=days))
+    expected = [(number, step) for number in sampled for step in range(number - days, number + days + 1)]
+    for cut in (cut_windows, cut_packed_windows):
+        assert tuples(unpack_windows(cut(anchors, grid)), "id", "v") == expected
+        assert shuffled(cut(anchors, grid)) <= len(expected) + len(sampled)
+
+
+def test_a_product_with_more_channels_than_generated_code_can_hold(anchors, grid, cell_rows):
+    bands = [f"v + {band} as band_{band}" for band in range(120)]
+    wide, few = replace(grid, cells=grid.cells.selectExpr(*AXES, *bands)), anchors.where("id < 10")
+    expected = cell_rows.where("id < 10").selectExpr("id", *POSITIONS, *AXES, *bands).toArrow()
+    for cut in (cut_windows, cut_packed_windows):
+        assert_same_rows(unpack_windows(cut(few, wide)), expected)
+
+
 def test_a_repeated_grid_row_counts_once_and_a_contradictory_one_is_an_error(anchors, grid, cell_rows):
     repeated = replace(grid, cells=grid.cells.union(grid.cells.where("lat = 9")))
     assert_same_rows(unpack_windows(cut_packed_windows(anchors, repeated)), cell_rows)
@@ -113,9 +136,6 @@ def test_a_spark_column_as_a_derived_channel_sees_single_cells(cell_rows, packed
 
 
 def test_a_window_crosses_a_shuffle_as_one_row_or_not_at_all(anchors, grid, cell_rows, packed_rows):
-    def shuffled(table, metric="shuffleRecordsWritten"):
-        return sum(node[metric] for node in plan_nodes(table, "ShuffleExchangeExec"))
-
     for cut in (cut_windows, cut_packed_windows):
         assert shuffled(cut(anchors, grid)) < grid.cells.count() < cell_rows.count() / 2
     assert shuffled(prepare_product(packed_rows, FILLING).windows) == 0
