@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -22,6 +23,10 @@ MAX_CONCURRENT_JOBS = 8
 MAX_BROADCAST_KEYS = 2_000_000
 MAX_BROADCAST_TEXT_BYTES = 128 << 20
 
+# A task can sort so many narrow rows several times over without spilling. Very few are not worth a task of their own.
+MAX_ROWS_PER_TASK = 600_000
+MIN_ROWS_PER_TASK = 20_000
+
 # The folders that ``materialized`` has made for the innermost ``materialized_result`` of this thread.
 _made_on_the_way: ContextVar[list[str]] = ContextVar("made_on_the_way")
 
@@ -80,6 +85,15 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share so many narrow rows, so that a task's part does not grow with the table.
+
+    Spark sizes tasks by compressed bytes and never splits one before a sort, so it would let them grow and spill.
+    """
+    cores = min(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_TASK)
+    return max(math.ceil(rows / MAX_ROWS_PER_TASK), cores, 2)
+
+
 def is_few(keys: DataFrame) -> bool:
     """Whether a stored or checkpointed table of keys is small enough to broadcast, in rows and in bytes of text."""
     texts = (quoted(name) for name, kind in keys.dtypes if kind in ("string", "binary"))

@@ -43,11 +43,7 @@ def locate(points: DataFrame, axes: Mapping[str, Axis], spec: WindowSpec) -> Dat
 
 def placement_status(spec: WindowSpec) -> str:
     """SQL for ``too_far``, ``incomplete_time`` or ``matched``, from a point, its nearest cell and ``window_time``."""
-    too_far = (
-        f"abs(cell_lat - lat) >= {sql_double(spec.lat_tolerance)} "
-        f"or abs(cell_lon - lon) >= {sql_double(spec.lon_tolerance)} "
-        f"or abs(cell_time - time) >= interval 1 day * {sql_double(spec.day_tolerance)}"
-    )
+    too_far = " or ".join(too_far_along(axis, spec) for axis in AXES)
     incomplete = f"size(window_time) != {spec.days_before + spec.days_after + 1}" if spec.require_full else "false"
     return (
         f"case when ({too_far}) is not false then '{TOO_FAR}' "
@@ -55,6 +51,12 @@ def placement_status(spec: WindowSpec) -> str:
     )
 
 
+def too_far_along(axis: str, spec: WindowSpec) -> str:
+    """SQL for whether a point is at or beyond the tolerance from its nearest cell on one axis."""
+    tolerance = sql_double({"lat": spec.lat_tolerance, "lon": spec.lon_tolerance, "time": spec.day_tolerance}[axis])
+    return f"abs(cell_{axis} - {axis}) >= {'interval 1 day * ' if axis == 'time' else ''}{tolerance}"
+
+
 def anchor(points: DataFrame, axes: Mapping[str, Axis], spec: WindowSpec) -> DataFrame:
     """Checkpointed anchors in which all matched windows have one spatial shape, so that they stack.
 

@@ -101,7 +101,7 @@ def cut_packed_windows(anchors: DataFrame, grid: Grid) -> DataFrame:
     def cut(wanted: pa.Table, found: pa.Table) -> pa.Table:
         if not len(wanted):
             return pa.table({})
-        box = _dense_box(found.select(["_slot", *values]), [wanted[f"_size_{axis}"][0].as_py() for axis in AXES])
+        box = dense_box(found.select(["_slot", *values]), [wanted[f"_size_{axis}"][0].as_py() for axis in AXES])
         return pa.Table.from_batches(_windows_in_box(wanted, box))
 
     schema = windows.selectExpr("id", *AXES, *(f"cast(null as array<double>) as {name}" for name in values)).schema
@@ -204,7 +204,7 @@ def _indexed_boxes(cells: DataFrame, channels: int) -> DataFrame:
     )
 
 
-def _dense_box(cells: pa.Table, sizes: list[int]) -> dict[str, np.ndarray]:
+def dense_box(cells: pa.Table, sizes: list[int]) -> dict[str, np.ndarray]:
     """Each channel of a box by latitude, longitude and time, with NaN where it has no value."""
     slots, box = cells["_slot"].to_numpy(), {}
     for name in cells.column_names[1:]:

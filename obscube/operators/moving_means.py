@@ -1,50 +1,88 @@
 """Window means around every cell of a grid, without cutting the windows.
 
-Cutting a window for each cell would multiply the grid by the window's volume. A sum over a box is
-instead taken one axis after another, so the table never has more rows than the grid has cells, and a
-task holds one line of the grid at a time.
+Cutting a window for each cell would multiply the grid by the window's volume. Instead, one shuffle brings each block
+of the grid together with the margin that its windows reach into, and NumPy sums over one axis after another.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from obscube.cluster import broadcast_if_few, checkpointed, map_concurrently, tasks_for
 from obscube.functions.calendar import MICROS_PER_DAY
-from obscube.functions.columns import AXES, channels_of, quoted, sql_double
-from obscube.operators.axes import as_number
+from obscube.functions.columns import AXES, channels_of, quoted, with_any_value
+from obscube.operators.blocks import BLOCK_ID, block_part, every_block
+from obscube.operators.cutting import dense_box
 from obscube.operators.grids import Grid
+from obscube.operators.joins import join_groups
+from obscube.operators.packed import as_lists
 from obscube.specs import WindowSpec
 
 
 def moving_means(grid: Grid, spec: WindowSpec = WindowSpec()) -> DataFrame:
-    """For ``every_cell``: the sizes ``n_<axis>`` of its window, and ``mean_<channel>`` of the values present in it."""
-    channels = channels_of(grid.cells)
-    totals = {}
-    for index, name in enumerate(map(quoted, channels)):
-        totals |= {f"_sum_{index}": name, f"_count_{index}": f"bigint({name} is not null)"}
+    """``every_block``, with the sizes ``n_<axis>`` of each cell's window and ``mean_<channel>`` of the values in it.
+
+    These are packed channels; ``unpack_windows`` gives a row for each cell.
+    """
+    spark, channels = grid.cells.sparkSession, channels_of(grid.cells)
+    values = {f"_{at}": f"double({quoted(name)}) as _{at}" for at, name in enumerate(channels)}
     reaches = {
-        "lon": (spec.lon_reach, spec.lon_reach),
         "lat": (spec.lat_reach, spec.lat_reach),
+        "lon": (spec.lon_reach, spec.lon_reach),
         "time": (spec.days_before * MICROS_PER_DAY, spec.days_after * MICROS_PER_DAY),
     }
-    keys = ["id", *AXES]
-    cells = every_cell(grid).join(grid.cells, list(AXES), "left")
-    cells = cells.selectExpr(*keys, *(f"{value} as {total}" for total, value in totals.items()))
-    for axis, (before, after) in reaches.items():
-        line = f"partition by {', '.join(other for other in AXES if other != axis)} order by double({as_number(axis)})"
-        over = f"over ({line} range between {sql_double(before)} preceding and {sql_double(after)} following)"
-        sums = (f"sum({total}) {over} as {total}" for total in totals)
-        cells = cells.selectExpr(*keys, f"int(count(*) {over}) as n_{axis}", *sums)
-        keys.append(f"n_{axis}")
-    means = (f"try_divide(_sum_{at}, _count_{at}) as {quoted(f'mean_{name}')}" for at, name in enumerate(channels))
-    return cells.selectExpr(*keys, *means)
-
-
-def every_cell(grid: Grid) -> DataFrame:
-    """``id, lat, lon, time`` for each combination of the grid's axis values, whether or not it has a row."""
-    n_lat, n_lon, n_time = (grid.axes[axis].size for axis in AXES)
-    positions = (f"id div {n_lon} % {n_lat} as lat_i", f"id % {n_lon} as lon_i", f"id div {n_lat * n_lon} as time_i")
-    cells = grid.cells.sparkSession.range(n_lat * n_lon * n_time).selectExpr("id", *positions)
-    for axis in AXES:
-        cells = cells.join(grid.axes[axis].positions, f"{axis}_i")
-    return cells.select("id", *AXES)
+    sides, places = zip(*map_concurrently(spark, lambda axis: _windows_along(grid, axis, *reaches[axis]), AXES))
+    blocks = every_block(grid, dict(zip(AXES, sides)))
+    cells = with_any_value(grid.cells).selectExpr(*AXES, *values.values())
+    for axis, place in zip(AXES, places):
+        cells = cells.join(place, axis)
+    cells = cells.selectExpr(f"{BLOCK_ID} as id", "(lat_i * _size_lon + lon_i) * _size_time + time_i as _slot", *values)
+
+    sizes = [f"n_{axis}" for axis in AXES]
+    schema = blocks.selectExpr("id", *AXES, *sizes, *(f"array(0d) as {name}" for name in values)).schema.toNullable()
+    tasks = tasks_for(spark, math.prod(grid.axes[axis].size for axis in AXES))
+    means = join_groups(blocks.repartition(tasks, "id"), cells.repartition(tasks, "id"), ["id"], _block_means, schema)
+    return means.toDF("id", *AXES, *sizes, *(f"mean_{name}" for name in channels)).repartition(tasks, "id")
+
+
+def _windows_along(grid: Grid, axis: str, before: float, after: float) -> tuple[DataFrame, DataFrame]:
+    """An axis's values with the start and length of their windows, and with their place in each box that needs them."""
+    position, part, first = f"{axis}_i", f"_block_{axis}", f"first_{axis}"
+    snapped = grid.axes[axis].snap(grid.axes[axis].positions.selectExpr("*", f"{position} as id"), before, after)
+    reached = snapped.selectExpr(block_part(grid, axis), first, f"posexplode(window_{axis}) as (_step, {axis})")
+    members = reached.selectExpr(part, axis, f"{first} + _step as _at").distinct()
+    box = f"over (partition by {part})"
+    places = members.selectExpr(part, axis, f"_at - min(_at) {box} as {position}", f"count(*) {box} as _size_{axis}")
+    side = snapped.selectExpr(axis, position, first, f"size(window_{axis}) as n_{axis}")
+    return side, broadcast_if_few(checkpointed(places))
+
+
+def _block_means(block: pa.Table, cells: pa.Table) -> pa.Table:
+    firsts, lengths = ([np.array(block[f"{kind}_{axis}"][0].as_py()) for axis in AXES] for kind in ("first", "n"))
+    starts = [first - first[0] for first in firsts]
+    box = dense_box(cells.drop_columns("id"), [start[-1] + length[-1] for start, length in zip(starts, lengths)])
+    means = block.select(["id", *AXES])
+    for axis, sizes in zip(AXES, np.meshgrid(*lengths, indexing="ij")):
+        means = means.append_column(f"n_{axis}", as_lists(sizes.astype(np.int32)[None]))
+    for name, values in box.items():
+        present = ~np.isnan(values)
+        sums, counts = (_window_sums(terms, starts, lengths) for terms in (np.where(present, values, 0), present))
+        mean = np.divide(sums, counts, out=np.full(sums.shape, np.nan), where=counts > 0)
+        means = means.append_column(name, as_lists(mean[None]))
+    return means
+
+
+def _window_sums(terms: np.ndarray, starts: list[np.ndarray], lengths: list[np.ndarray]) -> np.ndarray:
+    """Each window is added up on its own. Differences of running sums would lose small values after a large one."""
+    for axis, (start, length) in enumerate(zip(starts, lengths)):
+        lines = np.moveaxis(terms, axis, 0)
+        sums = np.zeros((len(start), *lines.shape[1:]))
+        for step in range(length.max()):
+            reaching = step < length
+            sums[reaching] += lines[start[reaching] + step]
+        terms = np.moveaxis(sums, 0, axis)
+    return terms

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from obscube.cluster import tasks_for
 from obscube.functions.columns import AXES, POSITIONS, channels_of, column, quoted
 from obscube.operators.grids import declared_variables, normalize_product
 from obscube.specs import ProductSpec
@@ -31,6 +32,17 @@ def is_packed(windows: DataFrame) -> bool:
     return any(isinstance(field.dataType, ArrayType) for field in windows.schema if field.name in AXES)
 
 
+def tasks_for_windows(*tables: DataFrame) -> int:
+    """How many tasks should share the cells of some window tables, packed or not. This counts them."""
+
+    def cells_of(windows: DataFrame) -> int:
+        if not is_packed(windows):
+            return windows.count()
+        return windows.selectExpr("nvl(sum(bigint(size(lat)) * size(lon) * size(time)), 0)").first()[0]
+
+    return tasks_for(tables[0].sparkSession, sum(map(cells_of, tables)))
+
+
 def unpack_windows(windows: DataFrame) -> DataFrame:
     """One row for each cell, with its positions and coordinates. A table that has such rows already stays as it is."""
     if not is_packed(windows):

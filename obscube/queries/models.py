@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from obscube.cluster import checkpointed, concurrently, materialized
 from obscube.functions.calendar import time_literal
-from obscube.functions.columns import CLOUD_MASK, LAND_MASK, POSITIONS
+from obscube.functions.columns import AXES, CLOUD_MASK, LAND_MASK, POSITIONS
 from obscube.models import blooms, cube_network, ridge
 from obscube.models.cross_validation import leave_groups_out
 from obscube.models.water_types import water_types
 from obscube.operators.anchors import locate, shape_votes, winning_shape
+from obscube.operators.blocks import every_block
 from obscube.operators.channels import take_logarithms
 from obscube.operators.cutting import match_observations
 from obscube.operators.grids import Grid
 from obscube.operators.moving_means import moving_means
+from obscube.operators.windows import unpack_windows
 from obscube.plans import stages
 from obscube.plans.run_folder import RunFolder
 from obscube.queries.catalog import (
@@ -83,12 +85,14 @@ def map_target_over_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     catalog, run = Catalog(spark, data_dir), new_run(spark)
     samples, reflectance, *models = catalog.samples_and_grids(REFLECTANCE, NUTRIENTS, PHYSICS)
-    model, shape, features = concurrently(
+    model, shape, means, nearest = concurrently(
         spark,
         lambda: _stored_regression(run, samples, [reflectance, *models]),
         lambda: winning_shape(shape_votes(locate(samples, reflectance.axes, REFLECTANCE.window))),
-        lambda: collocate(materialized(moving_means(reflectance, REFLECTANCE.window)), models),
+        lambda: moving_means(reflectance, REFLECTANCE.window),
+        lambda: collocate(every_block(reflectance), models),
     )
+    features = unpack_windows(means.join(nearest.drop(*AXES).hint("merge"), "id"))
     prediction = F.when(F.array("n_lat", "n_lon") == F.lit(list(shape or (0, 0))), ridge.ridge_prediction(model))
     maps = run.staged("target_map")
     maps.write(materialized(features.select("time", "lat", "lon", prediction.alias("log_prediction"))))

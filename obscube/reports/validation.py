@@ -9,17 +9,29 @@ from pyspark.sql import functions as F
 
 from obscube.cluster import checkpointed, map_concurrently
 from obscube.functions.columns import channels_of, column
+from obscube.operators.blocks import nearest_in_blocks
 from obscube.operators.cutting import nearest_values
 from obscube.operators.grids import Grid
 from obscube.operators.quantiles import grouped_quantile
 from obscube.operators.tensors import stack_channels
+from obscube.operators.windows import is_packed
 from obscube.specs import WindowSpec
 
 
 def collocate(observations: DataFrame, grids: Sequence[Grid], spec: WindowSpec = WindowSpec()) -> DataFrame:
-    """The observations with every grid's variables at their nearest cell and step, or null if that is too far."""
+    """The observations with every grid's variables at their nearest cell and step, or null if that is too far.
+
+    Packed windows, such as ``every_block`` of another grid, get those values for each of their cells.
+    """
+
+    def nearest(grid: Grid) -> DataFrame:
+        if is_packed(observations):
+            # Repeated values compress so well that Spark might take the blocks for small, and broadcast them.
+            return nearest_in_blocks(observations, grid, spec).hint("merge")
+        return nearest_values(observations, grid, spec)
+
     spark, collocated = observations.sparkSession, observations
-    for values in map_concurrently(spark, lambda grid: nearest_values(observations, grid, spec), grids):
+    for values in map_concurrently(spark, nearest, grids):
         collocated = collocated.join(values, "id", "left")
     return collocated
 
