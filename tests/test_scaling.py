@@ -5,11 +5,14 @@ import pytest
 from obscube.functions.columns import AXES
 from obscube.operators import blocks
 from obscube.operators.grids import Grid
+from obscube.operators.groups import pair_cubes
 from obscube.operators.moving_means import moving_means
+from obscube.operators.runs import union_by_id
 from obscube.operators.windows import unpack_windows
+from obscube.queries import builds
 from obscube.reports.validation import collocate
-from obscube.specs import WindowSpec
-from tests.builders import day, plan_nodes, product, tuples
+from obscube.specs import TARGET, ProductSpec, WindowSpec
+from tests.builders import day, frame, plan_nodes, product, tuples
 
 
 def shuffled_rows(table):
@@ -50,3 +53,32 @@ def test_blocks_are_collocated_like_observations_at_their_cells(spark, monkeypat
     expected = tuples(collocate(points.selectExpr("xxhash64(*) as id", *AXES), [coarse], spec), *AXES, "v")
     assert len(expected) == 8 * 4 * 4
     assert tuples(unpack_windows(collocate(fine, [coarse], spec)), *AXES, "v") == expected
+
+
+def cube_of(spark, samples, channel):
+    """A cube of 4 x 5 x 6 cells for each id, whose one channel numbers the cells."""
+    positions = "int(id div 30 % 4) as lat_i", "int(id div 6 % 5) as lon_i", "int(id % 6) as time_i"
+    return spark.range(0, 120 * samples, 1, 1).selectExpr("id div 120 as id", *positions, f"double(id) as {channel}")
+
+
+def shown_side_by_side(spark, run):
+    tables = {"a": cube_of(spark, 10, "x"), "b": cube_of(spark, 9, "y")}
+    tables[TARGET] = spark.range(10).selectExpr("id", "id / 2 as target")
+    datasets = {name: run.dataset(name).write(rows) for name, rows in tables.items()}
+    return builds._side_by_side(datasets, ProductSpec("a"), ProductSpec("b"))
+
+
+def test_stored_cubes_are_paired_without_shuffling_a_row_for_each_cell(spark, run):
+    cells = shown_side_by_side(spark, run)
+    assert tuples(cells, "x", "y", TARGET) == [(n, n if n < 1080 else None, n // 120 / 2) for n in range(1200)]
+    assert shuffled_rows(cells) <= 10 + 9 + 10
+
+
+def test_cubes_are_paired_in_any_order_of_rows(spark):
+    scattered = cube_of(spark, 2, "y").repartition(3).sortWithinPartitions("time_i")
+    assert tuples(pair_cubes(cube_of(spark, 3, "x"), scattered), "x", "y") == [(n, n) for n in range(240)]
+
+
+def test_runs_keep_null_ids_repeated_rows_and_gaps(spark):
+    rows = frame(spark, "id string, `a.b` double", [("x", 1.0), (None, 2.0), (None, None), ("x", 1.0), ("y", None)])
+    assert tuples(union_by_id(rows.coalesce(1))) == tuples(rows)
