@@ -43,6 +43,11 @@ def tasks_for_windows(*tables: DataFrame) -> int:
     return tasks_for(tables[0].sparkSession, sum(map(cells_of, tables)))
 
 
+def by_id(windows: DataFrame) -> DataFrame:
+    """Bring each window's rows together, in so many tasks that each can sort its share in memory."""
+    return windows.repartition(tasks_for_windows(windows), "id")
+
+
 def unpack_windows(windows: DataFrame) -> DataFrame:
     """One row for each cell, with its positions and coordinates. A table that has such rows already stays as it is."""
     if not is_packed(windows):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from obscube.functions.columns import AXES, all_missing, channels_of, column
 from obscube.operators.gaps import trace_filling
 from obscube.operators.tensors import stack_channels
-from obscube.operators.windows import is_packed, per_cell, with_positions
+from obscube.operators.windows import by_id, is_packed, per_cell, with_positions
 
 # A HyperLogLog sketch of 2 ** 14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -54,7 +54,7 @@ def gap_filling_errors(windows: DataFrame, axes: Sequence[str] = AXES) -> DataFr
     One row per ``variable``, ``axis`` and ``gap_length``, with the values ``tested``, their ``mean_abs_error`` and
     ``rmse``. A withheld value is estimated from its two present neighbours, so all are tested in one shuffle on ``id``.
     """
-    values = stack_channels(with_positions(windows)).where("value is not null")
+    values = stack_channels(with_positions(by_id(windows))).where("value is not null")
     trials = []
     for axis in axes:
         others = ", ".join(f"{other}_i" for other in AXES if other != axis)

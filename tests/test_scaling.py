@@ -2,6 +2,7 @@
 
 import pytest
 
+from obscube import cluster
 from obscube.functions.columns import AXES
 from obscube.operators import blocks
 from obscube.operators.grids import Grid
@@ -11,6 +12,7 @@ from obscube.operators.runs import union_by_id
 from obscube.operators.windows import unpack_windows
 from obscube.queries import builds
 from obscube.reports.validation import collocate
+from obscube.reports.windows import gap_filling_errors
 from obscube.specs import TARGET, ProductSpec, WindowSpec
 from tests.builders import day, frame, plan_nodes, product, tuples
 
@@ -82,3 +84,23 @@ def test_cubes_are_paired_in_any_order_of_rows(spark):
 def test_runs_keep_null_ids_repeated_rows_and_gaps(spark):
     rows = frame(spark, "id string, `a.b` double", [("x", 1.0), (None, 2.0), (None, None), ("x", 1.0), ("y", None)])
     assert tuples(union_by_id(rows.coalesce(1))) == tuples(rows)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Makes 1,200 cells too many for fewer than twelve tasks."""
+    monkeypatch.setattr(cluster, "MAX_ROWS_PER_TASK", 100)
+
+
+def windows_of(spark, samples):
+    time = "timestamp_ntz '2024-01-01' + interval 1 day * time_i as time"
+    return cube_of(spark, samples, "v").selectExpr("id", "double(lat_i) as lat", "double(lon_i) as lon", time, "v")
+
+
+def shuffle_widths(table):
+    return [node["numPartitions"] for node in plan_nodes(table, "ShuffleExchangeExec")]
+
+
+def test_gap_filling_is_validated_in_more_tasks_for_more_windows(spark, small_tasks):
+    widths = [max(shuffle_widths(gap_filling_errors(windows_of(spark, samples)))) for samples in (10, 20)]
+    assert widths == [12, 24]
