@@ -15,12 +15,13 @@ from dataclasses import asdict, dataclass, replace
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obscube.cluster import map_concurrently, scratch_folder
 from obscube.functions.columns import POSITIONS, quoted, sql_double
 from obscube.operators.tensors import training_rows
+from obscube.operators.windows import PACKED_PARQUET
 from obscube.sources.tables import Table
 
 KERNEL = 3
@@ -86,6 +87,38 @@ class Architecture:
         return np.concatenate([part.ravel() for part in parts])
 
 
+@dataclass(frozen=True)
+class Samples:
+    """Stored ``rows`` of standardised inputs and their target, to train and test several networks on."""
+
+    rows: DataFrame
+    target: DataFrame
+    cube_scales: Scales
+    meta_scales: Scales
+
+    @classmethod
+    def of(
+        cls,
+        cube: DataFrame,
+        metadata: DataFrame,
+        target: DataFrame,
+        batches: int = 4,
+        seed: int = 0,
+        partitioned: bool = False,
+    ) -> Samples:
+        """Standardise the tables, turn them into ``training_rows``, and deal those into batches."""
+        spark, inputs, target = cube.sparkSession, (cube, metadata), target.select("id", "target").dropna()
+        scales = map_concurrently(spark, _scales, inputs)
+        folder, batch = scratch_folder(spark, "samples"), F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(batches))
+        dealt = training_rows(*map(_scaled, inputs, scales), target, partitioned).withColumn("batch", batch)
+        dealt.write.options(compression="zstd", **PACKED_PARQUET).partitionBy("batch").parquet(folder)
+        return cls(spark.read.schema(dealt.schema).parquet(folder), target, *scales)
+
+    def where(self, condition: Column) -> Samples:
+        """The samples that meet a condition on ``id`` or ``target``."""
+        return replace(self, rows=self.rows.where(condition), target=self.target.where(condition))
+
+
 @dataclass(frozen=True)
 class CubeNetwork:
     """A trained network with the scales of its inputs and of its target."""
@@ -96,8 +129,12 @@ class CubeNetwork:
     meta_scales: Scales
     target_scales: Scales
 
-    def predict(self, cube: DataFrame, metadata: DataFrame) -> DataFrame:
+    def predict(self, cube: DataFrame, metadata: DataFrame, partitioned: bool = False) -> DataFrame:
         """``id`` and ``prediction`` for every id that has a cube and metadata. Another shape is an error."""
+        inputs = _scaled(cube, self.cube_scales), _scaled(metadata, self.meta_scales)
+        return self._scored(training_rows(*inputs, partitioned=partitioned))
+
+    def _scored(self, samples: DataFrame) -> DataFrame:
         architecture, weights = self.architecture, self.weights
         mean, deviation = self.target_scales["target"]
 
@@ -106,17 +143,26 @@ class CubeNetwork:
                 outputs = mean + deviation * architecture.evaluate(weights, rows)
                 yield pa.record_batch({"id": rows["id"], "prediction": outputs})
 
-        samples = training_rows(_scaled(cube, self.cube_scales), _scaled(metadata, self.meta_scales))
         trained = list(architecture.cube_shape)
         complaint = F.format_string(f"id %s has shape %s, not the trained {trained}", "id", F.expr("string(shape)"))
         features = F.when(F.col("shape") == F.lit(trained), F.col("features")).otherwise(F.raise_error(complaint))
         checked = samples.select("id", "meta", features.alias("features"))
-        return checked.mapInArrow(score, f"id {dict(cube.dtypes)['id']}, prediction double")
+        return checked.mapInArrow(score, f"id {dict(samples.dtypes)['id']}, prediction double")
 
-    def skill(self, cube: DataFrame, metadata: DataFrame, target: DataFrame) -> DataFrame:
-        """One row: the ``rmse`` on some ``samples``, and the ``baseline_rmse`` of always guessing the training mean."""
+    def skill(
+        self, cube: DataFrame | Samples, metadata: DataFrame | None = None, target: DataFrame | None = None
+    ) -> DataFrame:
+        """One row: the ``rmse`` on some ``samples``, and the ``baseline_rmse`` of always guessing the training mean.
+
+        ``Samples`` on the network's own scales may stand for all three tables.
+        """
         mean, _ = self.target_scales["target"]
-        scored = self.predict(cube.join(target, "id", "left_semi"), metadata).join(target, "id")
+        if not isinstance(cube, Samples):
+            scored = self.predict(cube, metadata.join(target, "id", "left_semi")).join(target, "id")
+        elif _same_scales(cube.cube_scales, self.cube_scales) and _same_scales(cube.meta_scales, self.meta_scales):
+            scored = self._scored(cube.rows).join(cube.target, "id")
+        else:
+            raise ValueError("the samples were standardised with other scales than the network's")
         return scored.selectExpr(
             "count(target) as samples",
             "sqrt(avg(pow(prediction - target, 2))) as rmse",
@@ -136,9 +182,9 @@ class CubeNetwork:
 
 
 def train_cube_network(
-    cube: DataFrame,
-    metadata: DataFrame,
-    target: DataFrame,
+    cube: DataFrame | Samples,
+    metadata: DataFrame | None = None,
+    target: DataFrame | None = None,
     epochs: int = 12,
     batches: int = 4,
     learning_rate: float = 0.03,
@@ -147,13 +193,11 @@ def train_cube_network(
     """Fit the column ``target`` from cubes of one shape and their metadata. Gaps count as the channel's mean.
 
     Each epoch reads every sample once, in ``batches`` steps. More batches give more steps for the same reading.
+    ``Samples`` may stand for all three tables, and keep the batches that they were dealt into.
     """
-    spark, tables = cube.sparkSession, (cube, metadata, target.select("id", "target").dropna())
-    scales = map_concurrently(spark, _scales, tables)
-    folder, batch = scratch_folder(spark, "samples"), F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(batches))
-    dealt = training_rows(*map(_scaled, tables, scales)).withColumn("batch", batch)
-    dealt.write.partitionBy("batch").parquet(folder)
-    samples = spark.read.schema(dealt.schema).parquet(folder)
+    stored = cube if isinstance(cube, Samples) else Samples.of(cube, metadata, target, batches, seed)
+    scales = (stored.cube_scales, stored.meta_scales, _scales(stored.target))
+    samples = stored.rows.withColumn("target", F.expr(_standardised("target", *scales[2]["target"])))
     counts = samples.groupBy("batch").agg(F.count("*"), F.min("shape"), F.max("shape")).collect()
     shapes = sorted({tuple(shape) for _, _, *extremes in counts for shape in extremes})
     if len(shapes) != 1:
@@ -194,8 +238,13 @@ def _scales(table: DataFrame) -> Scales:
 
 def _scaled(table: DataFrame, scales: Scales) -> DataFrame:
     """The table's keys, then the scaled columns in the order in which they were trained."""
-    values = (
-        f"coalesce(({quoted(name)} - {sql_double(mean)}) / {sql_double(deviation)}, 0) as {quoted(name)}"
-        for name, (mean, deviation) in scales.items()
-    )
+    values = (f"{_standardised(name, *scale)} as {quoted(name)}" for name, scale in scales.items())
     return table.selectExpr(*(key for key in ("id", *POSITIONS) if key in table.columns), *values)
+
+
+def _standardised(name: str, mean: float, deviation: float) -> str:
+    return f"coalesce(({quoted(name)} - {sql_double(mean)}) / {sql_double(deviation)}, 0)"
+
+
+def _same_scales(one: Scales, other: Scales) -> bool:
+    return [(name, *scale) for name, scale in one.items()] == [(name, *scale) for name, scale in other.items()]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obscube.functions.columns import AXES, POSITIONS, channels_of, column, quoted
+from obscube.operators.runs import union_by_id
 from obscube.operators.windows import is_packed, per_cell
 
 # Where each collected cell belongs in the tensor. Needed only for a window that lacks rows.
@@ -46,10 +47,17 @@ def pack_with_axes(windows: DataFrame, coordinates: Sequence[str] = AXES) -> Dat
     )
 
 
-def pack_cube(cube: DataFrame) -> DataFrame:
-    """One row per window or cube: ``id``, ``shape``, ``channels`` and the ``tensor``, ready for a reshape."""
+def pack_cube(cube: DataFrame, partitioned: bool = False) -> DataFrame:
+    """One row per window or cube: ``id``, ``shape``, ``channels`` and the ``tensor``, ready for a reshape.
+
+    Cells that the caller has ``partitioned`` by id are neither counted nor shuffled again.
+    """
     channels = channels_of(cube)
-    packed = pack_with_axes(cube, AXES if set(AXES) <= set(cube.columns) else POSITIONS)
+    coordinates = AXES if set(AXES) <= set(cube.columns) else POSITIONS
+    if not partitioned and not is_packed(cube):
+        # Collecting cells before the shuffle would sort all that a task reads, however much that is.
+        cube = union_by_id(cube.selectExpr("id", *coordinates, *map(quoted, channels)))
+    packed = pack_with_axes(cube, coordinates)
     shape = F.expr(f"array(size(lats), size(lons), size(times), {len(channels)}) as shape")
     return packed.select("id", shape, F.lit(channels).alias("channels"), "tensor")
 
@@ -70,9 +78,11 @@ def labelled_union(tables: Mapping[str | int, DataFrame], label: str) -> DataFra
     return union
 
 
-def training_rows(cube: DataFrame, metadata: DataFrame, target: DataFrame | None = None) -> DataFrame:
+def training_rows(
+    cube: DataFrame, metadata: DataFrame, target: DataFrame | None = None, partitioned: bool = False
+) -> DataFrame:
     """For each id in all tables: ``shape``, the cube's ``features``, the ``meta`` values and the outputs."""
-    features = pack_cube(cube).select("id", "shape", F.col("tensor").alias("features"))
+    features = pack_cube(cube, partitioned).select("id", "shape", F.col("tensor").alias("features"))
     values = [column(name).cast("double") for name in metadata.columns if name != "id"]
     meta = metadata.select("id", F.array(*values).cast("array<double>").alias("meta"))
     samples = features.join(meta, "id")

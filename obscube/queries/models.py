@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from obscube.cluster import checkpointed, concurrently, materialized
 from obscube.functions.calendar import time_literal
-from obscube.functions.columns import AXES, CLOUD_MASK, LAND_MASK, POSITIONS
+from obscube.functions.columns import AXES, CLOUD_MASK, LAND_MASK
 from obscube.models import blooms, cube_network, ridge
 from obscube.models.cross_validation import leave_groups_out
 from obscube.models.water_types import water_types
@@ -19,6 +18,7 @@ from obscube.operators.blocks import every_block
 from obscube.operators.channels import take_logarithms
 from obscube.operators.cutting import match_observations
 from obscube.operators.grids import Grid
+from obscube.operators.groups import pair_cubes
 from obscube.operators.moving_means import moving_means
 from obscube.operators.windows import unpack_windows
 from obscube.plans import stages
@@ -142,7 +142,7 @@ def train_cube_network(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     cube, metadata = _network_inputs(scoring)
-    scores = cube_network.CubeNetwork.load(training.dataset("network")).predict(cube, metadata)
+    scores = cube_network.CubeNetwork.load(training.dataset("network")).predict(cube, metadata, partitioned=True)
     points = metadata.select("id").join(scores.toDF("id", "log_prediction"), "id", "left")
     errors = {"held_out_rmse": skill.rmse, "baseline_rmse": skill.baseline_rmse}
     return _stored_predictions(scoring, points).withColumns({k: F.lit(v).cast("double") for k, v in errors.items()})
@@ -150,13 +150,12 @@ def train_cube_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_network(run: RunFolder) -> Row:
     """Store a network trained on all of a run's samples, and return the skill of one that did not see a fifth."""
-    inputs, target = _network_inputs(run), run.dataset(TARGET).read()
+    samples = cube_network.Samples.of(*_network_inputs(run), run.dataset(TARGET).read(), partitioned=True)
     held_out = F.xxhash64("id") / 2.0**64 + 0.5 < HELD_OUT_SHARE
-    train = partial(cube_network.train_cube_network, *inputs)
     skill, _ = concurrently(
         run.spark,
-        lambda: train(target.where(~held_out)).skill(*inputs, target.where(held_out)).first(),
-        lambda: train(target).save(run.dataset("network")),
+        lambda: cube_network.train_cube_network(samples.where(~held_out)).skill(samples.where(held_out)).first(),
+        lambda: cube_network.train_cube_network(samples).save(run.dataset("network")),
     )
     return skill
 
@@ -188,6 +187,6 @@ def _stored_predictions(run: RunFolder, predictions: DataFrame) -> DataFrame:
 
 
 def _network_inputs(run: RunFolder) -> tuple[DataFrame, DataFrame]:
-    """The two aligned cubes as one, and the metadata."""
-    cube = run.dataset(REFLECTANCE.name).read().join(run.dataset(NUTRIENTS.name).read(), ["id", *POSITIONS])
+    """The two aligned cubes as one, partitioned by id, and the metadata."""
+    cube = pair_cubes(run.dataset(REFLECTANCE.name).read(), run.dataset(NUTRIENTS.name).read())
     return cube, run.dataset(META).read()

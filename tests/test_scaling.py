@@ -1,9 +1,13 @@
 """What crosses a shuffle stays small, and what one task holds does not grow with the table."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from obscube import cluster
 from obscube.functions.columns import AXES
+from obscube.models.cube_network import Samples, train_cube_network
 from obscube.operators import blocks
 from obscube.operators.grids import Grid
 from obscube.operators.groups import pair_cubes
@@ -104,3 +108,18 @@ def shuffle_widths(table):
 def test_gap_filling_is_validated_in_more_tasks_for_more_windows(spark, small_tasks):
     widths = [max(shuffle_widths(gap_filling_errors(windows_of(spark, samples)))) for samples in (10, 20)]
     assert widths == [12, 24]
+
+
+def test_samples_packed_once_train_and_test_a_network_like_their_tables(spark):
+    inputs = cube_of(spark, 12, "v"), spark.range(14).selectExpr("id", "sin(id) as season")
+    target, held_out = spark.range(14).selectExpr("id", "cos(id) as target"), F.expr("id % 3 = 0")
+    samples = Samples.of(*inputs, target, batches=2)
+    shared = train_cube_network(samples.where(~held_out), epochs=1)
+    alone = train_cube_network(*inputs, target.where(~held_out), epochs=1, batches=2)
+    assert shared.weights == pytest.approx(alone.weights)
+
+    skill = shared.skill(samples.where(held_out))
+    assert tuple(skill.first()) == pytest.approx(tuple(alone.skill(*inputs, target.where(held_out)).first()))
+    assert plan_nodes(skill, "ObjectHashAggregateExec") == []
+    with pytest.raises(ValueError, match="other scales"):
+        shared.skill(replace(samples, cube_scales={"v": (0.0, 1.0)}))
