@@ -44,12 +44,17 @@ def prepare_packed(windows: DataFrame, spec: ChannelSpec, floors: Mapping[str, f
 
 
 def stacks_of(windows: pa.Table) -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
-    """Rows that have the three axes as lists, in batches of one shape and about ``CELLS_PER_STACK`` cells."""
+    """Rows that have the three axes as lists, in batches of one shape and about ``CELLS_PER_STACK`` cells.
+
+    Spark hands over thousands of windows at a time, so only the stack in hand is copied out of them.
+    """
+    windows = windows.combine_chunks()
     shapes = np.stack([pc.list_value_length(windows[axis]).to_numpy() for axis in AXES], axis=1)
     for shape in np.unique(shapes, axis=0).tolist():
-        alike = windows.filter((shapes == shape).all(axis=1)).combine_chunks()
-        for stack in alike.to_batches(max(CELLS_PER_STACK // math.prod(shape), 1)):
-            yield tuple(shape), stack
+        alike, size = np.flatnonzero((shapes == shape).all(axis=1)), max(CELLS_PER_STACK // math.prod(shape), 1)
+        for start in range(0, len(alike), size):
+            for stack in windows.take(alike[start : start + size]).to_batches():
+                yield tuple(shape), stack
 
 
 def as_stack(lists: pa.Array, shape: Sequence[int]) -> np.ndarray:

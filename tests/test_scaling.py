@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from obscube.operators import blocks
 from obscube.operators.grids import Grid
 from obscube.operators.groups import pair_cubes
 from obscube.operators.moving_means import moving_means
+from obscube.operators.packed import CELLS_PER_STACK, as_lists, stacks_of
 from obscube.operators.runs import union_by_id
 from obscube.operators.windows import unpack_windows
 from obscube.queries import builds
@@ -123,3 +126,13 @@ def test_samples_packed_once_train_and_test_a_network_like_their_tables(spark):
     assert plan_nodes(skill, "ObjectHashAggregateExec") == []
     with pytest.raises(ValueError, match="other scales"):
         shared.skill(replace(samples, cube_scales={"v": (0.0, 1.0)}))
+
+
+def test_stacking_copies_one_stack_of_windows_at_a_time():
+    count, lengths = 4000, {"lat": 3, "lon": 3, "time": 31, "v": 3 * 3 * 31}
+    windows = pa.table({"id": np.arange(count)} | {name: as_lists(np.ones((count, n))) for name, n in lengths.items()})
+    before, ids = pa.total_allocated_bytes(), []
+    for _, stack in stacks_of(windows):
+        assert pa.total_allocated_bytes() - before < 3 * 8 * CELLS_PER_STACK
+        ids += stack["id"].to_pylist()
+    assert ids == list(range(count))
