@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from obscube.cluster import checkpointed, concurrently
 from obscube.functions.columns import AXES, channels_of
-from obscube.operators.anchors import CELL, FOOTPRINT, anchor, distinct_windows, matched, unmatched, window_cells
+from obscube.operators.anchors import CELL, FOOTPRINT, anchor, distinct_windows, matched, unmatched
 from obscube.operators.cutting import cut_packed_windows, cut_windows
 from obscube.operators.grids import Grid
 from obscube.operators.joins import lookup_join
@@ -112,7 +112,10 @@ def _old_and_new(before: DataFrame, after: DataFrame, revised_cells: DataFrame |
         after = after.withColumn("revised", F.lit(False))
     else:
         # Observations on one cell share a window, which is tested once, so a busy station adds no work.
-        cells = window_cells(distinct_windows(after)).join(revised_cells, list(AXES), "left_semi")
-        after = lookup_join(after, checkpointed(cells.select(*CELL, F.lit(True).alias("revised")).distinct()), CELL)
+        places = distinct_windows(after).selectExpr("*", "explode(window_lat) as lat")
+        places = places.selectExpr(*CELL, "window_time", "lat", "explode(window_lon) as lon")
+        steps = revised_cells.groupBy("lat", "lon").agg(F.collect_set("time").alias("revised_steps"))
+        hit = places.join(steps, ["lat", "lon"]).where("arrays_overlap(window_time, revised_steps)")
+        after = lookup_join(after, checkpointed(hit.select(*CELL, F.lit(True).alias("revised")).distinct()), CELL)
     old = matched(before).select("id", F.struct(*FOOTPRINT).alias("old"))
     return old.join(after.withColumn("new", F.struct(*FOOTPRINT)), "id", "full")

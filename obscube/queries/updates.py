@@ -12,6 +12,7 @@ from obscube.functions.calendar import time_literal
 from obscube.functions.columns import DELIVERY_ID
 from obscube.operators.grids import normalize_product
 from obscube.operators.observations import review_lines
+from obscube.operators.windows import PACKED_PARQUET
 from obscube.plans.run_folder import RunFolder
 from obscube.plans.staged_product import StagedProduct
 from obscube.plans.stages import match_products, stage_products
@@ -47,9 +48,9 @@ def refresh_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     spec, store = DatasetSpec(catalog.sheet(), [catalog.located(REFLECTANCE)]), run.matches(REFLECTANCE.name)
     # Matching reads the source as long as there is no staged copy, so it need not wait for one.
     concurrently(spark, lambda: stage_products(run, spec.products), lambda: match_products(run, spec))
-    before = materialized(store.read())
+    before = materialized(store.read_as_stored(), **PACKED_PARQUET)
     recut = broadcast_if_few(merge_deliveries(run, spec, REFLECTANCE.name, catalog.raw("reflectance_updates")))
-    return window_changes(before.join(recut, "id", "left_semi"), store.read().join(recut, "id", "left_semi"))
+    return window_changes(before.join(recut, "id", "left_semi"), store.read_as_stored().join(recut, "id", "left_semi"))
 
 
 def merge_late_observations(spark: SparkSession, data_dir: str) -> DataFrame:

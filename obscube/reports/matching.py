@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obscube.functions.columns import AXES, all_missing, channels_of, column, sql_double, with_any_value
+from obscube.functions.columns import AXES, all_missing, channels_of, column, quoted, sql_double, with_any_value
 from obscube.operators.anchors import (
     CLIPPED,
     INCOMPLETE_TIME,
@@ -24,6 +24,7 @@ from obscube.operators.cover import Footprint
 from obscube.operators.grids import Grid
 from obscube.operators.observations import latest_lines, rejected_lines
 from obscube.operators.tensors import labelled_union
+from obscube.operators.windows import is_packed, unpack_windows
 from obscube.specs import WindowSpec
 
 MATCH_OUTCOMES = (MATCHED, TOO_FAR, INCOMPLETE_TIME, CLIPPED)
@@ -185,15 +186,14 @@ def footprint(anchors: DataFrame, tile_degrees: float = 1.0) -> DataFrame:
 
 
 def window_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The ids whose window was ``added``, ``removed`` or ``changed``, in its cells or in their values."""
-    values, keys = F.struct(*map(column, channels_of(after))), ["id", *AXES]
-    paired = before.select(*keys, values.alias("old")).join(after.select(*keys, values.alias("new")), keys, "full")
-    counts = paired.groupBy("id").agg(
-        F.count("old").alias("cells_before"),
-        F.count("new").alias("cells_after"),
-        F.expr("count_if(old != new) as cells_revised"),
-        F.expr("bool_and(old <=> new) as same"),
-    )
+    """The ids whose window was ``added``, ``removed`` or ``changed``, in its cells or in their values.
+
+    If both tables are packed, one row for each window is joined, and not one for each cell.
+    """
+    if is_packed(before) and is_packed(after):
+        counts = _compare_arrays(before, after)
+    else:
+        counts = _compare_cells(unpack_windows(before), unpack_windows(after))
     return counts.where("not same").selectExpr(
         "id",
         "case when cells_before = 0 then 'added' when cells_after = 0 then 'removed' else 'changed' end as change",
@@ -223,3 +223,29 @@ def scan_savings(anchors: DataFrame, grid: Grid) -> DataFrame:
     }
     rows = labelled_union({name: cells.select() for name, cells in parts.items()}, "part")
     return rows.selectExpr(*(f"count_if(part = '{name}') as {name}" for name in parts))
+
+
+def _compare_cells(before: DataFrame, after: DataFrame) -> DataFrame:
+    values, keys = F.struct(*map(column, channels_of(after))), ["id", *AXES]
+    paired = before.select(*keys, values.alias("old")).join(after.select(*keys, values.alias("new")), keys, "full")
+    return paired.groupBy("id").agg(
+        F.count("old").alias("cells_before"),
+        F.count("new").alias("cells_after"),
+        F.expr("count_if(old != new) as cells_revised"),
+        F.expr("bool_and(old <=> new) as same"),
+    )
+
+
+def _compare_arrays(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each cell of the new window is looked up by its slot in the old one, which is null if that lacks the cell."""
+    channels = [quoted(name) for name in channels_of(after)]
+    window = f"struct({', '.join([*AXES, *channels])})"
+    paired = before.selectExpr("id", f"{window} as old").join(after.selectExpr("id", f"{window} as new"), "id", "full")
+    places = (f"transform(new.{axis}, x -> nullif(array_position(old.{axis}, x), 0) - 1) as {axis}" for axis in AXES)
+    line = "transform(time, k -> int((i * size(old.lon) + j) * size(old.time) + k))"
+    slots = f"flatten(transform(lat, i -> flatten(transform(lon, j -> {line}))))"
+    old, new = (", ".join(f"{side}.{name}[{at}]" for name in channels) for side, at in (("old", "slot"), ("new", "at")))
+    revised = f"filter({slots}, (slot, at) -> slot is not null and array({old}) != array({new}))"
+    counted = {"cells_before": f"old.{channels[0]}", "cells_after": f"new.{channels[0]}", "cells_revised": revised}
+    counts = (f"bigint(nvl(array_size({cells}), 0)) as {name}" for name, cells in counted.items())
+    return paired.selectExpr("*", *places).selectExpr("id", *counts, "old <=> new as same")

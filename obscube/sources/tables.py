@@ -21,11 +21,11 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from obscube.cluster import broadcast_if_few, concurrently
+from obscube.cluster import concurrently, is_few, tasks_for
 from obscube.functions.columns import STEP_DATE
 from obscube.sources import files
 
@@ -149,15 +149,24 @@ class Table:
         if not self.exists():
             return self.write(rows, **notes)
         record = self._record()
-        touched, keys = concurrently(self.spark, partial(self._touched, record, keys), partial(broadcast_if_few, keys))
+        touched, few = concurrently(self.spark, partial(self._touched, record, keys), partial(is_few, keys))
+        stored = self._scan(record, touched)
+        untouched = {key: folder for key, folder in record.folders.items() if key not in touched}
+        narrow = not any(isinstance(own.dataType, ArrayType) for own in stored.schema)
+        if not few and narrow and self.partitioning is not None and self.partitioning.source in keys.columns:
+            merged = self._merged_in_ranges(stored, keys, rows)
+            return self._publish(merged, untouched | self.write_files(merged, balanced=True), notes)
         same_key = F.expr(" and ".join(f"stored.{name} <=> replaced.{name}" for name in keys.columns))
-        staying = self._scan(record, touched).alias("stored").join(keys.alias("replaced"), same_key, "left_anti")
+        replaced = keys.hint("broadcast") if few else keys
+        staying = stored.alias("stored").join(replaced.alias("replaced"), same_key, "left_anti")
         merged = rows.unionByName(staying, allowMissingColumns=True)
-        untouched = {key: folder for key, folder in record.folders.items() if key not in touched}
         return self._publish(merged, untouched | self.write_files(merged), notes)
 
-    def write_files(self, rows: DataFrame) -> dict[str, str]:
-        """The first half of a write: store rows as a version that no reader sees yet, and list its folders."""
+    def write_files(self, rows: DataFrame, balanced: bool = False) -> dict[str, str]:
+        """The first half of a write: store rows as a version that no reader sees yet, and list its folders.
+
+        Rows are not shuffled if they are ``balanced`` already, in tasks of like size that each hold few partitions.
+        """
         version = f"{_VERSION}=v{self.version() + 1}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path}/{version}"
         _made_here.add(target)
@@ -167,12 +176,29 @@ class Table:
             return {"": version}
         # Rebalancing gathers small partitions into few files and splits a large one over many tasks.
         name, key = self.partitioning.name, self.partitioning.finer_sql or self.partitioning.sql
-        balanced = rows.withColumn("_key", F.expr(key)).hint("rebalance", "_key").drop("_key")
-        laid_out = self._as_stored(balanced).sortWithinPartitions(name, *self.sort_by)
+        if not balanced:
+            rows = rows.withColumn("_key", F.expr(key)).hint("rebalance", "_key").drop("_key")
+        laid_out = self._as_stored(rows).sortWithinPartitions(name, *self.sort_by)
         laid_out.write.save(target, format=self.format, partitionBy=name, **options)
         folders = (folder for folder in files.list_names(self.spark, target) if folder.startswith(name))
         return {folder.partition("=")[2]: f"{version}/{folder}" for folder in folders}
 
+    def _merged_in_ranges(self, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """The new rows and the stored ones that no key replaces, from one shuffle that also balances them for writing.
+
+        A join to keys that are too many to broadcast would scatter the partitions, and the write gather them again.
+        """
+        marked = rows.withColumn("_role", F.lit("new"))
+        for role, table in (("stored", stored), ("key", keys)):
+            marked = marked.unionByName(table.withColumn("_role", F.lit(role)), allowMissingColumns=True)
+        name, tasks = self.partitioning.name, tasks_for(self.spark, stored.count() + keys.count())
+        # Spark would shuffle again for a window function if the ranges were those of floating-point keys.
+        ranges = [F.floor(F.col(key) * 1024) if kind in ("float", "double") else key for key, kind in keys.dtypes]
+        together = self._as_stored(marked).repartitionByRange(tasks, name, *ranges)
+        replaced = F.bool_or(F.col("_role") == "key").over(Window.partitionBy(*keys.columns, name, *ranges))
+        staying = together.withColumn("_replaced", replaced).where("_role = 'new' or not _replaced")
+        return staying.drop("_role", "_replaced")
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partitioning.name, F.expr(self.partitioning.sql)) if self.partitioning else rows
 

@@ -18,6 +18,7 @@ from obscube.operators.packed import CELLS_PER_STACK, as_lists, stacks_of
 from obscube.operators.runs import union_by_id
 from obscube.operators.windows import unpack_windows
 from obscube.queries import builds
+from obscube.reports.matching import window_changes
 from obscube.reports.validation import collocate
 from obscube.reports.windows import gap_filling_errors
 from obscube.specs import TARGET, ProductSpec, WindowSpec
@@ -136,3 +137,17 @@ def test_stacking_copies_one_stack_of_windows_at_a_time():
         assert pa.total_allocated_bytes() - before < 3 * 8 * CELLS_PER_STACK
         ids += stack["id"].to_pylist()
     assert ids == list(range(count))
+
+
+def test_packed_windows_are_compared_like_their_cells_but_as_one_row_each(spark):
+    def packed(*windows):
+        schema = "id long, lat array<double>, lon array<double>, time array<timestamp_ntz>, v array<double>"
+        return frame(spark, schema, [(n, lats, [0.0], list(map(day, days)), v) for n, lats, days, v in windows])
+
+    unchanged = (1, [0], [0, 1], [1, None])
+    before = packed(unchanged, (2, [0], [0], [1]), (3, [0, 1], [0, 2], [1, 2, None, 4]), (5, [0], [0, 1], [None, 2]))
+    moved = (3, [1, 2], [0, 1, 2], [None, 9, None, 7, 7, 7])
+    after = packed(unchanged, moved, (4, [0], [0], [None]), (5, [0], [0, 1], [1, 3]))
+    expected = [(2, "removed", 1, 0, 0), (3, "changed", 4, 6, 1), (4, "added", 0, 1, 0), (5, "changed", 2, 2, 2)]
+    assert tuples(window_changes(before, after)) == tuples(window_changes(unpack_windows(before), after)) == expected
+    assert shuffled_rows(window_changes(before, after)) == 8
