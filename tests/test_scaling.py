@@ -11,6 +11,7 @@ from obscube import cluster
 from obscube.functions.columns import AXES
 from obscube.models.cube_network import Samples, train_cube_network
 from obscube.operators import blocks
+from obscube.operators.channels import prepare_product
 from obscube.operators.grids import Grid
 from obscube.operators.groups import pair_cubes
 from obscube.operators.moving_means import moving_means
@@ -21,7 +22,7 @@ from obscube.queries import builds
 from obscube.reports.matching import window_changes
 from obscube.reports.validation import collocate
 from obscube.reports.windows import gap_filling_errors
-from obscube.specs import TARGET, ProductSpec, WindowSpec
+from obscube.specs import TARGET, ChannelSpec, ProductSpec, WindowSpec
 from tests.builders import day, frame, plan_nodes, product, tuples
 
 
@@ -151,3 +152,9 @@ def test_packed_windows_are_compared_like_their_cells_but_as_one_row_each(spark)
     expected = [(2, "removed", 1, 0, 0), (3, "changed", 4, 6, 1), (4, "added", 0, 1, 0), (5, "changed", 2, 2, 2)]
     assert tuples(window_changes(before, after)) == tuples(window_changes(unpack_windows(before), after)) == expected
     assert shuffled_rows(window_changes(before, after)) == 8
+
+
+@pytest.mark.parametrize("floor_by", [(), ("id",), ("id", "time")])
+def test_all_channel_steps_share_one_shuffle_into_tasks_of_bounded_size(spark, small_tasks, floor_by):
+    spec = ChannelSpec(floor_by=floor_by, fill_along=AXES, step_limit=4, min_coverage=0.5)
+    assert shuffle_widths(prepare_product(windows_of(spark, 10), spec).windows) == [12]
