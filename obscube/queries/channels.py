@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obscube.functions.columns import AXES, CLOUD_MASK, LAND_MASK, PHOTOPERIOD, POSITIONS
 from obscube.operators import channels, floors, gaps, masks, tensors
 from obscube.operators.steps import compare_selections, select_steps
-from obscube.operators.windows import relative_cube
+from obscube.operators.windows import by_id, relative_cube
 from obscube.queries.catalog import COLOUR, MODEL, REFLECTANCE, Catalog, new_run
 from obscube.specs import ChannelSpec
 
@@ -62,7 +62,7 @@ def valid_water_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first eight steps of the colour windows whose water is 60% clear in them, with gaps set to 0."""
-    masked = masks.add_cloud_and_land_masks(_colour(spark, data_dir).repartition("id"), COLOUR.variables)
+    masked = masks.add_cloud_and_land_masks(by_id(_colour(spark, data_dir)), COLOUR.variables)
     covered = masks.keep_covered(select_steps(masked, 8, "first"), 0.6)
     return channels.fill_missing(covered, COLOUR.variables, 0.0).drop("time_i")
 

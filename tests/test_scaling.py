@@ -158,3 +158,8 @@ def test_packed_windows_are_compared_like_their_cells_but_as_one_row_each(spark)
 def test_all_channel_steps_share_one_shuffle_into_tasks_of_bounded_size(spark, small_tasks, floor_by):
     spec = ChannelSpec(floor_by=floor_by, fill_along=AXES, step_limit=4, min_coverage=0.5)
     assert shuffle_widths(prepare_product(windows_of(spark, 10), spec).windows) == [12]
+
+
+def test_the_default_channel_steps_take_more_tasks_for_more_windows(spark, small_tasks):
+    widths = [shuffle_widths(prepare_product(windows_of(spark, samples)).windows) for samples in (10, 20)]
+    assert widths == [[12], [24]]
