@@ -17,6 +17,7 @@ from obscube.operators.groups import pair_cubes
 from obscube.operators.moving_means import moving_means
 from obscube.operators.packed import CELLS_PER_STACK, as_lists, stacks_of
 from obscube.operators.runs import union_by_id
+from obscube.operators.tensors import training_rows
 from obscube.operators.windows import unpack_windows
 from obscube.queries import builds
 from obscube.reports.matching import window_changes
@@ -163,3 +164,9 @@ def test_all_channel_steps_share_one_shuffle_into_tasks_of_bounded_size(spark, s
 def test_the_default_channel_steps_take_more_tasks_for_more_windows(spark, small_tasks):
     widths = [shuffle_widths(prepare_product(windows_of(spark, samples)).windows) for samples in (10, 20)]
     assert widths == [[12], [24]]
+
+
+def test_tensors_are_packed_after_a_shuffle_into_tasks_of_bounded_size(spark, small_tasks):
+    samples = training_rows(cube_of(spark, 10, "v"), spark.range(10).selectExpr("id", "1d as season"))
+    assert tuples(samples, "id", "features") == [(n, list(range(120 * n, 120 * n + 120))) for n in range(10)]
+    assert shuffle_widths(samples) == [12]
