@@ -170,3 +170,8 @@ def test_tensors_are_packed_after_a_shuffle_into_tasks_of_bounded_size(spark, sm
     samples = training_rows(cube_of(spark, 10, "v"), spark.range(10).selectExpr("id", "1d as season"))
     assert tuples(samples, "id", "features") == [(n, list(range(120 * n, 120 * n + 120))) for n in range(10)]
     assert shuffle_widths(samples) == [12]
+
+
+def test_cubes_are_paired_in_tasks_of_bounded_size(spark, run, small_tasks):
+    # The two cubes have 1,200 and 1,080 cells.
+    assert shuffle_widths(shown_side_by_side(spark, run)) == [23]
