@@ -23,8 +23,9 @@ from obscube.queries import builds
 from obscube.reports.matching import window_changes
 from obscube.reports.validation import collocate
 from obscube.reports.windows import gap_filling_errors
+from obscube.sources.tables import Table
 from obscube.specs import TARGET, ChannelSpec, ProductSpec, WindowSpec
-from tests.builders import day, frame, plan_nodes, product, tuples
+from tests.builders import configured, day, frame, plan_nodes, product, tuples
 
 
 def shuffled_rows(table):
@@ -175,3 +176,23 @@ def test_tensors_are_packed_after_a_shuffle_into_tasks_of_bounded_size(spark, sm
 def test_cubes_are_paired_in_tasks_of_bounded_size(spark, run, small_tasks):
     # The two cubes have 1,200 and 1,080 cells.
     assert shuffle_widths(shown_side_by_side(spark, run)) == [23]
+
+
+def test_deliveries_too_many_to_broadcast_are_merged_and_laid_out_in_one_shuffle(spark, run, monkeypatch):
+    staged, write_files, shuffles = run.staged("product"), Table.write_files, []
+    staged.write(product(spark, [0, 1], [0], [0, 1, 2]))
+    deliveries = product(spark, [1], [0], [1, 2, 3], lambda lat, lon, number: None if number == 2 else 5.0)
+
+    def recorded(table, rows, **options):
+        if table is staged.cells:
+            shuffles.append(len(shuffle_widths(rows)) + (not options.get("balanced")))
+        return write_files(table, rows, **options)
+
+    monkeypatch.setattr(Table, "write_files", recorded)
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_KEYS", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        staged.upsert(deliveries.selectExpr("*", "7L as delivery_id"))
+    kept = [(lat, day(number), 1.0, None) for lat, number in [(0, 0), (0, 1), (0, 2), (1, 0)]]
+    merged = [(1, day(1), 5.0, 7), (1, day(2), None, 7), (1, day(3), 5.0, 7)]
+    assert tuples(staged.read(), "lat", "time", "v", "delivery_id") == kept + merged
+    assert shuffles == [1]
