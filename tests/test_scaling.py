@@ -19,12 +19,13 @@ from obscube.operators.packed import CELLS_PER_STACK, as_lists, stacks_of
 from obscube.operators.runs import union_by_id
 from obscube.operators.tensors import training_rows
 from obscube.operators.windows import unpack_windows
+from obscube.plans import stages
 from obscube.queries import builds
 from obscube.reports.matching import window_changes
 from obscube.reports.validation import collocate
 from obscube.reports.windows import gap_filling_errors
 from obscube.sources.tables import Table
-from obscube.specs import TARGET, ChannelSpec, ProductSpec, WindowSpec
+from obscube.specs import TARGET, ChannelSpec, DatasetSpec, ProductSpec, RegridSpec, SheetSpec, WindowSpec
 from tests.builders import configured, day, frame, plan_nodes, product, tuples
 
 
@@ -178,6 +179,43 @@ def test_cubes_are_paired_in_tasks_of_bounded_size(spark, run, small_tasks):
     assert shuffle_widths(shown_side_by_side(spark, run)) == [23]
 
 
+@pytest.mark.parametrize("job", [builds.build_cubes, builds.build_dataset])
+def test_built_cubes_are_shown_side_by_side_without_a_shuffle(spark, awkward_dir, job):
+    cells = job(spark, awkward_dir)
+    assert not cells.isEmpty()
+    assert shuffle_widths(cells) == []
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        # A target that is too large to broadcast comes to the cubes.
+        assert len(shuffle_widths(cells)) == 1
+
+
+def test_bucketed_cubes_equal_plain_ones_and_have_one_file_for_each_bucket(spark, run, small_tasks, tmp_path):
+    (tmp_path / "sheet.csv").write_text("id,lat,lon,time,y\n1,2,2,2024-01-03,5\n")
+    products = [ProductSpec(name, channels=ChannelSpec(masks=[], fill_along=AXES, prefix=True)) for name in "ab"]
+    spec = DatasetSpec(SheetSpec("y", path=str(tmp_path / "sheet.csv")), products, regrid=RegridSpec("a"))
+    scattered = windows_of(spark, 10).repartition(3).sortWithinPartitions("time", "lat")
+    windows = {"a": scattered, "b": scattered.where("id < 9 and lon % 2 = 0")}
+    plain = stages.build_cubes(run, spec, windows)
+    expected = tuples(builds._side_by_side(plain, *products))
+    assert (len(expected), plain["a"].buckets()) == (1200, None)
+
+    bucketed = stages.build_cubes(replace(run, bucketed=True), spec, windows)
+    assert tuples(builds._side_by_side(bucketed, *products)) == expected
+    for cube in (bucketed["a"], bucketed["b"]):
+        assert cube.buckets() == 12
+        assert len(cube.read().inputFiles()) == cube.read().selectExpr("pmod(hash(id), 12)").distinct().count()
+
+
+def test_buckets_keep_odd_rows_and_leave_nothing_in_the_catalog(spark, tmp_path):
+    rows = frame(spark, "id string, `a.b` double", [("x", 1.0), (None, 2.0), (None, None), ("x", 1.0), ("y", None)])
+    table = Table(spark, f"{tmp_path}/it's 100% odd").write_bucketed(rows, 3)
+    assert tuples(table.read_bucketed()) == tuples(table.read()) == tuples(rows)
+    assert not [entry.name for entry in spark.catalog.listTables() if entry.name.startswith("obscube")]
+    assert table.write_bucketed(rows.limit(0), 3).read_bucketed().isEmpty()
+    assert table.append(rows, "later").buckets() is None
+    assert tuples(table.read_bucketed()) == tuples(rows)
+
+
 def test_deliveries_too_many_to_broadcast_are_merged_and_laid_out_in_one_shuffle(spark, run, monkeypatch):
     staged, write_files, shuffles = run.staged("product"), Table.write_files, []
     staged.write(product(spark, [0, 1], [0], [0, 1, 2]))
